@@ -26,7 +26,7 @@ _WEIGHT = "cell_rows"
 _VARIANCE = "cell_variance"
 
 # Fewer cells than the first number are not worth a task; more than the second strain its memory.
-_CELLS_PER_TASK = (5_000, 1_000_000)
+_CELLS_PER_TASK = (20_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def fit_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> Bucketizer:
 
 
 def _cells(rows: DataFrame, binner: Bucketizer, spec: FeatureSpec) -> DataFrame:
-    """One stored row per cell, in an order that a retried task reproduces: boosting pairs rows up by position."""
+    """One row per cell with its size and the mean and variance of its labels, in a repeatable order."""
     # Without the metadata the trees take bin numbers as ordered rather than as categories.
     bins = [F.col(name).alias(name, metadata={}) for name in binner.getOutputCols()]
     keys = [*binner.getOutputCols(), *spec.categorical]
@@ -105,7 +105,9 @@ def fit_boosted(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return PipelineModel([binner, *encoder.stages, booster.fit(encoder.transform(cells))])
+    # Without its lineage, the input adds nothing to each of the many short tasks and is cheap to read again after a loss.
+    examples = encoder.transform(cells).select("features", spec.label, _WEIGHT).checkpoint()
+    return PipelineModel([binner, *encoder.stages, booster.fit(examples)])
 
 
 def staged_rmse(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = DURATION_FEATURES) -> list[float]:

@@ -76,22 +76,21 @@ def indexers(vocabularies: Vocabularies) -> list[StringIndexerModel]:
 
 
 def _indicator_stages(vocabularies: Vocabularies) -> list:
-    if not vocabularies:
+    """Stages that add ``<column>_ohe`` for each column with at least one known value."""
+    known = {name: labels for name, labels in vocabularies.items() if labels}
+    if not known:
         return []
     # The slot that the encoder drops is index k, so an unknown value gives k zeros.
-    encoder = OneHotEncoder(
-        inputCols=[f"{name}_idx" for name in vocabularies], outputCols=[f"{name}_ohe" for name in vocabularies]
-    )
-    return [*indexers(vocabularies), encoder]
+    encoder = OneHotEncoder(inputCols=[f"{name}_idx" for name in known], outputCols=[f"{name}_ohe" for name in known])
+    return [*indexers(known), encoder]
 
 
 def fit_encoder(rows: DataFrame, spec: FeatureSpec = DURATION_FEATURES, weight: str | None = None) -> PipelineModel:
     """Stages that add ``features``: the numbers, unscaled, then one indicator per value of each category."""
     vocabularies = learn_vocabularies(rows, spec.categorical, weight)
-    parts = [*spec.numeric, *(f"{name}_ohe" for name in vocabularies)]
-    return Pipeline(stages=[*_indicator_stages(vocabularies), VectorAssembler(inputCols=parts, outputCol="features")]).fit(
-        rows
-    )
+    parts = [*spec.numeric, *(f"{name}_ohe" for name, labels in vocabularies.items() if labels)]
+    assembler = VectorAssembler(inputCols=parts, outputCol="features")
+    return Pipeline(stages=[*_indicator_stages(vocabularies), assembler]).fit(rows)
 
 
 def feature_vectors(rows: DataFrame, spec: FeatureSpec = DURATION_FEATURES) -> DataFrame:
@@ -128,6 +127,10 @@ def index_categories(fit: DataFrame, applied: DataFrame, columns: Sequence[str])
 def encode_categories(fit: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of values in ``applied``, with the indicator arrays learned from ``fit`` and its rows."""
     counts = _combinations(applied, columns, "row_count")
-    encoder = Pipeline(stages=_indicator_stages(learn_vocabularies(fit, columns))).fit(counts)
-    indicators = [vector_to_array(f"{name}_ohe").alias(f"{name}_ohe") for name in columns]
-    return encoder.transform(counts).select(*columns, *indicators, "row_count")
+    vocabularies = learn_vocabularies(fit, columns)
+    encoded = Pipeline(stages=_indicator_stages(vocabularies)).fit(counts).transform(counts)
+    indicators = [
+        (vector_to_array(f"{name}_ohe") if labels else F.array().cast("array<double>")).alias(f"{name}_ohe")
+        for name, labels in vocabularies.items()
+    ]
+    return encoded.select(*columns, *indicators, "row_count")

@@ -1,7 +1,5 @@
 """Permutation importance: how much worse a model gets when one feature is reassigned among the rows."""
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +9,24 @@ from meterline.ml.scoring import predict
 from meterline.operators.ordering import position
 from meterline.operators.reshape import slot_name
 
+_BLOCK_ROWS = 1_000
+_TASK_ROWS = 1_000_000
+
 
-def with_donors(rows: DataFrame, spec: FeatureSpec, seed: int, block_rows: int = 100_000) -> DataFrame:
+def with_donors(rows: DataFrame, spec: FeatureSpec, seed: int) -> DataFrame:
     """Add ``donor``, the features of another row chosen at random. Every row donates exactly once.
 
     Rows are dealt into random blocks, and in each block they pass their features on in a random circle. That
     permutes the whole table with one even shuffle and no global numbering.
     """
-    blocks = max(1, math.ceil(rows.count() / block_rows))
-    dealt = rows.withColumns({"_draw": F.rand(seed), "_own": F.struct(*spec.inputs)})
-    circle = Window.partitionBy(F.floor(F.col("_draw") * blocks)).orderBy("_draw")
-    return dealt.select(*rows.columns, F.coalesce(F.lead("_own").over(circle), F.first("_own").over(circle)).alias("donor"))
+    size = rows.count()
+    blocks = max(1, size // _BLOCK_ROWS)
+    tasks = min(blocks, max(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_ROWS))
+    drawn = rows.withColumns({"_draw": F.rand(seed), "_own": F.struct(*spec.inputs)})
+    dealt = drawn.withColumn("_block", F.floor(F.col("_draw") * blocks)).repartition(tasks, "_block")
+    circle = Window.partitionBy("_block").orderBy("_draw")
+    donor = F.coalesce(F.lead("_own").over(circle), F.first("_own").over(circle))
+    return dealt.select(*rows.columns, donor.alias("donor"))
 
 
 def permutation_importance(

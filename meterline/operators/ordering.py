@@ -28,29 +28,34 @@ def position(*order: Column | str) -> Column:
     return F.row_number().over(Window.orderBy(*order))
 
 
-def running_total(df: DataFrame, weight: Column, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def windowed_total(df: DataFrame, weight: Column, order_by: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to and including each row, and ``group_total``.
 
-    A window would send a whole group through one task. Here the rows are cut into even key ranges, each range
-    is summed by itself, and a second table, with a row per group and range, supplies what came before it. The
-    ranges come from a sample, so they are stored before being used twice. ``order_by`` should be unique in a group.
+    Each group goes through one task, so its size must be bounded; otherwise use :func:`running_total`.
+    """
+    ordered = Window.partitionBy(*by).orderBy(*order_by)
+    ends = {"running_total": Window.currentRow, "group_total": Window.unboundedFollowing}
+    frames = {name: ordered.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
+    return df.withColumns({name: F.sum(weight).over(frame) for name, frame in frames.items()})
+
+
+def running_total(df: DataFrame, weight: Column, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`windowed_total`, for groups of any size. ``order_by`` should be unique in a group.
+
+    The rows are cut into even key ranges, each range is summed by itself, and a second table, with a row per group
+    and range, supplies what came before it. The ranges come from a sample, so they are stored before being used twice.
     """
     ranged = materialize(df.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id()))
     pieces = ranged.withColumn("_piece", F.struct(*by, "_range"))
-
-    group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
-    offsets = (
-        pieces.groupBy("_piece")
-        .agg(F.sum(weight).alias("_subtotal"))
-        .select(
-            "_piece",
-            (F.sum("_subtotal").over(group.orderBy("_piece._range")) - F.col("_subtotal")).alias("_before"),
-            F.sum("_subtotal").over(group).alias("group_total"),
-        )
-    )
-    so_far = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_before") + F.sum(weight).over(so_far)
-    return pieces.join(offsets, "_piece").select(*df.columns, total.alias("running_total"), "group_total")
+    within = windowed_total(pieces, weight, order_by, ["_piece"])
+    if len(ranged.inputFiles()) <= 1:
+        return within.drop("_piece", "_range")
+
+    subtotals = pieces.groupBy("_piece").agg(F.sum(weight).alias("subtotal"))
+    offsets = windowed_total(subtotals, F.col("subtotal"), ["_piece._range"], [F.col("_piece")[name] for name in by])
+    before = offsets.selectExpr("_piece", "running_total - subtotal as _before", "group_total")
+    total = (F.col("_before") + F.col("running_total")).alias("running_total")
+    return within.drop("group_total").join(before, "_piece").select(*df.columns, total, "group_total")
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.ordering import running_total
+from meterline.operators.ordering import running_total, windowed_total
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -33,17 +33,7 @@ def quantiles_of_counts(
     Set ``few_values`` only if a group's distinct values are bounded by construction, as are the 7,200 durations
     that silver allows. A plain window is then enough. Otherwise each group is spread over many tasks.
     """
-    if few_values:
-        ordered = Window.partitionBy(*by).orderBy(value)
-        frames = {"running_total": Window.currentRow, "group_total": Window.unboundedFollowing}
-        ranked = counts.withColumns(
-            {
-                name: F.sum("frequency").over(ordered.rowsBetween(Window.unboundedPreceding, end))
-                for name, end in frames.items()
-            }
-        )
-    else:
-        ranked = running_total(counts, F.col("frequency"), [value], by)
+    ranked = (windowed_total if few_values else running_total)(counts, F.col("frequency"), [value], by)
     picks = [F.min(F.when(_reaches(share), F.col(value))).alias(name) for name, share in quantiles.items()]
     return ranked.groupBy(*by).agg(*extras, *picks)
 

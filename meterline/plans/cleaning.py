@@ -31,7 +31,8 @@ def filter_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.apply_rules(tables.trips(spark, data_dir), cleaning.passenger_rule())
 
 
-PLAUSIBLE_DISTANCES_SQL = "SELECT * FROM taxi_trips WHERE trip_distance > 0 AND trip_distance < 200"
+PLAUSIBLE_DISTANCES_SQL = """
+SELECT * FROM taxi_trips WHERE isfinite(trip_distance) AND trip_distance > 0 AND trip_distance < 200"""
 
 
 def filter_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def filter_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.apply_rules(tables.trips(spark, data_dir), cleaning.distance_rule())
 
 
-PLAUSIBLE_FARES_SQL = "SELECT * FROM taxi_trips WHERE fare_amount > 0 AND fare_amount <= 500"
+PLAUSIBLE_FARES_SQL = "SELECT * FROM taxi_trips WHERE isfinite(fare_amount) AND fare_amount > 0 AND fare_amount <= 500"
 
 
 def filter_fare(spark: SparkSession, data_dir: str) -> DataFrame:

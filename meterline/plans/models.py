@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.jobs import monitoring, refresh, training
 from meterline.ml import baselines, explain, importance, intervals, metrics, selection
-from meterline.ml.boosting import fit_boosted
+from meterline.ml.boosting import DEFAULT_BOOSTING, Boosting, fit_boosted
 from meterline.ml.features import select_features
 from meterline.ml.scoring import predict
 from meterline.ml.splitting import Split, store_split
@@ -24,37 +24,38 @@ def _split(spark: SparkSession, data_dir: str) -> Split:
     return store_split(select_features(inputs.silver(spark, data_dir)))
 
 
-def _fit(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Split]:
+def _fit(spark: SparkSession, data_dir: str, settings: Boosting) -> tuple[PipelineModel, Split]:
     split = _split(spark, data_dir)
-    return fit_boosted(split.train), split
+    return fit_boosted(split.train, settings=settings), split
 
 
-def duration_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_model_train(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The holdout accuracy of the duration model, trained on a stored silver table and saved for scoring."""
     warehouse = FolderDatabase(scratch_path(spark, "warehouse"))
     warehouse.replace(inputs.silver(spark, data_dir), SILVER_TABLE)
-    return training.train_from_table(spark, warehouse, inputs.model_path(spark, data_dir))
+    return training.train_from_table(spark, warehouse, inputs.model_path(spark, data_dir), settings=settings)
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Layer sizes and holdout accuracy after a full refresh from the raw trips to a saved model."""
-    return refresh.refresh_all(spark, tables.path(data_dir, tables.TRIPS), scratch_path(spark, "layers"))
+    return refresh.refresh_all(spark, tables.path(data_dir, tables.TRIPS), scratch_path(spark, "layers"), settings)
 
 
-def explore_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_and_train(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The six numeric features chosen by correlation, and the accuracy of the model trained and saved on them."""
-    return refresh.explore_and_train(spark, tables.path(data_dir, tables.TRIPS), scratch_path(spark, "layers"))
+    raw_path = tables.path(data_dir, tables.TRIPS)
+    return refresh.explore_and_train(spark, raw_path, scratch_path(spark, "layers"), settings=settings)
 
 
-def gbt_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_regression(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The 50 boosted trees fitted on the training rows: size, first split and the minutes each can add."""
-    model, _ = _fit(spark, data_dir)
+    model, _ = _fit(spark, data_dir, settings)
     return explain.describe_trees(spark, model)
 
 
-def holdout_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predict(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Every silver trip with its side of the split and the prediction of a model fitted on the training side."""
-    model, split = _fit(spark, data_dir)
+    model, split = _fit(spark, data_dir, settings)
     return predict(model, split.rows)
 
 
@@ -64,9 +65,9 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(model, inputs.loaded_silver(spark, data_dir), "estimated_duration")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The cleaned loads scored by a fitted model, and again by the same model after saving and loading it."""
-    model, _ = _fit(spark, data_dir)
+    model, _ = _fit(spark, data_dir, settings)
     path = scratch_path(spark, "model")
     save_model(spark, model, path)
     scored = predict(model, select_features(inputs.loaded_silver(spark, data_dir)), "prediction_before")
@@ -94,9 +95,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.judge_baselines(inputs.silver(spark, data_dir), inputs.loaded_silver(spark, data_dir))
 
 
-def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Training and holdout error after each tree, to see how many are worth fitting."""
-    return selection.learning_curve(*_fit(spark, data_dir))
+    return selection.learning_curve(*_fit(spark, data_dir, settings))
 
 
 def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,27 +105,30 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune(inputs.silver(spark, data_dir), scratch_path(spark, "model"))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The boosted model against a constant, a linear model and a random forest on the same holdout."""
-    return selection.compare_models(_split(spark, data_dir))
+    return selection.compare_models(_split(spark, data_dir), settings=settings)
 
 
-def pretrip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def pretrip_model(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Every silver trip with the duration predicted from only what is known at pickup."""
-    return training.train_pretrip(inputs.silver(spark, data_dir), scratch_path(spark, "model"))
+    return training.train_pretrip(inputs.silver(spark, data_dir), scratch_path(spark, "model"), settings)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """How much the duration model relies on each of its nine features."""
-    model, split = _fit(spark, data_dir)
+    model, split = _fit(spark, data_dir, settings)
     return importance.permutation_importance(model, split.test)
 
 
 def temporal_backtest(
-    spark: SparkSession, data_dir: str, months: Sequence[date] = (date(2025, 2, 1), date(2025, 3, 1))
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = DEFAULT_BOOSTING,
+    months: Sequence[date] = (date(2025, 2, 1), date(2025, 3, 1)),
 ) -> DataFrame:
     """The model's accuracy the way it is used: fitted on the past, predicting the following month."""
-    return selection.backtest(inputs.silver(spark, data_dir), months)
+    return selection.backtest(inputs.silver(spark, data_dir), months, settings=settings)
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +137,9 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.errors_by_segment(predict(model, inputs.loaded_silver(spark, data_dir)))
 
 
-def eta_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def eta_intervals(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Every silver trip with an estimate and a range that holds the true duration nine times in ten."""
-    return intervals.estimate_with_intervals(select_features(inputs.silver(spark, data_dir)))
+    return intervals.estimate_with_intervals(select_features(inputs.silver(spark, data_dir)), settings=settings)
 
 
 def accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,9 @@ def accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monitor_accuracy(tables.loads(spark, data_dir), model_path, scratch_path(spark, "accuracy"))
 
 
-def model_promotion(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 24)) -> DataFrame:
+def model_promotion(
+    spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING, cutoff: datetime = datetime(2025, 4, 24)
+) -> DataFrame:
     """The model with and without the loads, judged on the latest trips; the better one is saved for serving."""
     history, recent = inputs.silver(spark, data_dir), inputs.loaded_silver(spark, data_dir)
-    return training.retrain_and_promote(history, recent, cutoff, scratch_path(spark, "serving"))
+    return training.retrain_and_promote(history, recent, cutoff, scratch_path(spark, "serving"), settings=settings)

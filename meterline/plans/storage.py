@@ -13,7 +13,7 @@ from meterline.plans.inputs import (
     TRIP_COLUMNS_SQL,
     WITH_LAYERS_SQL,
 )
-from meterline.schemas import DURATION, INT, TRIP
+from meterline.schemas import DURATION, INT, PREDICTION, TRIP
 from meterline.sources import tables
 from meterline.sources.database import SILVER_TABLE, scratch_database
 from meterline.sources.parquet import read_parquet, write_parquet
@@ -50,7 +50,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CODES = [field.name for field in TRIP if field.dataType == INT]
-_FITS_SQL = "({0} = trunc({0}) AND {0} BETWEEN -2147483648 AND 2147483647)"
+_FITS_SQL = "(isfinite({0}) AND {0} = trunc({0}) AND {0} BETWEEN -2147483648 AND 2147483647)"
 UNIFIED_TRIPS_SQL = f"""
 SELECT * REPLACE ({", ".join(f"CASE WHEN {_FITS_SQL.format(c)} THEN try_cast({c} AS INT) END AS {c}" for c in _CODES)}),
        0::DOUBLE AS cbd_congestion_fee,
@@ -136,7 +136,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log, stored in a scratch database and read back over several connections by ranges of id."""
     database = scratch_database(spark)
     database.replace(tables.predictions(spark, data_dir), tables.PREDICTIONS)
-    return database.read(spark, tables.PREDICTIONS, split_by="id")
+    return database.read(spark, tables.PREDICTIONS, split_by="id", schema=PREDICTION)
 
 
 LATEST_TRIP_VERSIONS_SQL = f"""{WITH_LAYERS_SQL},

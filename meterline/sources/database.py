@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from meterline.session import is_local
 from meterline.sources import files
@@ -44,13 +45,18 @@ class JdbcDatabase:
         """Add the rows of ``df`` to ``table``, at least once each."""
         self._write(df, table, "append")
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The rows of ``table``, with filters and column choices pushed into the database.
 
         ``split_by`` names a numeric column, in any case, whose range is divided among the connections. Its
-        bounds only shape the division: null and outlying values are read too.
+        bounds only shape the division: null and outlying values are read too. A timestamp without a time zone is
+        read as a wall-clock time, unless ``schema`` declares it otherwise.
         """
         reader = spark.read.format("jdbc").options(dbtable=table, **self._options())
+        if schema is not None:
+            reader = reader.option("customSchema", schema.toDDL())
         whole = reader.load()
         if split_by is None:
             return whole
@@ -96,9 +102,11 @@ class FolderDatabase:
         """Replace ``table`` with the rows of ``df``."""
         write_parquet(df, files.join(self.path, table))
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The rows of ``table``. Files divide among tasks by themselves, so ``split_by`` is not needed."""
-        return read_parquet(spark, files.join(self.path, table))
+        return read_parquet(spark, files.join(self.path, table), schema)
 
 
 Database = JdbcDatabase | FolderDatabase

@@ -9,13 +9,13 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.session import small_table
 from meterline.sources import files
-from meterline.sources.parquet import read_parquet, write_parquet
+from meterline.sources.parquet import read_parquet, write_balanced, write_parquet
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -73,13 +73,12 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, leaving the others untouched."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self.path))
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Repeating this adds them again; see :meth:`append_new`."""
         # Jobs with the same attempt id share a work folder, and would commit the leftovers of a killed one.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-        writer.mode("append").parquet(str(self.path))
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)})
 
     def append_new(self, rows: DataFrame) -> None:
         """Add one copy of each row that is not stored yet. Null equals null and NaN equals NaN.
@@ -116,8 +115,8 @@ class ParquetTable:
         self.replace_partitions(staged)
         self.staging.settle()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
+        write_balanced(rows.select(*self.schema.names), self.path, mode, self.partition_by, **options)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:

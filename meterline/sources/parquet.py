@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterline.functions.names import quoted
+from meterline.session import temporary_settings
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder. A declared schema saves the footer read and matches names in any case."""
@@ -12,21 +15,28 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(str(path))
 
 
+def write_balanced(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    """Write with a folder per value of ``partition_by``: one file for a small folder, several tasks for a large one."""
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode).options(**options)
+    # Opening a file costs more than writing a few rows, so even tiny folders are spread over the cores.
+    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"} if partition_by else {}
+    with temporary_settings(df.sparkSession, spread):
+        writer.parquet(str(path))
+
+
 def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the dataset at ``path`` and return what is stored.
 
-    ``files`` deals the rows out evenly over that many files. ``partition_by`` gives each value a folder; small
-    folders get one file and large ones are split over several tasks. With neither, nothing is shuffled.
+    ``files`` deals the rows out evenly over that many files, and ``partition_by`` gives each value a folder. With
+    neither, nothing is shuffled.
     """
     if files is not None and partition_by:
         raise ValueError("choose either a file count or partition columns")
     if files is not None and files < 1:
         raise ValueError(f"the file count must be at least 1, not {files}")
-    if files:
-        writer = df.repartition(files).write.option("maxRecordsPerFile", 0)
-    elif partition_by:
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    else:
-        writer = df.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(path))
+    if partition_by:
+        write_balanced(df, path, "overwrite", partition_by, partitionOverwriteMode="static")
+        return read_parquet(df.sparkSession, path, df.schema).selectExpr(*map(quoted, df.columns))
+    writer = df.repartition(files).write.option("maxRecordsPerFile", 0) if files else df.write
+    writer.mode("overwrite").parquet(str(path))
     return read_parquet(df.sparkSession, path, df.schema)

@@ -13,11 +13,13 @@ from meterline.operators.cleaning import clean_trips
 from meterline.operators.reports import duration_totals
 from meterline.operators.reshape import melt, slot_name
 from meterline.schemas import BRONZE, DATE, DOUBLE, INT, LONG, PICKUP, TEXT, WALL_CLOCK, layout
+from meterline.session import temporary_settings
 from meterline.sources.incremental import ParquetTable
 from meterline.streaming.feed import Feed
 
 # Each report's name and the column it groups by.
 _REPORTS = {"hour": "pickuphour", "payment": "payment_type"}
+_REPORT_STATE_PARTITIONS = 4
 
 
 def report_store(spark: SparkSession, path: str) -> ParquetTable:
@@ -42,7 +44,9 @@ def keep_reports(spark: SparkSession, feed: Feed, report_path: str) -> Streaming
         F.col("trips").alias("total_trips"),
         F.expr("duration_hundredths / trips / 100").alias("avg_duration"),
     )
-    return feed.start(reports.writeStream.outputMode("complete").foreachBatch(replace))
+    # Every state partition writes a file in every batch, and a cluster's default would be thousands for a few rows.
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": _REPORT_STATE_PARTITIONS}):
+        return feed.start(reports.writeStream.outputMode("complete").foreachBatch(replace))
 
 
 def zone_store(spark: SparkSession, path: str) -> ParquetTable:

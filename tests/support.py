@@ -2,25 +2,36 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterline import schemas
 from meterline.sources import tables
+from meterline.streaming.feed import Feed
 
 NAN, INF = math.nan, math.inf
 TABLES = (tables.TRIPS, tables.LOADS, tables.ARCHIVE, tables.REQUESTS, tables.PREDICTIONS)
 SUNDAY_MORNING = datetime(2025, 1, 5, 7, 3, 9)
 
+_OLDER_TYPES = {
+    **dict.fromkeys(["vendorid", "pulocationid", "dolocationid", "payment_type"], schemas.LONG),
+    **dict.fromkeys(["passenger_count", "ratecodeid"], schemas.DOUBLE),
+}
+ARCHIVE = schemas.layout(**{field.name: _OLDER_TYPES.get(field.name, field.dataType) for field in schemas.TRIP[:-1]})
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
@@ -58,6 +69,11 @@ def loaded(file: str = "a.parquet", day: int = 1, **changes) -> dict:
     return {**trip(**changes), "ingestion_timestamp": utc(2025, 4, day, 6), "source_file": file}
 
 
+def archived(**changes) -> dict:
+    """A trip in the older layout."""
+    return {name: value for name, value in trip(**changes).items() if name in ARCHIVE.names}
+
+
 def body(**changes) -> str:
     """A valid request body, with ``changes``."""
     fields = {
@@ -150,13 +166,36 @@ def data_files(folder: Path | str) -> dict[str, int]:
 
 
 @contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def stop_at(owner: object, step: str) -> Iterator[None]:
+    """Make the block fail when it reaches ``owner.step``, as if the application had been stopped there."""
+    with mock.patch.object(owner, step, side_effect=RuntimeError("stopped here")):
+        with pytest.raises(Exception, match="stopped here"):
+            yield
+
+
+class Landing:
+    """A folder in which files arrive for a stream that takes one file per batch."""
+
+    def __init__(self, root: Path, schema: StructType):
+        self.feed = Feed(str(root / "landing"), str(root / "checkpoint"), max_files=1)
+        self._schema = schema
+        self._names = (f"file-{number}.parquet" for number in count())
+
+    def land(self, rows: Iterable[dict]) -> str:
+        return write_file(Path(self.feed.source, next(self._names)), rows, self._schema)
+
+    def forget_last_batch(self) -> None:
+        """Leave the checkpoint as a stop between writing a batch and recording it would."""
+        commits = Path(self.feed.checkpoint, "commits")
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+    def deliver_with_restart(self, arrivals: list[list[dict]], start: Callable[[Feed], StreamingQuery]) -> None:
+        *earlier, last = arrivals
+        for rows in earlier:
+            self.land(rows)
+        start(self.feed).awaitTermination()
+        self.forget_last_batch()
+        self.land(last)
+        start(self.feed).awaitTermination()
