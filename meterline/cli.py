@@ -220,7 +220,9 @@ def update_totals(spark: SparkSession, source: str, store: str) -> DataFrame:
 
 
 @_command
-def zone_percentiles(spark: SparkSession, store: str, source: str | None = None, output: str | None = None) -> DataFrame:
+def zone_percentiles(
+    spark: SparkSession, store: str, source: str | None = None, output: str | None = None
+) -> DataFrame:
     """Answer duration percentiles per zone from stored daily summaries, first rebuilt from a silver source if given."""
     if source:
         files.require_apart(spark, source, store)

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from meterline.functions.numeric import finite
 from meterline.schemas import TEXT, layout
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,5 +33,5 @@ def sole_object(framed: Column, body: Column) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """The finite number that ``text`` spells in decimal, else null. A bare cast would also take ``1d`` or ``inf``."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    """The number that ``text`` spells in decimal, else null. A bare cast would also take ``1d`` or ``NaN``."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -37,7 +37,8 @@ def unify_layouts(spark: SparkSession, sources: Mapping[str, str], target_path:
 
     def conformed(origin: str, path: str) -> DataFrame:
         files.require_apart(spark, path, target_path)
-        return conform_trips(read_parquet(spark, path)).select(*TRIP.names, F.lit(origin).alias("origin"), "lost_values")
+        trips = conform_trips(read_parquet(spark, path))
+        return trips.select(*TRIP.names, F.lit(origin).alias("origin"), "lost_values")
 
     return write_parquet(reduce(DataFrame.union, (conformed(*source) for source in sources.items())), target_path)
 

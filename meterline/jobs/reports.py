@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.numeric import hundredths
-from meterline.operators.cleaning import with_verdicts
+from meterline.operators.cleaning import with_calendar, with_verdicts
 from meterline.operators.lineage import LOAD, latest_loads
 from meterline.operators.reports import mean_of_totals
 from meterline.operators.routes import daily_duration_summaries
-from meterline.schemas import DURATION, INT, LINEAGE, LONG, PICKUP, layout
+from meterline.schemas import DURATION, INT, LINEAGE, LONG, layout
 from meterline.sources import files
 from meterline.sources.incremental import ParquetTable
 from meterline.sources.parquet import write_parquet
@@ -26,9 +26,9 @@ def update_totals(loads: DataFrame, state_path: str) -> DataFrame:
     state = ParquetTable(loads.sparkSession, files.join(state_path, "load_totals"), _LOAD_TOTALS)
     clean = F.col("in_silver")
     # Rejected rows form a null cell, so that a load with no clean row still supersedes the one before it.
-    cell = [F.when(clean, F.hour(PICKUP)).alias("pickuphour"), F.when(clean, F.col("payment_type")).alias("payment_type")]
+    cell = [F.when(clean, F.col(name)).alias(name) for name in _CELL]
     state.append_new(
-        with_verdicts(loads)
+        with_calendar(with_verdicts(loads))
         .groupBy(*LOAD, *cell)
         .agg(
             F.count_if(clean).alias("trips"),

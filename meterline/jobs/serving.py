@@ -60,8 +60,8 @@ class PredictionLog:
         appended, so a stop in between changes none of them.
         """
         numbered = number_rows(estimates, ["received_at", "request_id"], "id", after=self._last_id())
-        stamped = numbered.withColumns({"model_version": F.lit(float(model_version)), "created_at": F.current_timestamp()})
-        entries = self._table.staging.hold(stamped.select(*self._table.schema.names))
+        stamps = {"model_version": F.lit(float(model_version)), "created_at": F.current_timestamp()}
+        entries = self._table.staging.hold(numbered.withColumns(stamps).select(*self._table.schema.names))
         self._table.append(entries)
         self._settle(entries)
 

@@ -89,5 +89,5 @@ def add_delivery(bronze: DataFrame, store_path: str, delivery: str, rules: Seque
     """
     if not delivery:
         raise ValueError("a delivery needs a name")
-    trips = clean_trips(bronze, rules).withColumns({"pickup_date": wall_clock_date(PICKUP), "delivery": F.lit(delivery)})
-    dated_store(bronze.sparkSession, store_path).replace_partitions(trips)
+    folders = {"pickup_date": wall_clock_date(PICKUP), "delivery": F.lit(delivery)}
+    dated_store(bronze.sparkSession, store_path).replace_partitions(clean_trips(bronze, rules).withColumns(folders))

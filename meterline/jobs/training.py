@@ -98,7 +98,8 @@ def tune(
     split = store_split(select_features(silver, spec), {**weights, TEST: HOLDOUT_WEIGHTS[TEST]})
     trials = cross_validate(split, list(weights), depths, tree_counts, spec)
     best = min(trials, key=lambda trial: trial.cv_rmse)
-    test_rmse = _judge_and_save(fit_boosted(split.train, spec, best.settings), split, spec.label, model_path).first().rmse
+    refitted = fit_boosted(split.train, spec, best.settings)
+    test_rmse = _judge_and_save(refitted, split, spec.label, model_path).first().rmse
     rows = [
         (trial.settings.max_depth, trial.settings.trees, trial.fold_rmse, trial.cv_rmse)
         + ((True, test_rmse) if trial is best else (False, None))

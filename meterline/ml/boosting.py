@@ -83,7 +83,8 @@ def _cells(rows: DataFrame, binner: Bucketizer, spec: FeatureSpec) -> DataFrame:
         # Spark ML wants at least two rows; a second copy changes no mean.
         cells = cells.union(cells)
     fewest, most = _CELLS_PER_TASK
-    tasks = max(min(math.ceil(size / fewest), rows.sparkSession.sparkContext.defaultParallelism), math.ceil(size / most))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(math.ceil(size / fewest), cores), math.ceil(size / most))
     return cells.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
@@ -105,7 +106,7 @@ def fit_boosted(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    # Without its lineage, the input adds nothing to each of the many short tasks and is cheap to read again after a loss.
+    # Otherwise each of the many short tasks would carry the whole plan, and a lost executor would have to rerun it.
     examples = encoder.transform(cells).select("features", spec.label, _WEIGHT).checkpoint()
     return PipelineModel([binner, *encoder.stages, booster.fit(examples)])
 

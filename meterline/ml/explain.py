@@ -6,14 +6,16 @@ feature. A leaf's share depends only on which tests along its path a row passes,
 and each row needs only lookups.
 """
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.sources import files
@@ -23,9 +25,19 @@ from meterline.sources.scratch import scratch_path
 # A leaf's table has a row for each outcome of the tests on its path, so it doubles with every level.
 MAX_DEPTH = 7
 
-# One test on the way to a leaf: vector slot, threshold, whether the path needs `value <= threshold`, and the
-# share of the training rows at the split that went this way.
-Step = tuple[int, float, bool, float]
+_QUADRATURE = np.polynomial.legendre.leggauss((MAX_DEPTH + 1) // 2)
+
+
+class _Step(NamedTuple):
+    """A test on the way to a leaf, and the share of the training rows at that split that pass it."""
+
+    slot: int
+    threshold: float
+    at_most: bool
+    share: float
+
+
+_Path = tuple[_Step, ...]
 
 
 def tree_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -53,23 +65,36 @@ def slot_features(model: PipelineModel) -> list[str]:
     return [*binner.getInputCols(), *(stage.getInputCol() for stage in indexers for _ in stage.labelsArray[0])]
 
 
-def _leaves(nodes: dict[int, Row], at: int = 0, path: tuple[Step, ...] = ()) -> Iterator[tuple[float, tuple[Step, ...]]]:
+def _leaves(nodes: dict[int, Row], at: int = 0, path: _Path = ()) -> Iterator[tuple[float, _Path]]:
     node = nodes[at]
     if node.left < 0:
         yield node.value, path
         return
     threshold, low_goes_left = (0.5, node.cut == [0.0]) if node.on_indicator else (node.cut[0], True)
-    for child, low in ((node.left, low_goes_left), (node.right, not low_goes_left)):
-        yield from _leaves(nodes, child, (*path, (node.slot, threshold, low, nodes[child].trips / node.trips)))
+    for child, at_most in ((node.left, low_goes_left), (node.right, not low_goes_left)):
+        step = _Step(node.slot, threshold, at_most, nodes[child].trips / node.trips)
+        yield from _leaves(nodes, child, (*path, step))
+
+
+def _weighted_leaves(spark: SparkSession, model: PipelineModel) -> list[tuple[float, _Path]]:
+    """The minutes that each leaf of the model adds, and the way to it."""
+    booster = model.stages[-1]
+    if booster.getMaxDepth() > MAX_DEPTH:
+        raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be explained")
+    weights = booster.treeWeights
+    trees: list[dict[int, Row]] = [{} for _ in weights]
+    for node in tree_nodes(spark, model).collect():
+        trees[node.tree][node.node] = node
+    return [(weight * value, path) for weight, nodes in zip(weights, trees) for value, path in _leaves(nodes)]
 
 
-def _leaf_table(path: tuple[Step, ...], owners: list[int]) -> np.ndarray:
+def _leaf_table(path: _Path, owners: list[int]) -> np.ndarray:
     """Each feature's Shapley share of a leaf worth 1, for each bit pattern of passed tests."""
     patterns = np.arange(2 ** len(path))
     known, unknown = np.ones((len(patterns), max(owners) + 1)), np.ones(max(owners) + 1)
-    for bit, (slot, _, _, share) in enumerate(path):
-        known[:, owners[slot]] *= patterns >> bit & 1
-        unknown[owners[slot]] *= share
+    for bit, step in enumerate(path):
+        known[:, owners[step.slot]] *= patterns >> bit & 1
+        unknown[owners[step.slot]] *= step.share
     # A Shapley value is the mean marginal gain when every other feature is known with a chance t, uniform on
     # (0, 1). That gain is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
     gain = known - unknown
@@ -78,7 +103,25 @@ def _leaf_table(path: tuple[Step, ...], owners: list[int]) -> np.ndarray:
     return gain * np.tensordot(weights / 2, reach.prod(axis=2, keepdims=True) / reach, axes=1)
 
 
-_QUADRATURE = np.polynomial.legendre.leggauss((MAX_DEPTH + 1) // 2)
+def _contributions(vector: Column, leaves: list[tuple[float, _Path]], owners: list[int]) -> Column:
+    """The array of each feature's contribution; ``owners`` gives the feature of each slot of ``vector``."""
+    tables = [([step[:3] for step in path], value * _leaf_table(path, owners)) for value, path in leaves]
+    tests = {test for path, _ in tables for test in path}
+    features = max(owners) + 1
+
+    @F.arrow_udf("array<double>")
+    def look_up(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy().reshape(len(vectors), len(owners)).T.copy()
+        passed = {(slot, cut, low): ((values[slot] <= cut) == low).view(np.uint8) for slot, cut, low in tests}
+        total = np.zeros((len(vectors), features))
+        for path, table in tables:
+            pattern = np.zeros(len(vectors), np.uint8)
+            for bit, test in enumerate(path):
+                pattern |= passed[test] << bit
+            total += table.take(pattern, axis=0)
+        return pa.FixedSizeListArray.from_arrays(total.ravel(), features).cast(pa.list_(pa.float64()))
+
+    return look_up(vector_to_array(vector))
 
 
 def explain(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -86,36 +129,13 @@ def explain(model: PipelineModel, df: DataFrame) -> DataFrame:
 
     The base value is the mean estimate over the training trips. It and the contributions add up to the estimate.
     """
-    spark, booster = df.sparkSession, model.stages[-1]
-    if booster.getMaxDepth() > MAX_DEPTH:
-        raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be explained")
     slots = slot_features(model)
     features = list(dict.fromkeys(slots))
-    owners = [features.index(name) for name in slots]
-
-    trees: list[dict[int, Row]] = [{} for _ in booster.treeWeights]
-    for node in tree_nodes(spark, model).collect():
-        trees[node.tree][node.node] = node
-    leaves = [(weight * value, path) for weight, nodes in zip(booster.treeWeights, trees) for value, path in _leaves(nodes)]
-    base_value = float(sum(value * np.prod([step[3] for step in path]) for value, path in leaves))
-    tables = [([step[:3] for step in path], value * _leaf_table(path, owners)) for value, path in leaves]
-
-    @F.arrow_udf("array<double>")
-    def contributions(vectors: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy().reshape(len(vectors), len(slots)).T.copy()
-        passed: dict[tuple, np.ndarray] = {}
-        total = np.zeros((len(vectors), len(features)))
-        for tests, table in tables:
-            pattern = np.zeros(len(vectors), np.uint8)
-            for bit, test in enumerate(tests):
-                if test not in passed:
-                    slot, threshold, low = test
-                    passed[test] = ((values[slot] <= threshold) == low).view(np.uint8)
-                pattern |= passed[test] << bit
-            total += table.take(pattern, axis=0)
-        return pa.FixedSizeListArray.from_arrays(total.ravel(), len(features)).cast(pa.list_(pa.float64()))
+    leaves = _weighted_leaves(df.sparkSession, model)
+    base_value = sum(value * math.prod(step.share for step in path) for value, path in leaves)
+    contributions = _contributions(F.col("features"), leaves, [features.index(name) for name in slots])
 
-    explained = model.transform(df).withColumn("_parts", contributions(vector_to_array("features")))
+    explained = model.transform(df).withColumn("_parts", contributions)
     parts = [F.col("_parts")[index].alias(f"{name}_contribution") for index, name in enumerate(features)]
     return explained.select(*df.columns, "prediction", F.lit(base_value).alias("base_value"), *parts)
 

@@ -37,7 +37,7 @@ def permutation_importance(
     untouched = len(features)
     variants = with_donors(holdout, spec, seed).withColumn("slot", F.explode(F.lit(list(range(untouched + 1)))))
     permuted = variants.withColumns(
-        {name: F.when(slot == index, F.col("donor")[name]).otherwise(F.col(name)) for index, name in enumerate(features)}
+        {name: F.when(slot == at, F.col("donor")[name]).otherwise(F.col(name)) for at, name in enumerate(features)}
     )
     error = F.col("prediction") - F.col(spec.label)
     errors = predict(model, permuted).groupBy("slot").agg(F.sqrt(F.avg(error * error)).alias("shuffled_rmse"))

@@ -102,7 +102,9 @@ def target_correlation(
     )
 
 
-def by_category(df: DataFrame, dimensions: Sequence[str], *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
+def by_category(
+    df: DataFrame, dimensions: Sequence[str], *aggregates: Column, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Aggregate by each dimension in turn, in one scan: ``slot`` is the dimension and ``category`` its value as text.
 
     Values become text only after they are grouped.

@@ -53,7 +53,8 @@ def coverage(asked: DataFrame, training: DataFrame, numeric: Sequence[str], cate
     features = [*numeric, *categorical]
     # A numeric feature has one known range; a categorical one has a range of a single point for each code.
     code = F.when(F.col("slot") >= len(numeric), F.col("value")).otherwise(0.0).alias("code")
-    known = melt(training, features).groupBy("slot", code).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = [F.min("value").alias("low"), F.max("value").alias("high")]
+    known = melt(training, features).groupBy("slot", code).agg(*extremes)
     values = melt(asked, features).groupBy("slot", "value").agg(F.count("*").alias("requests")).select("*", code)
 
     outside = F.when(F.expr("value between low and high"), 0).otherwise(F.col("requests"))

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.numeric import percent
 from meterline.functions.temporal import utc_date, wall_clock_date
 from meterline.operators.cleaning import with_verdicts
+from meterline.operators.ordering import windowed_total
 from meterline.schemas import PICKUP, TRIP, TRIP_IDENTITY
 
 LOAD = ("source_file", "ingestion_timestamp")
@@ -52,16 +54,19 @@ def latest_trip_versions(trips: DataFrame) -> DataFrame:
     return trips.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version")
 
 
+def _days_late() -> Column:
+    return F.datediff(utc_date("ingestion_timestamp"), wall_clock_date(PICKUP))
+
+
 def audit_loads(bronze: DataFrame, late_after_days: int = 2) -> DataFrame:
     """One row per load: its size, yield after cleaning, late rows, pickup span and change from the load before."""
-    late = F.datediff(utc_date("ingestion_timestamp"), wall_clock_date(PICKUP)) > late_after_days
     loads = (
         with_verdicts(bronze)
         .groupBy(*LOAD)
         .agg(
             F.count("*").alias("bronze_rows"),
             F.count_if("in_silver").alias("silver_rows"),
-            F.count_if(late).alias("late_rows"),
+            F.count_if(_days_late() > late_after_days).alias("late_rows"),
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
         )
@@ -73,3 +78,11 @@ def audit_loads(bronze: DataFrame, late_after_days: int = 2) -> DataFrame:
         *loads.columns[len(LOAD) :],
         (F.col("bronze_rows") - F.lag("bronze_rows").over(history)).alias("row_change"),
     )
+
+
+def arrival_delays(bronze: DataFrame) -> DataFrame:
+    """Per vendor, the rows loaded each number of days after their pickup, and the share that has arrived by then."""
+    delays = bronze.where(F.col(PICKUP).isNotNull()).groupBy("vendorid", _days_late().alias("days_late"))
+    counts = delays.agg(F.count("*").alias("row_count"))
+    arrived = percent(F.col("running_total"), F.col("group_total")).alias("arrived_pct")
+    return windowed_total(counts, F.col("row_count"), ["days_late"], ["vendorid"]).select(*counts.columns, arrived)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numeric import is_finite, percent
 from meterline.functions.temporal import wall_clock_date
-from meterline.operators.cleaning import SILVER_RULES, Rule, all_met, rule_names, with_verdicts
+from meterline.operators.cleaning import SILVER_RULES, Rule, all_met, clean_trips, rule_names, with_verdicts
 from meterline.operators.reshape import melt, slot_name
 from meterline.schemas import CHARGES, DURATION, PICKUP, TRIP_IDENTITY
 
@@ -102,6 +102,13 @@ def fare_reversals(trips: DataFrame) -> DataFrame:
     )
 
 
+def settled_trips(trips: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
+    """Silver with each repeated record once, and without the trips whose whole fare was reversed."""
+    reversed_fares = trips.where("fare_amount < 0").select(*TRIP_IDENTITY, F.abs("fare_amount").alias("fare_amount"))
+    silver = clean_trips(trips, rules).distinct()
+    return silver.join(reversed_fares.distinct(), reversed_fares.columns, "left_anti").select(*silver.columns)
+
+
 def reconcile_totals(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per vendor and payment type, the trips whose total is off the sum of their charges. Infinities are skipped."""
     largest = F.greatest(*map(F.abs, ["total_amount", *CHARGES]))

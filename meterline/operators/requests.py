@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.json_text import decimal_number, framed_json, sole_object
-from meterline.functions.numeric import percent, whole_int
+from meterline.functions.numeric import finite, percent, whole_int
+from meterline.functions.temporal import utc_date
 
 # The required fields of a request body, spelled as callers must spell them.
 NUMBER_FIELDS = ("trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount", "Airport_fee")
@@ -23,7 +24,8 @@ def type_requests(requests: DataFrame) -> DataFrame:
         "request_id", "received_at", sole_object(F.col("framed"), body).alias("given")
     )
     numbers = texts.withColumns({name.lower(): decimal_number(F.col(f"given.{name}")) for name in FIELDS})
-    return numbers.withColumns({name.lower(): whole_int(F.col(name.lower())) for name in CODE_FIELDS}).drop("given")
+    checks = {name.lower(): whole_int if name in CODE_FIELDS else finite for name in FIELDS}
+    return numbers.withColumns({name: check(F.col(name)) for name, check in checks.items()}).drop("given")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -36,6 +38,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return typed.withColumn("bad_fields", F.array_remove(bad, "")).withColumn("is_valid", F.size("bad_fields") == 0)
 
 
+def field_errors(checked: DataFrame) -> DataFrame:
+    """Per UTC day and field: all requests, those in which the field is bad, and those in which only it is."""
+    patterns = checked.groupBy(utc_date("received_at").alias("request_date"), "bad_fields").count()
+    bad = F.when(F.array_contains("bad_fields", F.col("field")), F.col("count")).otherwise(0)
+    return (
+        patterns.withColumn("field", F.explode(F.lit(list(FIELDS))))
+        .groupBy("request_date", "field")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.sum(bad).alias("bad_requests"),
+            F.sum(F.when(F.size("bad_fields") == 1, bad).otherwise(0)).alias("sole_cause_requests"),
+        )
+    )
+
+
 def request_windows(checked: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Requests and the share of invalid ones per sliding UTC window. ``slide`` must divide ``length``.
 

@@ -59,7 +59,7 @@ FEATURE_COLUMNS_SQL = """
     ratecodeid, pickuphour, dayof_week"""
 
 MISSING_SQL = {
-    field.name: f"({field.name} IS NULL OR isnan({field.name}))" if field.dataType == DOUBLE else f"{field.name} IS NULL"
+    field.name: ("({0} IS NULL OR isnan({0}))" if field.dataType == DOUBLE else "{0} IS NULL").format(field.name)
     for field in TRIP
 }
 COMPLETE_SQL = f"NOT ({' OR '.join(MISSING_SQL.values())})"

@@ -191,7 +191,9 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.target_correlation(inputs.explored(spark, data_dir))
 
 
-_CATEGORIES_SQL = union_sql("SELECT '{0}' AS dimension, {0}::VARCHAR AS category, trip_duration FROM explored", DIMENSIONS)
+_CATEGORIES_SQL = union_sql(
+    "SELECT '{0}' AS dimension, {0}::VARCHAR AS category, trip_duration FROM explored", DIMENSIONS
+)
 CATEGORY_MEDIANS_SQL = f"""{WITH_LAYERS_SQL}
 SELECT dimension, category, count(*) AS trips, quantile_disc(trip_duration, 0.5) AS median_trip_duration
 FROM ({_CATEGORIES_SQL}) GROUP BY ALL"""

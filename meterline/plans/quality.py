@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.jobs import silver
-from meterline.operators import quality, routes, trimming
+from meterline.operators import clock_changes, layout, quality, routes, trimming
 from meterline.plans import inputs
 from meterline.plans.inputs import COMPLETE_SQL, IDENTITY_SQL, TRIP_COLUMNS_SQL, WITH_LAYERS_SQL
-from meterline.schemas import CHARGES
+from meterline.schemas import CHARGES, TRIP_IDENTITY
 from meterline.sources import tables
+from meterline.sources.parquet import read_parquet
 from meterline.sources.scratch import scratch_path
 
 _BROKEN_SQL = {
@@ -113,6 +114,24 @@ def fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fare_reversals(tables.trips(spark, data_dir))
 
 
+SETTLED_TRIPS_SQL = f"""{WITH_LAYERS_SQL}
+SELECT DISTINCT * FROM silver
+WHERE NOT EXISTS (
+    SELECT 1 FROM raw
+    WHERE raw.fare_amount = -silver.fare_amount AND {" AND ".join(f"raw.{c} = silver.{c}" for c in TRIP_IDENTITY)})"""
+
+
+def silver_settled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver without repeats and fully reversed fares, for counting rides or revenue."""
+    return quality.settled_trips(tables.trips(spark, data_dir))
+
+
+def clock_change_trips(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
+    """Archived and current trips that a daylight-saving change distorts, with the minutes they really took."""
+    archive = layout.conform_trips(read_parquet(spark, tables.path(data_dir, tables.ARCHIVE))).drop("lost_values")
+    return clock_changes.across_clock_changes(archive.union(tables.trips(spark, data_dir)), zone)
+
+
 TOTAL_GAPS_SQL = f"""{WITH_LAYERS_SQL}
 SELECT vendorid, payment_type, count(*) AS trips,
        count(*) FILTER (gap > 0.005) AS over_rows,

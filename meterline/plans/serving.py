@@ -8,7 +8,7 @@ from meterline.ml.explain import explain
 from meterline.ml.features import DURATION_FEATURES
 from meterline.operators.drift import coverage
 from meterline.operators.reports import prediction_summary
-from meterline.operators.requests import CODE_FIELDS, FIELDS, validate_requests
+from meterline.operators.requests import CODE_FIELDS, FIELDS, field_errors, validate_requests
 from meterline.plans import inputs
 from meterline.plans.inputs import WITH_LAYERS_SQL, union_sql
 from meterline.sources import tables
@@ -49,6 +49,19 @@ def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(tables.requests(spark, data_dir)).drop("received_at")
 
 
+FIELD_ERRORS_SQL = f"""
+SELECT timezone('UTC', received_at)::DATE AS request_date, field, count(*) AS requests,
+       count(*) FILTER (list_contains(bad_fields, field)) AS bad_requests,
+       count(*) FILTER (bad_fields = [field]) AS sole_cause_requests
+FROM (SELECT *, unnest({list(FIELDS)}) AS field FROM ({CHECKED_REQUESTS_SQL}))
+GROUP BY 1, 2"""
+
+
+def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields make requests invalid, day by day, to find the callers' mistakes that are worth fixing first."""
+    return field_errors(validate_requests(tables.requests(spark, data_dir)))
+
+
 _OUT_OF_RANGE_SQL = """
 SELECT '{0}' AS feature, count(*) AS valid_requests,
        count(*) FILTER (({0} BETWEEN (SELECT min({0}) FROM silver) AND (SELECT max({0}) FROM silver)) IS NOT TRUE)

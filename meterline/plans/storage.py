@@ -98,6 +98,19 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.audit_loads(tables.loads(spark, data_dir))
 
 
+ARRIVAL_DELAYS_SQL = """
+SELECT *, 100 * sum(row_count) OVER (PARTITION BY vendorid ORDER BY days_late)
+              / sum(row_count) OVER (PARTITION BY vendorid) AS arrived_pct
+FROM (SELECT vendorid, (timezone('UTC', ingestion_timestamp)::DATE - tpep_pickup_datetime::DATE)::INT AS days_late,
+             count(*) AS row_count
+      FROM trip_loads WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL)"""
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each vendor's trips take to arrive, which tells when a day's figures can be called final."""
+    return lineage.arrival_delays(tables.loads(spark, data_dir))
+
+
 LOADED_SILVER_SQL = f"{WITH_LAYERS_SQL} SELECT * FROM loaded_silver"
 
 

@@ -4,10 +4,13 @@ import math
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import compress
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.functions.numeric import is_finite
 from meterline.session import is_local
 from meterline.sources import files
 from meterline.sources.parquet import read_parquet, write_parquet
@@ -33,13 +36,7 @@ class JdbcDatabase:
         Each task commits by itself, so one that is lost just after its commit is retried and doubles its rows.
         The stored count is therefore checked, and the table is written again if it is off.
         """
-        expected = df.count()
-        for _ in range(attempts):
-            self._write(df, table, "overwrite")
-            stored = self._ask(df.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")[0]
-            if stored == expected:
-                return
-        raise RuntimeError(f"{table} holds {stored} rows instead of {expected} after {attempts} attempts")
+        self._replace_checked(df, table, df.count(), attempts)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add the rows of ``df`` to ``table``, at least once each."""
@@ -73,6 +70,14 @@ class JdbcDatabase:
             numPartitions=self.connections,
         ).load()
 
+    def _replace_checked(self, df: DataFrame, table: str, expected: int, attempts: int) -> None:
+        for _ in range(attempts):
+            self._write(df, table, "overwrite")
+            stored = self._ask(df.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")[0]
+            if stored == expected:
+                return
+        raise RuntimeError(f"{table} holds {stored} rows instead of {expected} after {attempts} attempts")
+
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         writer = df.write.format("jdbc").options(dbtable=table, numPartitions=self.connections, **self._options())
         writer.mode(mode).save()
@@ -92,6 +97,29 @@ class JdbcDatabase:
         }
 
 
+@dataclass(frozen=True)
+class EmbeddedDatabase(JdbcDatabase):
+    """The Derby engine that ships with Spark, inside this JVM and invisible to any other.
+
+    Derby has no NaN or infinity, so a column that holds one is stored as text and read back as numbers.
+    """
+
+    _stored_as_text: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
+
+    def replace(self, df: DataFrame, table: str, attempts: int = 3) -> None:
+        doubles = [name for name, kind in df.dtypes if kind == "double"]
+        rows, *odd = df.agg(F.count("*"), *(F.bool_or(~is_finite(df[name])) for name in doubles)).first()
+        self._stored_as_text[table] = list(compress(doubles, odd))
+        storable = df.withColumns({name: df[name].cast("string") for name in self._stored_as_text[table]})
+        self._replace_checked(storable, table, rows, attempts)
+
+    def read(
+        self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        stored = super().read(spark, table, split_by, schema)
+        return stored.withColumns({name: stored[name].cast("double") for name in self._stored_as_text.get(table, [])})
+
+
 @dataclass(frozen=True)
 class FolderDatabase:
     """Tables as Parquet folders, for data that outgrows a database server."""
@@ -137,12 +165,13 @@ def database_from_environment(environment: Mapping[str, str] = os.environ) -> Da
 def scratch_database(spark: SparkSession) -> Database:
     """A new, empty database that lasts as long as this application.
 
-    A local session gets the Derby engine that ships with Spark, inside its own JVM. Executors on a cluster could
-    not see that, so there the tables are folders in the shared scratch space.
+    A local session gets an embedded database. Executors on a cluster could not see that, so there the tables are
+    folders in the shared scratch space.
     """
     path = files.qualified(spark, scratch_path(spark, "database"))
     if not (is_local(spark) and path.startswith("file:")):
         return FolderDatabase(path)
     folder = path.removeprefix("file:")
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-    return JdbcDatabase(f"jdbc:derby:{folder};create=true")
+    # Derby cannot compare the type that Spark stores text in, so filters stay in Spark.
+    return EmbeddedDatabase(f"jdbc:derby:{folder};create=true", options={"pushDownPredicate": "false"})

@@ -62,6 +62,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 def _data_folder(folder: Path, rows: dict[str, list[dict]]) -> str:
     for table, schema in SCHEMAS.items():
         write_file(Path(tables.path(folder, table)), rows.get(table, []), schema)

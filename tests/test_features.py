@@ -31,8 +31,9 @@ def test_nothing_learned_gives_index_zero_and_no_indicators(spark):
 
 
 def test_a_column_with_too_many_values_is_refused_rather_than_cut(spark):
+    rows = spark.range(3 * features.MAX_CATEGORIES).selectExpr("1 as one", "id")
     with pytest.raises(ValueError, match="id has over"):
-        features.learn_vocabularies(spark.range(3 * features.MAX_CATEGORIES).selectExpr("1 as one", "id"), ["one", "id"])
+        features.learn_vocabularies(rows, ["one", "id"])
 
 
 def test_random_split_is_whole_even_and_repeatable(spark, medium_data):
@@ -56,4 +57,5 @@ def test_copies_of_one_row_are_split_by_the_given_weights(spark):
 
 def test_keyed_split_does_not_depend_on_the_other_rows(silver):
     some = "pickuphour < 12"
-    assert_same_rows(splitting.keyed_split(silver.where(some).repartition(3)), splitting.keyed_split(silver).where(some))
+    alone = splitting.keyed_split(silver.where(some).repartition(3))
+    assert_same_rows(alone, splitting.keyed_split(silver).where(some))

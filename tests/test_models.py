@@ -74,7 +74,7 @@ def test_boosting_on_cells_equals_boosting_on_rows(spark):
 
 
 def test_identical_rows_with_infinities_can_be_fitted_but_no_rows_cannot(spark):
-    rows = spark.range(4).select(F.lit(INF).alias("x"), F.lit(-INF).alias("z"), F.lit(1).alias("code"), F.expr("id as y"))
+    rows = spark.range(4).toDF("y").withColumns({"x": F.lit(INF), "z": F.lit(-INF), "code": F.lit(1)})
     model = fit_boosted(rows, TOY, Boosting(trees=2))
     assert {row.prediction for row in predict(model, toy_rows(spark)).collect()} == {1.5}
     with pytest.raises(ValueError, match="no rows"):
@@ -85,7 +85,8 @@ def test_metrics_equal_those_of_sparks_evaluator(model, silver):
     scored = predict(model, silver)
     found = regression_metrics(scored).first()
     for name in ("rmse", "mae", "r2"):
-        assert found[name] == pytest.approx(RegressionEvaluator(labelCol="trip_duration", metricName=name).evaluate(scored))
+        evaluator = RegressionEvaluator(labelCol="trip_duration", metricName=name)
+        assert found[name] == pytest.approx(evaluator.evaluate(scored))
     assert regression_metrics(scored.withColumn("trip_duration", F.lit(0.1)).repartition(3)).first().r2 is None
 
 
@@ -138,7 +139,8 @@ def test_every_trip_gets_a_prediction_that_beats_the_mean(spark, small_data, sil
 def test_pretrip_model_needs_no_amounts_and_scores_unseen_zones(spark, silver, tmp_path):
     scored = training.train_pretrip(silver, tmp_path, Boosting(trees=8))
     assert holdout_gain(scored.toPandas()) <= 0.5
-    unseen = scored.drop("prediction", "trip_duration").withColumns({"pulocationid": F.lit(-7), "ratecodeid": F.lit(88)})
+    strange = {"pulocationid": F.lit(-7), "ratecodeid": F.lit(88)}
+    unseen = scored.drop("prediction", "trip_duration").withColumns(strange)
     assert np.isfinite(predict(load_model(spark, tmp_path), unseen).toPandas().prediction).all()
 
 
@@ -204,7 +206,8 @@ def test_backtest_fits_on_the_past_only_and_skips_months_it_cannot_judge(spark,
 
 
 def test_donors_are_a_permutation_of_the_rows(spark):
-    pairs = with_donors(spark.range(5_000), FeatureSpec(["id"], []), seed=1).selectExpr("id", "donor.id as donor").toPandas()
+    donated = with_donors(spark.range(0, 5_000, 1, 4), FeatureSpec(["id"], []), seed=1)
+    pairs = donated.selectExpr("id", "donor.id as donor").toPandas()
     assert sorted(pairs.donor) == list(range(5_000))
     assert abs(pairs.id.corr(pairs.donor)) < 0.05
 
@@ -221,7 +224,8 @@ def test_retrained_model_serves_only_if_it_proves_better(spark, silver, tmp_path
     slower = silver.withColumn("trip_duration", F.col("trip_duration") * 2)
     results = training.retrain_and_promote(silver, slower, cutoff, tmp_path, settings=Boosting(trees=1)).collect()
     earlier = (silver.toPandas().tpep_pickup_datetime < cutoff).sum()
-    assert [(row.train_rows, row.test_rows) for row in results] == [(n * earlier, silver.count() - earlier) for n in (1, 2)]
+    later = silver.count() - earlier
+    assert [(row.train_rows, row.test_rows) for row in results] == [(earlier, later), (2 * earlier, later)]
     [serving] = (row for row in results if row.serving)
     assert serving.candidate == winner
     assert load_metrics(spark, tmp_path).first().train_rows == serving.train_rows

@@ -11,6 +11,7 @@ QUERIES = [
     (storage.archive_backfill, storage.UNIFIED_TRIPS_SQL),
     (storage.bronze_incremental, storage.LATEST_LOADS_SQL),
     (storage.load_audit, storage.LOAD_AUDIT_SQL),
+    (storage.load_lateness, storage.ARRIVAL_DELAYS_SQL),
     (storage.silver_refresh, storage.LOADED_SILVER_SQL),
     (storage.silver_export, storage.SILVER_SQL),
     (storage.feature_table_load, storage.FEATURE_TABLE_SQL),
@@ -49,6 +50,7 @@ QUERIES = [
     (quality.null_drop_bias, quality.NULL_DROP_BIAS_SQL),
     (quality.duplicate_trips, quality.DUPLICATE_TRIPS_SQL),
     (quality.fare_reversals, quality.FARE_REVERSALS_SQL),
+    (quality.silver_settled, quality.SETTLED_TRIPS_SQL),
     (quality.total_reconciliation, quality.TOTAL_GAPS_SQL),
     (quality.column_histograms, quality.HISTOGRAMS_SQL),
     (quality.route_duration_outliers, quality.ROUTE_OUTLIERS_SQL),
@@ -68,6 +70,7 @@ QUERIES = [
     (features.feature_drift, features.FEATURE_DRIFT_SQL),
     (models.regression_metrics, models.BASELINE_ACCURACY_SQL),
     (serving.request_validate, serving.TYPED_REQUESTS_SQL),
+    (serving.request_field_errors, serving.FIELD_ERRORS_SQL),
     (serving.request_coverage, serving.REQUEST_COVERAGE_SQL),
     (serving.prediction_log_report, serving.PREDICTION_SUMMARY_SQL),
     (streams.stream_silver_clean, storage.LOADED_SILVER_SQL),

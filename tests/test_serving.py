@@ -71,8 +71,8 @@ def test_append_that_stopped_halfway_is_finished_with_the_same_ids(spark, model,
 
 
 def test_stream_logs_no_request_twice_across_a_restart(spark, model_path, tmp_path, outputs):
-    arrivals = [CALLS[1:], CALLS]
-    Landing(tmp_path, REQUEST).deliver_with_restart(arrivals, lambda feed: score_arrivals(spark, feed, model_path, *outputs))
+    landing = Landing(tmp_path, REQUEST)
+    landing.deliver_with_restart([CALLS[1:], CALLS], lambda feed: score_arrivals(spark, feed, model_path, *outputs))
     assert logged(spark, outputs[0]) == [(1, 7), (2, 9), (3, 5)]
     assert rejected_requests(spark, outputs[1]).read().count() == 1
 
@@ -128,7 +128,8 @@ def test_monitor_flags_bad_days_and_keeps_one_row_for_each(spark, model, model_p
     usual = silver.select(*DURATION_FEATURES.inputs, "tpep_pickup_datetime")
     *values, pickup, minutes = predict(model, usual).first()
     like = {name: value for name, value in zip(DURATION_FEATURES.inputs, values) if name in BRONZE.names}
-    days = [loaded(day=day, pickup=pickup, seconds=round(60 * (minutes + delay)), **like) for day, delay in ((1, 0), (2, 20))]
+    taken = {1: minutes, 2: minutes + 20}
+    days = [loaded(day=day, pickup=pickup, seconds=round(60 * actual), **like) for day, actual in taken.items()]
     for rows in (days, days[1:]):
         history = monitoring.monitor_accuracy(frame(spark, rows, BRONZE), model_path, tmp_path)
     good, bad = history.orderBy("load_date").collect()
@@ -166,7 +167,9 @@ def test_contributions_are_shapley_values(spark):
     def shapley(vector, name):
         others = [other for other in spec.inputs if other != name]
         return sum(
-            weight * (expectation(vector, {*known, name}, tree) - expectation(vector, known, tree)) / (4 * math.comb(3, size))
+            weight
+            * (expectation(vector, {*known, name}, tree) - expectation(vector, known, tree))
+            / (4 * math.comb(3, size))
             for size in range(4)
             for known in combinations(others, size)
             for tree, weight in enumerate((1.0, 0.1))

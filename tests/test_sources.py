@@ -15,7 +15,19 @@ from meterline.session import temporary_settings
 from meterline.sources import scratch, tables
 from meterline.sources.database import FolderDatabase, JdbcDatabase, database_from_environment, scratch_database
 from meterline.sources.parquet import read_parquet, write_parquet
-from tests.support import NAN, assert_same_rows, data_files, frame, loaded, physical_plan, records, trip, utc, write_file
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    data_files,
+    frame,
+    loaded,
+    physical_plan,
+    records,
+    trip,
+    utc,
+    write_file,
+)
 
 
 @pytest.fixture(scope="module")
@@ -91,9 +103,10 @@ def test_quarantine_and_silver_share_out_the_rows_on_every_run(spark, tmp_path):
         assert (read_parquet(spark, tmp_path / "silver").count(), rejected.count()) == (2, 1)
 
 
-def test_export_keeps_times_and_text_and_replaces_the_table(spark, tmp_path, database):
+def test_export_keeps_times_text_and_numbers_and_replaces_the_table(spark, tmp_path, database):
     pickups = [datetime(2025, 3, 9, 2, 30, 0, 123_456), datetime(2024, 11, 3, 1, 30), datetime(1969, 1, 1, 0, 0, 0, 1)]
     rows = [trip(pickup, store_and_fwd_flag=flag) for pickup in pickups for flag in ("", " y ", "é🚕", "n" * 40_000)]
+    rows += [trip(tip_amount=tip) for tip in (INF, -INF, 0.1 + 0.2)]
     raw = write_file(tmp_path / "raw.parquet", rows)
     for _ in range(2):
         table = refresh.export_silver(spark, raw, tmp_path / "layers", database)

@@ -162,7 +162,8 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, max_bytes, strategy):
 def test_preview_puts_nan_after_numbers_and_nulls_last(spark):
     trips = frame(spark, [trip(trip_distance=miles) for miles in (None, NAN, INF, 1.0, 1.0)] + [trip(None, vendorid=0)])
     shown = ordering.preview(trips, 5, ["tpep_pickup_datetime"]).collect()
-    assert [(row.row_no, str(row.trip_distance)) for row in shown] == list(enumerate(["1.0", "1.0", "inf", "nan", "None"], 1))
+    assert [row.row_no for row in shown] == [1, 2, 3, 4, 5]
+    assert [str(row.trip_distance) for row in shown] == ["1.0", "1.0", "inf", "nan", "None"]
 
 
 def test_log_summary_counts_unusable_estimates_as_implausible(spark):

@@ -88,7 +88,8 @@ def test_request_windows_reach_across_midnight_and_count_requests_once(spark, st
     minute = timedelta(minutes=1)
     times = [utc(2025, 4, day) + offset for day in (1, 2, 3) for offset in (-minute, 0 * minute, 15 * minute)]
     calls = [call(n, time, **({"tip_amount": None} if n % 4 == 0 else {})) for n, time in enumerate(times)]
-    feed_through(spark, requests.monitor_arrivals, store, [calls[:4] + calls[6:], calls[4:5] * 2, calls[4:6]], schemas.REQUEST)
+    arrivals = [calls[:4] + calls[6:], calls[4:5] * 2, calls[4:6]]
+    feed_through(spark, requests.monitor_arrivals, store, arrivals, schemas.REQUEST)
 
     expected = []
     for start in (utc(2025, 3, 31) + 15 * n * minute for n in range(400)):
