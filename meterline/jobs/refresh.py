@@ -13,7 +13,7 @@ from meterline.ml.boosting import DEFAULT_BOOSTING, Boosting
 from meterline.ml.features import FeatureSpec
 from meterline.operators.association import target_correlation
 from meterline.operators.cleaning import EXPLORATION_RULES, clean_trips
-from meterline.schemas import TRIP
+from meterline.schemas import RAW_FILE
 from meterline.sources import files
 from meterline.sources.database import SILVER_TABLE, Database
 from meterline.sources.parquet import read_parquet
@@ -27,7 +27,7 @@ def refresh_all(spark: SparkSession, raw_path: str, output: str, settings: Boost
     """The daily refresh of bronze, silver and the model. Returns each layer's size and the holdout accuracy."""
     bronze_path, silver_path, model_path = _layers(output)
     sizes = {
-        "raw_rows": read_parquet(spark, raw_path, TRIP).count(),
+        "raw_rows": read_parquet(spark, raw_path, RAW_FILE).count(),
         "bronze_rows": bronze.ingest(spark, raw_path, bronze_path).count(),
     }
     metrics = training.train(silver.refresh_dataset(spark, bronze_path, silver_path), model_path, settings=settings)

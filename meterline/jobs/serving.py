@@ -42,7 +42,7 @@ class PredictionLog:
         if files.exists(self._spark, self._last_id_note) or self._table.staging.pending() is not None:
             return
         blank = small_table(self._spark, [], self._table.schema)
-        self._table.replace_all(blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True))
+        self._table.append_new(blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True))
         self._note_last_id(self.read())
 
     def unlogged(self, requests: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.numeric import finite
 from meterline.functions.temporal import wall_clock_date
 from meterline.ml.boosting import DEFAULT_BOOSTING, Boosting, fit_boosted, staged_rmse
 from meterline.ml.features import DURATION_FEATURES, FeatureSpec, fit_encoder
@@ -76,14 +78,28 @@ def cross_validate(
     ]
 
 
+def _fill_infinities(train: DataFrame, columns: Sequence[str]) -> SQLTransformer:
+    """A stage that adds ``<column>_finite``, in which the mean of the finite training values replaces infinities."""
+    means = train.agg(*(F.avg(finite(F.col(name))) for name in columns)).first()
+    filled = (
+        f"if(abs({name}) < double('inf'), {name}, {mean or 0.0!r}D) AS {name}_finite"
+        for name, mean in zip(columns, means)
+    )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
+
+
 def compare_models(
     split: Split, spec: FeatureSpec = DURATION_FEATURES, settings: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
     """Holdout accuracy of the training mean, least squares, a random forest and boosted trees."""
-    encoder = fit_encoder(split.train, spec)
+    # Cleaning lets infinite tips through. The boosted model bins them, but Spark ML refuses them as they are.
+    filler = _fill_infinities(split.train, spec.numeric)
+    finite_spec = replace(spec, numeric=[f"{name}_finite" for name in spec.numeric])
+    encoder = PipelineModel([filler, *fit_encoder(filler.transform(split.train), finite_spec).stages])
+    encoded = encoder.transform(split.train)
 
     def fit_encoded(estimator: LinearRegression | RandomForestRegressor) -> PipelineModel:
-        return PipelineModel([*encoder.stages, estimator.fit(encoder.transform(split.train))])
+        return PipelineModel([*encoder.stages, estimator.fit(encoded)])
 
     # Each block of indicators adds up to the intercept; a vanishing ridge keeps the normal equations solvable.
     linear = LinearRegression(labelCol=spec.label, solver="normal", regParam=1e-8)

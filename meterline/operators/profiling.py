@@ -1,4 +1,4 @@
-"""Column profiles. Each reads its table once, however many columns it describes."""
+"""Column profiles. Each reads the values of its table once, however many columns it describes."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -29,13 +29,14 @@ STAGE_COLUMNS = {
     "rate_code": ("ratecodeid", "trip_duration"),
 }
 
+_SKETCH_MERGERS = 512
 
-def _per_column(df: DataFrame, **aggregates: Sequence[str]) -> DataFrame:
-    """One row per column: its name, the table's ``row_count``, and its own entry of each list of SQL aggregates."""
-    lists = [f"array({', '.join(entries)}) as {name}" for name, entries in aggregates.items()]
-    totals = df.selectExpr("count(*) as row_count", *lists).withColumn("column_name", F.lit(df.columns))
-    rows = totals.select("row_count", F.inline(F.arrays_zip("column_name", *aggregates)))
-    return rows.select("column_name", "row_count", *aggregates)
+
+def _per_column(df: DataFrame, names: Sequence[str], **aggregates: Sequence[str]) -> DataFrame:
+    """One row per name, holding its own entry of each list of SQL aggregates over ``df``."""
+    totals = df.selectExpr(*(f"array({', '.join(entries)}) as {name}" for name, entries in aggregates.items()))
+    named = totals.withColumn("column_name", F.lit(list(names)))
+    return named.select(F.inline(F.arrays_zip("column_name", *aggregates)))
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,25 +67,38 @@ def distinct_values(df: DataFrame, columns: Sequence[str], kind: str = "double")
 def approx_distinct(df: DataFrame, precision: int = 14) -> DataFrame:
     """Per column, the number of non-null values and a HyperLogLog estimate of how many differ.
 
-    The default ``precision`` has a standard error of 0.8% and needs a few kilobytes per column and task.
+    The default ``precision`` has a standard error of 0.8% and needs a few kilobytes per column and task. The tasks'
+    sketches are merged in two steps, so that no single task receives them all.
     """
 
-    def estimate(name: str, kind: str) -> str:
+    def sketch(name: str, kind: str) -> str:
         # Adding zero turns -0.0 into 0.0.
         value = f"{quoted(name)} + 0.0D" if kind in ("float", "double") else quoted(name)
-        hashed = f"if(isnull({quoted(name)}), null, xxhash64({value}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {precision}))"
+        return f"hll_sketch_agg(if(isnull({quoted(name)}), null, xxhash64({value})), {precision})"
 
+    partial = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+        *(F.expr(f"count({quoted(name)}) as count_{slot}") for slot, name in enumerate(df.columns)),
+        *(F.expr(f"{sketch(*column)} as sketch_{slot}") for slot, column in enumerate(df.dtypes)),
+    )
+    slots = range(len(df.columns))
     return _per_column(
-        df,
-        value_count=[f"count({quoted(name)})" for name in df.columns],
-        approx_distinct=[estimate(name, kind) for name, kind in df.dtypes],
-    ).drop("row_count")
+        partial,
+        df.columns,
+        value_count=[f"coalesce(sum(count_{slot}), 0)" for slot in slots],
+        approx_distinct=[f"hll_sketch_estimate(hll_union_agg(sketch_{slot}))" for slot in slots],
+    )
+
+
+def _null_aggregates(df: DataFrame) -> dict[str, list[str]]:
+    return {
+        "row_count": ["count(*)" for _ in df.columns],
+        "null_count": [f"count(*) - count({quoted(name)})" for name in df.columns],
+    }
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column, the table's ``row_count`` and its ``null_count``. NaN is not null."""
-    return _per_column(df, null_count=[f"count(*) - count({quoted(name)})" for name in df.columns])
+    return _per_column(df, df.columns, **_null_aggregates(df))
 
 
 def with_null_percentage(counts: DataFrame) -> DataFrame:
@@ -94,14 +108,8 @@ def with_null_percentage(counts: DataFrame) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column, its nulls as a count and a percentage, and its NaN values, which cleaning drops too."""
-    counts = _per_column(
-        df,
-        null_count=[f"count(*) - count({quoted(name)})" for name in df.columns],
-        nan_count=[
-            f"count_if(isnan({quoted(name)}))" if kind in ("float", "double") else "0L" for name, kind in df.dtypes
-        ],
-    )
-    return with_null_percentage(counts)
+    nans = [f"count_if(isnan({quoted(name)}))" if kind in ("float", "double") else "0L" for name, kind in df.dtypes]
+    return with_null_percentage(_per_column(df, df.columns, **_null_aggregates(df), nan_count=nans))
 
 
 def null_patterns(df: DataFrame) -> DataFrame:

@@ -58,6 +58,9 @@ TRIP = layout(
     airport_fee=DOUBLE,
     cbd_congestion_fee=DOUBLE,
 )
+
+# Raw files hold their codes in 32 or in 64 bits. This reads both.
+RAW_FILE = layout(**{field.name: LONG if field.dataType == INT else field.dataType for field in TRIP})
 LINEAGE = layout(ingestion_timestamp=INSTANT, source_file=TEXT)
 DERIVED = layout(trip_duration=DOUBLE, pickuphour=INT, dayof_week=INT, month=INT)
 BRONZE = layout(TRIP, LINEAGE)

@@ -38,11 +38,15 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block, and leave them exactly as they were."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Change session settings for the length of a block, and leave them as they were.
+
+    A setting that already has the wanted value is left to whichever thread set it.
+    """
+    current = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: value for name, value in current.items() if value != str(settings[name])}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

@@ -52,7 +52,7 @@ class JdbcDatabase:
         read as a wall-clock time, unless ``schema`` declares it otherwise.
         """
         reader = spark.read.format("jdbc").options(dbtable=table, **self._options())
-        if schema is not None:
+        if schema:
             reader = reader.option("customSchema", schema.toDDL())
         whole = reader.load()
         if split_by is None:
@@ -116,8 +116,10 @@ class EmbeddedDatabase(JdbcDatabase):
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
     ) -> DataFrame:
-        stored = super().read(spark, table, split_by, schema)
-        return stored.withColumns({name: stored[name].cast("double") for name in self._stored_as_text.get(table, [])})
+        as_text = self._stored_as_text.get(table, [])
+        declared = schema and StructType([column for column in schema if column.name not in as_text])
+        stored = super().read(spark, table, split_by, declared)
+        return stored.withColumns({name: stored[name].cast("double") for name in as_text})
 
 
 @dataclass(frozen=True)

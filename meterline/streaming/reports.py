@@ -6,20 +6,29 @@ real trip. The state is a few sums per group, so it follows the number of groups
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterline.functions.temporal import wall_clock_date, wall_clock_hour
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.reports import duration_totals
 from meterline.operators.reshape import melt, slot_name
-from meterline.schemas import BRONZE, DATE, DOUBLE, INT, LONG, PICKUP, TEXT, WALL_CLOCK, layout
+from meterline.schemas import BRONZE, DATE, DOUBLE, DURATION, INT, LONG, PICKUP, TEXT, WALL_CLOCK, layout
 from meterline.session import temporary_settings
 from meterline.sources.incremental import ParquetTable
 from meterline.streaming.feed import Feed
 
 # Each report's name and the column it groups by.
 _REPORTS = {"hour": "pickuphour", "payment": "payment_type"}
-_REPORT_STATE_PARTITIONS = 4
+
+
+def _start_aggregation(spark: SparkSession, feed: Feed, writer: DataStreamWriter, most: int) -> StreamingQuery:
+    """Start with a state partition per core, up to ``most``.
+
+    Each partition writes a file in every batch, and a setting made for shuffling trips would mean thousands.
+    """
+    partitions = min(spark.sparkContext.defaultParallelism, most)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        return feed.start(writer)
 
 
 def report_store(spark: SparkSession, path: str) -> ParquetTable:
@@ -34,7 +43,7 @@ def keep_reports(spark: SparkSession, feed: Feed, report_path: str) -> Streaming
         report_store(batch.sparkSession, report_path).replace_all(batch)
 
     totals = (
-        melt(clean_trips(feed.read(spark, BRONZE)), list(_REPORTS.values()), "int", keep=["trip_duration"])
+        melt(clean_trips(feed.read(spark, BRONZE)), list(_REPORTS.values()), "int", keep=[DURATION])
         .groupBy("slot", "value")
         .agg(*duration_totals())
     )
@@ -44,9 +53,7 @@ def keep_reports(spark: SparkSession, feed: Feed, report_path: str) -> Streaming
         F.col("trips").alias("total_trips"),
         F.expr("duration_hundredths / trips / 100").alias("avg_duration"),
     )
-    # Every state partition writes a file in every batch, and a cluster's default would be thousands for a few rows.
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": _REPORT_STATE_PARTITIONS}):
-        return feed.start(reports.writeStream.outputMode("complete").foreachBatch(replace))
+    return _start_aggregation(spark, feed, reports.writeStream.outputMode("complete").foreachBatch(replace), most=4)
 
 
 def zone_store(spark: SparkSession, path: str) -> ParquetTable:
@@ -79,4 +86,4 @@ def keep_zone_windows(spark: SparkSession, feed: Feed, store_path: str) -> Strea
             }
         )
     )
-    return feed.start(windows.writeStream.outputMode("update").foreachBatch(upsert))
+    return _start_aggregation(spark, feed, windows.writeStream.outputMode("update").foreachBatch(upsert), most=256)

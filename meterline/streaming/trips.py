@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.temporal import wall_clock_date
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.lineage import stamp_lineage
-from meterline.schemas import BRONZE, DATE, PICKUP, TRIP, layout
+from meterline.schemas import BRONZE, DATE, PICKUP, RAW_FILE, TRIP, layout
 from meterline.sources.incremental import ParquetTable
 from meterline.streaming.feed import Feed
 
@@ -18,7 +18,7 @@ def _append_once(feed: Feed, rows: DataFrame, path: str) -> StreamingQuery:
 
 def ingest_bronze(spark: SparkSession, feed: Feed, bronze_path: str) -> StreamingQuery:
     """Append each arriving raw file to bronze exactly once, stamped with its path and the time of its batch."""
-    return _append_once(feed, stamp_lineage(feed.read(spark, TRIP)), bronze_path)
+    return _append_once(feed, stamp_lineage(feed.read(spark, RAW_FILE)).to(BRONZE), bronze_path)
 
 
 def clean_to_silver(spark: SparkSession, feed: Feed, silver_path: str) -> StreamingQuery:

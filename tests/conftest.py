@@ -133,7 +133,7 @@ def awkward_data(tmp_path_factory) -> str:
         {"id": 3 * n, "predicted_trip_duration": minutes, "model_version": 1.0 + n % 2 / 10, "created_at": created}
         for n, (minutes, created) in enumerate(
             (minutes, created)
-            for minutes in (-1.0, 0.0, 7.5, 7.5, 120.0, 120.5, 9.25)
+            for minutes in (-1.0, 0.0, 7.5, 7.5, 120.0, 120.5, 9.25, INF)
             for created in (utc(2025, 2, 1), utc(2025, 1, 31, 23, 59), utc(1969, 12, 31, 12))
         )
     ]

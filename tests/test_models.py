@@ -17,6 +17,7 @@ from meterline.ml.features import DURATION_FEATURES, FeatureSpec, select_feature
 from meterline.ml.importance import with_donors
 from meterline.ml.metrics import regression_metrics
 from meterline.ml.scoring import predict
+from meterline.ml.selection import compare_models
 from meterline.ml.splitting import store_split
 from meterline.plans import inputs, models, profiles
 from meterline.sources import files, tables
@@ -176,6 +177,12 @@ def test_every_model_beats_the_mean_on_the_same_holdout(spark, small_data):
     assert results.mae.idxmax() == "mean"
 
 
+def test_models_can_be_compared_on_rows_with_infinities(spark):
+    rows = toy_rows(spark).withColumn("z", F.when(F.col("x") == 1, INF).otherwise(F.col("z")))
+    results = compare_models(store_split(rows), TOY, Boosting(trees=1)).toPandas()
+    assert np.isfinite(results.rmse).all()
+
+
 def test_tuning_judges_each_fold_by_a_model_that_never_saw_it(spark, tmp_path):
     rows = toy_rows(spark)
     trials = training.tune(rows, tmp_path, depths=(0, 2), tree_counts=(1, 2), folds=2, spec=TOY).collect()

@@ -3,6 +3,7 @@
 import pytest
 
 from meterline.plans import cleaning, features, models, profiles, quality, reports, serving, storage, streams
+from meterline.session import concurrently
 from tests.support import assert_same_rows, duckdb_over
 
 QUERIES = [
@@ -81,10 +82,11 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_agrees_with_sql(spark, request, query, sql, folder):
-    data_dir = request.getfixturevalue(folder)
-    result, expected = query(spark, data_dir), duckdb_over(data_dir).sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def test_query_agrees_with_sql(spark, query, sql, small_data, awkward_data, empty_data):
+    def compare(data_dir: str) -> None:
+        result, expected = query(spark, data_dir), duckdb_over(data_dir).sql(sql).to_arrow_table()
+        assert result.columns == expected.column_names
+        assert_same_rows(result, expected)
+
+    concurrently(spark, compare, [small_data, awkward_data, empty_data])

@@ -6,7 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from meterline.jobs import monitoring, serving
 from meterline.jobs.serving import PredictionLog, answer_requests, rejected_requests
@@ -61,6 +64,17 @@ def test_each_request_is_logged_once_in_order_of_receipt(spark, model, outputs):
     ]
 
 
+def test_a_plain_pipeline_with_mixed_case_inputs_can_serve(spark, silver, tmp_path, outputs):
+    stages = [
+        StringIndexer(inputCol="RatecodeID", outputCol="code", handleInvalid="keep"),
+        VectorAssembler(inputCols=["fare_amount", "Airport_fee", "code"], outputCol="features"),
+        DecisionTreeRegressor(labelCol="trip_duration", maxDepth=1),
+    ]
+    spelled = silver.withColumnsRenamed({"ratecodeid": "RatecodeID", "airport_fee": "Airport_fee"})
+    Pipeline(stages=stages).fit(spelled).save(str(tmp_path / "model"))
+    assert serving.score_requests(frame(spark, CALLS, REQUEST), tmp_path / "model", *outputs).count() == 3
+
+
 def test_append_that_stopped_halfway_is_finished_with_the_same_ids(spark, model, outputs):
     with stop_at(Staging, "settle"):
         answer_requests(frame(spark, CALLS, REQUEST), model, *outputs)

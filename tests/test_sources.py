@@ -53,9 +53,13 @@ def test_bronze_names_each_file_as_it_is_spelled_and_is_replaced(spark, tmp_path
     assert {row["ingestion_timestamp"] for row in stored} == {utc(2025, 4, 1)}
 
 
-def test_bronze_reads_mixed_case_column_names(spark, tmp_path):
-    frame(spark, [trip()]).withColumnRenamed("vendorid", "VendorID").write.parquet(str(tmp_path / "raw"))
-    assert bronze.ingest(spark, tmp_path / "raw", tmp_path / "bronze").first().vendorid == 2
+def test_bronze_reads_mixed_case_names_and_wide_codes(spark, tmp_path):
+    wide = frame(spark, [trip()], schemas.RAW_FILE).withColumnRenamed("vendorid", "VendorID")
+    wide.write.parquet(str(tmp_path / "raw"))
+    write_file(tmp_path / "raw" / "narrow.parquet", [trip()])
+    stored = bronze.ingest(spark, tmp_path / "raw", tmp_path / "bronze")
+    assert stored.schema == schemas.BRONZE
+    assert_same_rows(stored.select(*schemas.TRIP.names), [trip()] * 2)
 
 
 @pytest.mark.parametrize("target", ["raw", "", "raw/inside", "other/../raw/"])
