@@ -7,19 +7,19 @@ from meterline.functions.temporal import trip_duration
 from meterline.operators.cleaning import with_verdicts
 from meterline.schemas import DROPOFF, DURATION, PICKUP, TRIP_IDENTITY
 
+_HOUR = 3600
 
-def _in_utc(time: Column, zone: str, as_of_hours_later: int = 0) -> Column:
-    """A wall-clock time in UTC, by the offset in force some hours later. A repeated hour reads as its first pass."""
-    shift = F.make_dt_interval(hours=F.lit(as_of_hours_later))
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), time + shift) - shift
 
+def _offset(wall_seconds: Column, zone: str) -> Column:
+    """The seconds to add to a wall-clock time to get UTC. A repeated hour reads as its first pass."""
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), zone)) - wall_seconds
 
-def _readings(column: str, zone: str) -> Column:
-    """The times in UTC that a wall-clock time can mean: two in the hour that the clocks repeat, else one."""
-    time = F.col(column)
-    first, second = _in_utc(time, zone), _in_utc(time, zone, 1)
-    repeated = F.convert_timezone(F.lit("UTC"), F.lit(zone), second) == time
-    return F.array(first, F.when(repeated, second).otherwise(first))
+
+def _readings(wall_seconds: Column, zone: str) -> list[Column]:
+    """The instants that a wall-clock time can mean. They differ only in the hour that the clocks repeat."""
+    first = _offset(wall_seconds, zone)
+    second = F.greatest(first, _offset(wall_seconds + _HOUR, zone))
+    return [F.timestamp_seconds(wall_seconds + offset) for offset in (first, second)]
 
 
 def across_clock_changes(trips: DataFrame, zone: str) -> DataFrame:
@@ -27,12 +27,12 @@ def across_clock_changes(trips: DataFrame, zone: str) -> DataFrame:
 
     Where a time can be read two ways, the shortest reading in which the trip does not end before it starts counts.
     """
-    earliest, latest = F.least(PICKUP, DROPOFF), F.greatest(PICKUP, DROPOFF)
-    near_a_change = _in_utc(earliest, zone) - earliest != _in_utc(latest, zone, 1) - latest
+    start, end = F.unix_timestamp(PICKUP), F.unix_timestamp(DROPOFF)
+    near_a_change = _offset(F.least(start, end), zone) != _offset(F.greatest(start, end) + _HOUR, zone)
     readings = {
-        f"{end}_{index}": _readings(column, zone)[index]
-        for end, column in (("start", PICKUP), ("end", DROPOFF))
-        for index in (0, 1)
+        f"{name}_{index}": instant
+        for name, wall_seconds in (("start", start), ("end", end))
+        for index, instant in enumerate(_readings(wall_seconds, zone))
     }
     spans = F.array(*(trip_duration(f"start_{a}", f"end_{b}") for a in (0, 1) for b in (0, 1)))
     elapsed = F.array_min(F.filter(spans, lambda minutes: minutes >= 0)).alias("elapsed_minutes")

@@ -33,24 +33,32 @@ class _Clip:
             self.trims += 1
 
 
-def _summarise(speeds: DataFrame, clips: list[_Clip]) -> DataFrame:
+_SIZE = "sum(if(isnull(kept), 0, frequency))"
+_SQUARES = f"greatest(0, sum(frequency * gap * gap) - pow(sum(frequency * gap), 2) / {_SIZE})"
+_SUMMARY = (
+    "sum(frequency) as trips",
+    f"{_SIZE} as kept_trips",
+    "max(clip.trims) as rounds",
+    "min(kept) as min_speed",
+    f"sum(frequency * kept) / {_SIZE} as mean_speed",
+    "max(kept) as max_speed",
+    f"sqrt(try_divide({_SQUARES}, {_SIZE} - 1)) as deviation",
+)
+
+
+def _with_clips(speeds: DataFrame, clips: list[_Clip]) -> DataFrame:
     # As one array constant the ranges stay out of the generated code, which all passes can then share.
     state = F.lit(json.dumps([asdict(clip) for clip in clips]))
-    clip = F.from_json(state, "array<struct<low double, high double, centre double, trims int>>")[F.col("pickuphour")]
-    marked = speeds.withColumn("clip", clip).selectExpr(
-        "*", "if(speed between clip.low and clip.high, speed, null) as kept", "kept - clip.centre as gap"
-    )
-    size, drift = "sum(if(isnull(kept), 0, frequency))", "sum(frequency * gap)"
-    squares = f"greatest(0, sum(frequency * gap * gap) - pow({drift}, 2) / {size})"
-    return marked.groupBy("pickuphour").agg(
-        F.expr("sum(frequency) as trips"),
-        F.expr(f"{size} as kept_trips"),
-        F.expr("max(clip.trims) as rounds"),
-        F.expr("min(kept) as min_speed"),
-        F.expr(f"sum(frequency * kept) / {size} as mean_speed"),
-        F.expr("max(kept) as max_speed"),
-        F.expr(f"sqrt(try_divide({squares}, {size} - 1)) as deviation"),
+    by_hour = F.from_json(state, "array<struct<low double, high double, centre double, trims int, settled boolean>>")
+    return speeds.withColumn("clip", by_hour[F.col("pickuphour")])
+
+
+def _summarise(clipped: DataFrame) -> DataFrame:
+    # Squares are taken around the last mean, so that little cancels when the deviation is worked out from them.
+    marked = clipped.selectExpr(
+        "*", "if(speed >= clip.low and speed <= clip.high, speed, null) as kept", "kept - clip.centre as gap"
     )
+    return marked.groupBy("pickuphour").agg(*map(F.expr, _SUMMARY))
 
 
 def trim_speeds(silver: DataFrame, sigmas: float = 3, max_passes: int = 20) -> DataFrame:
@@ -64,12 +72,10 @@ def trim_speeds(silver: DataFrame, sigmas: float = 3, max_passes: int = 20) -> D
     speed = 60 * F.col("trip_distance") / F.col(DURATION)
     speeds = materialize(value_counts(silver.withColumn("speed", speed), ["pickuphour"], "speed"))
     clips = [_Clip() for _ in range(HOURS)]
-    changing = list(range(HOURS))
     for _ in range(max_passes):
-        summaries = _summarise(speeds.where(F.array_contains(F.lit(changing), F.col("pickuphour"))), clips).collect()
+        summaries = _summarise(_with_clips(speeds, clips).where("not clip.settled")).collect()
         for kept in summaries:
             clips[kept.pickuphour].narrow(kept, sigmas)
-        changing = [kept.pickuphour for kept in summaries if not clips[kept.pickuphour].settled]
-        if not changing:
+        if all(clips[kept.pickuphour].settled for kept in summaries):
             break
-    return _summarise(speeds, clips).drop("deviation")
+    return _summarise(_with_clips(speeds, clips)).drop("deviation")

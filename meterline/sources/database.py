@@ -18,6 +18,8 @@ from meterline.sources.scratch import scratch_path
 
 SILVER_TABLE = "silver_data"
 
+_DERBY_BULK_LOADING = {"derby.storage.pageCacheSize": "4000", "derby.storage.logBufferSize": str(2**20)}
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -174,6 +176,7 @@ def scratch_database(spark: SparkSession) -> Database:
     if not (is_local(spark) and path.startswith("file:")):
         return FolderDatabase(path)
     folder = path.removeprefix("file:")
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+    for name, value in {"derby.stream.error.file": f"{folder}.log", **_DERBY_BULK_LOADING}.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
     # Derby cannot compare the type that Spark stores text in, so filters stay in Spark.
     return EmbeddedDatabase(f"jdbc:derby:{folder};create=true", options={"pushDownPredicate": "false"})

@@ -7,8 +7,10 @@ stop while saving leaves the earlier model serving.
 import re
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import concurrently
 from meterline.sources import files
 from meterline.sources.parquet import read_parquet, write_parquet
 
@@ -34,7 +36,7 @@ def serving_folder(spark: SparkSession, path: str) -> str | None:
 def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: DataFrame | None = None) -> None:
     """Make ``model``, with its encodings and any ``metrics``, the one that :func:`load_model` finds at ``path``."""
     folder = _folder(path, max(_revisions(spark, path), default=0) + 1)
-    model.write().save(files.join(folder, "pipeline"))
+    model.save(files.join(folder, "pipeline"))
     if metrics is not None:
         write_parquet(metrics, files.join(folder, "metrics"))
     files.write_note(spark, files.join(folder, _COMPLETE))
@@ -43,11 +45,12 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: Da
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The model last saved at ``path``. A folder written by ``PipelineModel.save`` is accepted too."""
     folder = serving_folder(spark, path)
-    if folder is not None:
-        return PipelineModel.load(files.join(folder, "pipeline"))
-    if files.exists(spark, files.join(path, "metadata")):
-        return PipelineModel.load(str(path))
-    raise FileNotFoundError(f"no complete model at {path}")
+    stages = files.join(folder, "pipeline", "stages") if folder else files.join(path, "stages")
+    paths = [files.join(stages, name) for name in files.child_names(spark, stages)]
+    if not paths:
+        raise FileNotFoundError(f"no complete model at {path}")
+    # Every stage takes several tiny Spark jobs, which PipelineModel.load would run one after another.
+    return PipelineModel(concurrently(spark, lambda stage: DefaultParamsReader.loadParamsInstance(stage, spark), paths))
 
 
 def load_metrics(spark: SparkSession, path: str) -> DataFrame:
