@@ -17,7 +17,7 @@ from meterline.plans.catalog import named_queries
 from meterline.schemas import BRONZE, PREDICTION, REQUEST, SILVER
 from meterline.session import build_session
 from meterline.sources import files
-from meterline.sources.database import SILVER_TABLE, Database, database_from_environment, open_database
+from meterline.sources.database import SILVER_TABLE, Database, FolderDatabase, database_from_environment, open_database
 from meterline.sources.parquet import read_parquet, write_parquet
 from meterline.streaming import reports as report_streams
 from meterline.streaming import requests as request_streams
@@ -29,6 +29,34 @@ Command = Callable[..., DataFrame | None]
 SHOWN_ROWS = 50
 
 _COMMANDS: dict[str, Command] = {}
+_OPTION_HELP = {
+    "archive": "trip files of the older layout",
+    "checkpoint": "folder in which the stream records its progress",
+    "current": "trip files of the current layout",
+    "cutoff": "wall-clock time, such as 2025-04-24; trips from then on judge the models",
+    "data": "folder that holds the input tables",
+    "database": "jdbc: URL or folder; by default the one that the environment names",
+    "delivery": "name of this delivery; using a name again replaces its rows",
+    "earlier_log": "Parquet copy of an earlier log, whose entries a new log begins with",
+    "every": 'keep running, with a batch this often, such as "1 minute"',
+    "file_count": "number of files to write",
+    "folds": "number of cross-validation folds",
+    "history": "silver dataset that the current model learned from",
+    "log": "folder of the prediction log",
+    "max_depth": "depth of each tree",
+    "max_files": "most files in one batch",
+    "model": "folder of the saved model",
+    "model_version": "version recorded with each estimate",
+    "output": "folder to write, replacing the earlier output",
+    "password": "database password; DATABASE_PASSWORD keeps it out of the process list",
+    "recent": "silver dataset of the trips loaded since",
+    "rejects": "folder for the rejected rows",
+    "source": "Parquet file or folder to read",
+    "store": "folder that is kept up to date from run to run",
+    "table": "name of the silver table",
+    "trees": "number of boosted trees",
+    "user": "database user; by default DATABASE_USER",
+}
 _REPORTS = {
     "hourly": reports.duration_by_hour,
     "payment": reports.trips_by_payment,
@@ -210,7 +238,10 @@ def report(
     output: str | None = None,
 ) -> DataFrame:
     """Compute a report from the silver table of a database."""
-    return _deliver(_REPORTS[name](_database(database, user).read(spark, table, silver.SPLIT_COLUMN)), output)
+    tables = _database(database, user)
+    if output and isinstance(tables, FolderDatabase):
+        files.require_apart(spark, files.join(tables.path, table), output)
+    return _deliver(_REPORTS[name](tables.read(spark, table, silver.SPLIT_COLUMN)), output)
 
 
 @_command
@@ -281,7 +312,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=datetime.fromisoformat if kind is datetime else kind,
         required=required,
         default=None if required else parameter.default,
-        help=None if required or parameter.default is None else "default: %(default)s",
+        help=_OPTION_HELP[parameter.name] + ("" if required or parameter.default is None else " (%(default)s)"),
     )
 
 

@@ -45,23 +45,24 @@ class PredictionLog:
         self._table.append_new(blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True))
         self._note_last_id(self.read())
 
-    def unlogged(self, requests: DataFrame) -> DataFrame:
-        """Those of the dated ``requests`` that have no entry, once any append that was cut short is finished."""
+    def append(self, requests: DataFrame, model: PipelineModel, model_version: float = MODEL_VERSION) -> None:
+        """Log the model's estimate for each of the valid, typed ``requests`` that has no entry yet.
+
+        Ids continue without gaps in order of receipt. The entries are staged with their ids before any is
+        appended, so an append that was cut short is finished by the next one, unchanged.
+        """
         unfinished = self._table.staging.pending()
         if unfinished is not None:
             self._table.append_new(unfinished)
             self._settle(unfinished)
-        return requests.join(self._table.read_beside(requests), "request_id", "left_anti")
 
-    def append(self, estimates: DataFrame, model_version: float) -> None:
-        """Log estimates for :meth:`unlogged` requests.
-
-        Ids continue without gaps in order of receipt. The entries are staged with their ids before any is
-        appended, so a stop in between changes none of them.
-        """
-        numbered = number_rows(estimates, ["received_at", "request_id"], "id", after=self._last_id())
+        dated = requests.withColumn("request_date", utc_date("received_at"))
+        waiting = dated.join(self._table.read_beside(dated), "request_id", "left_anti")
+        # Numbering samples its input first, so scoring comes after it and runs only once.
+        numbered = number_rows(waiting, ["received_at", "request_id"], "id", after=self._last_id())
         stamps = {"model_version": F.lit(float(model_version)), "created_at": F.current_timestamp()}
-        entries = self._table.staging.hold(numbered.withColumns(stamps).select(*self._table.schema.names))
+        scored = predict(model, numbered, "predicted_trip_duration").withColumns(stamps)
+        entries = self._table.staging.hold(scored.select(*self._table.schema.names))
         self._table.append(entries)
         self._settle(entries)
 
@@ -91,9 +92,7 @@ def answer_requests(
     spark = requests.sparkSession
     checked = materialize(validate_requests(requests).withColumn("request_date", utc_date("received_at")))
     rejected_requests(spark, rejects_path).append_new(checked.where("not is_valid"))
-    log = PredictionLog(spark, log_path)
-    waiting = log.unlogged(checked.where("is_valid").drop("bad_fields", "is_valid"))
-    log.append(predict(model, waiting, "predicted_trip_duration"), model_version)
+    PredictionLog(spark, log_path).append(checked.where("is_valid").drop("bad_fields"), model, model_version)
 
 
 def score_requests(

@@ -11,7 +11,7 @@ from meterline.operators.lineage import latest_trip_versions
 from meterline.operators.quality import rejected_trips
 from meterline.schemas import BRONZE, DATE, INSTANT, PICKUP, SILVER, TEXT, TRIP, layout
 from meterline.sources import files
-from meterline.sources.database import SILVER_TABLE, Database
+from meterline.sources.database import SILVER_TABLE, Database, FolderDatabase
 from meterline.sources.incremental import ParquetTable
 from meterline.sources.parquet import read_parquet, write_parquet
 
@@ -19,6 +19,13 @@ from meterline.sources.parquet import read_parquet, write_parquet
 SPLIT_COLUMN = "pickuphour"
 
 
+def _replace_table(silver: DataFrame, source_path: str, database: Database, table: str) -> DataFrame:
+    if isinstance(database, FolderDatabase):
+        files.require_apart(silver.sparkSession, source_path, files.join(database.path, table))
+    database.replace(silver, table)
+    return database.read(silver.sparkSession, table, SPLIT_COLUMN)
+
+
 def refresh_table(
     spark: SparkSession,
     bronze_path: str,
@@ -27,8 +34,7 @@ def refresh_table(
     rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
     """Replace the silver table with the cleaned bronze, which need not have lineage. Returns the stored rows."""
-    database.replace(clean_trips(read_parquet(spark, bronze_path, TRIP), rules), table)
-    return database.read(spark, table, SPLIT_COLUMN)
+    return _replace_table(clean_trips(read_parquet(spark, bronze_path, TRIP), rules), bronze_path, database, table)
 
 
 def refresh_dataset(
@@ -41,8 +47,7 @@ def refresh_dataset(
 
 def publish(spark: SparkSession, silver_path: str, database: Database, table: str = SILVER_TABLE) -> DataFrame:
     """Replace a database table with the stored silver dataset. Returns the table's rows."""
-    database.replace(read_parquet(spark, silver_path, SILVER), table)
-    return database.read(spark, table, SPLIT_COLUMN)
+    return _replace_table(read_parquet(spark, silver_path, SILVER), silver_path, database, table)
 
 
 def refresh_with_quarantine(

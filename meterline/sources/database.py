@@ -18,6 +18,7 @@ from meterline.sources.scratch import scratch_path
 
 SILVER_TABLE = "silver_data"
 
+_POSTGRESQL_OPTIONS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
 _DERBY_BULK_LOADING = {"derby.storage.pageCacheSize": "4000", "derby.storage.logBufferSize": str(2**20)}
 
 
@@ -94,6 +95,7 @@ class JdbcDatabase:
             "batchsize": self.batch_rows,
             "fetchsize": self.batch_rows,
             "preferTimestampNTZ": True,
+            **(_POSTGRESQL_OPTIONS if self.url.startswith("jdbc:postgresql:") else {}),
             **{name: value for name, value in credentials.items() if value is not None},
             **self.options,
         }

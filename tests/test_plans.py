@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from meterline.operators.lineage import latest_trip_versions
 from meterline.plans import cleaning, features, profiles, quality, reports, serving, storage
+from meterline.sources import tables
 from tests.support import physical_plan
 
 # Queries that read their table once, with the number of shuffles each may use.
@@ -56,3 +58,8 @@ def test_request_bodies_are_parsed_once_and_not_shuffled(spark, small_data):
     plan = physical_plan(serving.request_validate(spark, small_data).where("is_valid"))
     assert plan.count("from_json") == 1
     assert "body#" not in plan[: plan.index("partial_first")]
+
+
+def test_versions_of_a_trip_are_reduced_before_the_shuffle(spark, small_data):
+    plan = physical_plan(latest_trip_versions(tables.loads(spark, small_data)))
+    assert re.search(r"WindowGroupLimit .* Partial", plan[plan.index("Exchange") :])
