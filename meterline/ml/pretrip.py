@@ -1,7 +1,7 @@
 """A duration model that reads only what is known at pickup. Fares and tips give the duration away afterwards."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import TargetEncoder
+from pyspark.ml.feature import SQLTransformer, TargetEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +11,38 @@ from meterline.schemas import DURATION, ROUTE
 
 PRETRIP_FEATURES = FeatureSpec(numeric=("trip_distance",), categorical=(*ROUTE, *DURATION_FEATURES.categorical))
 
+_LOG_MINUTES = "log_minutes"
+_SLOWNESS = [f"{zone}_slowness" for zone in ROUTE]
 
-def fit_pretrip(train: DataFrame, settings: Boosting = DEFAULT_BOOSTING, prior_trips: float = 20) -> PipelineModel:
-    """Boosted trees on distance, rate code, hour, weekday and the usual pace of the two zones.
 
-    Shallow trees could use only a few of some 500 zone indicators. Each zone is instead replaced by its mean log
-    pace, drawn toward the overall mean as if by ``prior_trips`` more trips. An unseen zone gets the overall mean.
+def _fit_zone_slowness(logged: DataFrame, prior_trips: float) -> PipelineModel:
+    """Stages that replace each zone by how much longer its trips take than their distance suggests.
+
+    Shallow trees could use only a few of some 500 zone indicators. A zone's figure is drawn toward the overall one
+    as if by ``prior_trips`` more trips, and an unseen zone gets the overall one.
     """
-    paces = [f"{zone}_pace" for zone in ROUTE]
-    zone_pace = TargetEncoder(
+    log_miles = F.log("trip_distance")
+    slope = logged.agg(F.regr_slope(_LOG_MINUTES, log_miles)).first()[0] or 0.0
+    encoder = TargetEncoder(
         inputCols=[f"{zone}_idx" for zone in ROUTE],
-        outputCols=paces,
-        labelCol="log_pace",
+        outputCols=_SLOWNESS,
+        labelCol="slowness",
         targetType="continuous",
         smoothing=prior_trips,
         handleInvalid="keep",
     )
-    paced = train.withColumn("log_pace", F.log(DURATION) - F.log("trip_distance"))
-    zones = Pipeline(stages=[*indexers(learn_vocabularies(train, ROUTE)), zone_pace]).fit(paced)
-    spec = FeatureSpec(numeric=(*PRETRIP_FEATURES.numeric, *paces))
-    return PipelineModel([*zones.stages, *fit_boosted(zones.transform(train), spec, settings).stages])
+    stages = [*indexers(learn_vocabularies(logged, ROUTE)), encoder]
+    return Pipeline(stages=stages).fit(logged.withColumn("slowness", F.col(_LOG_MINUTES) - slope * log_miles))
+
+
+def fit_pretrip(train: DataFrame, settings: Boosting = DEFAULT_BOOSTING, prior_trips: float = 20) -> PipelineModel:
+    """Boosted trees on distance, rate code, hour, weekday and the usual slowness of the two zones.
+
+    Traffic stretches a trip by a factor rather than by a number of minutes, so the trees learn the logarithm.
+    """
+    logged = train.withColumn(_LOG_MINUTES, F.log(DURATION))
+    zones = _fit_zone_slowness(logged, prior_trips)
+    spec = FeatureSpec(numeric=(*PRETRIP_FEATURES.numeric, *_SLOWNESS), label=_LOG_MINUTES)
+    trees = fit_boosted(zones.transform(logged), spec, settings)
+    in_minutes = SQLTransformer(statement="SELECT * EXCEPT (prediction), exp(prediction) AS prediction FROM __THIS__")
+    return PipelineModel([*zones.stages, *trees.stages, in_minutes])
