@@ -23,9 +23,10 @@ def judge_baselines(history: DataFrame, judged: DataFrame) -> DataFrame:
     overall = hours.selectExpr("sum(minutes) / sum(trips)", "sum(minutes) / sum(miles)").first()
     mean, pace = (F.lit(value).cast("double") for value in overall)
 
-    estimated = judged.join(
-        F.broadcast(hours.selectExpr("pickuphour", "minutes / trips as hourly_mean")), "pickuphour", "left"
-    ).join(broadcast_if_small(routes.selectExpr(*ROUTE, "minutes / trips as route_mean")), list(ROUTE), "left")
+    # There are at most 24 hours, but nothing limits the number of routes.
+    by_hour = F.broadcast(hours.selectExpr("pickuphour", "minutes / trips as hourly_mean"))
+    by_route = broadcast_if_small(routes.selectExpr(*ROUTE, "minutes / trips as route_mean"))
+    estimated = judged.join(by_hour, "pickuphour", "left").join(by_route, list(ROUTE), "left")
     predictions = {
         "hourly_mean": F.coalesce("hourly_mean", mean),
         "route_mean": F.coalesce("route_mean", mean),

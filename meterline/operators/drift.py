@@ -37,11 +37,11 @@ def population_stability(
     cuts_below = F.expr(f"least({bins - 1}, ({bins} * (running_total - old)) div group_total)")
     bin_key = F.when(F.col("slot") < len(numeric), cuts_below).otherwise(F.col("value"))
     binned = ranked.groupBy("slot", bin_key.alias("bin")).agg(*sizes)
-    totals = binned.groupBy("slot").agg(F.sum("old").alias("old_total"), F.sum("new").alias("new_total"))
+    per_feature = binned.groupBy("slot").agg(F.sum("old").alias("old_total"), F.sum("new").alias("new_total"))
 
     old, new = (F.greatest(F.col(side) / F.col(f"{side}_total"), F.lit(min_share)) for side in ("old", "new"))
     return (
-        binned.join(F.broadcast(totals.where("new_total > 0")), "slot")
+        binned.join(F.broadcast(per_feature.where("new_total > 0")), "slot")
         .groupBy("slot")
         .agg(F.count("*").cast("int").alias("bins"), F.sum((new - old) * F.log(new / old)).alias("psi"))
         .select(slot_name(features).alias("feature"), "bins", "psi")

@@ -29,8 +29,6 @@ STAGE_COLUMNS = {
     "rate_code": ("ratecodeid", "trip_duration"),
 }
 
-_SKETCH_MERGERS = 512
-
 
 def _per_column(df: DataFrame, names: Sequence[str], **aggregates: Sequence[str]) -> DataFrame:
     """One row per name, holding its own entry of each list of SQL aggregates over ``df``."""
@@ -67,26 +65,19 @@ def distinct_values(df: DataFrame, columns: Sequence[str], kind: str = "double")
 def approx_distinct(df: DataFrame, precision: int = 14) -> DataFrame:
     """Per column, the number of non-null values and a HyperLogLog estimate of how many differ.
 
-    The default ``precision`` has a standard error of 0.8% and needs a few kilobytes per column and task. The tasks'
-    sketches are merged in two steps, so that no single task receives them all.
+    The default ``precision`` has a standard error of 0.8% and needs a few kilobytes per column and task. Each
+    column's sketches are merged by a task of their own.
     """
 
-    def sketch(name: str, kind: str) -> str:
+    def hashed(name: str, kind: str) -> str:
         # Adding zero turns -0.0 into 0.0.
         value = f"{quoted(name)} + 0.0D" if kind in ("float", "double") else quoted(name)
-        return f"hll_sketch_agg(if(isnull({quoted(name)}), null, xxhash64({value})), {precision})"
+        return f"if(isnull({quoted(name)}), null, xxhash64({value})) as {quoted(name)}"
 
-    partial = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
-        *(F.expr(f"count({quoted(name)}) as count_{slot}") for slot, name in enumerate(df.columns)),
-        *(F.expr(f"{sketch(*column)} as sketch_{slot}") for slot, column in enumerate(df.dtypes)),
-    )
-    slots = range(len(df.columns))
-    return _per_column(
-        partial,
-        df.columns,
-        value_count=[f"coalesce(sum(count_{slot}), 0)" for slot in slots],
-        approx_distinct=[f"hll_sketch_estimate(hll_union_agg(sketch_{slot}))" for slot in slots],
-    )
+    hashes = melt(df.selectExpr(*(hashed(name, kind) for name, kind in df.dtypes)), df.columns, "long")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", precision))
+    summary = hashes.groupBy("slot").agg(F.count("value").alias("value_count"), estimate.alias("approx_distinct"))
+    return name_slots(summary, df.columns, "column_name", zero=["value_count", "approx_distinct"])
 
 
 def _null_aggregates(df: DataFrame) -> dict[str, list[str]]:

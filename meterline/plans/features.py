@@ -22,18 +22,19 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 _VOCABULARY_SQL = """(
     SELECT coalesce(list({0} ORDER BY n DESC, {0}::VARCHAR), [])
     FROM (SELECT {0}, count(*) AS n FROM silver GROUP BY ALL))"""
-_WITH_VOCABULARIES_SQL = f"""{WITH_LAYERS_SQL},
-known AS (SELECT {", ".join(f"{_VOCABULARY_SQL.format(c)} AS known_{c}" for c in _CATEGORIES)})"""
+_KNOWN_SQL = ", ".join(f"{_VOCABULARY_SQL.format(name)} AS known_{name}" for name in _CATEGORIES)
 _INDICATORS_SQL = "[(code IS NOT DISTINCT FROM {0})::DOUBLE FOR code IN known_{0}]"
 
-CATEGORY_INDEXES_SQL = _WITH_VOCABULARIES_SQL + union_sql(
-    """
+_INDEXES_SQL = """
 SELECT '{0}' AS column_name, {0} AS category,
        coalesce(list_position(known_{0}, {0}) - 1, len(known_{0}))::INT AS category_index,
        count(*) FILTER (fit) AS fit_rows, count(*) FILTER (NOT fit) AS applied_rows
-FROM (SELECT {0}, true AS fit FROM silver UNION ALL SELECT {0}, false FROM loads), known GROUP BY ALL""",
-    _CATEGORIES,
-)
+FROM sides GROUP BY ALL"""
+CATEGORY_INDEXES_SQL = f"""{WITH_LAYERS_SQL},
+sides AS (
+    SELECT *, {_KNOWN_SQL}
+    FROM (SELECT *, true AS fit FROM silver UNION ALL BY NAME SELECT *, false AS fit FROM loads))
+{union_sql(_INDEXES_SQL, _CATEGORIES)}"""
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.index_categories(inputs.silver(spark, data_dir), loads, _CATEGORIES)
 
 
-CATEGORY_INDICATORS_SQL = f"""{_WITH_VOCABULARIES_SQL}
+CATEGORY_INDICATORS_SQL = f"""{WITH_LAYERS_SQL}
 SELECT {", ".join(_CATEGORIES)}, {", ".join(f"{_INDICATORS_SQL.format(c)} AS {c}_ohe" for c in _CATEGORIES)}, row_count
-FROM (SELECT {", ".join(_CATEGORIES)}, count(*) AS row_count FROM loads GROUP BY ALL), known"""
+FROM (SELECT *, {_KNOWN_SQL} FROM (SELECT {", ".join(_CATEGORIES)}, count(*) AS row_count FROM loads GROUP BY ALL))"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.encode_categories(inputs.silver(spark, data_dir), loads, _CATEGORIES)
 
 
-FEATURE_VECTORS_SQL = f"""{_WITH_VOCABULARIES_SQL}
+FEATURE_VECTORS_SQL = f"""{WITH_LAYERS_SQL}
 SELECT {IDENTITY_SQL},
        [{", ".join(_NUMBERS)}] || {" || ".join(map(_INDICATORS_SQL.format, _CATEGORIES))} AS features,
        trip_duration
-FROM silver, known"""
+FROM (SELECT *, {_KNOWN_SQL} FROM silver)"""
 
 
 def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:

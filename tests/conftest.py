@@ -81,7 +81,12 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     """Tables made up for the tests: a hot record, nulls, NaN, infinities, stray clocks and the clock change."""
-    clock_change = datetime(2025, 3, 9, 2, 30, 0, 900_000)
+    stray_times = [
+        datetime(1, 1, 1),
+        datetime(1969, 12, 31, 23, 59, 58, 500_000),
+        datetime(2025, 3, 9, 2, 30, 0, 900_000),
+        datetime(9999, 12, 31),
+    ]
     varied = [
         trip(
             datetime(2025, 1, 1) + timedelta(hours=7 * n),
@@ -101,7 +106,7 @@ def awkward_data(tmp_path_factory) -> str:
         *(trip(**{name: value}) for name in ("trip_distance", "fare_amount") for value in (NAN, INF, -INF, 0.0)),
         *(trip(store_and_fwd_flag=flag) for flag in ("", "y", " Y", "é", "🚕")),
         *(trip(seconds=seconds) for seconds in (-60, 0, 1, 7200, 7201)),
-        *(trip(pickup) for pickup in (clock_change, datetime(1969, 12, 31, 23, 59, 58, 500_000), datetime(2099, 1, 1))),
+        *map(trip, stray_times),
         *(trip(fare_amount=fare) for fare in (-12.0, -12.0, -6.0, 500.0, 500.01)),
         trip(tip_amount=NAN),
         trip(cbd_congestion_fee=-0.0),
