@@ -13,26 +13,41 @@ from meterline.schemas import DURATION
 # Long trips miss by more minutes than short ones, so errors are measured in units of the estimate.
 _UNIT = "greatest(prediction, 1.0D)"
 
+# Keeps a trip that lies exactly on a limit inside it despite floating-point error.
+_SLACK = 1e-9
+
 # The usual 80% training side, of which a fifth is set aside to measure the errors on.
 _CALIBRATION = "calibration"
 _WEIGHTS = {TRAIN: 0.64, _CALIBRATION: 0.16, TEST: 0.2}
 
 
+def _central_range(misses: DataFrame, coverage: float, steps: int = 100) -> tuple[float, float]:
+    """Limits that hold ``coverage`` of the misses, leaving out equally many on each side where ties allow it.
+
+    Copies of one trip cannot be parted. If a limit falls among them, the other side leaves out that many more.
+    """
+    shares = [(1 - coverage) * step / steps for step in range(steps + 1)]
+    values = misses.approxQuantile("miss", [*shares, *(1 - share for share in shares)], shares[1] / 2)
+    if not values:
+        raise ValueError("there are no rows to calibrate on")
+    low, high = values[: steps + 1], values[steps + 1 :]
+    left_out_below = low.index(low[steps // 2])
+    left_out_above = high.index(high[steps - left_out_below])
+    return low[steps - left_out_above], high[left_out_above]
+
+
 def calibrate(
     model: PipelineModel, calibration: DataFrame, coverage: float = 0.9, label: str = DURATION
 ) -> SQLTransformer:
     """A stage that adds ``lower_bound`` and ``upper_bound`` around ``prediction``; it can be saved with the model.
 
-    ``calibration`` must be rows that the model was not fitted on. The range misses equally often on both sides.
+    ``calibration`` must be rows that the model was not fitted on.
     """
     if not 0 < coverage < 1:
         raise ValueError(f"coverage lies strictly between 0 and 1, unlike {coverage}")
     misses = predict(model, calibration).selectExpr(f"({label} - prediction) / {_UNIT} as miss")
-    tail = (1 - coverage) / 2
-    limits = misses.approxQuantile("miss", [tail, 1 - tail], tail / 100)
-    if not limits:
-        raise ValueError("there are no rows to calibrate on")
-    below, above = min(limits[0], 0.0), max(limits[1], 0.0)
+    low, high = _central_range(misses, coverage)
+    below, above = min(low - _SLACK, 0.0), max(high + _SLACK, 0.0)
     return SQLTransformer(
         statement=f"""
         SELECT *, prediction + {below!r}D * {_UNIT} AS lower_bound, prediction + {above!r}D * {_UNIT} AS upper_bound

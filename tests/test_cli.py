@@ -29,12 +29,27 @@ def test_daily_commands_work_together(spark, small_data, silver, tmp_path, monke
 
 @pytest.mark.parametrize(
     ("command", "rows"),
-    [("apply-loads", 3), ("merge", 1), ("backfill --delivery=april", 2), ("stream distinct --checkpoint={0}/state", 2)],
+    [
+        ("apply-loads --source=loads --store=out", 3),
+        ("merge --source=loads --store=out", 1),
+        ("backfill --source=loads --store=out --delivery april", 2),
+        ("stream distinct --source=loads --store=out --checkpoint=state", 2),
+        ("compact --source=loads --output=out --file-count 2", 3),
+        ("quarantine --source=loads --output=silver --rejects=out", 1),
+        ("unify --archive=loads --current=loads --output=out", 6),
+        ("export --source=loads --output=layers --database=. --table out", 2),
+    ],
 )
-def test_store_commands(spark, tmp_path, command, rows):
-    source = write_file(tmp_path / "loads.parquet", [loaded(), loaded(), loaded(ratecodeid=99)], schemas.BRONZE)
-    run(command.format(tmp_path), source=source, store=tmp_path / "store")
-    assert read_parquet(spark, tmp_path / "store").count() == rows
+def test_commands_that_store_trips(spark, tmp_path, command, rows):
+    write_file(tmp_path / "loads" / "a.parquet", [loaded(), loaded(), loaded(ratecodeid=99)], schemas.BRONZE)
+    run(command.replace("=", f"={tmp_path}/"))
+    assert read_parquet(spark, tmp_path / "out").count() == rows
+
+
+def test_a_table_is_not_replaced_while_it_is_read(spark, tmp_path):
+    source = write_file(tmp_path / "silver_data" / "a.parquet", [loaded()], schemas.BRONZE)
+    with pytest.raises(ValueError, match="overlaps"):
+        run("clean", source=source, database=tmp_path)
 
 
 def test_named_query_is_printed(spark, small_data, capsys):

@@ -15,6 +15,7 @@ from meterline.jobs import refresh, training
 from meterline.ml.boosting import Boosting, fit_boosted, staged_rmse
 from meterline.ml.features import DURATION_FEATURES, FeatureSpec, select_features
 from meterline.ml.importance import with_donors
+from meterline.ml.intervals import calibrate
 from meterline.ml.metrics import regression_metrics
 from meterline.ml.scoring import predict
 from meterline.ml.selection import compare_models
@@ -154,6 +155,15 @@ def test_intervals_hold_nine_in_ten_holdout_trips(spark, medium_data):
     assert (scored.upper_bound - scored.lower_bound).mean() <= np.ptp(scored.trip_duration.quantile([0.05, 0.95])) / 2
 
 
+@pytest.mark.parametrize("copied_minutes", [3.01, 7.3, 12.97])
+def test_intervals_keep_their_coverage_when_a_third_of_the_trips_are_copies(spark, copied_minutes):
+    rows = spark.range(3_000).selectExpr(f"if(id < 2000, 3 + id / 200, {copied_minutes}D) as trip_duration")
+    model = constant_model(7)
+    ranges = calibrate(model, rows).transform(predict(model, rows))
+    covered = ranges.where("trip_duration between lower_bound and upper_bound").count()
+    assert covered / 3_000 == pytest.approx(0.9, abs=0.005)
+
+
 def test_training_error_falls_with_each_tree(spark, small_data):
     curve = models.boosting_curve(spark, small_data, QUICK).toPandas()
     assert list(curve.trees) == [1, 2, 3]
