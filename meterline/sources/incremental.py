@@ -15,10 +15,26 @@ from pyspark.sql.types import StructType
 
 from meterline.session import small_table
 from meterline.sources import files
-from meterline.sources.parquet import read_parquet, write_balanced, write_parquet
+from meterline.sources.parquet import input_bytes, read_parquet, write_balanced, write_parquet
+from meterline.sources.scratch import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Stored rows are worth filtering before a shuffle from this size on, by a broadcast of at most this many hashes.
+PREFILTER_FROM_BYTES = 32 * 2**20
+PREFILTER_MAX_HASHES = 2_000_000
+
+
+def _possible_matches(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """A superset of the ``stored`` rows that equal an ``offered`` one, so that a small batch shuffles few of them."""
+    if input_bytes(stored) < PREFILTER_FROM_BYTES:
+        return stored
+    row_hash = F.xxhash64(*stored.columns)
+    hashes = materialize(offered.select(row_hash.alias("_hash")))
+    if hashes.count() > PREFILTER_MAX_HASHES:
+        return stored
+    return stored.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -87,9 +103,10 @@ class ParquetTable:
         the only shuffle.
         """
         names = self.schema.names
-        offered = rows.select(*names, F.lit(False).alias("_known"))
-        known = self.read_beside(rows).withColumn("_known", F.lit(True))
-        self.append(offered.union(known).groupBy(*names).agg(F.bool_or("_known").alias("_known")).where("not _known"))
+        offered = rows.select(*names).to(self.schema)
+        known = _possible_matches(self.read_beside(offered), offered)
+        both = offered.withColumn("_known", F.lit(False)).union(known.withColumn("_known", F.lit(True)))
+        self.append(both.groupBy(*names).agg(F.bool_or("_known").alias("_known")).where("not _known"))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``.

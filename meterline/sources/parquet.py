@@ -8,6 +8,12 @@ from pyspark.sql.types import StructType
 from meterline.functions.names import quoted
 from meterline.session import temporary_settings
 
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_USUAL_TASK_BYTES = 64 * 2**20
+
+# Trips take about this many times more bytes in a shuffle than in Parquet.
+_SHUFFLE_GROWTH = 3
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder. A declared schema saves the footer read and matches names in any case."""
@@ -15,12 +21,29 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(str(path))
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything that ``df`` reads, as far as Spark knows it without reading."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def _settings_for_all_cores(df: DataFrame) -> dict[str, object]:
+    """Settings that spread a partitioned write over all cores even if it is too small to fill tasks of the usual size.
+
+    Otherwise one task would open every small folder in turn, and another would write all of a hot one.
+    """
+    settings: dict[str, object] = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    spark = df.sparkSession
+    per_core = _SHUFFLE_GROWTH * input_bytes(df) // spark.sparkContext.defaultParallelism
+    if per_core < _USUAL_TASK_BYTES and spark.conf.get(_TASK_BYTES_SETTING, None) is None:
+        settings[_TASK_BYTES_SETTING] = max(per_core, 2**20)
+    return settings
+
+
 def write_balanced(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write with a folder per value of ``partition_by``: one file for a small folder, several tasks for a large one."""
     writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode).options(**options)
-    # Opening a file costs more than writing a few rows, so even tiny folders are spread over the cores.
-    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"} if partition_by else {}
-    with temporary_settings(df.sparkSession, spread):
+    with temporary_settings(df.sparkSession, _settings_for_all_cores(df) if partition_by else {}):
         writer.parquet(str(path))
 
 

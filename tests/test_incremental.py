@@ -7,6 +7,7 @@ import pytest
 from meterline import schemas
 from meterline.jobs import bronze, reports, silver
 from meterline.operators.lineage import split_backlog
+from meterline.sources import incremental
 from meterline.sources.incremental import ParquetTable
 from tests.support import NAN, assert_same_rows, data_files, frame, loaded, records, stop_at, trip, write_file
 
@@ -106,6 +107,17 @@ def test_append_does_not_commit_what_a_killed_job_left_behind(spark, tmp_path):
     assert records(table.read()) == [trip()]
 
 
+@pytest.mark.parametrize("max_hashes", [1, 100])
+def test_known_rows_are_recognised_with_and_without_the_prefilter(spark, tmp_path, monkeypatch, max_hashes):
+    monkeypatch.setattr(incremental, "PREFILTER_FROM_BYTES", 0)
+    monkeypatch.setattr(incremental, "PREFILTER_MAX_HASHES", max_hashes)
+    stored = [trip(extra=value) for value in (None, NAN, 0.0, 1.0)]
+    table = ParquetTable(spark, tmp_path, schemas.TRIP)
+    table.append(frame(spark, stored))
+    table.append_new(frame(spark, [trip(extra=value) for value in (None, -NAN, -0.0, 2.0, 2.0)]))
+    assert_same_rows(table.read(), [*stored, trip(extra=2.0)])
+
+
 def test_only_the_touched_partitions_are_read(spark, tmp_path):
     table = ParquetTable(spark, tmp_path, schemas.TRIP, ["store_and_fwd_flag"])
     table.append(frame(spark, [trip(store_and_fwd_flag=flag) for flag in ("Y", "a/b: é", None)]))

@@ -100,6 +100,15 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert len(data_files(tmp_path / "kind=hot")) > 1
 
 
+def test_a_modest_hot_partition_is_split_too_and_the_session_is_left_as_it_was(spark, tmp_path):
+    rows = write_parquet(spark.range(0, 800_000, 1, 8).selectExpr("id % 1000 as n", "'hot' as kind"), tmp_path / "rows")
+    before = dict(spark.conf.getAll)
+    stored = write_parquet(rows.withColumn("noise", F.rand(1)), tmp_path / "out", partition_by=["kind"])
+    assert stored.count() == 800_000
+    assert len(data_files(tmp_path / "out")) > 1
+    assert spark.conf.getAll == before
+
+
 def test_quarantine_and_silver_share_out_the_rows_on_every_run(spark, tmp_path):
     source = write_file(tmp_path / "bronze.parquet", [loaded(), loaded(), loaded(ratecodeid=99)], schemas.BRONZE)
     for _ in range(2):
