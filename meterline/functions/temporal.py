@@ -23,7 +23,7 @@ def trip_duration(start: str, end: str) -> Column:
     """Minutes from ``start`` to ``end``, each cut to whole seconds, to two decimals. May be negative.
 
     Whole seconds are never halfway between two hundredths of a minute, so ``rint`` equals half-up rounding
-    without the BigDecimal that ``round`` allocates for every row.
+    without the BigDecimal that ``F.round()`` allocates for every row.
     """
     return F.expr(f"rint(({_whole_seconds(end)} - {_whole_seconds(start)}) * 100 / 60) / 100")
 

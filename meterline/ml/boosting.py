@@ -50,6 +50,7 @@ def fit_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> Bucketizer:
     nearly all bins on one common value, such as a toll of zero, and leave a single bin for all long trips.
     """
     counts = value_counts(melt(rows, columns), ["slot"], "value")
+    # Quantiles need whole weights; the factor keeps those of small counts apart.
     damped = counts.withColumn("frequency", F.ceil(16 * F.sqrt("frequency")))
     shares = {f"edge_{step}": step / bins for step in range(1, bins)}
     cuts = {slot: edges for slot, *edges in quantiles_of_counts(damped, ["slot"], "value", shares).collect()}
@@ -106,7 +107,7 @@ def fit_boosted(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    # Otherwise each of the many short tasks would carry the whole plan, and a lost executor would have to rerun it.
+    # The checkpoint keeps the plan out of the many short tasks, and spares rerunning it when an executor is lost.
     examples = encoder.transform(cells).select("features", spec.label, _WEIGHT).checkpoint()
     return PipelineModel([binner, *encoder.stages, booster.fit(examples)])
 

@@ -100,7 +100,7 @@ class ParquetTable:
         """Add one copy of each row that is not stored yet. Null equals null and NaN equals NaN.
 
         One aggregate removes repeats and known rows together, so a row with very many copies is reduced before
-        the only shuffle.
+        it is shuffled.
         """
         names = self.schema.names
         offered = rows.select(*names).to(self.schema)

@@ -11,7 +11,7 @@ from meterline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
 
@@ -28,14 +28,15 @@ def shared_root(spark: SparkSession) -> str:
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder below the shared root, made on first use and gone when it ends."""
     context = spark.sparkContext
+    key = (context.applicationId, spark.conf.get(SHARED_FOLDER_SETTING, None))
     with _lock:
-        if context.applicationId not in _application_folders:
+        if key not in _application_folders:
             folder = files.join(shared_root(spark), f"meterline-{uuid.uuid4().hex}")
             files.make_transient_folder(spark, folder)
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(files.join(folder, "checkpoints"))
-            _application_folders[context.applicationId] = folder
-        return _application_folders[context.applicationId]
+            _application_folders[key] = folder
+        return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -20,6 +20,8 @@ from meterline.streaming.feed import Feed
 # Each report's name and the column it groups by.
 _REPORTS = {"hour": "pickuphour", "payment": "payment_type"}
 
+_MEAN_MINUTES = "duration_hundredths / trips / 100"
+
 
 def _start_aggregation(spark: SparkSession, feed: Feed, writer: DataStreamWriter, most: int) -> StreamingQuery:
     """Start with a state partition per core, up to ``most``.
@@ -51,7 +53,7 @@ def keep_reports(spark: SparkSession, feed: Feed, report_path: str) -> Streaming
         slot_name(list(_REPORTS)).alias("report"),
         F.col("value").alias("group_value"),
         F.col("trips").alias("total_trips"),
-        F.expr("duration_hundredths / trips / 100").alias("avg_duration"),
+        F.expr(_MEAN_MINUTES).alias("avg_duration"),
     )
     return _start_aggregation(spark, feed, reports.writeStream.outputMode("complete").foreachBatch(replace), most=4)
 
@@ -80,7 +82,7 @@ def keep_zone_windows(spark: SparkSession, feed: Feed, store_path: str) -> Strea
         .agg(*duration_totals(), F.sum("trip_distance").alias("miles"))
         .withColumns(
             {
-                "avg_duration": F.expr("duration_hundredths / trips / 100"),
+                "avg_duration": F.expr(_MEAN_MINUTES),
                 "speed_mph": F.expr("60 * miles / (duration_hundredths / 100)"),
                 "window_date": wall_clock_date("window_start"),
             }

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ from meterline.ml.splitting import store_split
 from meterline.plans import inputs, models, profiles
 from meterline.sources import files, tables
 from meterline.sources.models import load_metrics, load_model, save_model
-from tests.support import INF, assert_same_rows, stop_at
+from tests.support import INF, assert_same_rows, stop_at, trip, write_file
 
 QUICK = Boosting(trees=3)
 TOY = FeatureSpec(numeric=["x", "z"], categorical=["code"], label="y")
@@ -62,6 +63,15 @@ def test_default_model_is_accurate_and_saved_with_its_metrics(spark, silver, tra
     assert tuple(load_metrics(spark, model_path).first()) == pytest.approx((*training_report, durations.mean()))
 
 
+def test_a_saved_model_is_not_reused_once_the_trips_change(spark, tmp_path):
+    folder = Path(tables.path(tmp_path, tables.TRIPS))
+    write_file(folder / "a.parquet", [trip()])
+    first = inputs.model_path(spark, tmp_path)
+    assert inputs.model_path(spark, tmp_path) == first
+    write_file(folder / "b.parquet", [trip()])
+    assert inputs.model_path(spark, tmp_path) != first
+
+
 def test_boosting_on_cells_equals_boosting_on_rows(spark):
     rows = toy_rows(spark)
     model = fit_boosted(rows, TOY, Boosting(trees=4, max_depth=3, bins=8))
