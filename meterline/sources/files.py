@@ -77,6 +77,12 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(located)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under a name of its own. Never pass a path that a user gave."""
+    system, located = _locate(spark, path)
+    system.delete(located, True)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source: Spark clears a target before it reads anything."""
     outer, inner = sorted((join(qualified(spark, path), "") for path in (source, target)), key=len)

@@ -3,6 +3,10 @@
 import tempfile
 import threading
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
+_scope_paths: ContextVar[list[str] | None] = ContextVar("scope_paths", default=None)
+_materialized: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,14 +47,42 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet, in this application's folder."""
-    return files.join(application_folder(spark), f"{name}-{uuid.uuid4().hex[:16]}")
+    path = files.join(application_folder(spark), f"{name}-{uuid.uuid4().hex[:16]}")
+    if (scoped := _scope_paths.get()) is not None:
+        scoped.append(path)
+    return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into scratch space and read it from there.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within the block when the block ends.
+
+    It is for work that leaves its results elsewhere, such as one batch of a stream.
+    """
+    made: list[str] = []
+    token = _scope_paths.set(made)
+    try:
+        yield
+    finally:
+        _scope_paths.reset(token)
+        for path in made:
+            files.remove_own_folder(spark, path)
+
+
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute ``df`` once into scratch space, with these Parquet options, and read it from there.
 
     Later passes see the same rows in the same order, whichever executors are lost in between.
     """
     path = scratch_path(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.options(**options).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Others are left alone."""
+    for df in stored:
+        if path := _materialized.pop(df, None):
+            files.remove_own_folder(df.sparkSession, path)
