@@ -1,6 +1,5 @@
 """What the operators share on the Spark side: document keys, stored steps and a few expressions."""
 
-import gc
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -66,10 +65,11 @@ def doc_id_of(identifier: str = "id") -> Column:
 def stored(df: DataFrame) -> DataFrame:
     """Compute a step into the shared folder, where it survives lost executors, and free its shuffle files.
 
-    Spark removes shuffle files only after their plan has been collected as garbage, which can take many steps.
+    Spark removes shuffle files only after their plan has been collected as garbage, which can take many steps. It
+    also holds on to the latest plan, so an empty query takes that place first.
     """
     result = materialize(df, compression="zstd")
-    gc.collect(1)
+    df.sparkSession.sql("values 1").collect()
     df.sparkSession._jvm.System.gc()
     return result
 
