@@ -183,7 +183,7 @@ def repeated_keys(rows: DataFrame, keys_of: KeySource, expected: int, exact: boo
         return map(outward.parcels, _gathered(parts, sizes.entries))
 
     def send_back(entries: np.ndarray) -> pa.RecordBatch:
-        return homeward.parcels(entries.compress(_settled(entries)[_MARK] & _REPEATED, 1))
+        return homeward.parcels(entries[:_KEY].compress(_settled(entries)[_MARK] & _REPEATED, 1))
 
     repeated = outward.deliver(rows.mapInArrow(send, _PARCELS), send_back, _PARCELS)
     schema = f"id bigint, variant bigint, n_repeated bigint, repeated {SPANS}, later {SPANS}"
