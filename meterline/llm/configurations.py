@@ -5,16 +5,24 @@ length as often as it occurs (Gilmore and Gomory, 1961). Its size depends on the
 """
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-Configuration = tuple[int, ...]
+# Pairs of a length and its number of copies, longest first.
+Configuration = tuple[tuple[int, int], ...]
 
-_ROUNDS = 24
-_UPDATES_PER_ROUND = 60
-_FEW_COMPANIONS = 2
+_ROUNDS = 12
+_UPDATES_PER_ROUND = 100
+_WEIGHT_STEP = 0.0005
+_COMPANION_DRAWS = 8
+
+
+def _with(configuration: Configuration, *lengths: int) -> Configuration:
+    """The configuration with one more piece of each of ``lengths``, where 0 stands for no piece."""
+    copies = dict(configuration)
+    for length in filter(None, lengths):
+        copies[length] = copies.get(length, 0) + 1
+    return tuple(sorted(copies.items(), reverse=True))
 
 
 def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
@@ -24,54 +32,57 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
         options = prices[1 : room + 1] + best[room - 1 :: -1]
         last = int(options.argmax()) + 1
         best[room] = options[last - 1]
-        contents.append(contents[room - last] + (last,) if prices[last] else contents[room - last])
+        contents.append(_with(contents[room - last], last if prices[last] else 0))
     return best, contents
 
 
-def _small_knapsacks(prices: np.ndarray) -> Iterator[tuple[np.ndarray, list[Configuration]]]:
-    """As :func:`_knapsack`, with at most one length, then two, and so on."""
-    size = len(prices)
-    best, contents = np.zeros(size), [()] * size
-    for _ in range(_FEW_COMPANIONS):
-        options = sliding_window_view(np.append(best[::-1], np.full(size - 1, -np.inf)), size)[::-1] + prices
-        lasts = options.argmax(1)
-        best = options[np.arange(size), lasts]
-        contents = [contents[room - last] + (last,) * bool(prices[last]) for room, last in enumerate(lasts.tolist())]
-        yield best, contents
+def _dearest_piece(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
+    """As :func:`_knapsack`, with at most one length."""
+    best = np.maximum.accumulate(prices)
+    chosen = np.maximum.accumulate(np.arange(len(prices)) * (prices == best) * (prices > 0))
+    return best, [_with((), length) for length in chosen.tolist()]
 
 
-def _profitable(prices: np.ndarray) -> set[Configuration]:
-    """Pricing: for each length, the dearest configurations around it, if they are worth more than a sequence.
+def _profitable(prices: np.ndarray, demand: np.ndarray, draw: np.random.Generator) -> set[Configuration]:
+    """Pricing: configurations around each length that are worth at least a sequence, completed by the knapsack.
 
-    The dearest of all fill up with the same few lengths, so those with few pieces are taken as well.
+    The dearest of all fill up with the same few lengths, which soon run out. So each length is also tried with the
+    best of a few companions drawn from the demand, and with a single piece to complete it.
     """
-    found, capacity = set(), len(prices) - 1
-    for best, contents in (*_small_knapsacks(prices), _knapsack(prices)):
-        for length in np.flatnonzero((prices > 0) & (prices + best[::-1] > 1 - 1e-9)).tolist():
-            found.add(tuple(sorted((length, *contents[capacity - length]), reverse=True)))
+    lengths, passed, found = np.flatnonzero(demand), np.cumsum(demand), set()
+    room = len(prices) - 1 - lengths[:, None]
+    drawn = np.searchsorted(passed, draw.random((len(lengths), _COMPANION_DRAWS)) * passed[room])
+    for best, contents in (_knapsack(prices), _dearest_piece(prices)):
+        for companions in (np.zeros_like(room), drawn):
+            worth = prices[lengths, None] + prices[companions] + best[room - companions]
+            pairs = np.column_stack([lengths, companions[np.arange(len(lengths)), worth.argmax(1)]])
+            for pair in pairs[worth.max(1) > 1 - 1e-9].tolist():
+                found.add(_with(contents[-1 - sum(pair)], *pair))
     return found
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     """How often to use each configuration, in fractions, where ``demand[length]`` pieces have each length.
 
-    Each length has a weight, its price. The weight is multiplied up while the length is covered too rarely and down
-    while too often, and the use of a configuration is multiplied by its total price, so only those worth a whole
-    sequence last. Between rounds, pricing adds the configurations that the current weights favour.
+    Each length has a weight, which is multiplied up while the length is covered too rarely and down while too often.
+    Its price is the weight times its current shortage. The use of a configuration is multiplied by its total price,
+    so only those worth a whole sequence last. Between rounds, pricing adds those that the current prices favour.
     """
-    capacity, wanted = len(demand) - 1, demand > 0
-    weights = np.arange(capacity + 1) / capacity * wanted
-    uses = {(length,): 0.01 * demand[length] for length in np.flatnonzero(wanted).tolist()}
+    capacity, draw = len(demand) - 1, np.random.default_rng(0)
+    prices = weights = np.arange(capacity + 1) / capacity * (demand > 0)
+    uses = {_with((), length): 1e-6 * demand[length] for length in np.flatnonzero(demand).tolist()}
     for _ in range(_ROUNDS if uses else 0):
-        uses = {new: 0.01 * demand[list(new)].min() / len(new) for new in sorted(_profitable(weights))} | uses
+        added = sorted(_profitable(prices, demand, draw).difference(uses))
+        uses |= {new: 0.003 * min(demand.item(length) / copies for length, copies in new) for new in added}
         amounts = np.array(list(uses.values()))
         column = np.repeat(np.arange(len(uses)), [len(each) for each in uses])
-        length = np.array([piece for each in uses for piece in each])
+        length, copies = np.array([number for each in uses for pair in each for number in pair]).reshape(-1, 2).T.copy()
         for _ in range(_UPDATES_PER_ROUND):
-            shortage = demand / np.maximum(np.bincount(length, amounts[column], capacity + 1), 1e-9)
-            amounts *= np.bincount(column, (weights * shortage)[length])
-            weights = np.clip(weights * np.clip(shortage, 0.5, 2) ** 0.05, 1e-6, 1) * wanted
-        needed = np.bincount(column, amounts[column] / demand[length]) > 1e-3
+            shortage = demand / np.maximum(np.bincount(length, amounts[column] * copies, capacity + 1), 1e-12)
+            prices = weights * shortage
+            amounts *= np.bincount(column, prices[length] * copies)
+            weights = weights * np.clip(shortage, 0.5, 2) ** _WEIGHT_STEP
+        needed = np.bincount(column, amounts[column] * copies / demand[length]) > 1e-3
         uses = {each: amount for each, amount, keep in zip(uses, amounts.tolist(), needed) if keep}
     return uses
 
@@ -93,25 +104,25 @@ def _fullest_around_longest(left: np.ndarray) -> Configuration:
         if not without >> total & 1:
             chosen.append(length)
             total -= length
-    return longest, *reversed(chosen)
+    return _with((), longest, *chosen)
 
 
 def plan_sequences(demand: np.ndarray) -> dict[Configuration, int]:
     """How many sequences of each configuration hold exactly the demanded pieces.
 
-    The fractional uses are rounded, largest first, as far as the pieces last. What rounding leaves over is packed
+    The fractional uses are rounded down, and taken largest first, as far as the pieces last. What rounding leaves over is packed
     best fit, longest piece first.
     """
     left, plan = demand.astype(np.int64), Counter()
 
     def use(configuration: Configuration, most: int) -> None:
-        pieces = Counter(configuration)
-        if times := min(most, *(int(left[length]) // copies for length, copies in pieces.items())):
-            left[list(pieces)] -= times * np.array(list(pieces.values()))
+        if times := min(most, *(left.item(length) // copies for length, copies in configuration)):
             plan[configuration] += times
+            for length, copies in configuration:
+                left[length] -= times * copies
 
     for configuration, amount in sorted(solve_relaxation(demand).items(), key=lambda item: -item[1]):
-        use(configuration, round(amount))
+        use(configuration, int(amount))
     while left.any():
         use(_fullest_around_longest(left), int(left.max()))
     return dict(plan)

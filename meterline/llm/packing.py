@@ -1,16 +1,15 @@
 """Packing documents into as few training sequences as possible, cutting only those that are longer than one."""
 
-from itertools import groupby
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from meterline.llm.arrays import offsets_of
 from meterline.llm.configurations import Configuration, plan_sequences
 from meterline.llm.corpus import KEY, doc_id_of, stored
 from meterline.llm.tokens import token_pieces
-from meterline.operators.ordering import running_total
+from meterline.operators.ordering import number_rows
 from meterline.session import small_table
 from meterline.sources.scratch import discard
 
@@ -18,15 +17,15 @@ _SLOT_COLUMNS = ("length", "first_rank", "pieces", "copies", "first_sequence", "
 _SLOTS = StructType([StructField(name, LongType()) for name in _SLOT_COLUMNS])
 
 
-def _slots(plan: dict[Configuration, int]) -> list[tuple[int, ...]]:
-    """For each length of each configuration: which pieces of that length, by rank, go to its sequences, and where."""
-    slots, ranked, sequence = [], {}, 0
+def _slots(plan: dict[Configuration, int], demand: np.ndarray) -> list[tuple[int, ...]]:
+    """For each length of each configuration: which pieces, ranked by length, go to its sequences, and where."""
+    slots, next_rank, sequence = [], offsets_of(demand).tolist(), 0
     for configuration, sequences in sorted(plan.items(), reverse=True):
         offset = 0
-        for length, equal in groupby(configuration):
-            copies, rank = len(list(equal)), ranked.get(length, 0)
-            slots.append((length, rank, copies * sequences, copies, sequence, offset))
-            ranked[length], offset = rank + copies * sequences, offset + copies * length
+        for length, copies in configuration:
+            slots.append((length, next_rank[length], copies * sequences, copies, sequence, offset))
+            next_rank[length] += copies * sequences
+            offset += copies * length
         sequence += sequences
     return slots
 
@@ -50,11 +49,11 @@ def pack_documents(
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         demand[length] = count
-    slots = small_table(docs.sparkSession, _slots(plan_sequences(demand)), _SLOTS)
+    slots = small_table(docs.sparkSession, _slots(plan_sequences(demand), demand), _SLOTS)
 
-    ranked = running_total(pieces, F.lit(1), [*KEY, "piece"], by=["length"])
+    ranked = number_rows(pieces, ["length", *KEY, "piece"], "rank")
     discard(pieces)
-    placed = ranked.join(F.broadcast(slots), "length").withColumn("place", F.expr("running_total - 1 - first_rank"))
+    placed = ranked.join(F.broadcast(slots), "length").withColumn("place", F.expr("rank - 1 - first_rank"))
     return placed.where("place >= 0 and place < pieces").select(
         doc_id_of().alias("doc_id"),
         "piece",
@@ -68,7 +67,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces with their ids: each ``sequence_id``, its ``ids`` and the ``boundaries`` where pieces start."""
+    """From packed pieces with ids: each ``sequence_id``, its ``ids`` and the ``boundaries`` where pieces start."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("boundaries"))
+    return sequences.selectExpr("sequence_id", "flatten(pieces.ids) as ids", "pieces.offset as boundaries")
