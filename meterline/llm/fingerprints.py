@@ -108,9 +108,10 @@ def reconcile(first: Column, second: Column, width: int = WIDTH) -> Column:
     unsolved = F.lit(None).cast(f"struct<found: {_SIGNED}, width: bigint>")
 
     def attempt(solved: Column, wider: Column) -> Column:
-        peeled = peel(subtract(sketch(first, wider), sketch(second, wider)), wider)
-        result = let(peeled, lambda it: F.when(it["complete"], F.struct(it["found"].alias("found"), wider.alias("width"))))
-        return F.coalesce(solved, result)
+        def if_complete(peeled: Column) -> Column:
+            return F.when(peeled["complete"], F.struct(peeled["found"].alias("found"), wider.alias("width")))
+
+        return F.coalesce(solved, let(peel(subtract(sketch(first, wider), sketch(second, wider)), wider), if_complete))
 
     return F.coalesce(F.aggregate(widths, unsolved, attempt), F.raise_error("no table was wide enough to peel"))
 

@@ -22,7 +22,8 @@ _BSD_ENDORSEMENT = (
 
 
 def _notices(*names: str) -> list[str]:
-    return [f"{opening} under the {name}" for name in names for opening in ("Licensed", "Released", "This work is licensed")]
+    openings = ("Licensed", "Released", "This work is licensed")
+    return [f"{opening} under the {name}" for name in names for opening in openings]
 
 
 def _gnu(name: str, version: str) -> list[str]:

@@ -85,8 +85,9 @@ class _Matcher:
         starts, stops = self.postings[term[hopeful]], self.postings[term[hopeful] + 1]
         met, columns = ranges(starts, stops), len(self.norms)
         products = np.repeat(weight[hopeful], stops - starts) * self.weights[met]
-        dots = np.bincount(np.repeat(row, stops - starts) * columns + self.templates[met], products, len(passages) * columns)
-        cosines = dots.reshape(-1, columns) / self.norms / np.sqrt(whole[passages, None])
+        cells = np.repeat(row, stops - starts) * columns + self.templates[met]
+        dots = np.bincount(cells, products, len(passages) * columns).reshape(-1, columns)
+        cosines = dots / self.norms / np.sqrt(whole[passages, None])
         close = cosines.max(1) >= self.threshold
         return cuts[passages[close]], cosines[close].argmax(1), np.minimum(cosines[close].max(1), 1)
 

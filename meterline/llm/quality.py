@@ -57,8 +57,10 @@ def _describe(texts: pa.Array) -> _Lines:
     def seen_before(values: np.ndarray, scope: np.ndarray) -> np.ndarray:
         """The words whose value an earlier word of their scope has too."""
         bits = len(scope).bit_length()
-        ordered = np.sort((values >> bits) + scope[: len(values)].astype(np.uint64) << bits | _numbers(len(values)))
-        return (ordered[1:][ordered[1:] >> bits == ordered[:-1] >> bits] & (1 << bits) - 1).astype(np.int64)
+        scoped = (values >> bits) + scope[: len(values)].astype(np.uint64)
+        # With each word's number in the low bits, one plain sort orders the words by value and then by number.
+        keys, numbers = np.divmod(np.sort((scoped << bits) + np.arange(len(values), dtype=np.uint64)), 1 << bits)
+        return numbers[1:][keys[1:] == keys[:-1]].astype(np.int64)
 
     classes = np.zeros(256, np.uint8)
     for number, members in enumerate(_BYTE_CLASSES, 1):
@@ -81,10 +83,6 @@ def _describe(texts: pa.Array) -> _Lines:
     return _Lines(np.column_stack(columns), words.stops[last] - starts, np.searchsorted(first, words.offsets))
 
 
-def _numbers(count: int) -> np.ndarray:
-    return np.arange(count, dtype=np.uint64)
-
-
 def _in_context(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each line's features, those times its log length, and those of its neighbours in the chain, or zeros."""
     before, after = np.roll(features, 1, 0), np.roll(features, -1, 0)
