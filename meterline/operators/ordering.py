@@ -1,12 +1,18 @@
 """Sorting, previews, ranks and running totals."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.schemas import LONG, layout
+from meterline.session import small_table
 from meterline.sources.scratch import materialize
 
+# Spark's increasing ids hold the partition's number above this many bits of the row's.
+_ROW_BITS = 33
+
 
 def sort_by(df: DataFrame, *keys: str) -> DataFrame:
     """The rows in ascending order of ``keys``, nulls first."""
@@ -58,7 +64,27 @@ def running_total(df: DataFrame, weight: Column, order_by: Sequence[str], by: Se
     return within.drop("group_total").join(before, "_piece").select(*df.columns, total, "group_total")
 
 
+def sorted_with_gaps(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add numbers that follow ``order_by``: consecutive within each of several even ranges, with gaps between those.
+
+    The ranges come from a sample, so the result must be stored before :func:`close_gaps` reads it twice.
+    """
+    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return ranged.withColumn(name, F.monotonically_increasing_id())
+
+
+def close_gaps(stored: DataFrame, name: str, after: Column | int = 0) -> DataFrame:
+    """Turn the numbers of :func:`sorted_with_gaps` into gapless ones from ``after + 1``, with no shuffle of the rows.
+
+    Only one count for each range is collected and broadcast.
+    """
+    ranged = stored.withColumn("_range", F.shiftright(name, _ROW_BITS))
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    gaps = [(each, (each << _ROW_BITS) - before) for each, before in zip(sizes, accumulate(sizes.values(), initial=0))]
+    joined = ranged.join(F.broadcast(small_table(stored.sparkSession, gaps, layout(_range=LONG, _gap=LONG))), "_range")
+    return joined.withColumn(name, F.col(name) - F.col("_gap") + 1 + after).drop("_range", "_gap")
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add gapless serial numbers that start at ``after + 1`` and follow ``order_by``, with no single-task sort."""
-    counted = running_total(df, F.lit(1), order_by)
-    return counted.select(*df.columns, (F.col("running_total") + after).alias(name))
+    """Add gapless serial numbers that start at ``after + 1`` and follow ``order_by``, with one shuffle."""
+    return close_gaps(materialize(sorted_with_gaps(df, order_by, name)), name, after)
