@@ -11,10 +11,12 @@ import numpy as np
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-_ROUNDS = 12
+# A round costs in proportion to the number of distinct lengths, so fewer lengths get more rounds.
+_FEWEST_ROUNDS, _MOST_ROUNDS, _LENGTH_ROUNDS = 12, 60, 25_000
 _UPDATES_PER_ROUND = 100
 _WEIGHT_STEP = 0.0005
 _COMPANION_DRAWS = 8
+_ROUNDING_SHARES = (1.0, 0.97, 0.85)
 
 
 def _with(configuration: Configuration, *lengths: int) -> Configuration:
@@ -46,18 +48,26 @@ def _dearest_piece(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]
 def _profitable(prices: np.ndarray, demand: np.ndarray, draw: np.random.Generator) -> set[Configuration]:
     """Pricing: configurations around each length that are worth at least a sequence, completed by the knapsack.
 
-    The dearest of all fill up with the same few lengths, which soon run out. So each length is also tried with the
-    best of a few companions drawn from the demand, and with a single piece to complete it.
+    The dearest of all fill up with the same few lengths, which soon run out. So each length is also tried with
+    companions drawn from the demand, the last one the best of a few, and with a single piece to complete it.
     """
-    lengths, passed, found = np.flatnonzero(demand), np.cumsum(demand), set()
-    room = len(prices) - 1 - lengths[:, None]
-    drawn = np.searchsorted(passed, draw.random((len(lengths), _COMPANION_DRAWS)) * passed[room])
+    capacity, passed, found = len(prices) - 1, np.cumsum(demand), set()
+    usual = demand @ np.arange(capacity + 1) / passed[-1]
+
+    def room(pieces: np.ndarray) -> np.ndarray:
+        return capacity - pieces.sum(1, keepdims=True)
+
+    def drawn(pieces: np.ndarray, count: int) -> np.ndarray:
+        return np.searchsorted(passed, draw.random((len(pieces), count)) * passed[room(pieces)])
+
+    alone = crowd = np.flatnonzero(demand)[:, None]
+    while (roomy := room(crowd) > 3 * usual).any():
+        crowd = np.hstack([crowd, drawn(crowd, 1) * roomy])
     for best, contents in (_knapsack(prices), _dearest_piece(prices)):
-        for companions in (np.zeros_like(room), drawn):
-            worth = prices[lengths, None] + prices[companions] + best[room - companions]
-            pairs = np.column_stack([lengths, companions[np.arange(len(lengths)), worth.argmax(1)]])
-            for pair in pairs[worth.max(1) > 1 - 1e-9].tolist():
-                found.add(_with(contents[-1 - sum(pair)], *pair))
+        for pieces, last in ((alone, 0 * alone), (crowd, drawn(crowd, _COMPANION_DRAWS))):
+            worth = prices[pieces].sum(1, keepdims=True) + prices[last] + best[room(pieces) - last]
+            starts = np.column_stack([pieces, last[np.arange(len(last)), worth.argmax(1)]])
+            found.update(_with(contents[-1 - sum(start)], *start) for start in starts[worth.max(1) > 1 - 1e-9].tolist())
     return found
 
 
@@ -71,7 +81,7 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     capacity, draw = len(demand) - 1, np.random.default_rng(0)
     prices = weights = np.arange(capacity + 1) / capacity * (demand > 0)
     uses = {_with((), length): 1e-6 * demand[length] for length in np.flatnonzero(demand).tolist()}
-    for _ in range(_ROUNDS if uses else 0):
+    for _ in range(np.clip(_LENGTH_ROUNDS // len(uses), _FEWEST_ROUNDS, _MOST_ROUNDS) if uses else 0):
         added = sorted(_profitable(prices, demand, draw).difference(uses))
         uses |= {new: 0.003 * min(demand.item(length) / copies for length, copies in new) for new in added}
         amounts = np.array(list(uses.values()))
@@ -107,12 +117,7 @@ def _fullest_around_longest(left: np.ndarray) -> Configuration:
     return _with((), longest, *chosen)
 
 
-def plan_sequences(demand: np.ndarray) -> dict[Configuration, int]:
-    """How many sequences of each configuration hold exactly the demanded pieces.
-
-    The fractional uses are rounded down, and taken largest first, as far as the pieces last. What rounding leaves over is packed
-    best fit, longest piece first.
-    """
+def _rounded(uses: dict[Configuration, float], share: float, demand: np.ndarray) -> Counter[Configuration]:
     left, plan = demand.astype(np.int64), Counter()
 
     def use(configuration: Configuration, most: int) -> None:
@@ -121,8 +126,18 @@ def plan_sequences(demand: np.ndarray) -> dict[Configuration, int]:
             for length, copies in configuration:
                 left[length] -= times * copies
 
-    for configuration, amount in sorted(solve_relaxation(demand).items(), key=lambda item: -item[1]):
-        use(configuration, int(amount))
+    for configuration, amount in sorted(uses.items(), key=lambda item: -item[1]):
+        use(configuration, int(share * amount))
     while left.any():
         use(_fullest_around_longest(left), int(left.max()))
-    return dict(plan)
+    return plan
+
+
+def plan_sequences(demand: np.ndarray) -> dict[Configuration, int]:
+    """How many sequences of each configuration hold exactly the demanded pieces.
+
+    The fractional uses are rounded down, and what that leaves over is packed best fit, longest piece first. A larger
+    rest is easier to pack without waste, so the uses are also tried slightly scaled down.
+    """
+    uses = solve_relaxation(demand)
+    return min((_rounded(uses, share, demand) for share in _ROUNDING_SHARES), key=Counter.total)
