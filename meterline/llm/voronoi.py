@@ -89,7 +89,7 @@ def voronoi_cells(distances: np.ndarray, reach: float) -> np.ndarray:
 
 
 def _join_in_task(sets: _Sets, join: _Join) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
-    """A label for each set's component, and the links: all of them, or only those that joined two components."""
+    """A label for each set's component, and the links if every one is wanted."""
     labels, links = np.arange(len(sets.offsets) - 1), []
     pending = [labels.copy()]
     while pending:
@@ -101,10 +101,9 @@ def _join_in_task(sets: _Sets, join: _Join) -> tuple[np.ndarray, list[tuple[int,
         pivots, shared, union = _pivots(sets.take(members), len(members), join.regions.pivots)
         for row, pivot in enumerate(members[pivots]):
             close = np.flatnonzero((100 * shared[row] >= join.percent * union[row]) & (members != pivot))
-            met, first = np.unique(labels[members[close]], return_index=True)
-            for other in close if join.every_link else close[first[met != labels[pivot]]]:
-                links.append((pivot, members[other], shared[row, other] / union[row, other]))
-            labels[np.isin(labels, met)] = labels[pivot]
+            labels[np.isin(labels, labels[members[close]])] = labels[pivot]
+            if join.every_link:
+                links += [(pivot, members[other], shared[row, other] / union[row, other]) for other in close]
 
         # The pivots have met everything here. Cells that overlap too much to save work stay together.
         cells = voronoi_cells(1 - shared / union, 1 - join.percent / 100)
@@ -114,7 +113,11 @@ def _join_in_task(sets: _Sets, join: _Join) -> tuple[np.ndarray, list[tuple[int,
     return labels, links
 
 
-def _link_table(nodes: np.ndarray, links: list[tuple[int, int, float]]) -> pa.Table:
+def _link_table(nodes: np.ndarray, labels: np.ndarray, links: list[tuple[int, int, float]], join: _Join) -> pa.Table:
+    if not join.every_link:
+        least = nodes.copy()
+        np.minimum.at(least, labels, nodes)
+        return pa.table({"left": least[labels], "right": nodes, "similarity": pa.nulls(len(nodes), pa.float64())})
     found = np.array(links, np.float64).reshape(-1, 3)
     ends = np.sort(nodes[found[:, :2].astype(np.int64)])
     return pa.table({"left": ends[:, 0], "right": ends[:, 1], "similarity": found[:, 2]})
@@ -123,7 +126,7 @@ def _link_table(nodes: np.ndarray, links: list[tuple[int, int, float]]) -> pa.Ta
 def _joined_in_tasks(members: DataFrame, task: list[str], join: _Join) -> DataFrame:
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        return _link_table(table["node"].to_numpy(), _join_in_task(_sets_of(table), join)[1])
+        return _link_table(table["node"].to_numpy(), *_join_in_task(_sets_of(table), join), join)
 
     return members.select(*task, "node", "elements").groupBy(*task).applyInArrow(links, _LINKS)
 
@@ -148,7 +151,7 @@ def _split_block(join: _Join, candidates: pa.Table, block: pa.Table) -> pa.Table
         fields = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
         return pa.ListArray.from_arrays([0, len(rows)], fields)
 
-    found = {"links": nested(_link_table(nodes, links)), "places": nested(places)}
+    found = {"links": nested(_link_table(nodes, labels, links, join)), "places": nested(places)}
     return pa.table({"region": candidates["region"][:1], "load": candidates["load"][:1], **found})
 
 
@@ -183,8 +186,8 @@ def metric_join(sets: DataFrame, places: DataFrame, percent: int, every_link: bo
     """The links ``left``, ``right``, ``similarity`` between sets of one region that share ``percent`` of their union.
 
     ``sets`` has ``node``, ``size`` and non-empty ``elements``; ``places`` has ``region`` and ``node``. A link can
-    come more than once. Unless ``every_link`` is asked for, links between sets that are already connected are left
-    out, so a group of near copies costs work in proportion to its size.
+    come more than once. Unless ``every_link`` is asked for, sets that are already connected are not compared, so a
+    group of near copies costs work in proportion to its size. Rows then only say that two sets are connected.
     """
     join, links = _Join(percent, every_link, regions), []
     weight = F.greatest(F.lit(1 / regions.sets), F.least(F.col("size") / regions.elements, F.lit(0.5)))
