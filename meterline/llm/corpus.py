@@ -48,6 +48,14 @@ def restored(rows: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
     return rows.select(*own, *(column.alias(name) for name, column in outputs.items() if name not in names))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed rows to a table of findings per document, in the same way at every size.
+
+    Findings grow with the corpus, and their compressed files are too poor a measure to let Spark broadcast them.
+    """
+    return rows.join(findings.hint("merge"), KEY, how)
+
+
 def kept_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
     """The rows whose outputs of ``operator`` meet ``condition``, with its text and just the columns of ``docs``.
 

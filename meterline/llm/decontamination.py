@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.corpus import KEY, doc_id_of, indexes, keyed, let, restored, stored
+from meterline.llm.corpus import KEY, doc_id_of, indexes, keyed, let, restored, stored, with_findings
 from meterline.operators.joins import broadcast_if_small
 from meterline.sources.scratch import discard, materialize
 
@@ -82,7 +82,7 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         return F.struct(hit["item"].alias("item"), hit["shift"].alias("shift"), start.alias("at"), seen.alias("seen"))
 
     around = let(_tokens("text"), lambda tokens: F.transform("hits", lambda hit: surroundings(tokens, hit)))
-    pairs = rows.join(_hits(rows, items, seeds), KEY).select(*KEY, F.inline(around)).join(items, "item")
+    pairs = with_findings(rows, _hits(rows, items, seeds)).select(*KEY, F.inline(around)).join(items, "item")
 
     def overlap(wanted: Column) -> Column:
         """From the first to the last window that is close enough, as a list of one stretch or none."""
@@ -134,7 +134,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     per_item = _overlaps(rows, benchmark, seeds).groupBy(*KEY, "item_id").agg(F.max("n_tokens").alias("n_tokens"))
     summary = stored(per_item.groupBy(*KEY).agg(F.count("*").alias("n_items"), F.max("n_tokens").alias("longest")))
     return restored(
-        rows.join(summary, KEY, "left"),
+        with_findings(rows, summary, "left"),
         docs,
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),

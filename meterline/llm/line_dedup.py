@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.corpus import KEY, between_cuts, indexes, keyed, let, restored, stored
+from meterline.llm.corpus import KEY, between_cuts, indexes, keyed, let, restored, stored, with_findings
 from meterline.sources.scratch import discard
 
 
@@ -83,7 +83,7 @@ def _suspects(rows: DataFrame, chunking: Chunking) -> DataFrame:
 def _later_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per document, the suspect chunks whose bytes equal those of an earlier chunk."""
     cut = let(_lines(F.col("text")), lambda lines: F.transform("spans", lambda at: _chunk(lines, at.start, at.stop)))
-    chunks = stored(rows.join(suspects, KEY).select(*KEY, F.inline(cut)))
+    chunks = stored(with_findings(rows, suspects).select(*KEY, F.inline(cut)))
     place = F.struct(*KEY, "start")
     firsts = stored(chunks.groupBy("chunk").agg(F.min(place).alias("first")))
     copies = _spans_by_document(chunks.join(firsts, "chunk").where(place != F.col("first")))
@@ -99,7 +99,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     text comes back empty, with no lines. Other columns are passed on, and repeated rows get equal results.
     """
     rows = keyed(docs)
-    marked = rows.join(_later_copies(rows, _suspects(rows, chunking)), KEY, "left")
+    marked = with_findings(rows, _later_copies(rows, _suspects(rows, chunking)), "left")
     removed = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.stop - 1)))
 
     def remaining(lines: Column) -> Column:

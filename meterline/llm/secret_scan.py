@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.corpus import KEY, keyed, let, restored, stored
+from meterline.llm.corpus import KEY, keyed, let, restored, stored, with_findings
 from meterline.sources.scratch import discard
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -134,5 +134,5 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     spans and comes back empty. Other columns are passed on, and repeated rows get equal results.
     """
     rows = keyed(docs)
-    found = rows.join(_findings(rows, detectors, reach), KEY, "left")
+    found = with_findings(rows, _findings(rows, detectors, reach), "left")
     return restored(found, docs, secrets=F.coalesce("secrets", F.array()))

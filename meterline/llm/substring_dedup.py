@@ -25,7 +25,7 @@ from meterline.llm.arrays import (
     window_hashes,
     without,
 )
-from meterline.llm.corpus import BYTES_PER_WORD, KEY, compactly_keyed, restored, stored, text_bytes
+from meterline.llm.corpus import BYTES_PER_WORD, KEY, compactly_keyed, restored, stored, text_bytes, with_findings
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.sources.scratch import discard
 
@@ -66,7 +66,7 @@ def _levels(rows: DataFrame, window: int, longest: int | None, buckets: Buckets)
             break
         candidates = found.select(*KEY, _doubled("repeated", length).alias("candidates")).where("size(candidates) > 0")
         windows = candidates.select(F.inline("candidates")).selectExpr("sum(stop - start)").first()[0] or 0
-        spent, alive = alive, stored(alive.drop("candidates").join(candidates, KEY))
+        spent, alive = alive, stored(with_findings(alive.drop("candidates"), candidates))
         discard(spent)
         length *= 2
     discard(alive)
@@ -108,7 +108,7 @@ def remove_repeated_passages(
 
     cut = text_udf(partial(_cut, window), f"text string, n_words bigint, removed {SPANS}")
     return restored(
-        rows.join(findings, KEY, "left").withColumn("cut", cut("text", "later")),
+        with_findings(rows, findings, "left").withColumn("cut", cut("text", "later")),
         docs,
         text=F.col("cut.text"),
         n_words=F.col("cut.n_words"),
