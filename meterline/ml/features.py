@@ -5,17 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.reshape import melt
+from meterline.operators.joins import broadcast_if_small
+from meterline.operators.ordering import running_total
+from meterline.operators.reshape import melt, slot_name
 from meterline.schemas import DURATION
 from meterline.sources.scratch import materialize
 
-# A vocabulary travels with the model to every task, so a column with more values than this is refused.
-MAX_CATEGORIES = 10_000
-
 Vocabularies = Mapping[str, Sequence[str]]
 
 
@@ -51,20 +49,16 @@ def select_features(df: DataFrame, spec: FeatureSpec = DURATION_FEATURES) -> Dat
 def learn_vocabularies(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Vocabularies:
     """Each column's non-null values as text, by falling frequency and then in text order ("10" before "2").
 
-    ``weight`` names a column that says how many rows each row stands for.
+    ``weight`` names a column that says how many rows each row stands for. The values are collected, because a saved
+    Spark ML stage holds its labels. Where no model is saved, :func:`index_categories` keeps them in a table.
     """
     if not columns:
         return {}
     combinations = rows.groupBy(*columns).agg(F.sum(weight or F.lit(1)).alias("frequency"))
     values = melt(combinations, columns, "string", keep=["frequency"]).where("value is not null and frequency > 0")
-    most = MAX_CATEGORIES * len(columns)
     counts = values.groupBy("slot", "value").agg(F.sum("frequency").alias("frequency"))
-    found = counts.orderBy(F.desc("frequency"), "value").take(most + 1)
-    vocabularies = {name: [row.value for row in found if row.slot == slot] for slot, name in enumerate(columns)}
-    for name, labels in vocabularies.items():
-        if len(labels) > MAX_CATEGORIES:
-            raise ValueError(f"{name} has over {MAX_CATEGORIES} values, too many for a categorical feature")
-    return vocabularies
+    found = sorted(counts.collect(), key=lambda row: (-row.frequency, row.value))
+    return {name: [row.value for row in found if row.slot == slot] for slot, name in enumerate(columns)}
 
 
 def indexers(vocabularies: Vocabularies) -> list[StringIndexerModel]:
@@ -93,44 +87,63 @@ def fit_encoder(rows: DataFrame, spec: FeatureSpec = DURATION_FEATURES, weight:
     return Pipeline(stages=[*_indicator_stages(vocabularies), assembler]).fit(rows)
 
 
-def feature_vectors(rows: DataFrame, spec: FeatureSpec = DURATION_FEATURES) -> DataFrame:
-    """Add ``features`` as a plain array, with encodings learned from the same rows."""
-    return fit_encoder(rows, spec).transform(rows).select(*rows.columns, vector_to_array("features").alias("features"))
-
-
 def _combinations(rows: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias(count))
 
 
+def _indexed(combinations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``slot`` and ``value``: the summed counts, the ``category_index`` by ``fit_rows``, and the slot's ``width``.
+
+    No task holds all values of a column, however many there are.
+    """
+    counts = combinations.drop(*columns).columns
+    values = combinations.select(*counts, F.posexplode(F.array(*columns)).alias("slot", "value"))
+    totals = values.groupBy("slot", "value").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    known = F.col("value").isNotNull() & (F.col("fit_rows") > 0)
+    order = {"rarity": -F.col("fit_rows"), "spelling": F.col("value").cast("string")}
+    ranked = running_total(totals.withColumns(order), known.cast("int"), list(order), ["slot"])
+    width = F.col("group_total").cast("int")
+    index = F.when(known, F.col("running_total").cast("int") - 1).otherwise(width)
+    return ranked.select("slot", "value", index.alias("category_index"), width.alias("width"), *counts)
+
+
 def index_categories(fit: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every value found on either side, with the index learned from ``fit`` and its rows on each side."""
+    """Every value found on either side, with the index learned from ``fit`` and its rows on each side.
+
+    The k known values are numbered from 0 as in :func:`learn_vocabularies`; null and unseen values get k.
+    """
     both = _combinations(fit, columns, "fit_rows").unionByName(
         _combinations(applied, columns, "applied_rows"), allowMissingColumns=True
     )
-    counts = materialize(both.fillna(0, ["fit_rows", "applied_rows"]))
-    indexed = PipelineModel(indexers(learn_vocabularies(counts, columns, "fit_rows"))).transform(counts)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("category"),
-            F.col(f"{name}_idx").cast("int").alias("category_index"),
-        )
-        for name in columns
-    ]
-    return (
-        indexed.select(F.inline(F.array(*entries)), "fit_rows", "applied_rows")
-        .groupBy("column_name", "category", "category_index")
-        .agg(F.sum("fit_rows").alias("fit_rows"), F.sum("applied_rows").alias("applied_rows"))
-    )
+    names = [slot_name(columns).alias("column_name"), F.col("value").alias("category")]
+    return _indexed(both, columns).select(*names, "category_index", "fit_rows", "applied_rows")
+
+
+def _with_indicators(fit: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_ohe`` to ``applied``: an entry per value of ``fit``, 1 at the row's value and 0 elsewhere."""
+    index = materialize(_indexed(_combinations(fit, columns, "fit_rows"), columns).drop("fit_rows"))
+    widths = dict(index.select("slot", "width").distinct().collect())
+    lookup = broadcast_if_small(index)
+
+    def zeros(count: Column | int) -> Column:
+        return F.array_repeat(F.lit(0.0), count)
+
+    for slot, name in enumerate(columns):
+        places = lookup.where(F.col("slot") == slot).select("value", "category_index").toDF(name, "_place")
+        place, width = F.col("_place"), widths.get(slot, 0)
+        indicators = F.coalesce(F.concat(zeros(place), F.lit([1.0]), zeros(width - place - 1)), zeros(width))
+        applied = applied.join(places, name, "left").select(*applied.columns, indicators.alias(f"{name}_ohe"))
+    return applied
 
 
 def encode_categories(fit: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of values in ``applied``, with the indicator arrays learned from ``fit`` and its rows."""
-    counts = _combinations(applied, columns, "row_count")
-    vocabularies = learn_vocabularies(fit, columns)
-    encoded = Pipeline(stages=_indicator_stages(vocabularies)).fit(counts).transform(counts)
-    indicators = [
-        (vector_to_array(f"{name}_ohe") if labels else F.array().cast("array<double>")).alias(f"{name}_ohe")
-        for name, labels in vocabularies.items()
-    ]
-    return encoded.select(*columns, *indicators, "row_count")
+    encoded = _with_indicators(fit, _combinations(applied, columns, "row_count"), columns)
+    return encoded.select(*columns, *(f"{name}_ohe" for name in columns), "row_count")
+
+
+def feature_vectors(rows: DataFrame, spec: FeatureSpec = DURATION_FEATURES) -> DataFrame:
+    """Add ``features``, the vector of :func:`fit_encoder` as a plain array, with encodings learned from these rows."""
+    numbers = F.array(*spec.numeric).cast("array<double>")
+    vector = F.concat(numbers, *(f"{name}_ohe" for name in spec.categorical)).alias("features")
+    return _with_indicators(rows, rows, spec.categorical).select(*rows.columns, vector)

@@ -2,21 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
+from meterline.functions.names import quoted
 from meterline.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
 
-def _bytes_in_memory(flat: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in flat.dtypes if kind == "string"]
-    return flat.agg(F.sum(sum(texts, F.lit(8 * (len(flat.columns) + 1))))).first()[0] or 0
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType | BinaryType) else F.lit(8)
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    sizes = (_bytes_of(rows[quoted(field.name)], field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(sum(sizes, F.lit(8)))).first()[0] or 0
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table of scalar columns for broadcast if its measured size allows, else for a shuffle join.
+    """Mark a stored table without arrays for broadcast if its measured size allows, else for a shuffle join.
 
     File sizes say little about memory, so the rows are measured. In the shuffle join, adaptive execution splits
     the partitions of hot keys.

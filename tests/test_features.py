@@ -30,10 +30,19 @@ def test_nothing_learned_gives_index_zero_and_no_indicators(spark):
     assert features.encode_categories(codes(spark), codes(spark, 3), ["code"]).first().code_ohe == []
 
 
-def test_a_column_with_too_many_values_is_refused_rather_than_cut(spark):
-    rows = spark.range(3 * features.MAX_CATEGORIES).selectExpr("1 as one", "id")
-    with pytest.raises(ValueError, match="id has over"):
-        features.learn_vocabularies(rows, ["one", "id"])
+def test_any_number_of_values_is_indexed_and_encoded_without_collecting_them(spark, monkeypatch):
+    values = [*range(10_050), 10_007]
+    order = sorted(set(values), key=lambda value: (value != 10_007, str(value)))
+    fit, applied = codes(spark, *values), codes(spark, 9_999, -1)
+    assert features.learn_vocabularies(fit, ["code"]) == {"code": list(map(str, order))}
+
+    monkeypatch.delattr(features, "learn_vocabularies")
+    indexed = {row.category: row.category_index for row in features.index_categories(fit, applied, ["code"]).collect()}
+    assert indexed == {value: index for index, value in enumerate([*order, -1])}
+    for row in features.encode_categories(fit, applied, ["code"]).collect():
+        assert row.code_ohe == [value == row.code for value in order]
+    vectors = features.feature_vectors(fit.selectExpr("code", "0.5D as x"), features.FeatureSpec(["x"], ["code"]))
+    assert vectors.where("code = 42").first().features == [0.5, *(value == 42 for value in order)]
 
 
 def test_random_split_is_whole_even_and_repeatable(spark, medium_data):
