@@ -2,8 +2,8 @@
 
 Contributions are exact Shapley values with the value function of Lundberg, Erion and Lee (2018): a feature that is
 left out follows both branches of a split in their training proportions. A category's indicators count as one
-feature. A leaf's share depends only on which tests along its path a row passes, so it is tabulated once per model
-and each row needs only lookups.
+feature. A leaf's share depends only on which tests along its path a row passes, so it is worked out once for each
+such pattern in a batch, and each row needs only lookups.
 """
 
 import math
@@ -22,11 +22,6 @@ from meterline.sources import files
 from meterline.sources.parquet import read_parquet
 from meterline.sources.scratch import scratch_path
 
-# A leaf's table has a row for each outcome of the tests on its path, so it doubles with every level.
-MAX_DEPTH = 7
-
-_QUADRATURE = np.polynomial.legendre.leggauss((MAX_DEPTH + 1) // 2)
-
 
 class _Step(NamedTuple):
     """A test on the way to a leaf, and the share of the training rows at that split that pass it."""
@@ -78,50 +73,46 @@ def _leaves(nodes: dict[int, Row], at: int = 0, path: _Path = ()) -> Iterator[tu
 
 def _weighted_leaves(spark: SparkSession, model: PipelineModel) -> list[tuple[float, _Path]]:
     """The minutes that each leaf of the model adds, and the way to it."""
-    booster = model.stages[-1]
-    if booster.getMaxDepth() > MAX_DEPTH:
-        raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be explained")
-    weights = booster.treeWeights
+    weights = model.stages[-1].treeWeights
     trees: list[dict[int, Row]] = [{} for _ in weights]
     for node in tree_nodes(spark, model).collect():
         trees[node.tree][node.node] = node
     return [(weight * value, path) for weight, nodes in zip(weights, trees) for value, path in _leaves(nodes)]
 
 
-def _leaf_table(path: _Path, owners: list[int]) -> np.ndarray:
-    """Each feature's Shapley share of a leaf worth 1, for each bit pattern of passed tests."""
-    patterns = np.arange(2 ** len(path))
-    known, unknown = np.ones((len(patterns), max(owners) + 1)), np.ones(max(owners) + 1)
-    for bit, step in enumerate(path):
-        known[:, owners[step.slot]] *= patterns >> bit & 1
-        unknown[owners[step.slot]] *= step.share
-    # A Shapley value is the mean marginal gain when every other feature is known with a chance t, uniform on
-    # (0, 1). That gain is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
-    gain = known - unknown
-    points, weights = _QUADRATURE
-    reach = unknown + gain * (points[:, None, None] + 1) / 2
-    return gain * np.tensordot(weights / 2, reach.prod(axis=2, keepdims=True) / reach, axes=1)
-
-
 def _contributions(vector: Column, leaves: list[tuple[float, _Path]], owners: list[int]) -> Column:
     """The array of each feature's contribution; ``owners`` gives the feature of each slot of ``vector``."""
-    tables = [([step[:3] for step in path], value * _leaf_table(path, owners)) for value, path in leaves]
-    tests = {test for path, _ in tables for test in path}
+    paths = [(value, [tuple(step) for step in path]) for value, path in leaves]
+    tests = {step[:3] for _, path in paths for step in path}
     features = max(owners) + 1
+    points, weights = np.polynomial.legendre.leggauss((features + 1) // 2)
+
+    def shares(path: list[tuple], patterns: np.ndarray) -> np.ndarray:
+        """Each feature's Shapley share of a leaf worth 1, for each bit pattern of passed tests."""
+        known, unknown = np.ones((len(patterns), features)), np.ones(features)
+        for bit, (slot, _, _, share) in enumerate(path):
+            known[:, owners[slot]] *= patterns >> bit & 1
+            unknown[owners[slot]] *= share
+        # A Shapley value is the mean marginal gain when every other feature is known with a chance t, uniform on
+        # (0, 1). That gain is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
+        gain = known - unknown
+        reach = unknown + gain * (points[:, None, None] + 1) / 2
+        return gain * np.einsum("p,prf->rf", weights / 2, reach.prod(axis=2, keepdims=True) / reach)
 
     @F.arrow_udf("array<double>")
-    def look_up(vectors: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy().reshape(len(vectors), len(owners)).T.copy()
-        passed = {(slot, cut, low): ((values[slot] <= cut) == low).view(np.uint8) for slot, cut, low in tests}
+    def add_up(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy().reshape(len(vectors), len(owners)).T
+        passed = {(slot, cut, low): ((values[slot] <= cut) == low).astype(np.int32) for slot, cut, low in tests}
         total = np.zeros((len(vectors), features))
-        for path, table in tables:
-            pattern = np.zeros(len(vectors), np.uint8)
-            for bit, test in enumerate(path):
-                pattern |= passed[test] << bit
-            total += table.take(pattern, axis=0)
+        for value, path in paths:
+            pattern = sum((passed[step[:3]] << bit for bit, step in enumerate(path)), np.zeros(len(vectors), np.int32))
+            # A short path has so few patterns that listing them all is cheaper than finding those that occur.
+            few = 2 ** len(path) <= len(vectors) // 16
+            patterns, rows = (np.arange(2 ** len(path)), pattern) if few else np.unique(pattern, return_inverse=True)
+            total += (value * shares(path, patterns)).take(rows, axis=0)
         return pa.FixedSizeListArray.from_arrays(total.ravel(), features).cast(pa.list_(pa.float64()))
 
-    return look_up(vector_to_array(vector))
+    return add_up(vector_to_array(vector))
 
 
 def explain(model: PipelineModel, df: DataFrame) -> DataFrame:
