@@ -1,6 +1,7 @@
 """Numeric expressions that give null instead of raising or changing a value."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +31,18 @@ def percent(part: Column, whole: Column) -> Column:
 def hundredths(value: Column) -> Column:
     """A value with two decimals as an integer, so that its sums are exact in any order."""
     return F.rint(value * 100).cast("long")
+
+
+# Dividing by two to one of these powers brings any finite double into a range where its square is safe.
+SAFE_EXPONENTS = (-600, 0, 600)
+
+
+def safe_exponent(value: Column) -> Column:
+    """The one of ``SAFE_EXPONENTS`` for ``value``. Zero gets the least, as it is safe with any."""
+    tiny, usual, huge = SAFE_EXPONENTS
+    return F.when(F.abs(value) < 2.0**-400, tiny).when(F.abs(value) < 2.0**400, usual).otherwise(huge)
+
+
+def at_exponent(exponent: Column, form: Callable[[float], Column]) -> Column:
+    """``form(2 ** exponent)``, for an exponent that is one of ``SAFE_EXPONENTS``."""
+    return F.coalesce(*(F.when(exponent == each, form(2.0**each)) for each in SAFE_EXPONENTS))

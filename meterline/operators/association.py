@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numeric import is_finite
+from meterline.functions.numeric import at_exponent, is_finite, safe_exponent
 from meterline.operators.ordering import position
 from meterline.operators.quantiles import quantiles_of_counts
 from meterline.operators.reshape import every_slot, melt, name_slots, slot_name
@@ -17,15 +17,32 @@ from meterline.schemas import DIMENSIONS, DURATION, MEASURES
 _RANK_DECIMALS = 12
 
 
-def _pearson(joint: Column, spread_a: Column, spread_b: Column, both_vary: Column) -> Column:
-    """A correlation from sums of centred products; null where Spark's ``corr`` would raise or give NaN."""
-    scale = F.sqrt(spread_a) * F.sqrt(spread_b)
-    ratio = F.try_divide(joint, scale)
-    return F.when(both_vary & is_finite(scale) & is_finite(ratio), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+def _correlations(moments: DataFrame) -> DataFrame:
+    """Each ``slot``'s ``correlation``, from the moments of parts of its rows; null where Spark's ``corr`` would raise.
+
+    A part has ``n``, the sum of centred products ``joint``, and for the sides ``_a`` and ``_b`` the ``low`` and
+    ``high`` value, the ``mean`` and the sum of centred squares ``spread``. Its means and sums are those of the values
+    divided by two to the side's ``exponent``, which keeps them finite for all finite values.
+    """
+    pair, n = Window.partitionBy("slot"), F.col("n")
+    for side in "ab":
+        factor = F.pow(2.0, F.col(f"exponent_{side}") - F.max(f"exponent_{side}").over(pair))
+        mean = F.col(f"mean_{side}") * F.col(f"factor_{side}")
+        shift = mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+        moments = moments.withColumn(f"factor_{side}", factor).withColumn(f"shift_{side}", shift)
+
+    def total(name: str, first: str, second: str) -> Column:
+        return F.expr(f"sum({name} * factor_{first} * factor_{second} + n * shift_{first} * shift_{second})")
+
+    scale = F.sqrt(total("spread_a", "a", "a")) * F.sqrt(total("spread_b", "b", "b"))
+    ratio = F.try_divide(total("joint", "a", "b"), scale)
+    defined = F.expr("min(low_a) < max(high_a) and min(low_b) < max(high_b)") & is_finite(scale) & is_finite(ratio)
+    correlation = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    return moments.groupBy("slot").agg(correlation.alias("correlation"))
 
 
 def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per input partition and unordered pair of columns: count, means, ranges and sums of centred products.
+    """The moments for :func:`_correlations` of each input partition and unordered pair of columns.
 
     One matrix product per Arrow batch is several times faster than a SQL aggregate for each pair.
     """
@@ -33,11 +50,16 @@ def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, mean, products = 0, np.zeros(width), np.zeros((width, width))
-        low, high = np.full(width, np.inf), np.full(width, -np.inf)
+        low, high, exponent = np.full(width, np.inf), np.full(width, -np.inf), np.zeros(width, np.int32)
         with np.errstate(invalid="ignore", over="ignore"):
             for batch in filter(len, batches):
                 values = np.array([column.to_numpy() for column in batch.columns])
                 low, high = np.minimum(low, values.min(axis=1)), np.maximum(high, values.max(axis=1))
+                before, exponent = exponent, np.frexp(np.maximum(-low, high) + np.finfo(float).smallest_subnormal)[1]
+                change = before - exponent
+                mean, products = np.ldexp(mean, change), np.ldexp(products, change[:, None] + change)
+                values = np.ldexp(values, -exponent[:, None])
+
                 batch_mean = values.mean(axis=1)
                 centred, step = values - batch_mean[:, None], batch_mean - mean
                 share = len(batch) / (rows + len(batch))
@@ -47,11 +69,12 @@ def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if rows:
             a, b = np.triu_indices(width)
             result = {"slot": a * width + b, "n": np.full(len(a), rows), "joint": products[a, b]}
-            for name, per_column in {"mean": mean, "spread": products.diagonal(), "low": low, "high": high}.items():
+            for name, per_column in zip(per_side, (mean, products.diagonal(), low, high, exponent.astype(float))):
                 result |= {f"{name}_a": per_column[a], f"{name}_b": per_column[b]}
             yield pa.RecordBatch.from_pydict(result)
 
-    sides = ", ".join(f"{name}_{side} double" for name in ("mean", "spread", "low", "high") for side in "ab")
+    per_side = ("mean", "spread", "low", "high", "exponent")
+    sides = ", ".join(f"{name}_{side} double" for name in per_side for side in "ab")
     numbers = df.select(*(F.col(name).cast("double") for name in columns)).dropna()
     return numbers.mapInArrow(moments, f"slot long, n long, joint double, {sides}")
 
@@ -59,21 +82,9 @@ def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = (*MEASURES, DURATION)) -> DataFrame:
     """The Pearson correlation of every ordered pair of columns, over the rows that have all of them.
 
-    It is null if either column is constant, holds an infinity, or is so large that its squares overflow.
+    It is null if either column is constant or holds an infinity.
     """
-    pair, n = Window.partitionBy("slot"), F.col("n")
-    shift = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
-    correlation = _pearson(
-        F.expr("sum(joint + n * shift_a * shift_b)"),
-        F.expr("sum(spread_a + n * shift_a * shift_a)"),
-        F.expr("sum(spread_b + n * shift_b * shift_b)"),
-        F.expr("min(low_a) < max(high_a) and min(low_b) < max(high_b)"),
-    )
-    upper = _pair_moments(df, columns).withColumns(shift).groupBy("slot").agg(correlation.alias("correlation"))
-
+    upper = _correlations(_pair_moments(df, columns))
     width, names = len(columns), F.lit(list(columns))
     a, b = F.expr(f"int(slot div {width})"), F.expr(f"int(slot % {width})")
     mirrored = upper.select(
@@ -87,13 +98,17 @@ def target_correlation(
     df: DataFrame, columns: Sequence[str] = MEASURES, label: str = DURATION, top: int = 6
 ) -> DataFrame:
     """Columns ranked by the strength of their correlation with ``label``; the first ``top`` are ``selected``."""
-    correlation = _pearson(
-        F.covar_pop("value", label),
-        F.var_pop("value"),
-        F.var_pop(label),
-        (F.min("value") < F.max("value")) & (F.min(label) < F.max(label)),
-    )
-    summary = melt(df, columns, keep=[label]).dropna().groupBy("slot").agg(correlation.alias("correlation"))
+    sides = {"a": F.col("value"), "b": F.col(label).cast("double")}
+    pairs = melt(df, columns, keep=[label]).dropna()
+    aggregates = [F.count("*").alias("n"), (F.covar_pop("scaled_a", "scaled_b") * F.count("*")).alias("joint")]
+    for side, value in sides.items():
+        pairs = pairs.withColumn(f"exponent_{side}", safe_exponent(value))
+        pairs = pairs.withColumn(f"scaled_{side}", value / at_exponent(F.col(f"exponent_{side}"), F.lit))
+        spread = F.var_pop(f"scaled_{side}") * F.count("*")
+        parts = {"mean": F.avg(f"scaled_{side}"), "spread": spread, "low": F.min(value), "high": F.max(value)}
+        aggregates += [part.alias(f"{name}_{side}") for name, part in parts.items()]
+    # There are at most nine rows of moments for each column.
+    summary = _correlations(pairs.groupBy("slot", "exponent_a", "exponent_b").agg(*aggregates).coalesce(1))
     strength = F.round(F.abs("correlation"), _RANK_DECIMALS)
     return (
         name_slots(summary, columns, "column_name")

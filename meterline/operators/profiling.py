@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.names import quoted
-from meterline.functions.numeric import is_finite, percent
+from meterline.functions.numeric import at_exponent, is_finite, percent, safe_exponent
 from meterline.operators.cleaning import SILVER_RULES, Rule, all_met, clean_trips, missing_conditions
 from meterline.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
 from meterline.operators.reshape import every_slot, melt, name_slots, numeric_columns, slot_name
@@ -117,16 +117,20 @@ def null_patterns(df: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample standard deviation and range of the finite values of each numeric column."""
+    """Count, mean, sample standard deviation and range of the finite values of each numeric column.
+
+    Moments are taken in three units at once and the largest value picks one, so that no square overflows or vanishes.
+    """
     columns = columns or numeric_columns(df)
+    value, exponent = F.col("value"), safe_exponent(F.greatest(-F.min("value"), F.max("value")))
     summary = (
         melt(df, columns)
-        .where(is_finite(F.col("value")))
+        .where(is_finite(value))
         .groupBy("slot")
         .agg(
             F.count("*").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("stddev_value"),
+            at_exponent(exponent, lambda unit: F.avg(value / unit) * unit).alias("mean_value"),
+            at_exponent(exponent, lambda unit: F.stddev_samp(value / unit) * unit).alias("stddev_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
