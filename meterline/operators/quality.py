@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numeric import is_finite, percent
 from meterline.functions.temporal import wall_clock_date
-from meterline.operators.cleaning import SILVER_RULES, Rule, all_met, clean_trips, rule_names, with_verdicts
+from meterline.operators.cleaning import (
+    SILVER_RULES,
+    Rule,
+    all_met,
+    drop_lineage,
+    rule_names,
+    with_calendar,
+    with_duration,
+    with_verdicts,
+)
 from meterline.operators.reshape import melt, slot_name
 from meterline.schemas import CHARGES, DURATION, PICKUP, TRIP_IDENTITY
 
@@ -103,10 +112,22 @@ def fare_reversals(trips: DataFrame) -> DataFrame:
 
 
 def settled_trips(trips: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
-    """Silver with each repeated record once, and without the trips whose whole fare was reversed."""
-    reversed_fares = trips.where("fare_amount < 0").select(*TRIP_IDENTITY, F.abs("fare_amount").alias("fare_amount"))
-    silver = clean_trips(trips, rules).distinct()
-    return silver.join(reversed_fares.distinct(), reversed_fares.columns, "left_anti").select(*silver.columns)
+    """Silver with each repeated record once, and without the trips whose whole fare was reversed.
+
+    As in :func:`fare_reversals`, one aggregate by trip and size of fare does both, with one scan and one shuffle.
+    """
+    trips, reversal = drop_lineage(trips), F.col("fare_amount") < 0
+    others = trips.drop(*TRIP_IDENTITY).dtypes
+    # Adding zero turns -0.0 into 0.0, which a set would tell apart.
+    details = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in others]
+    rides = (
+        with_verdicts(trips, rules)
+        .where(F.col("in_silver") | reversal)
+        .groupBy(*TRIP_IDENTITY, F.abs("fare_amount"))
+        .agg(F.when(~F.bool_or(reversal), F.collect_set(F.struct(*details))).alias("records"))
+    )
+    records = rides.select(*TRIP_IDENTITY, F.inline("records")).select(*trips.columns)
+    return with_calendar(with_duration(records))
 
 
 def reconcile_totals(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -6,14 +6,21 @@ Equal values are counted before the shuffle, so the cost after the scan follows
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import broadcast_if_small
 from meterline.operators.ordering import running_total, windowed_total
+from meterline.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# A band of values spans about one part in this many of their size.
+_BANDS_PER_FOLD = 128
+
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str, *extras: Column) -> DataFrame:
     """One row per group and value, with its ``frequency``. Null has frequency 0 and so moves no quantile."""
@@ -34,13 +41,41 @@ def quantiles_of_counts(
     that silver allows. A plain window is then enough. Otherwise each group is spread over many tasks.
     """
     ranked = (windowed_total if few_values else running_total)(counts, F.col("frequency"), [value], by)
-    picks = [F.min(F.when(_reaches(share), F.col(value))).alias(name) for name, share in quantiles.items()]
-    return ranked.groupBy(*by).agg(*extras, *picks)
+    return ranked.groupBy(*by).agg(*extras, *_picks(value, quantiles))
+
+
+def quantiles_by_bands(
+    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], totals: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group: the sums of the named ``totals``, then the named ``quantiles`` of a finite or null ``value``.
+
+    It is for values that hardly repeat, where counting them would shuffle every row. A first scan counts narrow bands
+    of values. A second one ranks only the rows of the bands that hold a wanted position.
+    """
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_FOLD)
+    rows = df.withColumn("_cell", F.struct(F.struct(*by).alias("group"), band.alias("band")))
+    sums = [F.sum(term).alias(name) for name, term in totals.items()]
+    counted = rows.groupBy("_cell").agg(F.count(value).alias("frequency"), *sums)
+    bands = materialize(windowed_total(counted, F.col("frequency"), ["_cell.band"], ["_cell.group"]))
+
+    below = bands.withColumn("_below", F.col("running_total") - F.col("frequency"))
+    holds = (_reaches(share) & (~_reaches(share, "_below") | (F.col("_below") == 0)) for share in quantiles.values())
+    wanted = below.where(reduce(or_, holds)).select("_cell", "_below", F.col("group_total").alias("_all"))
+    inside = value_counts(rows.join(broadcast_if_small(wanted), "_cell"), wanted.columns, value)
+    ranked = running_total(inside, F.col("frequency"), [value], ["_cell"])
+    ranked = ranked.selectExpr("_cell", value, "running_total + _below as running_total", "_all as group_total")
+
+    both = ranked.unionByName(bands.select("_cell", *totals), allowMissingColumns=True).select("_cell.group.*", "*")
+    return both.groupBy(*by).agg(*(F.sum(name).alias(name) for name in totals), *_picks(value, quantiles))
+
+
+def _picks(value: str, quantiles: Mapping[str, float]) -> list[Column]:
+    return [F.min(F.when(_reaches(share), F.col(value))).alias(name) for name, share in quantiles.items()]
 
 
-def _reaches(share: float) -> Column:
+def _reaches(share: float, count: str = "running_total") -> Column:
     if not 0 <= share <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, unlike {share}")
     # In floating point 0.07 * 100 is above 7, which would pick the eighth value of a hundred.
     exact = Fraction(share).limit_denominator(100_000)
-    return F.expr(f"running_total * {exact.denominator} >= group_total * {exact.numerator}")
+    return F.expr(f"{count} * {exact.denominator} >= group_total * {exact.numerator}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.numeric import finite, hundredths
 from meterline.functions.temporal import utc_date, wall_clock_date
 from meterline.operators.ordering import sort_by
-from meterline.operators.quantiles import quantiles_of_counts, value_counts
+from meterline.operators.quantiles import quantiles_by_bands
 from meterline.schemas import DURATION, PICKUP
 
 WEEK_DAYS = 7
@@ -72,15 +72,13 @@ def prediction_summary(log: DataFrame, longest: float = 120) -> DataFrame:
     minutes = F.col("predicted_trip_duration")
     group = ["log_date", "model_version"]
     entries = log.select(utc_date("created_at").alias("log_date"), "model_version", finite(minutes).alias("minutes"))
-    counts = value_counts(entries, group, "minutes", F.count("*").alias("entries"))
     plausible = (F.col("minutes") > 0) & (F.col("minutes") <= longest)
-    summary = quantiles_of_counts(
-        counts,
-        group,
-        "minutes",
-        {"median_prediction": 0.5, "p95_prediction": 0.95},
-        F.sum("entries").alias("predictions"),
-        F.expr("try_divide(sum(minutes * frequency), sum(frequency))").alias("avg_prediction"),
-        F.sum(F.when(plausible, 0).otherwise(F.col("entries"))).alias("implausible"),
-    )
-    return summary.select(*group, "predictions", "avg_prediction", "median_prediction", "p95_prediction", "implausible")
+    totals = {
+        "predictions": F.lit(1),
+        "measured": F.col("minutes").isNotNull().cast("int"),
+        "all_minutes": F.col("minutes"),
+        "implausible": F.when(plausible, 0).otherwise(1),
+    }
+    summary = quantiles_by_bands(entries, group, "minutes", {"median_prediction": 0.5, "p95_prediction": 0.95}, totals)
+    mean = F.try_divide("all_minutes", "measured").alias("avg_prediction")
+    return summary.select(*group, "predictions", mean, "median_prediction", "p95_prediction", "implausible")
