@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.layout import conform_trips
 from meterline.operators.lineage import LOAD, latest_loads, stamp_lineage
-from meterline.schemas import BRONZE, LINEAGE, RAW_FILE, TEXT, TRIP, layout
+from meterline.schemas import BRONZE, LINEAGE, TEXT, TRIP, layout
 from meterline.sources import files
 from meterline.sources.incremental import ParquetTable
 from meterline.sources.parquet import read_parquet, write_parquet
 from meterline.sources.scratch import materialize
+from meterline.sources.trip_files import read_trip_files
 
 
 def ingest(spark: SparkSession, raw_path: str, bronze_path: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Replace bronze with the raw trips, each stamped with the load time and its file. Returns the stored rows."""
+    """Replace bronze with the raw trips, each stamped with the load time and its file. Returns the stored rows.
+
+    Added columns are kept and older layouts are conformed. Any other is refused before bronze is touched.
+    """
     files.require_apart(spark, raw_path, bronze_path)
-    return write_parquet(stamp_lineage(read_parquet(spark, raw_path, RAW_FILE), loaded_at).to(BRONZE), bronze_path)
+    return write_parquet(read_trip_files(spark, [raw_path], lambda scan: stamp_lineage(scan, loaded_at)), bronze_path)
 
 
 def compact(spark: SparkSession, source_path: str, target_path: str, file_count: int) -> DataFrame:

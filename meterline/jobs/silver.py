@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from meterline.functions.temporal import wall_clock_date
 from meterline.operators.cleaning import SILVER_RULES, Rule, clean_trips
+from meterline.operators.joins import broadcast_if_small
 from meterline.operators.lineage import latest_trip_versions
 from meterline.operators.quality import rejected_trips
-from meterline.schemas import BRONZE, DATE, INSTANT, PICKUP, SILVER, TEXT, TRIP, layout
+from meterline.schemas import BRONZE, DATE, DURATION, INSTANT, PICKUP, SILVER, TEXT, TRIP, TRIP_IDENTITY, layout
 from meterline.sources import files
 from meterline.sources.database import SILVER_TABLE, Database, FolderDatabase
 from meterline.sources.incremental import ParquetTable
 from meterline.sources.parquet import read_parquet, write_parquet
+from meterline.sources.scratch import materialize, scratch_scope
+from meterline.sources.trip_files import read_trip_files
 
-# Reads of the silver table are divided by this column, as it is never null and no value of it dominates.
-SPLIT_COLUMN = "pickuphour"
+# Reads of the silver table are divided by this column, as it is bounded and has thousands of values.
+SPLIT_COLUMN = DURATION
+
+
+def _cleaned(spark: SparkSession, bronze_path: str, rules: Sequence[Rule]) -> DataFrame:
+    return clean_trips(read_trip_files(spark, [bronze_path]).select(*TRIP.names), rules)
 
 
 def _replace_table(silver: DataFrame, source_path: str, database: Database, table: str) -> DataFrame:
@@ -34,7 +41,7 @@ def refresh_table(
     rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
     """Replace the silver table with the cleaned bronze, which need not have lineage. Returns the stored rows."""
-    return _replace_table(clean_trips(read_parquet(spark, bronze_path, TRIP), rules), bronze_path, database, table)
+    return _replace_table(_cleaned(spark, bronze_path, rules), bronze_path, database, table)
 
 
 def refresh_dataset(
@@ -42,7 +49,7 @@ def refresh_dataset(
 ) -> DataFrame:
     """Replace the silver Parquet dataset with the cleaned bronze. Returns the stored rows."""
     files.require_apart(spark, bronze_path, silver_path)
-    return write_parquet(clean_trips(read_parquet(spark, bronze_path, TRIP), rules), silver_path)
+    return write_parquet(_cleaned(spark, bronze_path, rules), silver_path)
 
 
 def publish(spark: SparkSession, silver_path: str, database: Database, table: str = SILVER_TABLE) -> DataFrame:
@@ -61,25 +68,39 @@ def refresh_with_quarantine(
     files.require_apart(spark, bronze_path, quarantine_path)
     files.require_apart(spark, silver_path, quarantine_path)
     refresh_dataset(spark, bronze_path, silver_path, rules)
-    return write_parquet(rejected_trips(read_parquet(spark, bronze_path, BRONZE), rules), quarantine_path)
+    return write_parquet(rejected_trips(read_trip_files(spark, [bronze_path]).to(BRONZE), rules), quarantine_path)
 
 
 def merged_store(spark: SparkSession, path: str) -> ParquetTable:
     """Silver with one row per trip, in a folder per pickup date."""
-    return ParquetTable(spark, path, layout(SILVER, ingestion_timestamp=INSTANT, pickup_date=DATE), ["pickup_date"])
+    schema = layout(SILVER, ingestion_timestamp=INSTANT, pickup_date=DATE)
+    return ParquetTable(spark, path, schema, ["pickup_date"], time=PICKUP)
+
+
+def changed_trips(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``arrived`` trips that are new or supersede a ``stored`` one. Other stored trips stay out of the window."""
+    rivals = stored.join(broadcast_if_small(arrived.select(*TRIP_IDENTITY)), list(TRIP_IDENTITY), "left_semi")
+    both = rivals.withColumn("_stored", F.lit(True)).unionByName(arrived.withColumn("_stored", F.lit(False)))
+    return latest_trip_versions(both, "_stored").where("not _stored").drop("_stored")
 
 
 def merge_trips(bronze: DataFrame, target_path: str, rules: Sequence[Rule] = SILVER_RULES) -> None:
     """Insert new trips into the :func:`merged_store` and update known ones to their latest clean version.
 
     Rows without lineage count as the oldest. The pickup time is part of a trip's identity, so all its versions
-    share a date folder, and only the folders that receive rows are read and rewritten.
+    share a date folder. Only folders in which something changes are rewritten, so merging a load again writes nothing.
     """
     if "ingestion_timestamp" not in bronze.columns:
         bronze = bronze.withColumn("ingestion_timestamp", F.lit(None).cast(INSTANT))
     trips = clean_trips(bronze, rules, carry=["ingestion_timestamp"]).withColumn("pickup_date", wall_clock_date(PICKUP))
-    store = merged_store(bronze.sparkSession, target_path)
-    store.merge(trips, lambda stored, new: latest_trip_versions(stored.unionByName(new)))
+    spark = bronze.sparkSession
+    store = merged_store(spark, target_path)
+    if not files.child_names(spark, target_path):
+        store.replace_partitions(latest_trip_versions(trips))
+        return
+    with scratch_scope(spark):
+        arrived = materialize(trips)
+        store.upsert(materialize(changed_trips(store.read_beside(arrived), arrived)), TRIP_IDENTITY)
 
 
 def dated_store(spark: SparkSession, path: str) -> ParquetTable:

@@ -1,6 +1,6 @@
 """Bringing trip files of other layouts into the current schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from meterline.schemas import INT, TRIP
 LATER_COLUMNS = {"cbd_congestion_fee": 0.0}
 
 
-def conform_trips(df: DataFrame, defaults: Mapping[str, object] = LATER_COLUMNS) -> DataFrame:
-    """The rows of ``df`` with the current trip columns, matched in any case, followed by ``lost_values``.
+def conform_trips(
+    df: DataFrame, defaults: Mapping[str, object] = LATER_COLUMNS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``df`` with the current trip columns, matched in any case, then ``carry`` and ``lost_values``.
 
     A code that is NaN, fractional or beyond 32 bits becomes null rather than another code, and ``lost_values``
     counts those in the row. A column that the layout lacks takes its value from ``defaults``.
@@ -31,4 +33,4 @@ def conform_trips(df: DataFrame, defaults: Mapping[str, object] = LATER_COLUMNS)
             lost += (value.isNotNull() & narrowed.isNull()).cast("int")
             value = narrowed
         columns.append(value.cast(field.dataType).alias(field.name))
-    return df.select(*columns, lost.alias("lost_values"))
+    return df.select(*columns, *carry, lost.alias("lost_values"))

@@ -14,13 +14,17 @@ from meterline.schemas import PICKUP, TRIP, TRIP_IDENTITY
 LOAD = ("source_file", "ingestion_timestamp")
 
 
-def stamp_lineage(scan: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Add the load time (now, unless given) and each row's file to a batch or streaming file scan."""
+def source_file() -> Column:
+    """The path of each row's file, in a batch or streaming file scan."""
     uri = F.col("_metadata.file_path")
     # The path arrives percent-encoded. A plus sign in it is a plus sign, which url_decode would make a space.
-    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
+def stamp_lineage(scan: DataFrame, loaded_at: datetime | Column | None = None) -> DataFrame:
+    """Add the load time (now, unless given) and each row's file to a file scan."""
     time = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
-    return scan.withColumns({"ingestion_timestamp": time, "source_file": path})
+    return scan.withColumns({"ingestion_timestamp": time, "source_file": source_file()})
 
 
 def latest_loads(bronze: DataFrame) -> DataFrame:
@@ -43,14 +47,15 @@ def split_backlog(bronze: DataFrame, runs: int) -> list[DataFrame]:
     return [bronze.where((time >= start) & (time < end)) for start, end in zip(edges, edges[1:])]
 
 
-def latest_trip_versions(trips: DataFrame) -> DataFrame:
+def latest_trip_versions(trips: DataFrame, *tie_breakers: str) -> DataFrame:
     """One row per trip: its latest loaded version, a null load time being the oldest. Ties go to the greatest row.
 
-    Spark keeps only the best row per trip in each input partition, so a much repeated trip is reduced before the
-    shuffle.
+    Between equal versions, the greatest ``tie_breakers`` win. Spark keeps only the best row per trip in each input
+    partition, so a much repeated trip is reduced before the shuffle.
     """
     contents = [name for name in TRIP.names if name not in TRIP_IDENTITY]
-    newest_first = Window.partitionBy(*TRIP_IDENTITY).orderBy(*map(F.desc, ["ingestion_timestamp", *contents]))
+    order = ["ingestion_timestamp", *contents, *tie_breakers]
+    newest_first = Window.partitionBy(*TRIP_IDENTITY).orderBy(*map(F.desc, order))
     return trips.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version")
 
 

@@ -1,11 +1,11 @@
 """Validation of calls for a duration estimate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.json_text import decimal_number, framed_json, sole_object
 from meterline.functions.numeric import finite, percent, whole_int
-from meterline.functions.temporal import utc_date
+from meterline.functions.temporal import MICROS_PER_MINUTE, utc_date
 
 # The required fields of a request body, spelled as callers must spell them.
 NUMBER_FIELDS = ("trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount", "Airport_fee")
@@ -17,7 +17,8 @@ def type_requests(requests: DataFrame) -> DataFrame:
     """Replace each row's ``body`` by the nine fields as lower-case columns, null where missing or unusable.
 
     A field may be a finite number or text that spells one; codes must also be whole and fit 32 bits. There are
-    no range checks. A body that is not exactly one standard JSON object gives nine nulls and never an error.
+    no range checks. A body that is not exactly one standard JSON object gives nine nulls and never an error. So does
+    one beyond the limits of Spark's parser: about 1,000 levels, 1,000 digits in a number, 50,000 characters in a name.
     """
     body = F.col("body")
     texts = requests.withColumn("framed", framed_json(body, FIELDS)).select(
@@ -53,15 +54,21 @@ def field_errors(checked: DataFrame) -> DataFrame:
     )
 
 
-def request_windows(checked: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    """Requests and the share of invalid ones per sliding UTC window. ``slide`` must divide ``length``.
+def quarter_start() -> Column:
+    """The start of the quarter hour in which a request was received."""
+    micros = F.unix_micros("received_at")
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(15 * MICROS_PER_MINUTE))).alias("quarter_start")
 
-    Requests are counted per slide first, so only those counts are copied into the overlapping windows.
-    """
-    slides = checked.groupBy(F.window("received_at", slide).start.alias("slide_start")).agg(
-        F.count("*").alias("requests"), F.count_if(~F.col("is_valid")).alias("invalid_requests")
-    )
-    windows = slides.groupBy(F.window("slide_start", length, slide).start.alias("window_start")).agg(
+
+def quarter_counts(checked: DataFrame) -> DataFrame:
+    """Requests and invalid requests per quarter hour."""
+    counts = [F.count("*").alias("requests"), F.count_if(~F.col("is_valid")).alias("invalid_requests")]
+    return checked.groupBy(quarter_start()).agg(*counts)
+
+
+def sliding_hours(quarters: DataFrame) -> DataFrame:
+    """From :func:`quarter_counts`: requests and the share of invalid ones in the hour from each quarter hour."""
+    windows = quarters.groupBy(F.window("quarter_start", "1 hour", "15 minutes").start.alias("window_start")).agg(
         F.sum("requests").alias("requests"), F.sum("invalid_requests").alias("invalid_requests")
     )
     return windows.withColumn("invalid_pct", percent(F.col("invalid_requests"), F.col("requests")))

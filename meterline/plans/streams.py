@@ -9,6 +9,7 @@ from meterline.plans.inputs import TRIP_COLUMNS_SQL, WITH_LAYERS_SQL
 from meterline.plans.serving import CHECKED_REQUESTS_SQL
 from meterline.schemas import BRONZE, SILVER
 from meterline.sources import tables
+from meterline.sources.incremental import ParquetTable
 from meterline.sources.parquet import read_parquet
 from meterline.sources.scratch import scratch_path
 from meterline.streaming import reports, requests, trips
@@ -23,7 +24,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after each raw trip file has been taken in exactly once."""
     path = scratch_path(spark, "bronze")
     trips.ingest_bronze(spark, _feed(spark, data_dir, tables.TRIPS), path).awaitTermination()
-    return read_parquet(spark, path, BRONZE)
+    return ParquetTable(spark, path, BRONZE).read()
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

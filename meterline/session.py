@@ -1,8 +1,7 @@
 """Spark session set-up and helpers that act on a session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -36,24 +35,14 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block, and leave them as they were.
-
-    A setting that already has the wanted value is left to whichever thread set it.
-    """
-    current = {name: spark.conf.get(name, None) for name in settings}
-    before = {name: value for name, value in current.items() if value != str(settings[name])}
-    try:
-        for name in before:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of the same application with some settings changed. Other users of ``spark`` see no change."""
+    changed = spark.newSession()
+    defaults = changed.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            changed.conf.set(name, value)
+    return changed
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -46,6 +46,27 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{system.makeQualified(located)} {modified} {content.getFileCount()} {content.getLength()}"
 
 
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    system, located = _locate(spark, path)
+    content = system.getContentSummary(located)
+    return content.getFileCount(), content.getLength()
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types in the footer of a Parquet file, as text."""
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    return footer.getFileMetaData().getSchema().getFields().toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    system, located = _locate(spark, source)
+    if not system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Store a short text, replacing an earlier one."""
     system, located = _locate(spark, path)

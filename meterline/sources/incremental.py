@@ -5,17 +5,19 @@ write here is instead safe to repeat after a stop. A dataset must have one write
 """
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.operators.joins import broadcast_if_small
+from meterline.schemas import WALL_CLOCK
 from meterline.session import small_table
 from meterline.sources import files
-from meterline.sources.parquet import input_bytes, read_parquet, write_balanced, write_parquet
+from meterline.sources.parquet import balanced, input_bytes, read_parquet, write_parquet
 from meterline.sources.scratch import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,6 +26,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PREFILTER_FROM_BYTES = 32 * 2**20
 PREFILTER_MAX_HASHES = 2_000_000
 
+# A partition is rewritten once it has more than this many files, if they are smaller than this on average.
+COMPACT_FROM_FILES = 64
+COMPACT_BELOW_BYTES = 8 * 2**20
+
+_WALL_CLOCK_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
+_QUARTER_HOUR_SECONDS = 900
+_MOST_TIME_RANGES = 16
+
 
 def _possible_matches(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """A superset of the ``stored`` rows that equal an ``offered`` one, so that a small batch shuffles few of them."""
@@ -36,6 +46,15 @@ def _possible_matches(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
 
 
+def _covering_ranges(numbers: Collection[int]) -> list[tuple[int, int]]:
+    """A few ``(start, stop)`` ranges that hold all ``numbers``, leaving out the widest gaps between them."""
+    ordered = sorted(numbers)
+    gaps = [(before + 1, after) for before, after in zip(ordered, ordered[1:]) if after > before + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_TIME_RANGES - 1])
+    edges = [*ordered[:1], *(edge for gap in widest for edge in gap), *(last + 1 for last in ordered[-1:])]
+    return list(zip(edges[::2], edges[1::2]))
+
+
 @dataclass(frozen=True)
 class Staging:
     """A durable copy of a change, made before the change starts so that a later run can finish it."""
@@ -63,12 +82,16 @@ class Staging:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder with a declared schema, optionally partitioned by columns with few values, such as a date."""
+    """A Parquet folder with a declared schema, optionally partitioned by columns with few values, such as a date.
+
+    If ``time`` names a timestamp column, files are sorted by it, so that a batch can skip most of a stored day.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    time: str | None = None
 
     @property
     def staging(self) -> Staging:
@@ -80,8 +103,16 @@ class ParquetTable:
         return self._scan([str(self.path)] if files.exists(self.spark, self.path) else [])
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into. No other folder is even listed."""
-        return self._scan(self._folders_of(rows)) if self.partition_by else self.read()
+        """The stored rows of just those partitions that ``rows`` fall into. No other folder is even listed.
+
+        With a ``time``, they are narrowed further by a filter that reaches the scan: to a superset of the stored rows
+        in the same quarter hours as ``rows``. A rewrite that was cut short is completed first.
+        """
+        self._finish_rewrite()
+        if not self.partition_by:
+            return self.read()
+        folders = self._folders_of(rows)
+        return self._scan(folders).where(self._at_times_of(rows)) if folders and self.time else self._scan(folders)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -89,18 +120,19 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, leaving the others untouched."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._write(self._balanced(rows), "overwrite", {"partitionOverwriteMode": "dynamic"})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Repeating this adds them again; see :meth:`append_new`."""
+    def append(self, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Add ``rows``, with no shuffle if they are in time order. Repeating this adds them again."""
         # Jobs with the same attempt id share a work folder, and would commit the leftovers of a killed one.
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)})
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+        self._write(rows if in_time_order else self._balanced(rows), "append", attempt)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add one copy of each row that is not stored yet. Null equals null and NaN equals NaN.
 
-        One aggregate removes repeats and known rows together, so a row with very many copies is reduced before
-        it is shuffled.
+        ``rows`` are read more than once, so they should be stored. One aggregate removes repeats and known rows
+        together, so a row with very many copies is reduced before it is shuffled.
         """
         names = self.schema.names
         offered = rows.select(*names).to(self.schema)
@@ -108,32 +140,63 @@ class ParquetTable:
         both = offered.withColumn("_known", F.lit(False)).union(known.withColumn("_known", F.lit(True)))
         self.append(both.groupBy(*names).agg(F.bool_or("_known").alias("_known")).where("not _known"))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows``, replacing stored rows with the same ``keys``. Keys are unique in ``rows`` and not null.
 
-        A stop between the removal of a partition and the arrival of its successor would lose stored rows, so
-        the new content is staged first, and an unfinished merge is completed before the next one starts.
+        Only the partitions that ``rows`` fall into are rewritten. They are read more than once.
         """
-        unfinished = self.staging.pending()
-        if unfinished is not None:
-            self._publish(unfinished)
-        folders = self._folders_of(rows)
-        merged = combine(self._scan(folders), rows.select(*self.schema.names))
-        if folders:
-            self._publish(self.staging.hold(merged))
+        self._finish_rewrite()
+        if folders := self._folders_of(rows):
+            kept = self._scan(folders).join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
+            self._rewrite(kept.unionByName(rows.select(*self.schema.names)))
         else:
-            self.replace_partitions(merged)
+            self.replace_partitions(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, replacing stored rows with the same ``keys``. Keys are unique in ``rows`` and not null."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+    def compact_beside(self, rows: DataFrame) -> None:
+        """Merge the files of those partitions of ``rows`` in which many small ones have piled up."""
+
+        def is_cluttered(folder: str) -> bool:
+            count, size = files.count_and_size(self.spark, folder)
+            return count > COMPACT_FROM_FILES and size < count * COMPACT_BELOW_BYTES
+
+        self._finish_rewrite()
+        if folders := list(filter(is_cluttered, self._folders_of(rows))):
+            self._rewrite(self._scan(folders))
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace partitions by way of staging, as a stop between removing one and writing it anew would lose rows."""
+        self.staging.hold(rows)
+        self._finish_rewrite()
 
-    def _publish(self, staged: DataFrame) -> None:
-        self.replace_partitions(staged)
-        self.staging.settle()
+    def _finish_rewrite(self) -> None:
+        if (staged := self.staging.pending()) is not None:
+            self.replace_partitions(staged)
+            self.staging.settle()
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return balanced(rows.select(*self.schema.names), self.partition_by)
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
-        write_balanced(rows.select(*self.schema.names), self.path, mode, self.partition_by, **options)
+        ordered = rows.sortWithinPartitions(*self.partition_by, self.time) if self.time else rows
+        writer = ordered.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.mode(mode).options(**options).parquet(str(self.path))
+
+    def _at_times_of(self, rows: DataFrame) -> Column:
+        """A condition on ``time`` that covers the quarter hours of ``rows``. Up to 96 are collected for each date."""
+        if self.schema[self.time].dataType == WALL_CLOCK:
+            to_seconds = f"cast({self.time} - {_WALL_CLOCK_EPOCH} as decimal(19, 6))"
+            from_seconds = f"{_WALL_CLOCK_EPOCH} + interval '{{}}' second"
+        else:
+            to_seconds, from_seconds = f"unix_seconds({self.time})", "timestamp_seconds({})"
+        touched = rows.selectExpr(f"bigint(floor({to_seconds} / {_QUARTER_HOUR_SECONDS}))").distinct()
+        quarters = {number for (number,) in touched.collect()}
+
+        def start(quarter: int) -> str:
+            return from_seconds.format(quarter * _QUARTER_HOUR_SECONDS)
+
+        ranges = _covering_ranges(quarters - {None})
+        inside = [f"{self.time} >= {start(first)} and {self.time} < {start(stop)}" for first, stop in ranges]
+        return F.expr(" or ".join([*inside, f"{self.time} is null" if None in quarters else "false"]))
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions.names import quoted
-from meterline.session import temporary_settings
 
-_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _USUAL_TASK_BYTES = 64 * 2**20
 
 # Trips take about this many times more bytes in a shuffle than in Parquet.
@@ -27,24 +26,17 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def _settings_for_all_cores(df: DataFrame) -> dict[str, object]:
-    """Settings that spread a partitioned write over all cores even if it is too small to fill tasks of the usual size.
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows dealt out for a partitioned write: one task for a small folder, several for a large one.
 
-    Otherwise one task would open every small folder in turn, and another would write all of a hot one.
+    Rebalancing aims at tasks of the usual size, so with less data than fills the cores, one task would open every
+    small folder in turn. Such data is cut into a range for each core instead.
     """
-    settings: dict[str, object] = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-    spark = df.sparkSession
-    per_core = _SHUFFLE_GROWTH * input_bytes(df) // spark.sparkContext.defaultParallelism
-    if per_core < _USUAL_TASK_BYTES and spark.conf.get(_TASK_BYTES_SETTING, None) is None:
-        settings[_TASK_BYTES_SETTING] = max(per_core, 2**20)
-    return settings
-
-
-def write_balanced(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: object) -> None:
-    """Write with a folder per value of ``partition_by``: one file for a small folder, several tasks for a large one."""
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode).options(**options)
-    with temporary_settings(df.sparkSession, _settings_for_all_cores(df) if partition_by else {}):
-        writer.parquet(str(path))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not partition_by or _SHUFFLE_GROWTH * input_bytes(df) >= cores * _USUAL_TASK_BYTES:
+        return df.hint("rebalance", *partition_by)
+    sourced = df.withColumn("_from", F.spark_partition_id())
+    return sourced.repartitionByRange(cores, *partition_by, "_from").drop("_from")
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +50,8 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_
     if files is not None and files < 1:
         raise ValueError(f"the file count must be at least 1, not {files}")
     if partition_by:
-        write_balanced(df, path, "overwrite", partition_by, partitionOverwriteMode="static")
+        writer = balanced(df, partition_by).write.partitionBy(*partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(path))
         return read_parquet(df.sparkSession, path, df.schema).selectExpr(*map(quoted, df.columns))
     writer = df.repartition(files).write.option("maxRecordsPerFile", 0) if files else df.write
     writer.mode("overwrite").parquet(str(path))

@@ -1,5 +1,6 @@
 """How a stream finds its files, how often it runs, and where it remembers its progress."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterline.sources import files
+from meterline.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,3 +40,14 @@ class Feed:
         """Start ``writer``, going on from where the checkpoint left off."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
+
+    def for_each_batch(
+        self, rows: DataFrame, work: Callable[[DataFrame], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Start handing each batch of ``rows`` to ``work``. The scratch space that a batch takes is freed after it."""
+
+        def scoped(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                work(batch)
+
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(scoped))

@@ -6,15 +6,16 @@ real trip. The state is a few sums per group, so it follows the number of groups
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.temporal import wall_clock_date, wall_clock_hour
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.reports import duration_totals
 from meterline.operators.reshape import melt, slot_name
 from meterline.schemas import BRONZE, DATE, DOUBLE, DURATION, INT, LONG, PICKUP, TEXT, WALL_CLOCK, layout
-from meterline.session import temporary_settings
+from meterline.session import session_with
 from meterline.sources.incremental import ParquetTable
+from meterline.sources.scratch import materialize
 from meterline.streaming.feed import Feed
 
 # Each report's name and the column it groups by.
@@ -23,14 +24,13 @@ _REPORTS = {"hour": "pickuphour", "payment": "payment_type"}
 _MEAN_MINUTES = "duration_hundredths / trips / 100"
 
 
-def _start_aggregation(spark: SparkSession, feed: Feed, writer: DataStreamWriter, most: int) -> StreamingQuery:
-    """Start with a state partition per core, up to ``most``.
+def _clean_arrivals(spark: SparkSession, feed: Feed, most: int) -> DataFrame:
+    """The stream of clean trips, in a session of its own with a state partition per core, up to ``most``.
 
     Each partition writes a file in every batch, and a setting made for shuffling trips would mean thousands.
     """
     partitions = min(spark.sparkContext.defaultParallelism, most)
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        return feed.start(writer)
+    return clean_trips(feed.read(session_with(spark, {"spark.sql.shuffle.partitions": partitions}), BRONZE))
 
 
 def report_store(spark: SparkSession, path: str) -> ParquetTable:
@@ -41,11 +41,11 @@ def report_store(spark: SparkSession, path: str) -> ParquetTable:
 def keep_reports(spark: SparkSession, feed: Feed, report_path: str) -> StreamingQuery:
     """Replace the :func:`report_store` after each batch with the hourly and payment totals since the stream began."""
 
-    def replace(batch: DataFrame, _batch_id: int) -> None:
+    def replace(batch: DataFrame) -> None:
         report_store(batch.sparkSession, report_path).replace_all(batch)
 
     totals = (
-        melt(clean_trips(feed.read(spark, BRONZE)), list(_REPORTS.values()), "int", keep=[DURATION])
+        melt(_clean_arrivals(spark, feed, most=4), list(_REPORTS.values()), "int", keep=[DURATION])
         .groupBy("slot", "value")
         .agg(*duration_totals())
     )
@@ -55,7 +55,7 @@ def keep_reports(spark: SparkSession, feed: Feed, report_path: str) -> Streaming
         F.col("trips").alias("total_trips"),
         F.expr(_MEAN_MINUTES).alias("avg_duration"),
     )
-    return _start_aggregation(spark, feed, reports.writeStream.outputMode("complete").foreachBatch(replace), most=4)
+    return feed.for_each_batch(reports, replace, "complete")
 
 
 def zone_store(spark: SparkSession, path: str) -> ParquetTable:
@@ -69,15 +69,11 @@ def zone_store(spark: SparkSession, path: str) -> ParquetTable:
 def keep_zone_windows(spark: SparkSession, feed: Feed, store_path: str) -> StreamingQuery:
     """Update the rows of the :func:`zone_store` that a batch changes. They hold totals, so a replay adds nothing."""
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            zone_store(batch.sparkSession, store_path).upsert(changed, ["pulocationid", "window_start"])
-        finally:
-            changed.unpersist()
+    def upsert(batch: DataFrame) -> None:
+        zone_store(batch.sparkSession, store_path).upsert(materialize(batch), ["pulocationid", "window_start"])
 
     windows = (
-        clean_trips(feed.read(spark, BRONZE))
+        _clean_arrivals(spark, feed, most=256)
         .groupBy("pulocationid", wall_clock_hour(PICKUP).alias("window_start"))
         .agg(*duration_totals(), F.sum("trip_distance").alias("miles"))
         .withColumns(
@@ -88,4 +84,4 @@ def keep_zone_windows(spark: SparkSession, feed: Feed, store_path: str) -> Strea
             }
         )
     )
-    return _start_aggregation(spark, feed, windows.writeStream.outputMode("update").foreachBatch(upsert), most=256)
+    return feed.for_each_batch(windows, upsert, "update")

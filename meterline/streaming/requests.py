@@ -6,14 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.temporal import utc_date
 from meterline.jobs.serving import MODEL_VERSION, answer_requests
-from meterline.operators.requests import request_windows, validate_requests
+from meterline.operators.requests import quarter_counts, sliding_hours, validate_requests
 from meterline.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, REQUEST, layout
 from meterline.sources import files
 from meterline.sources.incremental import ParquetTable
 from meterline.sources.models import load_model
+from meterline.sources.scratch import materialize
 from meterline.streaming.feed import Feed
 
 _SEEN = layout(request_id=LONG, received_at=INSTANT, is_valid=BOOLEAN, request_date=DATE)
+_QUARTERS = layout(quarter_start=INSTANT, requests=LONG, invalid_requests=LONG, request_date=DATE)
 _WINDOWS = layout(window_start=INSTANT, requests=LONG, invalid_requests=LONG, invalid_pct=DOUBLE, window_date=DATE)
 
 
@@ -27,11 +29,9 @@ def score_arrivals(
 ) -> StreamingQuery:
     """Answer each batch of requests as the batch job does, with the model that is saved when the stream starts."""
     model = load_model(spark, model_path)
-
-    def answer(batch: DataFrame, _batch_id: int) -> None:
-        answer_requests(batch, model, log_path, rejects_path, model_version)
-
-    return feed.start(feed.read(spark, REQUEST).writeStream.foreachBatch(answer))
+    return feed.for_each_batch(
+        feed.read(spark, REQUEST), lambda batch: answer_requests(batch, model, log_path, rejects_path, model_version)
+    )
 
 
 def window_store(spark: SparkSession, state_path: str) -> ParquetTable:
@@ -47,23 +47,28 @@ def _neighbouring_dates(dated: DataFrame, first: int, last: int, name: str) -> D
 def monitor_arrivals(spark: SparkSession, feed: Feed, state_path: str) -> StreamingQuery:
     """Keep the :func:`window_store` current.
 
-    New requests are added to a stored list of those seen, and the days that a batch touches are counted afresh from
-    that list. Nothing is held in stream state, and a replay arrives at the same counts.
+    New requests are added to a stored list of those seen. Only the quarter hours that a batch touches are counted
+    afresh from that list, and the windows are summed from the stored counts per quarter hour. Nothing is held in
+    stream state, and a replay arrives at the same counts.
     """
 
-    def recount(batch: DataFrame, _batch_id: int) -> None:
-        seen = ParquetTable(batch.sparkSession, files.join(state_path, "seen"), _SEEN, ["request_date"])
+    def recount(batch: DataFrame) -> None:
+        session = batch.sparkSession
+        seen = ParquetTable(session, files.join(state_path, "seen"), _SEEN, ["request_date"], time="received_at")
+        quarters = ParquetTable(session, files.join(state_path, "quarters"), _QUARTERS, ["request_date"])
         checked = validate_requests(batch).withColumn("request_date", utc_date("received_at"))
-        arrived = checked.select(*_SEEN.names).persist()
-        try:
-            seen.append_new(arrived)
-            # Windows reach across midnight: a request changes those of its day and of the day before, and a
-            # day's windows hold requests of the day after.
-            nearby = seen.read_beside(_neighbouring_dates(arrived, -1, 1, "request_date"))
-            windows = request_windows(nearby).withColumn("window_date", utc_date("window_start"))
-            changed = windows.join(_neighbouring_dates(arrived, -1, 0, "window_date"), "window_date", "left_semi")
-            window_store(batch.sparkSession, state_path).replace_partitions(changed)
-        finally:
-            arrived.unpersist()
-
-    return feed.start(feed.read(spark, REQUEST).writeStream.foreachBatch(recount))
+        arrived = materialize(checked.select(*_SEEN.names))
+        seen.compact_beside(arrived)
+        seen.append_new(arrived)
+        counts = quarter_counts(seen.read_beside(arrived)).withColumn("request_date", utc_date("quarter_start"))
+        touched = materialize(counts)
+        quarters.upsert(touched, ["quarter_start"])
+
+        # Windows reach across midnight: a request changes those of its day and of the day before, and a day's
+        # windows hold requests of the day after.
+        nearby = quarters.read_beside(_neighbouring_dates(touched, -1, 1, "request_date"))
+        windows = sliding_hours(nearby).withColumn("window_date", utc_date("window_start"))
+        changed = windows.join(_neighbouring_dates(touched, -1, 0, "window_date"), "window_date", "left_semi")
+        window_store(session, state_path).replace_partitions(changed)
+
+    return feed.for_each_batch(feed.read(spark, REQUEST), recount)

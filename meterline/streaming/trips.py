@@ -1,45 +1,73 @@
 """Streams that move trip rows from layer to layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.temporal import wall_clock_date
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.lineage import stamp_lineage
-from meterline.schemas import BRONZE, DATE, PICKUP, RAW_FILE, TRIP, layout
+from meterline.schemas import BRONZE, DATE, PICKUP, TRIP, layout
+from meterline.sources import files
 from meterline.sources.incremental import ParquetTable
+from meterline.sources.parquet import write_parquet
+from meterline.sources.scratch import materialize
+from meterline.sources.trip_files import literal_pattern, read_trip_files
 from meterline.streaming.feed import Feed
 
 
-def _append_once(feed: Feed, rows: DataFrame, path: str) -> StreamingQuery:
-    # The file sink lists the files of each finished batch, and Spark reads only those.
-    return feed.start(rows.writeStream.format("parquet").option("path", str(path)))
+def _append_once(rows: DataFrame, path: str, batch_name: str) -> None:
+    """Stage a batch and move its files into the folder. A replay moves only those that are still waiting."""
+    spark = rows.sparkSession
+    staged, note = files.join(path, "_staging", "rows"), files.join(path, "_staging", "batch")
+    if files.read_note(spark, note) != batch_name:
+        write_parquet(rows, staged)
+        files.write_note(spark, note, batch_name)
+    for name in files.child_names(spark, staged):
+        if name.startswith("part-"):
+            files.move(spark, files.join(staged, name), files.join(path, name))
 
 
 def ingest_bronze(spark: SparkSession, feed: Feed, bronze_path: str) -> StreamingQuery:
-    """Append each arriving raw file to bronze exactly once, stamped with its path and the time of its batch."""
-    return _append_once(feed, stamp_lineage(feed.read(spark, RAW_FILE)).to(BRONZE), bronze_path)
+    """Append each arriving raw file to bronze exactly once, stamped with its path and the time of its batch.
+
+    The stream only names the files of a batch. They are read as in the batch job, so a layout that cannot be taken in
+    stops the stream with the file's name, and nothing of its batch is stored.
+    """
+
+    def append(batch: DataFrame) -> None:
+        loads = batch.distinct().select("source_file", F.unix_micros("ingestion_timestamp")).collect()
+        if loads:
+            paths, micros = [literal_pattern(path) for path, _ in loads], loads[0][1]
+            loaded_at = F.timestamp_micros(F.lit(micros))
+            rows = read_trip_files(batch.sparkSession, paths, lambda scan: stamp_lineage(scan, loaded_at))
+            _append_once(rows, bronze_path, f"{micros} {min(paths)}")
+
+    return feed.for_each_batch(stamp_lineage(feed.read(spark, TRIP)).drop(*TRIP.names), append)
 
 
 def clean_to_silver(spark: SparkSession, feed: Feed, silver_path: str) -> StreamingQuery:
     """Append the clean trips of each arriving bronze file to silver exactly once."""
-    return _append_once(feed, clean_trips(feed.read(spark, BRONZE)), silver_path)
+    silver = clean_trips(feed.read(spark, BRONZE))
+    # The file sink lists the files of each finished batch, and Spark reads only those.
+    return feed.start(silver.writeStream.format("parquet").option("path", str(silver_path)))
 
 
 def distinct_store(spark: SparkSession, path: str) -> ParquetTable:
     """Distinct raw trip records, in a folder per pickup date."""
-    return ParquetTable(spark, path, layout(TRIP, pickup_date=DATE), ["pickup_date"])
+    return ParquetTable(spark, path, layout(TRIP, pickup_date=DATE), ["pickup_date"], time=PICKUP)
 
 
 def deduplicate(spark: SparkSession, feed: Feed, store_path: str) -> StreamingQuery:
     """Append each trip record to the :func:`distinct_store` the first time it arrives.
 
     A copy may come any time later, so stream state would have to hold every trip for good. The store serves as
-    that memory instead: a batch is checked against the pickup dates it touches, which also makes replays harmless.
+    that memory instead: a batch is checked against the quarter hours it touches, which also makes replays harmless.
     """
 
-    def append_new(batch: DataFrame, _batch_id: int) -> None:
-        distinct_store(batch.sparkSession, store_path).append_new(batch)
+    def append_new(batch: DataFrame) -> None:
+        store, arrived = distinct_store(batch.sparkSession, store_path), materialize(batch)
+        store.compact_beside(arrived)
+        store.append_new(arrived)
 
-    trips = feed.read(spark, TRIP).withColumn("pickup_date", wall_clock_date(PICKUP))
-    return feed.start(trips.writeStream.foreachBatch(append_new))
+    return feed.for_each_batch(feed.read(spark, TRIP).withColumn("pickup_date", wall_clock_date(PICKUP)), append_new)
