@@ -17,8 +17,9 @@ from meterline.plans.catalog import named_queries
 from meterline.schemas import BRONZE, PREDICTION, REQUEST, SILVER
 from meterline.session import build_session
 from meterline.sources import files
-from meterline.sources.database import SILVER_TABLE, Database, FolderDatabase, database_from_environment, open_database
+from meterline.sources.database import SILVER_TABLE, Database, FolderDatabase, database_from_environment
 from meterline.sources.parquet import read_parquet, write_parquet
+from meterline.sources.trip_files import read_trip_files
 from meterline.streaming import reports as report_streams
 from meterline.streaming import requests as request_streams
 from meterline.streaming import trips as trip_streams
@@ -32,6 +33,7 @@ _COMMANDS: dict[str, Command] = {}
 _OPTION_HELP = {
     "archive": "trip files of the older layout",
     "checkpoint": "folder in which the stream records its progress",
+    "connections": "most database connections at a time; by default DATABASE_CONNECTIONS, or 8",
     "current": "trip files of the current layout",
     "cutoff": "wall-clock time, such as 2025-04-24; trips from then on judge the models",
     "data": "folder that holds the input tables",
@@ -53,7 +55,7 @@ _OPTION_HELP = {
     "rejects": "folder for the rejected rows",
     "source": "Parquet file or folder to read",
     "store": "folder that is kept up to date from run to run",
-    "table": "name of the silver table",
+    "table": "name of the database table",
     "trees": "number of boosted trees",
     "user": "database user; by default DATABASE_USER",
 }
@@ -79,16 +81,19 @@ def _command(function: Command) -> Command:
     return function
 
 
-def _database(address: str | None, user: str | None, password: str | None = None) -> Database:
-    user, password = user or os.getenv("DATABASE_USER"), password or os.getenv("DATABASE_PASSWORD")
-    if address:
-        return open_database(address, user, password)
-    database = database_from_environment({**os.environ, "DATABASE_USER": user, "DATABASE_PASSWORD": password})
+def _database(address: str | None, user: str | None, connections: int | None, password: str | None = None) -> Database:
+    given = {"ADDRESS": address, "USER": user, "PASSWORD": password, "CONNECTIONS": connections}
+    overrides = {f"DATABASE_{name}": str(value) for name, value in given.items() if value is not None}
+    database = database_from_environment({**os.environ, **overrides})
     if database is None:
         raise SystemExit("name a database with --database, DATABASE_ADDRESS, or DATABASE_HOST and DATABASE_NAME")
     return database
 
 
+def _bronze(spark: SparkSession, source: str) -> DataFrame:
+    return read_trip_files(spark, [source]).to(BRONZE)
+
+
 def _deliver(result: DataFrame, output: str | None) -> DataFrame:
     return write_parquet(result, output) if output else result
 
@@ -102,7 +107,7 @@ def ingest(spark: SparkSession, source: str, output: str) -> None:
 @_command
 def apply_loads(spark: SparkSession, source: str, store: str) -> None:
     """Add bronze loads to a store that keeps the latest load of each file."""
-    bronze.apply_loads(read_parquet(spark, source, BRONZE), store)
+    bronze.apply_loads(_bronze(spark, source), store)
 
 
 @_command
@@ -119,10 +124,15 @@ def compact(spark: SparkSession, source: str, output: str, file_count: int) -> N
 
 @_command
 def clean(
-    spark: SparkSession, source: str, database: str | None = None, table: str = SILVER_TABLE, user: str | None = None
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    table: str = SILVER_TABLE,
+    user: str | None = None,
+    connections: int | None = None,
 ) -> None:
     """Replace the silver table of a database with cleaned bronze."""
-    silver.refresh_table(spark, source, _database(database, user), table)
+    silver.refresh_table(spark, source, _database(database, user, connections), table)
 
 
 @_command
@@ -134,13 +144,13 @@ def quarantine(spark: SparkSession, source: str, output: str, rejects: str) -> N
 @_command
 def merge(spark: SparkSession, source: str, store: str) -> None:
     """Merge raw or bronze trips into a silver store that keeps each trip's latest version."""
-    silver.merge_trips(read_parquet(spark, source, BRONZE), store)
+    silver.merge_trips(_bronze(spark, source), store)
 
 
 @_command
 def backfill(spark: SparkSession, source: str, store: str, delivery: str) -> None:
     """Add a named delivery of new and late trips to a silver store kept by pickup date."""
-    silver.add_delivery(read_parquet(spark, source, BRONZE), store, delivery)
+    silver.add_delivery(_bronze(spark, source), store, delivery)
 
 
 @_command
@@ -151,9 +161,10 @@ def export(
     database: str | None = None,
     table: str = SILVER_TABLE,
     user: str | None = None,
+    connections: int | None = None,
 ) -> None:
     """Take raw trips through stored bronze and silver, and publish silver as a database table."""
-    refresh.export_silver(spark, source, output, _database(database, user), table)
+    refresh.export_silver(spark, source, output, _database(database, user, connections), table)
 
 
 @_command
@@ -176,12 +187,13 @@ def train(
     table: str = SILVER_TABLE,
     user: str | None = None,
     password: str | None = None,
+    connections: int | None = None,
     trees: int = Boosting.trees,
     max_depth: int = Boosting.max_depth,
 ) -> DataFrame:
     """Train the duration model on the silver table of a database, and save it."""
-    settings = Boosting(trees=trees, max_depth=max_depth)
-    return training.train_from_table(spark, _database(database, user, password), model, table, settings=settings)
+    tables = _database(database, user, connections, password)
+    return training.train_from_table(spark, tables, model, table, settings=Boosting(trees=trees, max_depth=max_depth))
 
 
 @_command
@@ -214,18 +226,27 @@ def score(
     rejects: str,
     earlier_log: str | None = None,
     model_version: float = serving.MODEL_VERSION,
+    database: str | None = None,
+    table: str | None = None,
+    user: str | None = None,
+    connections: int | None = None,
 ) -> None:
-    """Validate requests, log the saved model's estimates, and set invalid requests aside."""
+    """Validate requests and log the saved model's estimates; with --database or --table, in a database table too."""
     if earlier_log:
         files.require_apart(spark, earlier_log, log)
         serving.PredictionLog(spark, log).start_from(read_parquet(spark, earlier_log, PREDICTION))
-    serving.score_requests(read_parquet(spark, source, REQUEST), model, log, rejects, model_version)
+    requests = read_parquet(spark, source, REQUEST)
+    if database or table:
+        tables = _database(database, user, connections)
+        serving.score_into_table(requests, model, log, rejects, tables, table or serving.LOG_TABLE, model_version)
+    else:
+        serving.score_requests(requests, model, log, rejects, model_version)
 
 
 @_command
 def monitor(spark: SparkSession, source: str, model: str, store: str) -> DataFrame:
     """Record the saved model's accuracy on each day of bronze loads."""
-    return monitoring.monitor_accuracy(read_parquet(spark, source, BRONZE), model, store).orderBy("load_date")
+    return monitoring.monitor_accuracy(_bronze(spark, source), model, store).orderBy("load_date")
 
 
 @_command
@@ -235,10 +256,11 @@ def report(
     database: str | None = None,
     table: str = SILVER_TABLE,
     user: str | None = None,
+    connections: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Compute a report from the silver table of a database."""
-    tables = _database(database, user)
+    tables = _database(database, user, connections)
     if output and isinstance(tables, FolderDatabase):
         files.require_apart(spark, files.join(tables.path, table), output)
     return _deliver(_REPORTS[name](tables.read(spark, table, silver.SPLIT_COLUMN)), output)
@@ -247,7 +269,7 @@ def report(
 @_command
 def update_totals(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Fold bronze loads into the stored totals per hour and payment type."""
-    return report_jobs.update_totals(read_parquet(spark, source, BRONZE), store)
+    return report_jobs.update_totals(_bronze(spark, source), store)
 
 
 @_command

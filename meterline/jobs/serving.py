@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 
 from meterline.functions.temporal import utc_date
 from meterline.ml.scoring import predict
-from meterline.operators.ordering import number_rows
+from meterline.operators.ordering import close_gaps, sorted_with_gaps
 from meterline.operators.requests import CODE_FIELDS, NUMBER_FIELDS, validate_requests
 from meterline.schemas import DATE, DOUBLE, INSTANT, INT, LONG, PREDICTION, TEXTS, layout
-from meterline.session import small_table
+from meterline.session import concurrently, small_table
 from meterline.sources import files
-from meterline.sources.incremental import ParquetTable
+from meterline.sources.database import Database
+from meterline.sources.incremental import ParquetTable, Staging
 from meterline.sources.models import load_model
-from meterline.sources.scratch import materialize
+from meterline.sources.scratch import materialize, scratch_scope
 
 MODEL_VERSION = 1.1
+LOG_TABLE = "eta_predictions"
 
 _CALL = layout(request_id=LONG, received_at=INSTANT)
 _INPUTS = layout(**{name.lower(): DOUBLE for name in NUMBER_FIELDS}, **{name.lower(): INT for name in CODE_FIELDS})
@@ -24,13 +26,15 @@ _INPUTS = layout(**{name.lower(): DOUBLE for name in NUMBER_FIELDS}, **{name.low
 class PredictionLog:
     """The append-only log of estimates, each with a serial id, its request and the inputs it was made from.
 
-    Entries lie in a folder per UTC date of receipt. All deliveries of a request share that date, so the check for
-    logged requests reads only the dates in a batch.
+    Entries lie in a folder per UTC date of receipt, in order of receipt. All deliveries of a request share that time,
+    so the check for logged requests reads only the quarter hours in a batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = ParquetTable(spark, path, layout(PREDICTION, _CALL, _INPUTS, request_date=DATE), ["request_date"])
+        schema = layout(PREDICTION, _CALL, _INPUTS, request_date=DATE)
+        self._spark, self._path = spark, path
+        self._table = ParquetTable(spark, path, schema, ["request_date"], time="received_at")
+        self._staging = Staging(spark, files.join(path, "_entries"), layout(schema, after=LONG))
         self._last_id_note = files.join(path, "_last_id")
 
     def read(self) -> DataFrame:
@@ -39,50 +43,73 @@ class PredictionLog:
 
     def start_from(self, earlier: DataFrame) -> None:
         """Begin with the entries of an earlier log, which name no request. Does nothing once the log has begun."""
-        if files.exists(self._spark, self._last_id_note) or self._table.staging.pending() is not None:
+        if files.exists(self._spark, self._last_id_note) or self._staging.pending() is not None:
             return
         blank = small_table(self._spark, [], self._table.schema)
-        self._table.append_new(blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True))
-        self._note_last_id(self.read())
+        self._table.replace_partitions(blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True))
+        files.write_note(self._spark, self._last_id_note, str(self._last_id()))
 
-    def append(self, requests: DataFrame, model: PipelineModel, model_version: float = MODEL_VERSION) -> None:
-        """Log the model's estimate for each of the valid, typed ``requests`` that has no entry yet.
+    def continue_after(self, last_id: int) -> None:
+        """Give further entries ids above ``last_id``, if this log has not got that far itself."""
+        self._finish_append()
+        files.write_note(self._spark, self._last_id_note, str(max(last_id, self._last_id())))
 
-        Ids continue without gaps in order of receipt. The entries are staged with their ids before any is
-        appended, so an append that was cut short is finished by the next one, unchanged.
+    def without_logged(self, requests: DataFrame, times: DataFrame) -> DataFrame:
+        """The ``requests`` that have no entry yet. ``times`` is a cheaply read table of their ``received_at``."""
+        self._finish_append()
+        logged = self._table.read_beside(times.select("received_at", utc_date("received_at").alias("request_date")))
+        return requests.join(logged.select("request_id"), "request_id", "left_anti")
+
+    def append(self, waiting: DataFrame, model: PipelineModel, model_version: float = MODEL_VERSION) -> None:
+        """Log the model's estimate for valid, typed requests from a stored result of :meth:`without_logged`.
+
+        Ids continue without gaps in order of receipt. The entries are staged with all that decides their ids before
+        any is appended, so an append that was cut short is finished by the next one, unchanged.
         """
-        unfinished = self._table.staging.pending()
-        if unfinished is not None:
-            self._table.append_new(unfinished)
-            self._settle(unfinished)
-
-        dated = requests.withColumn("request_date", utc_date("received_at"))
-        waiting = dated.join(self._table.read_beside(dated), "request_id", "left_anti")
-        # Numbering samples its input first, so scoring comes after it and runs only once.
-        numbered = number_rows(waiting, ["received_at", "request_id"], "id", after=self._last_id())
-        stamps = {"model_version": F.lit(float(model_version)), "created_at": F.current_timestamp()}
-        scored = predict(model, numbered, "predicted_trip_duration").withColumns(stamps)
-        entries = self._table.staging.hold(scored.select(*self._table.schema.names))
-        self._table.append(entries)
-        self._settle(entries)
-
-    def _settle(self, entries: DataFrame) -> None:
-        self._note_last_id(entries)
-        self._table.staging.settle()
-
-    def _note_last_id(self, entries: DataFrame) -> None:
-        last = entries.agg(F.max("id")).first()[0]
+        ordered = sorted_with_gaps(waiting.select(*_CALL.names, *_INPUTS.names), ["received_at", "request_id"], "id")
+        stamps = {
+            "model_version": F.lit(float(model_version)),
+            "created_at": F.current_timestamp(),
+            "request_date": utc_date("received_at"),
+            "after": F.lit(self._last_id()).cast(LONG),
+        }
+        staged = self._staging.hold(predict(model, ordered, "predicted_trip_duration").withColumns(stamps))
+        self._table.append(close_gaps(staged, "id", F.col("after")), in_time_order=True)
+        self._settle(staged)
+
+    def publish(self, database: Database, table: str = LOG_TABLE) -> None:
+        """Add the entries that a database table lacks to it, by id. Those known to have arrived are not sent again."""
+        self._finish_append()
+        note, entries = files.join(self._path, f"_published_to_{table}"), self.read().select(*PREDICTION.names)
+        database.create(self._spark, table, PREDICTION)
+        sent, greatest = files.read_note(self._spark, note), database.greatest(self._spark, table, "id")
+        if sent and greatest is not None:
+            entries = entries.where(F.col("id") > min(int(sent), greatest))
+        database.append_missing(entries, table, "id")
+        files.write_note(self._spark, note, str(self._last_id()))
+
+    def _finish_append(self) -> None:
+        if (staged := self._staging.pending()) is not None:
+            self._table.append_new(close_gaps(staged, "id", F.col("after")))
+            self._settle(staged)
+
+    def _settle(self, staged: DataFrame) -> None:
+        last = staged.agg(F.max("after") + F.count("*")).first()[0]
         if last is not None:
             files.write_note(self._spark, self._last_id_note, str(last))
+        self._staging.settle()
 
     def _last_id(self) -> int:
         noted = files.read_note(self._spark, self._last_id_note)
-        return int(noted) if noted else self.read().agg(F.max("id")).first()[0] or 0
+        if noted or not files.exists(self._spark, self._path):
+            return int(noted or 0)
+        return self.read().agg(F.max("id")).first()[0] or 0
 
 
 def rejected_requests(spark: SparkSession, path: str) -> ParquetTable:
     """Invalid requests with the names of their bad fields, in a folder per UTC date of receipt."""
-    return ParquetTable(spark, path, layout(_CALL, bad_fields=TEXTS, request_date=DATE), ["request_date"])
+    schema = layout(_CALL, bad_fields=TEXTS, request_date=DATE)
+    return ParquetTable(spark, path, schema, ["request_date"], time="received_at")
 
 
 def answer_requests(
@@ -90,9 +117,18 @@ def answer_requests(
 ) -> None:
     """Log an estimate for each valid request that has none yet, and set the invalid ones aside. Safe to repeat."""
     spark = requests.sparkSession
-    checked = materialize(validate_requests(requests).withColumn("request_date", utc_date("received_at")))
-    rejected_requests(spark, rejects_path).append_new(checked.where("not is_valid"))
-    PredictionLog(spark, log_path).append(checked.where("is_valid").drop("bad_fields"), model, model_version)
+    log, rejects = PredictionLog(spark, log_path), rejected_requests(spark, rejects_path)
+
+    def store(valid: bool) -> None:
+        with scratch_scope(spark):
+            if valid:
+                log.append(waiting.where("is_valid"), model, model_version)
+            else:
+                rejects.append_new(waiting.where("not is_valid").withColumn("request_date", utc_date("received_at")))
+
+    with scratch_scope(spark):
+        waiting = materialize(log.without_logged(validate_requests(requests), requests))
+        concurrently(spark, store, [True, False])
 
 
 def score_requests(
@@ -102,3 +138,27 @@ def score_requests(
     spark = requests.sparkSession
     answer_requests(requests, load_model(spark, model_path), log_path, rejects_path, model_version)
     return PredictionLog(spark, log_path).read()
+
+
+def score_into_table(
+    requests: DataFrame,
+    model_path: str,
+    log_path: str,
+    rejects_path: str,
+    database: Database,
+    table: str = LOG_TABLE,
+    model_version: float = MODEL_VERSION,
+    after: int | None = None,
+) -> DataFrame:
+    """As :func:`score_requests`, and add each new estimate to the service's log table exactly once. Returns that table.
+
+    The table has only the four columns of a prediction, so the log at ``log_path`` remembers which request got which
+    id. Ids go on from ``after``, by default the table's greatest. Nothing else may write to the table meanwhile.
+    """
+    spark = requests.sparkSession
+    log = PredictionLog(spark, log_path)
+    database.create(spark, table, PREDICTION)
+    log.continue_after((database.greatest(spark, table, "id") or 0) if after is None else after)
+    score_requests(requests, model_path, log_path, rejects_path, model_version)
+    log.publish(database, table)
+    return database.read(spark, table, "id", PREDICTION)

@@ -15,7 +15,7 @@ from meterline.plans.inputs import (
 )
 from meterline.schemas import DURATION, INT, PREDICTION, TRIP
 from meterline.sources import tables
-from meterline.sources.database import SILVER_TABLE, scratch_database
+from meterline.sources.database import SILVER_TABLE
 from meterline.sources.parquet import read_parquet, write_parquet
 from meterline.sources.scratch import scratch_path
 
@@ -135,21 +135,21 @@ def feature_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.load_features(spark, database)
 
 
-def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duration cube as published to a scratch database, where a dashboard could query it."""
-    database = scratch_database(spark)
-    database.replace(reports.duration_cube(inputs.silver(spark, data_dir)), "duration_cube")
-    return database.read(spark, "duration_cube")
+def jdbc_sink(spark: SparkSession, data_dir: str, table: str = "meterline_duration_cube") -> DataFrame:
+    """The duration cube as published to a table of the database, where a dashboard could query it."""
+    database = inputs.database(spark)
+    database.replace(reports.duration_cube(inputs.silver(spark, data_dir)), table)
+    return database.read(spark, table)
 
 
 PREDICTIONS_SQL = "SELECT * FROM eta_predictions"
 
 
-def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction log, stored in a scratch database and read back over several connections by ranges of id."""
-    database = scratch_database(spark)
-    database.replace(tables.predictions(spark, data_dir), tables.PREDICTIONS)
-    return database.read(spark, tables.PREDICTIONS, split_by="id", schema=PREDICTION)
+def jdbc_scan(spark: SparkSession, data_dir: str, table: str = "meterline_log_copy") -> DataFrame:
+    """The prediction log, copied to a table of the database and read back over several connections by ranges of id."""
+    database = inputs.database(spark)
+    database.replace(tables.predictions(spark, data_dir), table)
+    return database.read(spark, table, split_by="id", schema=PREDICTION)
 
 
 LATEST_TRIP_VERSIONS_SQL = f"""{WITH_LAYERS_SQL},

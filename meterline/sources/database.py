@@ -2,25 +2,40 @@
 
 import math
 import os
+import sys
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.functions.numeric import is_finite
-from meterline.session import is_local
+from meterline.functions.names import quoted
+from meterline.session import is_local, small_table
 from meterline.sources import files
+from meterline.sources.incremental import ParquetTable
 from meterline.sources.parquet import read_parquet, write_parquet
-from meterline.sources.scratch import scratch_path
+from meterline.sources.scratch import materialize, scratch_path, scratch_scope
 
 SILVER_TABLE = "silver_data"
+DEFAULT_CONNECTIONS = 8
+
+# A read is divided along a histogram with this many steps for each connection, of the values up to this size.
+_STEPS_PER_CONNECTION = 64
+_LARGEST_SPLIT_VALUE = 1e300
 
 _POSTGRESQL_OPTIONS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
 _DERBY_BULK_LOADING = {"derby.storage.pageCacheSize": "4000", "derby.storage.logBufferSize": str(2**20)}
 
+# Derby has no NaN or infinity. Each of them is paired with the outermost finite double that is stored in its place.
+_DERBY_STAND_INS = (
+    (math.inf, sys.float_info.max),
+    (-math.inf, -sys.float_info.max),
+    (math.nan, math.nextafter(sys.float_info.max, 0)),
+)
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -29,64 +44,109 @@ class JdbcDatabase:
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     batch_rows: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def replace(self, df: DataFrame, table: str, attempts: int = 3) -> None:
         """Replace ``table`` with the rows of ``df``.
 
-        Each task commits by itself, so one that is lost just after its commit is retried and doubles its rows.
-        The stored count is therefore checked, and the table is written again if it is off.
+        The rows are computed once, by the whole cluster, into scratch space; the connections only copy them. Each
+        commits by itself, so a task that is lost just after its commit is retried and doubles its rows. The stored
+        count is therefore checked, and the table is written again if it is off.
         """
-        self._replace_checked(df, table, df.count(), attempts)
+        with scratch_scope(df.sparkSession):
+            rows = materialize(self._storable(df))
+            expected = rows.count()
+            for _ in range(attempts):
+                self._write(rows, table, "overwrite")
+                [(stored,)] = self._ask(df.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")
+                if stored == expected:
+                    return
+        raise RuntimeError(f"{table} holds {stored} rows instead of {expected} after {attempts} attempts")
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Add the rows of ``df`` to ``table``, at least once each."""
-        self._write(df, table, "append")
+    def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Make an empty ``table`` unless there is one."""
+        self._write(small_table(spark, [], schema), table, "ignore")
+
+    def append_missing(self, df: DataFrame, table: str, key: str) -> None:
+        """Add those rows of ``df`` whose unique ``key`` is not in ``table``, which is created if it is missing.
+
+        They are copied to ``<table>_incoming`` first, and one statement then adds all of them or none.
+        """
+        spark, incoming = df.sparkSession, f"{table}_incoming"
+        self.create(spark, table, df.schema)
+        self.replace(df, incoming)
+        stored = self._column_names(spark, table)
+        targets = ", ".join(f'"{stored[name.lower()]}"' for name in df.columns)
+        sources = ", ".join(f'arrived."{name}"' for name in df.columns)
+        known = f'known."{stored[key.lower()]}"'
+        missing = f'{incoming} arrived LEFT JOIN {table} known ON {known} = arrived."{key}" WHERE {known} IS NULL'
+        self._execute(spark, f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {missing}")
+
+    def greatest(self, spark: SparkSession, table: str, column: str) -> object:
+        """The greatest value of a column, as the database finds it; None if there is none."""
+        name = self._column_names(spark, table)[column.lower()]
+        return self._ask(spark, f'SELECT MAX("{name}") AS greatest_value FROM {table}')[0][0]
 
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """The rows of ``table``, with filters and column choices pushed into the database.
 
-        ``split_by`` names a numeric column, in any case, whose range is divided among the connections. Its
-        bounds only shape the division: null and outlying values are read too. A timestamp without a time zone is
-        read as a wall-clock time, unless ``schema`` declares it otherwise.
+        ``split_by`` names a numeric column, in any case, by which the rows are divided evenly among the connections.
+        Null and non-finite values are read too. A timestamp without a time zone is read as a wall-clock time, unless
+        ``schema`` declares it otherwise.
         """
-        reader = spark.read.format("jdbc").options(dbtable=table, **self._options())
+        options = {name: str(value) for name, value in self._options().items()}
         if schema:
-            reader = reader.option("customSchema", schema.toDDL())
-        whole = reader.load()
-        if split_by is None:
-            return whole
-        column = {name.lower(): name for name in whole.columns}.get(split_by.lower())
-        if column is None:
+            options["customSchema"] = schema.toDDL()
+        parts = split_by and self._even_parts(spark, table, split_by)
+        return spark.read.jdbc(self.url, table, predicates=parts or None, properties=options)
+
+    def _even_parts(self, spark: SparkSession, table: str, split_by: str) -> list[str]:
+        """Conditions that share out the rows, from a histogram that the database computes. None for a single value."""
+        name = self._column_names(spark, table).get(split_by.lower())
+        if name is None:
             raise ValueError(f"{table} has no column {split_by}")
-        low, high = self._ask(spark, f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}')
-        if low is None or not math.isfinite(high - low):
-            return whole
-        return reader.options(
-            partitionColumn=column,
-            lowerBound=math.floor(low),
-            upperBound=math.floor(high) + 1,
-            numPartitions=self.connections,
-        ).load()
-
-    def _replace_checked(self, df: DataFrame, table: str, expected: int, attempts: int) -> None:
-        for _ in range(attempts):
-            self._write(df, table, "overwrite")
-            stored = self._ask(df.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")[0]
-            if stored == expected:
-                return
-        raise RuntimeError(f"{table} holds {stored} rows instead of {expected} after {attempts} attempts")
+        column = f'"{name}"'
+        finite = f"FROM {table} WHERE {column} BETWEEN {-_LARGEST_SPLIT_VALUE} AND {_LARGEST_SPLIT_VALUE}"
+        [(low, high)] = self._ask(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high {finite}")
+        if low == high or self.connections == 1:
+            return []
+        low, width = float(low), float(high - low) / (_STEPS_PER_CONNECTION * self.connections)
+        steps = f"SELECT FLOOR(({column} - ({low:e})) / {width:e}) AS step {finite}"
+        counts = sorted(self._ask(spark, f"SELECT step, COUNT(*) AS n FROM ({steps}) steps GROUP BY step"))
+        totals = list(accumulate(rows for _, rows in counts))
+        ends = {bisect_left(totals, totals[-1] * part / self.connections) for part in range(1, self.connections)}
+        cuts = [low + (float(counts[end][0]) + 1) * width for end in sorted(ends)]
+        inner = [f"{column} >= {start} AND {column} < {stop}" for start, stop in zip(cuts, cuts[1:])]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _column_names(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """The columns as the table spells them, by their names in lower case."""
+        return {name.lower(): name for name in self.read(spark, table).columns}
+
+    def _storable(self, df: DataFrame) -> DataFrame:
+        return df
 
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         writer = df.write.format("jdbc").options(dbtable=table, numPartitions=self.connections, **self._options())
         writer.mode(mode).save()
 
-    def _ask(self, spark: SparkSession, query: str) -> Row:
-        return spark.read.format("jdbc").options(query=query, **self._options()).load().first()
+    def _ask(self, spark: SparkSession, query: str) -> list[Row]:
+        return spark.read.format("jdbc").options(query=query, **self._options()).load().collect()
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement as a transaction of its own. Spark has no call for that."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self._options().items():
+            properties.setProperty(name, str(value))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
 
     def _options(self) -> dict[str, object]:
         credentials = {"user": self.user, "password": self.password}
@@ -105,25 +165,26 @@ class JdbcDatabase:
 class EmbeddedDatabase(JdbcDatabase):
     """The Derby engine that ships with Spark, inside this JVM and invisible to any other.
 
-    Derby has no NaN or infinity, so a column that holds one is stored as text and read back as numbers.
+    Non-finite numbers are stored as the three outermost finite doubles, which therefore cannot be stored themselves.
     """
 
-    _stored_as_text: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
-
-    def replace(self, df: DataFrame, table: str, attempts: int = 3) -> None:
-        doubles = [name for name, kind in df.dtypes if kind == "double"]
-        rows, *odd = df.agg(F.count("*"), *(F.bool_or(~is_finite(df[name])) for name in doubles)).first()
-        self._stored_as_text[table] = list(compress(doubles, odd))
-        storable = df.withColumns({name: df[name].cast("string") for name in self._stored_as_text[table]})
-        self._replace_checked(storable, table, rows, attempts)
-
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
     ) -> DataFrame:
-        as_text = self._stored_as_text.get(table, [])
-        declared = schema and StructType([column for column in schema if column.name not in as_text])
-        stored = super().read(spark, table, split_by, declared)
-        return stored.withColumns({name: stored[name].cast("double") for name in as_text})
+        restored = [(stand_in, F.lit(value)) for value, stand_in in _DERBY_STAND_INS]
+        return _swap_doubles(super().read(spark, table, split_by, schema), restored)
+
+    def _storable(self, df: DataFrame) -> DataFrame:
+        refused = F.raise_error("the embedded database cannot store the outermost finite doubles")
+        swaps = [(value, F.lit(stand_in)) for value, stand_in in _DERBY_STAND_INS]
+        return _swap_doubles(df, [*swaps, *((stand_in, refused) for _, stand_in in _DERBY_STAND_INS)])
+
+
+def _swap_doubles(df: DataFrame, swaps: list[tuple[float, Column]]) -> DataFrame:
+    def swapped(column: Column) -> Column:
+        return F.coalesce(*(F.when(column == old, new) for old, new in swaps), column)
+
+    return df.withColumns({name: swapped(df[quoted(name)]) for name, kind in df.dtypes if kind == "double"})
 
 
 @dataclass(frozen=True)
@@ -136,6 +197,21 @@ class FolderDatabase:
         """Replace ``table`` with the rows of ``df``."""
         write_parquet(df, files.join(self.path, table))
 
+    def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Make an empty ``table`` unless there is one."""
+        path = files.join(self.path, table)
+        if all(name.startswith(("_", ".")) for name in files.child_names(spark, path)):
+            ParquetTable(spark, path, schema).append(small_table(spark, [], schema))
+
+    def append_missing(self, df: DataFrame, table: str, key: str) -> None:
+        """Add those rows of ``df`` whose unique ``key`` is not in ``table``, which is created if it is missing."""
+        stored = ParquetTable(df.sparkSession, files.join(self.path, table), df.schema)
+        stored.append(df.join(stored.read(), key, "left_anti"))
+
+    def greatest(self, spark: SparkSession, table: str, column: str) -> object:
+        """The greatest value of a column; None if there is none."""
+        return self.read(spark, table).agg(F.max(column)).first()[0]
+
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -146,16 +222,21 @@ class FolderDatabase:
 Database = JdbcDatabase | FolderDatabase
 
 
-def open_database(address: str, user: str | None = None, password: str | None = None) -> Database:
+def open_database(
+    address: str, user: str | None = None, password: str | None = None, connections: int = DEFAULT_CONNECTIONS
+) -> Database:
     """The database at ``address``: a ``jdbc:`` URL, or else a folder."""
-    return JdbcDatabase(address, user, password) if address.startswith("jdbc:") else FolderDatabase(address)
+    if connections < 1:
+        raise ValueError(f"at least one connection is needed, not {connections}")
+    is_url = address.startswith("jdbc:")
+    return JdbcDatabase(address, user, password, connections) if is_url else FolderDatabase(address)
 
 
 def database_from_environment(environment: Mapping[str, str] = os.environ) -> Database | None:
     """The database that the environment names, if any.
 
     That is ``DATABASE_ADDRESS``, or else the PostgreSQL database at ``DATABASE_HOST``, ``DATABASE_PORT`` and
-    ``DATABASE_NAME``. ``DATABASE_USER`` and ``DATABASE_PASSWORD`` apply to either.
+    ``DATABASE_NAME``. ``DATABASE_USER``, ``DATABASE_PASSWORD`` and ``DATABASE_CONNECTIONS`` apply to either.
     """
     address = environment.get("DATABASE_ADDRESS")
     host, name = environment.get("DATABASE_HOST"), environment.get("DATABASE_NAME")
@@ -165,7 +246,8 @@ def database_from_environment(environment: Mapping[str, str] = os.environ) -> Da
         address = f"jdbc:postgresql://{host}:{environment.get('DATABASE_PORT') or 5432}/{name}"
     if not address:
         return None
-    return open_database(address, environment.get("DATABASE_USER"), environment.get("DATABASE_PASSWORD"))
+    connections = int(environment.get("DATABASE_CONNECTIONS") or DEFAULT_CONNECTIONS)
+    return open_database(address, environment.get("DATABASE_USER"), environment.get("DATABASE_PASSWORD"), connections)
 
 
 def scratch_database(spark: SparkSession) -> Database:
