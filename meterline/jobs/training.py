@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from meterline.jobs.silver import SPLIT_COLUMN
 from meterline.ml.boosting import DEFAULT_BOOSTING, Boosting, fit_boosted
 from meterline.ml.features import DURATION_FEATURES, FeatureSpec, select_features
-from meterline.ml.metrics import compare_predictions, regression_metrics
+from meterline.ml.metrics import compare_predictions, error_aggregates
 from meterline.ml.pretrip import PRETRIP_FEATURES, fit_pretrip
 from meterline.ml.scoring import predict
 from meterline.ml.selection import cross_validate
@@ -45,9 +45,11 @@ def load_features(
 
 def _judge_and_save(model: PipelineModel, split: Split, label: str, model_path: str) -> DataFrame:
     spark = split.rows.sparkSession
-    rows, mean = split.rows.agg(F.count("*"), F.avg(label)).first()
-    accuracy = regression_metrics(predict(model, split.test), label).first()
-    metrics = small_table(spark, [(rows, rows - accuracy.trips, *accuracy, mean)], _METRICS)
+    tested = predict(model, split.test).select(label, "prediction", F.col(label).alias("actual"))
+    both = tested.unionByName(split.train.select(label), allowMissingColumns=True)
+    rows, test_rows = F.count("*"), F.count("prediction")
+    figures = both.agg(rows, rows - test_rows, test_rows, *error_aggregates("actual"), F.avg(label)).first()
+    metrics = small_table(spark, [tuple(figures)], _METRICS)
     save_model(spark, model, model_path, metrics)
     return metrics.drop("mean_label")
 

@@ -1,11 +1,9 @@
 """Saved models.
 
-Each save goes to a new numbered folder below the model's path and takes effect only once it is complete, so a
-stop while saving leaves the earlier model serving.
+A model's path is a plain Spark ML pipeline folder, which ``PipelineModel.load`` opens. Spark replaces such a folder
+by clearing it first, so for that moment a complete copy in the one folder ``<path>.standby`` stands in for it.
 """
 
-import re
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
@@ -14,41 +12,54 @@ from meterline.session import concurrently
 from meterline.sources import files
 from meterline.sources.parquet import read_parquet, write_parquet
 
-_REVISION = re.compile(r"revision-(\d{6})")
-_COMPLETE = "_COMPLETE"
-
+_MODEL_PARTS = ("metadata", "stages", "metrics", "revision-", ".")
 
-def _revisions(spark: SparkSession, path: str) -> list[int]:
-    matches = map(_REVISION.fullmatch, files.child_names(spark, path))
-    return [int(match[1]) for match in matches if match]
+# What the standby folder's note says while a save is under way: whether its copy serves, or nothing does.
+_STANDING_IN, _FIRST_SAVE = "standing in", "first save"
 
 
-def _folder(path: str, revision: int) -> str:
-    return files.join(path, f"revision-{revision:06d}")
+def _standby(path: str, name: str) -> str:
+    return files.join(f"{files.join(path)}.standby", name)
 
 
 def serving_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete save at ``path``, if there is one."""
-    folders = (_folder(path, revision) for revision in reversed(_revisions(spark, path)))
-    return next((folder for folder in folders if files.exists(spark, files.join(folder, _COMPLETE))), None)
+    """The folder with the newest complete model saved at ``path``: itself, unless a save is unfinished."""
+    state = files.read_note(spark, _standby(path, "state"))
+    if state == _STANDING_IN:
+        return _standby(path, "model")
+    return str(path) if state != _FIRST_SAVE and files.exists(spark, files.join(path, "stages")) else None
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: DataFrame | None = None) -> None:
-    """Make ``model``, with its encodings and any ``metrics``, the one that :func:`load_model` finds at ``path``."""
-    folder = _folder(path, max(_revisions(spark, path), default=0) + 1)
-    model.save(files.join(folder, "pipeline"))
-    if metrics is not None:
-        write_parquet(metrics, files.join(folder, "metrics"))
-    files.write_note(spark, files.join(folder, _COMPLETE))
+    """Replace the model at ``path`` with ``model``, its encodings and any ``metrics``.
+
+    Wherever a save is stopped, :func:`load_model` still finds the earlier model or the new one. A folder that holds
+    anything but a model is refused.
+    """
+    if foreign := [name for name in files.child_names(spark, path) if not name.startswith(_MODEL_PARTS)]:
+        raise ValueError(f"{path} is not a model folder: it holds {foreign[0]}")
+
+    def write(folder: str) -> None:
+        model.write().overwrite().save(folder)
+        if metrics is not None:
+            write_parquet(metrics, files.join(folder, "metrics"))
+
+    serving = serving_folder(spark, path)
+    if serving is None:
+        files.write_note(spark, _standby(path, "state"), _FIRST_SAVE)
+    elif serving == str(path):
+        write(_standby(path, "model"))
+        files.write_note(spark, _standby(path, "state"), _STANDING_IN)
+    write(str(path))
+    files.write_note(spark, _standby(path, "state"), "idle")
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model last saved at ``path``. A folder written by ``PipelineModel.save`` is accepted too."""
+    """The model last saved at ``path``, by :func:`save_model` or by ``PipelineModel.save``."""
     folder = serving_folder(spark, path)
-    stages = files.join(folder, "pipeline", "stages") if folder else files.join(path, "stages")
-    paths = [files.join(stages, name) for name in files.child_names(spark, stages)]
-    if not paths:
+    if folder is None:
         raise FileNotFoundError(f"no complete model at {path}")
+    paths = [files.join(folder, "stages", name) for name in files.child_names(spark, files.join(folder, "stages"))]
     # Every stage takes several tiny Spark jobs, which PipelineModel.load would run one after another.
     return PipelineModel(concurrently(spark, lambda stage: DefaultParamsReader.loadParamsInstance(stage, spark), paths))
 
