@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.jobs import training
+from meterline.ml.features import DURATION_FEATURES
 from meterline.operators.cleaning import EXPLORATION_RULES, clean_trips
+from meterline.operators.requests import validate_requests
 from meterline.schemas import DOUBLE, TRIP, TRIP_IDENTITY
 from meterline.sources import files, tables
 from meterline.sources.database import Database, database_from_environment, scratch_database
@@ -32,6 +34,12 @@ def explored(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(tables.trips(spark, data_dir), EXPLORATION_RULES)
 
 
+def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and the nine typed features of each valid request."""
+    checked = validate_requests(tables.requests(spark, data_dir))
+    return checked.where("is_valid").select("request_id", *DURATION_FEATURES.inputs)
+
+
 def database(spark: SparkSession) -> Database:
     """The database that the environment names, or else a new scratch one."""
     return database_from_environment() or scratch_database(spark)

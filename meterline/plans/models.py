@@ -5,9 +5,10 @@ from datetime import date, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.jobs import monitoring, refresh, training
-from meterline.ml import baselines, explain, importance, intervals, metrics, selection
+from meterline.ml import baselines, explain, forecast, importance, intervals, metrics, selection
 from meterline.ml.boosting import DEFAULT_BOOSTING, Boosting, fit_boosted
 from meterline.ml.features import select_features
 from meterline.ml.scoring import predict
@@ -30,10 +31,14 @@ def _fit(spark: SparkSession, data_dir: str, settings: Boosting) -> tuple[Pipeli
 
 
 def duration_model_train(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
-    """The holdout accuracy of the duration model, trained on a stored silver table and saved for scoring."""
+    """The holdout accuracy of the duration model, trained on a stored silver table and saved.
+
+    Only a model with the default settings becomes the one that the scoring queries use.
+    """
+    path = inputs.model_path(spark, data_dir) if settings == DEFAULT_BOOSTING else scratch_path(spark, "model")
     warehouse = FolderDatabase(scratch_path(spark, "warehouse"))
     warehouse.replace(inputs.silver(spark, data_dir), SILVER_TABLE)
-    return training.train_from_table(spark, warehouse, inputs.model_path(spark, data_dir), settings=settings)
+    return training.train_from_table(spark, warehouse, path, settings=settings)
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
@@ -100,9 +105,9 @@ def boosting_curve(spark: SparkSession, data_dir: str, settings: Boosting = DEFA
     return selection.learning_curve(*_fit(spark, data_dir, settings))
 
 
-def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_tuning(spark: SparkSession, data_dir: str, tree_counts: Sequence[int] = (20, 50)) -> DataFrame:
     """The cross-validated error of four settings; the best is refitted, judged on the holdout and saved."""
-    return training.tune(inputs.silver(spark, data_dir), scratch_path(spark, "model"))
+    return training.tune(inputs.silver(spark, data_dir), scratch_path(spark, "model"), tree_counts=tree_counts)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
@@ -154,3 +159,26 @@ def model_promotion(
     """The model with and without the loads, judged on the latest trips; the better one is saved for serving."""
     history, recent = inputs.silver(spark, data_dir), inputs.loaded_silver(spark, data_dir)
     return training.retrain_and_promote(history, recent, cutoff, scratch_path(spark, "serving"), settings=settings)
+
+
+def model_release(spark: SparkSession, data_dir: str, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
+    """Two models released in turn to one path: each valid request's estimate as fitted and as loaded by Spark.
+
+    The first learns from the raw trips, and the second from those and the loads.
+    """
+    history = select_features(inputs.silver(spark, data_dir))
+    both = history.union(select_features(inputs.loaded_silver(spark, data_dir)))
+    fitted = concurrently(spark, lambda rows: fit_boosted(store_split(rows).train, settings=settings), [history, both])
+    path, asked = scratch_path(spark, "model"), inputs.valid_requests(spark, data_dir)
+
+    def released(number: int, model: PipelineModel) -> DataFrame:
+        save_model(spark, model, path)
+        scored = predict(PipelineModel.load(path), predict(model, asked, "fitted_estimate"), "served_estimate")
+        return scored.select(F.lit(number).alias("release_no"), "request_id", "fitted_estimate", "served_estimate")
+
+    return released(1, fitted[0]).union(released(2, fitted[1]))
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 25)) -> DataFrame:
+    """Hourly trips and speed in every pickup zone for the week from ``cutoff``, beside their forecast."""
+    return forecast.forecast_traffic(inputs.silver(spark, data_dir), cutoff)

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.jobs.serving import PredictionLog, score_requests
+from meterline.jobs.serving import PredictionLog, score_into_table, score_requests
 from meterline.ml.explain import explain
 from meterline.ml.features import DURATION_FEATURES
+from meterline.operators import outcomes
 from meterline.operators.drift import coverage
 from meterline.operators.reports import prediction_summary
 from meterline.operators.requests import CODE_FIELDS, FIELDS, field_errors, validate_requests
 from meterline.plans import inputs
-from meterline.plans.inputs import WITH_LAYERS_SQL, union_sql
+from meterline.plans.inputs import (
+    CALENDAR_SQL,
+    FEATURE_COLUMNS_SQL,
+    MINUTES_SQL,
+    PLAUSIBLE_SQL,
+    WITH_LAYERS_SQL,
+    union_sql,
+)
 from meterline.sources import tables
 from meterline.sources.models import load_model
 from meterline.sources.scratch import scratch_path
 
 
-def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = validate_requests(tables.requests(spark, data_dir))
-    return checked.where("is_valid").select("request_id", *DURATION_FEATURES.inputs)
-
-
 def _score_into(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
     model_path = inputs.saved_model(spark, data_dir)
     return score_requests(tables.requests(spark, data_dir), model_path, log_path, scratch_path(spark, "rejects"))
@@ -78,7 +81,7 @@ FROM ({union_sql(_OUT_OF_RANGE_SQL, DURATION_FEATURES.numeric)}
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests that ask about values silver never had, since validation checks no ranges."""
-    asked, known = _valid_requests(spark, data_dir), inputs.silver(spark, data_dir)
+    asked, known = inputs.valid_requests(spark, data_dir), inputs.silver(spark, data_dir)
     return coverage(asked, known, DURATION_FEATURES.numeric, DURATION_FEATURES.categorical)
 
 
@@ -97,10 +100,22 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("id", "request_id", "predicted_trip_duration", "model_version", "created_at")
 
 
+def prediction_log_publish(spark: SparkSession, data_dir: str, table: str = "meterline_log") -> DataFrame:
+    """The database's log table, which starts out as the prediction log, with the valid requests' estimates added.
+
+    The new ids go on from those of the prediction log, so another run arrives at the same ones and adds nothing.
+    """
+    database, earlier = inputs.database(spark), tables.predictions(spark, data_dir)
+    database.append_missing(earlier, table, "id")
+    paths = inputs.saved_model(spark, data_dir), scratch_path(spark, "log"), scratch_path(spark, "rejects")
+    last_id = earlier.agg(F.max("id")).first()[0] or 0
+    return score_into_table(tables.requests(spark, data_dir), *paths, database, table, after=last_id)
+
+
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's estimate as a base value plus the minutes that each of the nine features adds."""
-    explained = explain(load_model(spark, inputs.saved_model(spark, data_dir)), _valid_requests(spark, data_dir))
-    return explained.withColumnRenamed("prediction", "estimated_duration")
+    model = load_model(spark, inputs.saved_model(spark, data_dir))
+    return explain(model, inputs.valid_requests(spark, data_dir)).withColumnRenamed("prediction", "estimated_duration")
 
 
 PREDICTION_SUMMARY_SQL = """
@@ -117,3 +132,43 @@ GROUP BY 1, 2"""
 def prediction_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, typical estimates and implausible estimates in the prediction log, by day and model version."""
     return prediction_summary(tables.predictions(spark, data_dir))
+
+
+_FINAL_TRIPS_SQL = f"""
+SELECT * FROM (SELECT *, {MINUTES_SQL} AS trip_duration, {CALENDAR_SQL} FROM request_trips)
+WHERE {PLAUSIBLE_SQL} AND ratecodeid <> 99
+QUALIFY row_number() OVER (
+    PARTITION BY request_id ORDER BY row(reported_at, trip_duration, {FEATURE_COLUMNS_SQL}) DESC) = 1"""
+SERVED_ACCURACY_SQL = f"""
+SELECT timezone('UTC', created_at)::DATE AS log_date, model_version, count(*) AS estimates, count(actual) AS matched,
+       avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss ^ 2)) AS rmse,
+       CASE WHEN min(actual) < max(actual) THEN 1 - avg(miss ^ 2) / var_pop(actual) END AS r2
+FROM (SELECT *, CASE WHEN isfinite(predicted_trip_duration) THEN trip_duration END AS actual,
+             predicted_trip_duration - actual AS miss
+      FROM served_estimates LEFT JOIN ({_FINAL_TRIPS_SQL}) USING (request_id))
+GROUP BY 1, 2"""
+
+
+def served_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the estimates that the service gave were from the durations of their trips, by day and model version."""
+    return outcomes.served_accuracy(tables.served(spark, data_dir), tables.request_trips(spark, data_dir))
+
+
+_NUMBER_GAPS_SQL = """
+SELECT '{0}' AS feature, count(*) AS pairs, count(*) FILTER (gap <> 0) AS differing,
+       list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_gap,
+       list(gap ORDER BY gap)[(9 * count(*) + 9) // 10] AS p90_gap
+FROM (SELECT abs(asked.{0} - recorded.{0}) AS gap FROM asked JOIN recorded USING (request_id))"""
+_CATEGORY_GAPS_SQL = """
+SELECT '{0}', count(*), count(*) FILTER (asked.{0} <> recorded.{0}), NULL, NULL
+FROM asked JOIN recorded USING (request_id)"""
+FEATURE_GAPS_SQL = f"""
+WITH asked AS (SELECT * FROM ({CHECKED_REQUESTS_SQL}) WHERE is_valid), recorded AS ({_FINAL_TRIPS_SQL})
+{union_sql(_NUMBER_GAPS_SQL, DURATION_FEATURES.numeric)}
+UNION ALL
+{union_sql(_CATEGORY_GAPS_SQL, DURATION_FEATURES.categorical)}"""
+
+
+def request_trip_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features that callers state before a trip are from those that it then records."""
+    return outcomes.feature_gaps(inputs.valid_requests(spark, data_dir), tables.request_trips(spark, data_dir))

@@ -68,6 +68,8 @@ SILVER = layout(TRIP, DERIVED)
 
 REQUEST = layout(request_id=LONG, received_at=INSTANT, body=TEXT)
 PREDICTION = layout(id=LONG, predicted_trip_duration=DOUBLE, model_version=DOUBLE, created_at=INSTANT)
+SERVED = layout(id=LONG, request_id=LONG, predicted_trip_duration=DOUBLE, model_version=DOUBLE, created_at=INSTANT)
+REQUEST_TRIP = layout(layout(request_id=LONG, reported_at=INSTANT), TRIP)
 
 ROUTE = ("pulocationid", "dolocationid")
 

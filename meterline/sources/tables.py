@@ -11,6 +11,8 @@ LOADS = "trip_loads"
 ARCHIVE = "trip_archive"
 REQUESTS = "eta_requests"
 PREDICTIONS = "eta_predictions"
+SERVED = "served_estimates"
+REQUEST_TRIPS = "request_trips"
 
 
 def path(data_dir: str, table: str) -> str:
@@ -36,3 +38,13 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing prediction log."""
     return read_parquet(spark, path(data_dir, PREDICTIONS), schemas.PREDICTION)
+
+
+def served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimates that the service gave, each with the id of its call."""
+    return read_parquet(spark, path(data_dir, SERVED), schemas.SERVED)
+
+
+def request_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch's reports of the trips that followed the calls."""
+    return read_parquet(spark, path(data_dir, REQUEST_TRIPS), schemas.REQUEST_TRIP)
