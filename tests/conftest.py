@@ -20,6 +20,8 @@ SCHEMAS = {
     tables.ARCHIVE: ARCHIVE,
     tables.REQUESTS: schemas.REQUEST,
     tables.PREDICTIONS: schemas.PREDICTION,
+    tables.SERVED: schemas.SERVED,
+    tables.REQUEST_TRIPS: schemas.REQUEST_TRIP,
 }
 
 
@@ -52,19 +54,25 @@ def no_configured_database(monkeypatch):
         monkeypatch.delenv(name)
 
 
+def _given_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_folder("sf0.1")
 
 
 def _data_folder(folder: Path, rows: dict[str, list[dict]]) -> str:
@@ -142,7 +150,13 @@ def awkward_data(tmp_path_factory) -> str:
             for created in (utc(2025, 2, 1), utc(2025, 1, 31, 23, 59), utc(1969, 12, 31, 12))
         )
     ]
-    rows = dict(zip(SCHEMAS, [trips, loads, archive, requests, predictions]))
+    served = [entry | {"request_id": (1, 2, 3, None, 77)[n % 5]} for n, entry in enumerate(predictions)]
+    served.append(served[0] | {"id": -1, "predicted_trip_duration": NAN, "model_version": 2.0})
+    reports = [
+        {"request_id": (1, 1, 2, 3, None)[n % 5], "reported_at": utc(2025, 4, 2 + n % 2), **row}
+        for n, row in enumerate(trips)
+    ]
+    rows = dict(zip(SCHEMAS, [trips, loads, archive, requests, predictions, served, reports]))
     return _data_folder(tmp_path_factory.mktemp("awkward"), rows)
 
 

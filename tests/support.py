@@ -13,17 +13,26 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterline import schemas
-from meterline.sources import tables
+from meterline.sources import files, tables
+from meterline.sources.scratch import application_folder
 from meterline.streaming.feed import Feed
 
 NAN, INF = math.nan, math.inf
-TABLES = (tables.TRIPS, tables.LOADS, tables.ARCHIVE, tables.REQUESTS, tables.PREDICTIONS)
+TABLES = (
+    tables.TRIPS,
+    tables.LOADS,
+    tables.ARCHIVE,
+    tables.REQUESTS,
+    tables.PREDICTIONS,
+    tables.SERVED,
+    tables.REQUEST_TRIPS,
+)
 SUNDAY_MORNING = datetime(2025, 1, 5, 7, 3, 9)
 
 _OLDER_TYPES = {
@@ -158,6 +167,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
+def scratch_names(spark: SparkSession) -> list[str]:
+    return files.child_names(spark, application_folder(spark))
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The visible Parquet files below a folder, with their modification times."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
@@ -165,6 +191,22 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(path): (Path(folder) / path).stat().st_mtime_ns for path in visible}
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block, and leave them as they were."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def stop_at(owner: object, step: str) -> Iterator[None]:
     """Make the block fail when it reaches ``owner.step``, as if the application had been stopped there."""

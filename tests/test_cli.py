@@ -20,11 +20,13 @@ def test_daily_commands_work_together(spark, small_data, silver, tmp_path, monke
     run("report payment", output=tmp_path / "report")
     run("train", model=tmp_path / "model", trees=1)
     requests = write_file(tmp_path / "requests.parquet", [call(1), call(2, tip_amount=None)], schemas.REQUEST)
-    run("score", source=requests, model=tmp_path / "model", log=tmp_path / "log", rejects=tmp_path / "rejects")
+    for command in ("score", "score --table answers", "score --table answers --connections 2"):
+        run(command, source=requests, model=tmp_path / "model", log=tmp_path / "log", rejects=tmp_path / "rejects")
 
     assert "rmse" in capsys.readouterr().out
     assert sum(row.total_trips for row in read_parquet(spark, tmp_path / "report").collect()) == silver.count()
     assert [(row.id, row.request_id) for row in read_parquet(spark, tmp_path / "log").collect()] == [(1, 1)]
+    assert [row.id for row in read_parquet(spark, tmp_path / "warehouse" / "answers").collect()] == [1]
 
 
 @pytest.mark.parametrize(

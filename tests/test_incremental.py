@@ -1,6 +1,6 @@
 """Jobs that change a store run by run: order, replays and stops must not matter."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -125,3 +125,29 @@ def test_only_the_touched_partitions_are_read(spark, tmp_path):
     beside = table.read_beside(frame(spark, [*touched, trip(store_and_fwd_flag="new")]))
     assert len(beside.inputFiles()) == 2
     assert_same_rows(beside, touched)
+
+
+def test_merging_a_load_again_or_an_outdated_one_rewrites_no_file(spark, tmp_path):
+    newest = [loaded(day=3, pickup=MONDAY), loaded(day=3, pickup=TUESDAY)]
+    silver.merge_trips(loads(spark, newest), tmp_path)
+    before = data_files(tmp_path)
+    silver.merge_trips(loads(spark, [*newest, loaded(day=2, pickup=MONDAY, tip_amount=9.0)]), tmp_path)
+    assert data_files(tmp_path) == before
+
+
+@pytest.mark.parametrize("time", ["tpep_pickup_datetime", "ingestion_timestamp"])
+def test_only_the_touched_quarter_hours_of_a_day_are_read(spark, tmp_path, capsys, time):
+    def at(*minutes):
+        start = datetime(2025, 3, 9, tzinfo=None if time == schemas.PICKUP else timezone.utc)
+        return [loaded() | {time: None if each is None else start + timedelta(minutes=each)} for each in minutes]
+
+    table = ParquetTable(spark, tmp_path, schemas.BRONZE, ["vendorid"], time)
+    table.append(loads(spark, at(None, *range(0, 1440, 5))))
+    beside = table.read_beside(loads(spark, at(150, 164.9, 420, None)))
+    assert_same_rows(beside, at(150, 155, 160, 420, 425, 430, None))
+    beside.explain("formatted")
+    assert f"GreaterThanOrEqual({time}" in capsys.readouterr().out
+
+    scattered = at(*range(0, 1440, 45))
+    found = records(table.read_beside(loads(spark, scattered)))
+    assert all(row in found for row in scattered)

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from meterline.jobs import refresh, training
 from meterline.ml.boosting import Boosting, fit_boosted, staged_rmse
 from meterline.ml.features import DURATION_FEATURES, FeatureSpec, select_features
+from meterline.ml.forecast import forecast_traffic
 from meterline.ml.importance import with_donors
 from meterline.ml.intervals import calibrate
 from meterline.ml.metrics import regression_metrics
 from meterline.ml.scoring import predict
 from meterline.ml.selection import compare_models
 from meterline.ml.splitting import store_split
+from meterline.operators.cleaning import clean_trips
 from meterline.plans import inputs, models, profiles
-from meterline.sources import files, tables
+from meterline.sources import tables
 from meterline.sources.models import load_metrics, load_model, save_model
-from tests.support import INF, assert_same_rows, stop_at, trip, write_file
+from tests.support import INF, assert_same_rows, frame, stop_at, trip, write_file
 
 QUICK = Boosting(trees=3)
 TOY = FeatureSpec(numeric=["x", "z"], categorical=["code"], label="y")
@@ -102,20 +104,64 @@ def test_metrics_equal_those_of_sparks_evaluator(model, silver):
     assert regression_metrics(scored.withColumn("trip_duration", F.lit(0.1)).repartition(3)).first().r2 is None
 
 
-def test_a_stop_while_saving_leaves_the_earlier_model(spark, tmp_path):
+def test_a_save_replaces_the_model_for_every_loader_and_nothing_piles_up(spark, tmp_path):
+    path, sizes = str(tmp_path / "model"), set()
+    constant_model(1).save(path)
+    for minutes in (2, 3, 4):
+        save_model(spark, constant_model(minutes), path)
+        for loaded in (PipelineModel.load(path), load_model(spark, path)):
+            assert predict(loaded, spark.range(1)).first().prediction == minutes
+        sizes.add(len(list(tmp_path.rglob("*"))))
+    assert len(sizes) == 1
+
+
+def test_a_stop_while_saving_leaves_a_model_that_loads(spark, tmp_path, monkeypatch):
+    path = tmp_path / "model"
+
     def served() -> int:
-        return predict(load_model(spark, tmp_path), spark.range(1)).first().prediction
+        return predict(load_model(spark, path), spark.range(1)).first().prediction
+
+    def stopped_save(minutes: int, complete_writes: int) -> None:
+        """Stop with one folder left without its stages, after that many folders were written whole."""
+        writes = iter([True] * complete_writes + [False])
 
+        def write_metrics(_metrics, folder):
+            if not next(writes):
+                Path(folder).with_name("stages").rename(folder)
+                raise RuntimeError("stopped here")
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped here"):
+            patch.setattr("meterline.sources.models.write_parquet", write_metrics)
+            save_model(spark, constant_model(minutes), path, spark.range(1))
+
+    stopped_save(1, complete_writes=0)
     with pytest.raises(FileNotFoundError):
         served()
-    constant_model(1).write().overwrite().save(str(tmp_path))
-    assert served() == 1
-    save_model(spark, constant_model(2), tmp_path)
-    with stop_at(files, "write_note"):
-        save_model(spark, constant_model(3), tmp_path)
-    assert served() == 2
-    save_model(spark, constant_model(4), tmp_path)
-    assert served() == 4
+    save_model(spark, constant_model(2), path)
+    for minutes, complete_writes, expected in [(3, 0, 2), (4, 1, 4), (5, 0, 4)]:
+        stopped_save(minutes, complete_writes)
+        assert served() == expected
+    save_model(spark, constant_model(6), path)
+    assert served() == 6
+
+
+def test_a_folder_with_other_content_is_not_replaced_by_a_model(spark, tmp_path):
+    write_file(tmp_path / "silver" / "a.parquet", [trip()])
+    with pytest.raises(ValueError, match="not a model folder"):
+        save_model(spark, constant_model(1), tmp_path)
+
+
+def test_each_release_is_what_the_standard_loader_serves(spark, small_data):
+    scored = models.model_release(spark, small_data, QUICK).toPandas()
+    assert scored.fitted_estimate.equals(scored.served_estimate) and np.isfinite(scored.served_estimate).all()
+    releases = scored.pivot(index="request_id", columns="release_no", values="served_estimate")
+    assert len(releases) == inputs.valid_requests(spark, small_data).count()
+    assert (releases[1] != releases[2]).mean() > 0.9
+
+
+def test_a_trial_with_other_settings_does_not_become_the_serving_model(spark, small_data, model_path):
+    models.duration_model_train(spark, small_data, Boosting(trees=1))
+    assert load_model(spark, model_path).stages[-1].getNumTrees == 50
 
 
 def test_loaded_model_scores_new_trips_the_same(spark, small_data):
@@ -256,3 +302,53 @@ def test_retrained_model_serves_only_if_it_proves_better(spark, silver, tmp_path
     [serving] = (row for row in results if row.serving)
     assert serving.candidate == winner
     assert load_metrics(spark, tmp_path).first().train_rows == serving.train_rows
+
+
+def test_refresh_query_reports_its_layers(spark, small_data, silver):
+    report = models.medallion_refresh(spark, small_data, QUICK).first()
+    assert report.raw_rows == report.bronze_rows == tables.trips(spark, small_data).count()
+    assert_sound_report(report, silver.count())
+
+
+def test_tuning_query_selects_the_setting_with_the_least_error(spark, small_data):
+    trials = models.model_tuning(spark, small_data, tree_counts=(1, 2)).toPandas()
+    assert list(zip(trials.max_depth, trials.trees)) == [(3, 1), (3, 2), (5, 1), (5, 2)]
+    assert list(trials.index[trials.selected]) == list(trials.test_rmse.dropna().index) == [trials.cv_rmse.idxmin()]
+
+
+def test_promotion_query_serves_the_more_accurate_candidate(spark, small_data):
+    results = models.model_promotion(spark, small_data, QUICK).toPandas().set_index("candidate")
+    assert results.train_rows["retrained"] > results.train_rows["current"] and results.test_rows.nunique() == 1
+    assert list(results.index[results.serving]) == [results.rmse.idxmin()]
+
+
+def test_pretrip_query_scores_every_trip_of_a_city_with_very_many_zones(spark, tmp_path):
+    rides = [trip(pulocationid=n, trip_distance=1.0 + n % 9, seconds=300 * (1 + n % 9)) for n in range(10_050)]
+    write_file(Path(tables.path(tmp_path, tables.TRIPS)), rides)
+    scored = models.pretrip_model(spark, str(tmp_path), QUICK).toPandas()
+    assert len(scored) == len(rides) and holdout_gain(scored) <= 0.1
+
+
+def test_traffic_forecast_beats_each_zones_mean(spark, large_data):
+    hours = models.traffic_forecast(spark, large_data).toPandas()
+    zones = hours.groupby("pulocationid")
+    assert set(zones.size()) == {168} and hours.forecast_trips.sum() == pytest.approx(hours.trips.sum(), rel=0.3)
+    assert ((hours.forecast_trips - hours.trips) ** 2).sum() <= 0.8 * (zones.trips.var(ddof=0) * 168).sum()
+
+    past = inputs.silver(spark, large_data).where("tpep_pickup_datetime < '2025-03-25'").groupBy("pulocationid")
+    usual = hours.pulocationid.map(dict(past.agg(F.expr("60 * sum(trip_distance) / sum(trip_duration)")).collect()))
+    ours, plain = ((hours.trips * (speed - hours.speed_mph).abs()).sum() for speed in (hours.forecast_speed, usual))
+    assert ours <= 0.9 * plain
+
+
+def test_traffic_forecast_sees_nothing_from_the_cutoff_on(spark):
+    cutoff = datetime(2025, 3, 9, 1)
+    past = [trip(datetime(2025, 3, 2, 2, 30)), trip(datetime(2025, 3, 9, 0, 59, 59, 999_999), pulocationid=11)]
+    later = [trip(datetime(2025, 3, 9, 2, 30), seconds=300), trip(cutoff, pulocationid=12)]
+    later.append(trip(datetime(2025, 3, 16, 1)))
+    blind, full = (forecast_traffic(clean_trips(frame(spark, rows)), cutoff) for rows in (past, past + later))
+    assert_same_rows(blind.drop("trips", "speed_mph"), full.drop("trips", "speed_mph"))
+    [happened] = full.where("trips > 0").collect()
+    # The zone had one trip in the week before, and the city had half of its trips in this hour.
+    assert happened[:2] == (10, datetime(2025, 3, 9, 2)) and happened[2:] == pytest.approx((1, 24, 0.5, 12))
+    assert forecast_traffic(clean_trips(frame(spark, later)), cutoff).isEmpty()

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from meterline.jobs.silver import merge_trips
 from meterline.operators.lineage import latest_trip_versions
+from meterline.operators.ordering import number_rows
 from meterline.plans import cleaning, features, profiles, quality, reports, serving, storage
 from meterline.sources import tables
-from tests.support import physical_plan
+from tests.support import frame, physical_plan, trip, written_plans
 
 # Queries that read their table once, with the number of shuffles each may use.
 SINGLE_SCAN = [
@@ -25,6 +27,7 @@ SINGLE_SCAN = [
     (quality.column_histograms, 1),
     (quality.duplicate_trips, 1),
     (quality.fare_reversals, 1),
+    (quality.silver_settled, 1),
     (reports.payment_analysis, 1),
     (reports.duration_cube, 2),
     (reports.daily_trend, 2),
@@ -63,3 +66,25 @@ def test_request_bodies_are_parsed_once_and_not_shuffled(spark, small_data):
 def test_versions_of_a_trip_are_reduced_before_the_shuffle(spark, small_data):
     plan = physical_plan(latest_trip_versions(tables.loads(spark, small_data)))
     assert re.search(r"WindowGroupLimit .* Partial", plan[plan.index("Exchange") :])
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    with written_plans() as plans:
+        plans.append(physical_plan(number_rows(spark.range(100).selectExpr("-id as place"), ["place"], "serial")))
+    assert "".join(plans).count("Exchange rangepartitioning") == 1 and "Exchange hash" not in "".join(plans)
+
+
+def test_log_report_shuffles_only_band_counts_and_the_rows_of_chosen_bands(spark, small_data):
+    with written_plans() as plans:
+        plans.append(physical_plan(serving.prediction_log_report(spark, small_data)))
+    counting, ranking = (plan[plan.rindex("Exchange hash") :] for plan in plans if "predicted_trip_duration" in plan)
+    assert re.search(r"Exchange hashpartitioning\(_cell#\d+, \d+\)", counting) and "BroadcastHashJoin" in ranking
+
+
+def test_a_merge_keeps_the_other_stored_trips_out_of_its_window(spark, tmp_path):
+    merge_trips(frame(spark, [trip(), trip(vendorid=1)]), tmp_path)
+    with written_plans() as plans:
+        merge_trips(frame(spark, [trip(tip_amount=9.0)]), tmp_path)
+    _, changes, staged, _ = plans
+    assert re.search("BroadcastHashJoin .*LeftSemi", changes[changes.index("Exchange hash") :])
+    assert "Window" not in staged and "- Exchange " not in staged

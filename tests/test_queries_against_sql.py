@@ -74,6 +74,8 @@ QUERIES = [
     (serving.request_field_errors, serving.FIELD_ERRORS_SQL),
     (serving.request_coverage, serving.REQUEST_COVERAGE_SQL),
     (serving.prediction_log_report, serving.PREDICTION_SUMMARY_SQL),
+    (serving.served_accuracy, serving.SERVED_ACCURACY_SQL),
+    (serving.request_trip_gaps, serving.FEATURE_GAPS_SQL),
     (streams.stream_silver_clean, storage.LOADED_SILVER_SQL),
     (streams.stream_trip_dedup, streams.DISTINCT_RECORDS_SQL),
     (streams.stream_reports, streams.RUNNING_REPORTS_SQL),

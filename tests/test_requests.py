@@ -80,3 +80,12 @@ def test_randomly_damaged_bodies(spark):
 def test_repeated_deliveries_count_once_and_retries_separately(spark):
     checked = validate_requests(frame(spark, [call(1), call(1), call(2)], REQUEST))
     assert sorted(row.request_id for row in checked.collect()) == [1, 2]
+
+
+def test_bodies_beyond_the_parsers_limits_are_set_aside(spark):
+    def with_extras(digits: int, levels: int, letters: int) -> str:
+        return f'{body()[:-1]}, "{"n" * letters}": {"[" * levels}{"1" * digits}{"]" * levels}}}'
+
+    sizes = [(990, 990, 49_000), (1_200, 1, 1), (1, 1_100, 1), (1, 1, 60_000)]
+    requests = frame(spark, ({**call(n), "body": with_extras(*size)} for n, size in enumerate(sizes)), REQUEST)
+    assert [row.is_valid for row in validate_requests(requests).orderBy("request_id").collect()] == [True, *[False] * 3]

@@ -21,9 +21,22 @@ from meterline.plans import inputs, models, streams
 from meterline.plans import serving as serving_queries
 from meterline.schemas import BRONZE, PREDICTION, REQUEST
 from meterline.sources import tables
+from meterline.sources.database import JdbcDatabase, scratch_database
 from meterline.sources.incremental import Staging
 from meterline.streaming.requests import score_arrivals
-from tests.support import Landing, assert_same_rows, call, data_files, frame, loaded, records, stop_at, utc
+from tests.support import (
+    Landing,
+    assert_same_rows,
+    call,
+    data_files,
+    frame,
+    loaded,
+    records,
+    scratch_names,
+    stop_at,
+    utc,
+    written_plans,
+)
 
 NOON = utc(2025, 4, 1, 12)
 CALLS = [
@@ -195,3 +208,53 @@ def test_contributions_are_shapley_values(spark):
     expected = [[shapley(vector, name) for name in spec.inputs] for vector in vectors]
     np.testing.assert_allclose(explained[[f"{name}_contribution" for name in spec.inputs]], expected, atol=1e-9)
     assert explained.base_value[0] == pytest.approx(rows.toPandas().y.mean())
+
+
+def test_contributions_of_a_deep_model_add_up(spark):
+    spec = FeatureSpec(["x", "z"], ["code"], "y")
+    rows = spark.range(3000).selectExpr(
+        "id % 31 * 1D as x", "id % 29 * 1D as z", "int(id % 3) as code", "x * z + code as y"
+    )
+    model = fit_boosted(rows, spec, Boosting(trees=2, max_depth=10))
+    assert model.stages[-1].trees[0].depth == 10
+    explained = explain.explain(model, rows).toPandas()
+    total = explained.base_value + explained.filter(like="_contribution").sum(axis=1)
+    np.testing.assert_allclose(total, explained.prediction, atol=1e-9)
+
+
+def test_scoring_writes_a_request_three_times_checks_it_once_and_leaves_no_scratch(spark, model, outputs):
+    answer_requests(frame(spark, CALLS[1:3], REQUEST), model, *outputs)
+    before = scratch_names(spark)
+    with written_plans() as plans:
+        answer_requests(frame(spark, CALLS, REQUEST), model, *outputs)
+    assert sum("trip_distance" in plan for plan in plans) == 3
+    assert "".join(plans).count("LeftAnti") == 1 and scratch_names(spark) == before
+
+
+def test_each_estimate_reaches_the_database_once_even_after_a_stop(spark, model_path, outputs):
+    database = scratch_database(spark)
+    old = dict(zip(PREDICTION.names, (40, 0.1 + 0.2, 1.0, utc(2025, 3, 9, 2, 30, 0, 1))))
+    database.replace(frame(spark, [old], PREDICTION), serving.LOG_TABLE)
+
+    def score(calls):
+        stored = serving.score_into_table(frame(spark, calls, REQUEST), model_path, *outputs, database)
+        return records(stored.orderBy("id"))
+
+    with stop_at(JdbcDatabase, "_execute"):
+        score(CALLS[1:])
+    table = score(CALLS)
+    assert [row["id"] for row in table] == [40, 41, 42, 43] and table[0] == old
+    assert_same_rows(table[1:], PredictionLog(spark, outputs[0]).read().select(*PREDICTION.names))
+    assert score(CALLS) == table
+
+
+def test_publishing_query_continues_the_ids_and_can_be_repeated(spark, small_data, expected_estimates, monkeypatch):
+    monkeypatch.setenv("DATABASE_ADDRESS", scratch_database(spark).url)
+    first, second = (records(serving_queries.prediction_log_publish(spark, small_data).orderBy("id")) for _ in range(2))
+    earlier = records(tables.predictions(spark, small_data).orderBy("id"))
+    assert first == second and first[: len(earlier)] == earlier
+
+    received = {row["request_id"]: row["received_at"] for row in records(tables.requests(spark, small_data))}
+    in_order = sorted(expected_estimates, key=lambda row: (received[row["request_id"]], row["request_id"]))
+    added = [(row["id"], row["predicted_trip_duration"]) for row in first[len(earlier) :]]
+    assert added == list(enumerate((row["estimated_duration"] for row in in_order), earlier[-1]["id"] + 1))

@@ -11,19 +11,21 @@ from meterline import schemas
 from meterline.jobs import bronze, refresh, silver, training
 from meterline.ml.features import FeatureSpec
 from meterline.plans import storage
-from meterline.session import temporary_settings
-from meterline.sources import scratch, tables
+from meterline.sources import files, scratch, tables
 from meterline.sources.database import FolderDatabase, JdbcDatabase, database_from_environment, scratch_database
 from meterline.sources.parquet import read_parquet, write_parquet
 from tests.support import (
+    ARCHIVE,
     INF,
     NAN,
+    archived,
     assert_same_rows,
     data_files,
     frame,
     loaded,
     physical_plan,
     records,
+    temporary_settings,
     trip,
     utc,
     write_file,
@@ -62,6 +64,28 @@ def test_bronze_reads_mixed_case_names_and_wide_codes(spark, tmp_path):
     assert_same_rows(stored.select(*schemas.TRIP.names), [trip()] * 2)
 
 
+def test_bronze_conforms_older_files_and_carries_added_columns(spark, tmp_path):
+    write_file(tmp_path / "raw" / "current [1].parquet", [trip()])
+    write_file(tmp_path / "raw" / "no-fee.parquet", [trip()], schemas.TRIP[:-1])
+    write_file(tmp_path / "raw" / "old.parquet", [archived(), archived(passenger_count=1.5)], ARCHIVE)
+    write_file(tmp_path / "raw" / "new.parquet", [trip(note="x")], schemas.layout(schemas.TRIP, note=schemas.TEXT))
+    stored = bronze.ingest(spark, tmp_path / "raw", tmp_path / "bronze")
+    extras = Counter(map(tuple, stored.select("note", "lost_values").collect()))
+    assert extras == {(None, None): 2, ("x", None): 1, (None, 0): 1, (None, 1): 1}
+    cleaned = silver.refresh_dataset(spark, tmp_path / "bronze", tmp_path / "silver")
+    assert_same_rows(cleaned.drop(*schemas.DERIVED.names), [trip()] * 4)
+
+
+def test_a_file_that_lacks_a_column_is_refused_by_name_before_bronze_is_touched(spark, tmp_path):
+    write_file(tmp_path / "raw" / "whole.parquet", [trip()])
+    bronze.ingest(spark, tmp_path / "raw", tmp_path / "bronze")
+    before = data_files(tmp_path / "bronze")
+    write_file(tmp_path / "raw" / "short.parquet", [trip()], schemas.TRIP[1:])
+    with pytest.raises(ValueError, match=r"short\.parquet.*lacks vendorid"):
+        bronze.ingest(spark, tmp_path / "raw", tmp_path / "bronze")
+    assert data_files(tmp_path / "bronze") == before
+
+
 @pytest.mark.parametrize("target", ["raw", "", "raw/inside", "other/../raw/"])
 def test_a_job_never_overwrites_its_own_input(spark, tmp_path, target):
     write_file(tmp_path / "raw" / "a.parquet", [trip()])
@@ -139,12 +163,48 @@ def test_divided_read_neither_loses_nor_doubles_rows(spark, database):
     divided = database.read(spark, "amounts", split_by="AMOUNT")
     assert divided.rdd.getNumPartitions() == database.connections
     assert_same_rows(divided, rows)
-    database.append(rows, "amounts")
-    assert divided.count() == 200
+
+
+def test_divided_read_is_even_for_skewed_and_infinite_values(spark, database):
+    rows = spark.range(4000).selectExpr("nvl(get(array('inf', '-inf', 'nan'), id), exp(id / 1000)) as minutes")
+    database.replace(rows, "skewed")
+    divided = database.read(spark, "skewed", split_by="minutes")
+    sizes = [row[1] for row in divided.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == database.connections and max(sizes) < 1.2 * 4000 / database.connections
+    assert_same_rows(divided, rows)
+    assert JdbcDatabase(database.url).read(spark, "skewed").dtypes == [("minutes", "double")]
+
+
+def test_rows_are_computed_once_at_full_width_whatever_the_connections(spark, database):
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        tasks.add(1)
+        return batches
+
+    rows = spark.range(0, 40, 1, 20).mapInArrow(counted, "id bigint").withColumn("task", F.spark_partition_id())
+    JdbcDatabase(database.url, connections=2).replace(rows, "wide")
+    assert tasks.value == database.read(spark, "wide").select("task").distinct().count() == 20
+
+
+@pytest.mark.parametrize("kind", ["jdbc", "folder"])
+def test_appending_adds_only_missing_keys(spark, database, tmp_path, kind):
+    target = database if kind == "jdbc" else FolderDatabase(str(tmp_path))
+    for run, ids in enumerate([(0, 3), (0, 3), (2, 5)]):
+        target.append_missing(spark.range(*ids).withColumn("run", F.lit(run)), "appended", "id")
+    assert sorted(target.read(spark, "appended").collect()) == [(0, 0), (1, 0), (2, 0), (3, 2), (4, 2)]
+    assert target.greatest(spark, "appended", "ID") == 4
+
+
+def test_table_queries_use_the_configured_database_and_tables_of_their_own(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setenv("DATABASE_ADDRESS", str(tmp_path))
+    storage.jdbc_sink(spark, small_data)
+    storage.jdbc_scan(spark, small_data)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["meterline_duration_cube", "meterline_log_copy"]
 
 
 def test_features_are_chosen_in_the_database_in_any_case(spark, database):
-    database.replace(frame(spark, [trip()] * 2).withColumn("pickuphour", F.lit(7)), "trips")
+    database.replace(frame(spark, [trip()] * 2).withColumn(silver.SPLIT_COLUMN, F.lit(7.0)), "trips")
     features = training.load_features(spark, database, "trips", FeatureSpec(["Airport_fee"], ["RatecodeID"], "EXTRA"))
     assert list(map(tuple, features.collect())) == [(0.0, 1, 1.0)] * 2
     assert "fare_amount" not in physical_plan(features)
@@ -170,6 +230,7 @@ def test_database_settings_come_from_the_environment():
     assert "not-a-secret" not in repr(postgres)
     assert database_from_environment({"DATABASE_ADDRESS": "hdfs:///lake"}) == FolderDatabase("hdfs:///lake")
     assert database_from_environment(login) is None
+    assert database_from_environment({"DATABASE_ADDRESS": "jdbc:x", "DATABASE_CONNECTIONS": "64"}).connections == 64
     with pytest.raises(ValueError, match="DATABASE_NAME"):
         database_from_environment({"DATABASE_HOST": "db"})
 
@@ -180,3 +241,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_root(SimpleNamespace(conf=named, sparkContext=context)) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_scratch_results_are_discarded(spark, tmp_path):
+    own, given = scratch.materialize(spark.range(3)), write_parquet(spark.range(3), tmp_path / "given")
+    own_file = own.inputFiles()[0]
+    scratch.discard(own, given)
+    assert not files.exists(spark, own_file) and given.count() == 3

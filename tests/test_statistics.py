@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 
 from meterline.operators import association, ordering, profiling, reports, trimming
 from meterline.operators.joins import lookup_join
-from meterline.operators.quantiles import quantiles_of_counts, value_counts
+from meterline.operators.quantiles import quantiles_by_bands, quantiles_of_counts, value_counts
 from meterline.plans import inputs, profiles, quality
+from meterline.plans import reports as report_queries
 from meterline.schemas import DOUBLE, INT, PREDICTION, TRIP, layout
-from meterline.session import temporary_settings
-from tests.support import INF, NAN, assert_same_rows, duckdb_over, frame, physical_plan, records, trip, utc
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    duckdb_over,
+    frame,
+    physical_plan,
+    records,
+    temporary_settings,
+    trip,
+    utc,
+)
 
 PAIRS = layout(key=INT, value=DOUBLE)
 SPEEDS = layout(pickuphour=INT, trip_distance=DOUBLE, trip_duration=DOUBLE)
@@ -175,3 +186,50 @@ def test_log_summary_counts_unusable_estimates_as_implausible(spark):
 
 def test_hourly_report_is_in_order(silver):
     assert [row.pickuphour for row in reports.duration_by_hour(silver).collect()] == list(range(24))
+
+
+def test_sorted_report_is_in_order_of_its_key(spark, small_data, many_ranges):
+    keys = [row.payment_type for row in report_queries.sort_by(spark, small_data).collect()]
+    assert len(keys) > 2 and keys == sorted(keys)
+
+
+EXTREME_COLUMNS = {
+    "one_huge": [1.0, 2.0, 0.0, 1e200, 3.0, 1.5],
+    "all_huge": [1.7e308, 1.1e308, 1.6e308, 1.2e308, 0.9e308, 1e308],
+    "tiny": [0.0, 0.0, 3e-310, 1e-300, 4e-300, -2e-300],
+    "across_units": [2.0**399, 2.0**401, -(2.0**400), 1.0, 2.0**398, 0.0],
+    "usual": [3.0, 1.0, 4.0, 1.0, 5.0, 9.0],
+}
+
+
+def exact_correlation(first: list[float], second: list[float]) -> float:
+    a, b = ([Fraction(x) - sum(map(Fraction, side)) / len(side) for x in side] for side in (first, second))
+    joint = sum(x * y for x, y in zip(a, b))
+    return math.sqrt(joint**2 / sum(x * x for x in a) / sum(y * y for y in b)) * (1 if joint > 0 else -1)
+
+
+def test_descriptions_are_right_for_values_whose_squares_overflow_or_vanish(spark):
+    for row in profiling.describe(columns_frame(spark, **EXTREME_COLUMNS)).collect():
+        values = EXTREME_COLUMNS[row.column_name]
+        expected = statistics.mean(values), statistics.stdev(values)
+        assert (row.mean_value, row.stddev_value) == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def test_correlations_are_right_for_values_whose_squares_overflow_or_vanish(spark):
+    rows, names = columns_frame(spark, **EXTREME_COLUMNS).repartition(2), list(EXTREME_COLUMNS)
+    expected = {(a, b): exact_correlation(EXTREME_COLUMNS[a], EXTREME_COLUMNS[b]) for a in names for b in names}
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        matrix = association.correlation_matrix(rows, names).collect()
+    assert {(a, b): value for a, b, value in matrix} == pytest.approx(expected, abs=1e-12)
+    for label in ("usual", "one_huge"):
+        ranked = dict(association.target_correlation(rows, names, label)["column_name", "correlation"].collect())
+        assert ranked == pytest.approx({name: expected[name, label] for name in names}, abs=1e-12)
+
+
+def test_banded_quantiles_equal_those_of_all_value_counts(spark, many_ranges):
+    value = "case when id % 50 = 0 then null when id % 7 = 0 then 0D else (id % 3 - 1) * exp(id % 997 / 40) end"
+    rows = spark.range(0, 9000, 1, 5).selectExpr("nullif(id % 50 % 4, 3) as key", f"{value} as value")
+    rows = rows.union(spark.createDataFrame([(9, None), (8, -1e308), (8, 1e308)], rows.schema))
+    shares = {"least": 0, "p7": 0.07, "median": 0.5, "p95": 0.95, "greatest": 1}
+    counted = quantiles_of_counts(value_counts(rows, ["key"], "value"), ["key"], "value", shares)
+    assert_same_rows(quantiles_by_bands(rows, ["key"], "value", shares, {}), counted)

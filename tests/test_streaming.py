@@ -7,9 +7,24 @@ import pytest
 
 from meterline import schemas
 from meterline.operators.cleaning import clean_trips
+from meterline.plans import streams
+from meterline.sources import incremental, tables
 from meterline.sources.parquet import read_parquet
 from meterline.streaming import reports, requests, trips
-from tests.support import NAN, Landing, assert_same_rows, call, frame, loaded, records, trip, utc
+from tests.support import (
+    NAN,
+    Landing,
+    assert_same_rows,
+    call,
+    data_files,
+    frame,
+    loaded,
+    records,
+    scratch_names,
+    trip,
+    utc,
+    write_file,
+)
 
 APRIL, WEEKS_LATE, FAR_FUTURE = datetime(2025, 4, 1, 8, 5), datetime(2025, 3, 9, 2, 30), datetime(2099, 1, 1)
 
@@ -99,3 +114,34 @@ def test_request_windows_reach_across_midnight_and_count_requests_once(spark, st
             counts = {"requests": len(inside), "invalid_requests": invalid, "invalid_pct": 100 * invalid / len(inside)}
             expected.append({"window_start": start, **counts})
     assert_same_rows(requests.window_store(spark, store).read().drop("window_date"), expected)
+
+
+def test_ingestion_query_stores_every_raw_trip(spark, awkward_data, empty_data):
+    stored = streams.stream_bronze_ingest(spark, awkward_data)
+    assert_same_rows(stored.select(*schemas.TRIP.names), tables.trips(spark, awkward_data))
+    [load] = stored.select(*schemas.LINEAGE.names).distinct().collect()
+    assert load.ingestion_timestamp and load.source_file.endswith("/taxi_trips.parquet")
+    assert streams.stream_bronze_ingest(spark, empty_data).isEmpty()
+
+
+def test_other_layouts_are_conformed_carried_or_refused_by_name(spark, tmp_path, store):
+    feed = Landing(tmp_path, schemas.TRIP).feed
+    write_file(tmp_path / "landing" / "no fee [1].parquet", [trip()], schemas.TRIP[:-1])
+    write_file(tmp_path / "landing" / "new.parquet", [trip(note="x")], schemas.layout(schemas.TRIP, note=schemas.TEXT))
+    trips.ingest_bronze(spark, feed, store).awaitTermination()
+    write_file(tmp_path / "landing" / "short.parquet", [trip()], schemas.TRIP[1:])
+    with pytest.raises(Exception, match=r"short\.parquet.*lacks vendorid"):
+        trips.ingest_bronze(spark, feed, store).awaitTermination()
+    stored = spark.read.option("mergeSchema", True).parquet(str(store)).drop(*schemas.LINEAGE.names)
+    assert_same_rows(stored, [trip(note=None), trip(note="x")])
+
+
+def test_neither_scratch_space_nor_small_files_pile_up(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(incremental, "PREFILTER_FROM_BYTES", 0)
+    monkeypatch.setattr(incremental, "COMPACT_FROM_FILES", 3)
+    landing, before = Landing(tmp_path, schemas.TRIP), scratch_names(spark)
+    for batch in range(10):
+        landing.land([trip(vendorid=batch), trip(vendorid=0)])
+    trips.deduplicate(spark, landing.feed, store).awaitTermination()
+    assert scratch_names(spark) == before and len(data_files(store)) <= 4
+    assert sorted(row.vendorid for row in trips.distinct_store(spark, store).read().collect()) == list(range(10))
