@@ -2,7 +2,7 @@
 
 The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and share these rules:
 
-- A null text counts as empty, and an empty table gives an empty result. Texts are never shortened.
+- A null text counts as empty and stays null. An empty table gives an empty result. Texts are read whole.
 - Rows with the same ``doc_id`` and text are one document listed several times. Each row gets that document's
   result, and they are not copies of each other.
 - Rows with the same ``doc_id`` and different texts are different documents. Where order matters, a hash of the text

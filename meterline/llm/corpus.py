@@ -26,9 +26,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     if missing := {"doc_id", "text"}.difference(names):
         raise ValueError(f"the documents lack the columns {sorted(missing)}")
     doc_id = F.col(carried[names.index("doc_id")]).cast("long")
-    text = F.coalesce(F.col(carried[names.index("text")]).cast("string"), F.lit(""))
+    given = F.col(carried[names.index("text")]).cast("string")
+    text = F.coalesce(given, F.lit(""))
     key = [F.coalesce(doc_id, F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("variant")]
-    return docs.toDF(*carried).select(*key, doc_id.alias("doc_id"), text.alias("text"), *carried)
+    named = [doc_id.alias("doc_id"), text.alias("text"), given.isNotNull().alias("has_text")]
+    return docs.toDF(*carried).select(*key, *named, *carried)
 
 
 def compactly_keyed(docs: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def restored(rows: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
     """The columns of ``docs`` out of its keyed ``rows``, with ``outputs`` replacing or following them."""
     names = [name.lower() for name in docs.columns]
     # Taking the text from the keyed column lets Spark drop the carried one before any shuffle.
-    current = {"text": F.col("text"), **outputs}
+    current = {**outputs, "text": F.when(F.col("has_text"), outputs.get("text", F.col("text")))}
     own = [current.get(name.lower(), F.col(f"carried_{index}")).alias(name) for index, name in enumerate(docs.columns)]
     return rows.select(*own, *(column.alias(name) for name, column in outputs.items() if name not in names))
 

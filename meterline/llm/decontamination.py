@@ -127,7 +127,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Every row, plus ``contaminated``, the number ``n_items`` that it overlaps, and its ``longest_overlap``.
 
-    A null or empty text is clean and comes back empty. Repeated items count once, items without text not at all,
+    A null or empty text is clean. Repeated items count once, items without text not at all,
     and an empty benchmark leaves everything clean. Other columns are passed on; repeated rows get equal results.
     """
     rows = keyed(docs)

@@ -96,7 +96,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     The first occurrence of a chunk, by ``doc_id`` and then by line, stays. So does any chunk with fewer than two
     non-blank lines. Hashes only find suspects; a chunk goes if its bytes equal the first one's. A null or empty
-    text comes back empty, with no lines. Other columns are passed on, and repeated rows get equal results.
+    text has no lines and is unchanged. Other columns are passed on, and repeated rows get equal results.
     """
     rows = keyed(docs)
     marked = with_findings(rows, _later_copies(rows, _suspects(rows, chunking)), "left")

@@ -215,8 +215,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row, plus its ``score`` from 0 to 1 and ``line_scores``, one for each non-blank line. Nothing is shuffled.
 
-    A null, empty or blank text has no lines and a score of 0, and a null comes back empty. Other columns are passed
-    on, and repeated rows get equal results.
+    A null, empty or blank text has no lines and a score of 0. Other columns are passed on, and repeated rows get equal
+    results.
     """
     scored = keyed(docs).withColumn("scored", text_udf(model.scores, "score double, lines array<double>")("text"))
     return restored(scored, docs, score=F.col("scored.score"), line_scores=F.col("scored.lines"))

@@ -96,7 +96,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word windows that also start earlier."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     cleaned = remove_repeated_passages(texts(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
 

@@ -131,7 +131,7 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     A span has ``start`` and ``end`` (code points from 0, the end excluded), ``kind``, ``role`` and ``weak``. Matches
     of a kind are leftmost and do not overlap. Strong ones are always reported. A weak one needs a complementary part
     at most ``reach`` characters away, and is left out if a strong one has the same span. A null or empty text has no
-    spans and comes back empty. Other columns are passed on, and repeated rows get equal results.
+    spans. Other columns are passed on, and repeated rows get equal results.
     """
     rows = keyed(docs)
     found = with_findings(rows, _findings(rows, detectors, reach), "left")

@@ -94,7 +94,7 @@ def remove_repeated_passages(
     from 0) and ``longest_repeat``: the greatest of ``window``, twice that and so on at which the document shares a
     passage with any other place, or 0. It tells copied articles from boilerplate; ``longest`` ends the doubling early.
 
-    A null or empty text has no words and comes back empty, and one shorter than the window loses nothing. Other
+    A null or empty text has no words and is unchanged, and one shorter than the window loses nothing. Other
     columns are passed on, and repeated rows get equal results.
     """
     if window < 1:

@@ -31,7 +31,7 @@ def brute_force(rows, window=2, radius=1):
             if chunk not in seen or sum(bool(line.encode().strip()) for line in chunk) < 2:
                 kept += chunk
             seen.add(chunk)
-        results[doc_id] = "\n".join(kept), len(lines), len(lines) - len(kept)
+        results[doc_id] = text and "\n".join(kept), len(lines), len(lines) - len(kept)
     return Counter((doc_id, *results[doc_id]) for doc_id, _ in rows)
 
 

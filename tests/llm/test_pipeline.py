@@ -41,7 +41,7 @@ def test_each_stage_removes_what_was_planted_for_it(stage_results):
     left = [bag(docs.where("doc_id > 2000 or doc_id is null"), "doc_id") for docs in stage_results.values()]
     removed = [sorted(doc_id for (doc_id,) in before - after) for before, after in zip(left, left[1:])]
     assert removed == [[2006, 2007], [2004], [2001, 2002], [2005], []]
-    assert left[-2] == Counter([(2001,), (None,)])
+    assert left[-2] == Counter([(2001,), (2003,), (None,)])
 
 
 def test_filtering_stages_keep_the_columns_and_most_documents(stage_results):

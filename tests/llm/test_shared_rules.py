@@ -46,8 +46,7 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, name):
     result = OPERATORS[name](docs)
     assert result.columns[: len(docs.columns)] == docs.columns
     rows = result.collect()
-    passed = Counter((row.doc_id, row.text or "", *row[2 : len(docs.columns)]) for row in rows)
-    assert passed == bag(docs.fillna("", "text").toDF(*map(str, range(len(docs.columns)))))
+    assert Counter(row[: len(docs.columns)] for row in rows) == Counter(map(tuple, docs.collect()))
     assert len({str(row) for row in rows}) == len(set(ROWS))
 
 
