@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
 it kept. All but the last return the columns of ``docs``.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT`` writes one row per training sequence.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +15,10 @@ from meterline.llm.corpus import kept_where, stored
 from meterline.llm.decontamination import flag_contamination
 from meterline.llm.jaccard_join import near_duplicate_groups
 from meterline.llm.line_dedup import remove_repeated_chunks
-from meterline.llm.packing import pack_documents
+from meterline.llm.packing import assemble_sequences, pack_documents
 from meterline.llm.quality import score_quality
 from meterline.llm.queries import GOOD_SCORE, quality_model, table, tokenizer_file
+from meterline.session import build_session
 from meterline.sources.scratch import discard
 
 
@@ -26,7 +31,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without chunks of lines that occurred earlier, with any ``n_chars`` brought up to date.
 
-    A document that loses all its lines goes. One that had none stays, with an empty text.
+    A document that loses all its lines goes. One that had none stays as it is.
     """
     cleaned = kept_where(docs, remove_repeated_chunks, F.expr("n_lines_removed = 0 or n_lines_removed < n_lines"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
@@ -69,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         spent, docs = docs, stored(stage(spark, docs, sf_dir))
         discard(spent)
     return docs
+
+
+def main() -> None:
+    """Run the stages and store the sequences."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
