@@ -3,7 +3,7 @@
 A tree sees a number only through the bin it falls in, and under squared error it needs only the count and mean
 label of rows that it cannot tell apart. So the trips are grouped once into cells, one per combination of bins and
 categories, and Spark ML boosts on the cells with their counts as weights. That gives the trees of the binned rows,
-but the 250 passes of a fit run over a table whose size is bounded by the bins, not by the number of trips.
+and the 250 passes of a fit run over a table that grows more slowly than the trips do.
 """
 
 import math
