@@ -161,7 +161,7 @@ class ParquetTable:
 
         self._finish_rewrite()
         if folders := list(filter(is_cluttered, self._folders_of(rows))):
-            self._rewrite(self._scan(folders))
+            self._rewrite(self._scan(folders).hint("rebalance", *self.partition_by))
 
     def _rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by way of staging, as a stop between removing one and writing it anew would lose rows."""
