@@ -87,21 +87,26 @@ def _hopeful_sets(similarity: Similarity, texts: pa.Array, shared: pa.Array) ->
     return structs(size=sizes, digest=pa.array(digests, pa.binary()), elements=elements)
 
 
-def _outer_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``region`` of each ``node`` that can have a link.
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each ``node``, as its ``sign`` rows, except those that no other set holds.
 
     With the shingles of all sets ordered from rare to common, two linked sets share one among the first few of each.
-    A region is everything connected in that way, so no link crosses regions and no set lies in two.
     """
     holdings = sets.select("node", "size", F.explode("elements").alias("shingle"))
     counts = stored(holdings.groupBy("shingle").count().where("count > 1"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "shingle"))
     ranked = holdings.join(counts, "shingle", "left").withColumn("rank", rank)
     early = 100 * (F.col("rank") - 1) <= (100 - percent) * F.col("size")
-    prefixes = stored(ranked.where(early & F.col("count").isNotNull()).select("node", "shingle"))
-    firsts = stored(prefixes.groupBy("shingle").agg(F.min("node").alias("first")))
-    stars = connected_components(prefixes.join(firsts, "shingle").select("node", "first"))
-    discard(counts, prefixes, firsts)
+    prefixes = stored(ranked.where(early & F.col("count").isNotNull()).selectExpr("node", "shingle as sign"))
+    discard(counts)
+    return prefixes
+
+
+def _outer_regions(prefixes: DataFrame) -> DataFrame:
+    """The ``region`` of each ``node`` that can have a link: all that shared signs connect, so no link leaves it."""
+    firsts = stored(prefixes.groupBy("sign").agg(F.min("node").alias("first")))
+    stars = connected_components(prefixes.join(firsts, "sign").select("node", "first"))
+    discard(firsts)
     return stars.select("parent", "node").union(stars.select("parent", "parent").distinct()).toDF("region", "node")
 
 
@@ -127,9 +132,10 @@ def _join(rows: DataFrame, similarity: Similarity, every_link: bool) -> _Joined:
     members = stored(described.select(*KEY, "size", "digest").distinct().join(sets["digest", "node"], "digest", "left"))
     discard(shared, described)
 
-    places = _outer_regions(sets, similarity.percent)
-    links = stored(metric_join(sets, places, similarity.percent, every_link, similarity.regions))
-    discard(sets)
+    prefixes = _prefixes(sets, similarity.percent)
+    places = _outer_regions(prefixes)
+    links = stored(metric_join(sets, places, prefixes, similarity.percent, every_link, similarity.regions))
+    discard(sets, prefixes)
     firsts = members.where("node is not null").groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"))
     return _Joined(members.drop("digest"), firsts, links)
 
@@ -138,8 +144,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """Every row, plus ``n_shingles``, ``component_id`` and ``is_first``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, the row's own included, and ``is_first`` marks
-    the one document of each component that comes first. A null, empty or blank text is a component of its own, and
-    a null comes back empty. Other columns are passed on, and repeated rows get equal results.
+    the one document of each component that comes first. A null, empty or blank text is a component of its own.
+    Other columns are passed on, and repeated rows get equal results.
     """
     rows = compactly_keyed(docs)
     members, _, links = _join(rows, similarity, every_link=False)

@@ -172,22 +172,31 @@ def _split(large: DataFrame, join: _Join) -> DataFrame:
     return materialize(paired.applyInArrow(lambda pivots, block: _split_block(join, pivots, block), schema))
 
 
-def _joined_in_blocks(dense: DataFrame, join: _Join) -> DataFrame:
-    """Join regions that pivots cannot split, block against block. Attached sets need not meet each other."""
-    loose, attached = F.ceil("loose_load"), F.greatest(F.ceil(F.col("load") - F.col("loose_load")), F.lit(1))
-    own = F.when(F.col("attached"), loose + _block(attached)).otherwise(_block(loose))
-    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("attached"), loose).otherwise(loose + attached) - 1)
-    meetings = dense.where("loose_load > 0").withColumn("own", own).withColumn("other", F.explode(others))
-    tasks = meetings.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return _joined_in_tasks(tasks, ["region", "low", "high"], join)
-
+def _joined_in_blocks(dense: DataFrame, signs: DataFrame, join: _Join) -> DataFrame:
+    """Join regions that pivots cannot split, block against block.
 
-def metric_join(sets: DataFrame, places: DataFrame, percent: int, every_link: bool, regions: Regions) -> DataFrame:
+    A set goes only to the blocks with which it shares a sign, and attached sets need not meet each other.
+    """
+    loose, attached = F.ceil("loose_load"), F.greatest(F.ceil(F.col("load") - F.col("loose_load")), F.lit(1))
+    # Blocks of attached sets have negative numbers.
+    own = F.when(F.col("attached"), -1 - _block(attached)).otherwise(_block(loose))
+    seated = materialize(dense.where("loose_load > 0").select("region", "node", "elements", own.alias("own")))
+    signed = seated.drop("elements").join(signs, "node")
+    blocks = materialize(signed.select("region", "sign", F.col("own").alias("other")).distinct())
+    meetings = signed.join(blocks, ["region", "sign"]).where("own >= 0 or other >= 0")
+    tasks = meetings.selectExpr("region", "node", "least(own, other) as low", "greatest(own, other) as high").distinct()
+    return _joined_in_tasks(tasks.join(seated, ["region", "node"]), ["region", "low", "high"], join)
+
+
+def metric_join(
+    sets: DataFrame, places: DataFrame, signs: DataFrame, percent: int, every_link: bool, regions: Regions
+) -> DataFrame:
     """The links ``left``, ``right``, ``similarity`` between sets of one region that share ``percent`` of their union.
 
-    ``sets`` has ``node``, ``size`` and non-empty ``elements``; ``places`` has ``region`` and ``node``. A link can
-    come more than once. Unless ``every_link`` is asked for, sets that are already connected are not compared, so a
-    group of near copies costs work in proportion to its size. Rows then only say that two sets are connected.
+    ``sets`` has ``node``, ``size`` and non-empty ``elements``, and ``places`` has ``region`` and ``node``. ``signs``
+    has ``node`` and ``sign``, such that any two linked sets share one. A link can come more than once. Unless
+    ``every_link`` is asked for, sets that are already connected are not compared, so a group of near copies costs
+    work in proportion to its size. Rows then only say that two sets are connected.
     """
     join, links = _Join(percent, every_link, regions), []
     weight = F.greatest(F.lit(1 / regions.sets), F.least(F.col("size") / regions.elements, F.lit(0.5)))
@@ -202,7 +211,7 @@ def metric_join(sets: DataFrame, places: DataFrame, percent: int, every_link: bo
         shrank = F.col("load") < 0.75 * F.col("parent_load")
         splittable, dense = heavy.select(F.count_if(shrank), F.count_if(~shrank)).first()
         if dense:
-            links.append(_joined_in_blocks(members.where(~shrank), join))
+            links.append(_joined_in_blocks(members.where(~shrank), signs, join))
         if not splittable:
             return reduce(DataFrame.union, links).where("left != right")
         split = _split(members.where(shrank), join)

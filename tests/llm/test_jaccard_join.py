@@ -74,7 +74,8 @@ def test_pivots_alone_join_one_region_exactly(spark, percent):
     sets = {node: frozenset(draw.sample(range(node // 2, node // 2 + 14), draw.randint(1, 12))) for node in range(150)}
     records = [(node, len(held), sorted(held), 0) for node, held in sets.items()]
     table = spark.createDataFrame(records, "node bigint, size bigint, elements array<bigint>, region bigint")
-    links = metric_join(table.drop("region"), table.select("region", "node"), percent, True, Regions(6, 60))
+    signs = table.selectExpr("node", "explode(elements) as sign")
+    links = metric_join(table.drop("region"), table.select("region", "node"), signs, percent, True, Regions(6, 60))
     assert {(left, right): value for left, right, value in links.collect()} == all_links(sets, percent)
 
 
