@@ -11,9 +11,9 @@ import numpy as np
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-# A round costs in proportion to the number of distinct lengths, so fewer lengths get more rounds.
-_FEWEST_ROUNDS, _MOST_ROUNDS, _LENGTH_ROUNDS = 12, 60, 25_000
-_UPDATES_PER_ROUND = 100
+# A pricing pass costs in proportion to the number of distinct lengths, so fewer lengths get more passes.
+_FEWEST_PASSES, _MOST_PASSES, _LENGTH_PASSES = 12, 60, 25_000
+_UPDATES_PER_PASS = 100
 _WEIGHT_STEP = 0.0005
 _COMPANION_DRAWS = 8
 _ROUNDING_SHARES = (1.0, 0.97, 0.85)
@@ -76,18 +76,18 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
 
     Each length has a weight, which is multiplied up while the length is covered too rarely and down while too often.
     Its price is the weight times its current shortage. The use of a configuration is multiplied by its total price,
-    so only those worth a whole sequence last. Between rounds, pricing adds those that the current prices favour.
+    so only those worth a whole sequence last. Between updates, pricing adds those that the current prices favour.
     """
     capacity, draw = len(demand) - 1, np.random.default_rng(0)
     prices = weights = np.arange(capacity + 1) / capacity * (demand > 0)
     uses = {_with((), length): 1e-6 * demand[length] for length in np.flatnonzero(demand).tolist()}
-    for _ in range(np.clip(_LENGTH_ROUNDS // len(uses), _FEWEST_ROUNDS, _MOST_ROUNDS) if uses else 0):
+    for _ in range(np.clip(_LENGTH_PASSES // len(uses), _FEWEST_PASSES, _MOST_PASSES) if uses else 0):
         added = sorted(_profitable(prices, demand, draw).difference(uses))
         uses |= {new: 0.003 * min(demand.item(length) / copies for length, copies in new) for new in added}
         amounts = np.array(list(uses.values()))
         column = np.repeat(np.arange(len(uses)), [len(each) for each in uses])
         length, copies = np.array([number for each in uses for pair in each for number in pair]).reshape(-1, 2).T.copy()
-        for _ in range(_UPDATES_PER_ROUND):
+        for _ in range(_UPDATES_PER_PASS):
             shortage = demand / np.maximum(np.bincount(length, amounts[column] * copies, capacity + 1), 1e-12)
             prices = weights * shortage
             amounts *= np.bincount(column, prices[length] * copies)
