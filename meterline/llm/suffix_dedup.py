@@ -10,7 +10,7 @@ suffixes do not all follow the same byte is a maximal repeat, and its suffixes a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ from meterline.llm.arrays import (
     utf8,
     without,
 )
-from meterline.llm.corpus import KEY, compactly_keyed, doc_id_of, restored, stored, text_bytes
+from meterline.llm.corpus import KEY, compactly_keyed, doc_id_of, restored, stored, text_bytes, with_findings
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.operators.joins import broadcast_if_small
 from meterline.sources.scratch import discard
@@ -54,13 +54,15 @@ class RepeatSearch:
     """Repeats have at least ``length`` bytes. The other fields only shape the work.
 
     Anchors are hashes of ``gram`` bytes. One suffix array covers about ``segments`` segments, and an anchor with more
-    than that is split up by the first ``length`` bytes of its suffixes.
+    than that is split up by the first ``length`` bytes of its suffixes. The arrays are built in ``waves``, one after
+    another, because segments overlap and would take several times their text's room in a single shuffle.
     """
 
     length: int = 50
     gram: int = 24
     segments: int = 20_000
     buckets: Buckets = Buckets()
+    waves: int = 3
 
     def __post_init__(self) -> None:
         if not 1 <= self.gram <= self.length:
@@ -128,7 +130,7 @@ def _shared_segments(rows: DataFrame, search: RepeatSearch) -> DataFrame:
     found = repeated_keys(texts, partial(_anchor_keys, search), expected, exact=False, sizes=search.buckets)
     shared = stored(found.select(*KEY, "repeated"))
     schema = "id bigint, variant bigint, start int, anchor bigint, segment binary"
-    segments = stored(texts.join(shared, KEY).mapInArrow(partial(_cut_segments, search), schema))
+    segments = stored(with_findings(texts, shared).mapInArrow(partial(_cut_segments, search), schema))
     discard(shared)
     return segments
 
@@ -211,18 +213,18 @@ def _part_repeats(length: int, part: pa.Table) -> pa.Table:
     return part.select([*_SEGMENT, "first_id", "size"]).take(holders[cuts[:-1]]).append_column("repeats", repeats)
 
 
-def _repeats(segments: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame]:
-    """The places of the segments, and the repeats of each distinct one. Copies are counted before they are moved."""
+def _waves(segments: DataFrame, search: RepeatSearch) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each wave, the places of its segments and the repeats of each distinct one. Copies are counted first."""
     parts = max(math.ceil(segments.count() / search.segments), 1)
-    even = _evenly_anchored(segments, search)
-    distinct = even.groupBy("anchor", "segment").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    described = distinct.withColumns({"digest": F.xxhash64("segment"), "size": F.octet_length("segment")})
-    schema = "anchor bigint, digest bigint, first_id bigint, size int"
-    repeats = described.groupBy(F.pmod("anchor", F.lit(parts))).applyInArrow(
-        lambda part: _part_repeats(search.length, part),
-        f"{schema}, repeats array<struct<skip: int, size: int, first_id: bigint>>",
-    )
-    return even.select(*KEY, "start", "anchor", F.xxhash64("segment").alias("digest")), repeats
+    even, part = _evenly_anchored(segments, search), F.pmod("anchor", F.lit(parts))
+    repeats = "array<struct<skip: int, size: int, first_id: bigint>>"
+    schema = f"anchor bigint, digest bigint, first_id bigint, size int, repeats {repeats}"
+    for number in range(min(search.waves, parts)):
+        wave = even.where(part % search.waves == number)
+        distinct = wave.groupBy("anchor", "segment").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        described = distinct.withColumns({"digest": F.xxhash64("segment"), "size": F.octet_length("segment")})
+        places = wave.select(*KEY, "start", "anchor", F.xxhash64("segment").alias("digest"))
+        yield places, described.groupBy(part).applyInArrow(lambda table: _part_repeats(search.length, table), schema)
 
 
 def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -232,8 +234,9 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     every ``length`` bytes that occur twice. A repeated row counts once, and a null or short text holds no repeat.
     """
     rows = compactly_keyed(docs.select("doc_id", "text").distinct())
-    places, repeats = _repeats(_shared_segments(rows, search), search)
-    found = places.join(stored(repeats), _SEGMENT).select(*KEY, "start", F.inline("repeats")).join(rows, KEY)
+    waves = _waves(_shared_segments(rows, search), search)
+    placed = reduce(DataFrame.union, (places.join(stored(repeats), _SEGMENT) for places, repeats in waves))
+    found = placed.select(*KEY, "start", F.inline("repeats")).join(rows, KEY)
     start = F.col("start") + F.col("skip")
     content = F.substring(F.col("text").cast("binary"), start + 1, F.col("size")).alias("repeat")
     return found.select(content, "doc_id", start.alias("start"), doc_id_of("first_id").alias("first_doc_id"))
@@ -241,16 +244,23 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
 
 def _covered(rows: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per document, the ``spans`` of the repeats that a document with a smaller id holds too."""
-    segments = _shared_segments(rows, search)
-    places, repeats = _repeats(segments, search)
     # A repeat that is no older than the whole segment adds nothing to it.
     telling = F.filter("repeats", lambda it: (it["size"] == F.col("size")) | (it["first_id"] < F.col("first_id")))
-    repeats = stored(repeats.select(*_SEGMENT, telling.alias("repeats")).where("size(repeats) > 0"))
-    found = places.join(repeats, _SEGMENT).select(*KEY, "start", F.inline("repeats")).where("first_id < id")
     start = F.col("start") + F.col("skip")
     span = F.struct(start.alias("start"), (start + F.col("size")).alias("stop"))
-    covered = stored(found.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
-    discard(segments, repeats)
+
+    def spans(places: DataFrame, repeats: DataFrame) -> DataFrame:
+        repeats = stored(repeats.select(*_SEGMENT, telling.alias("repeats")).where("size(repeats) > 0"))
+        found = places.join(repeats, _SEGMENT).select(*KEY, "start", F.inline("repeats")).where("first_id < id")
+        result = stored(found.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
+        discard(repeats)
+        return result
+
+    segments = _shared_segments(rows, search)
+    waves = [spans(*wave) for wave in _waves(segments, search)]
+    by_document = reduce(DataFrame.union, waves).groupBy(*KEY)
+    covered = stored(by_document.agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    discard(segments, *waves)
     return covered
 
 
@@ -274,7 +284,7 @@ def remove_repeated_bytes(docs: DataFrame, search: RepeatSearch = RepeatSearch()
     touched = F.when(F.col("spans").isNotNull(), F.col("text"))
     kept = F.when(F.size("cut.removed") > 0, F.col("cut.kept")).otherwise(F.col("text").cast("binary"))
     return restored(
-        rows.join(_covered(rows, search), KEY, "left").withColumn("cut", cut(touched, "spans")),
+        with_findings(rows, _covered(rows, search), "left").withColumn("cut", cut(touched, "spans")),
         docs,
         text=F.make_valid_utf8(kept.cast("string")),
         n_bytes=F.octet_length("text").cast("long"),
