@@ -223,7 +223,7 @@ def _waves(segments: DataFrame, search: RepeatSearch) -> Iterator[tuple[DataFram
         wave = even.where(part % search.waves == number)
         distinct = wave.groupBy("anchor", "segment").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         described = distinct.withColumns({"digest": F.xxhash64("segment"), "size": F.octet_length("segment")})
-        places = wave.select(*KEY, "start", "anchor", F.xxhash64("segment").alias("digest"))
+        places = wave.withColumn("digest", F.xxhash64("segment"))
         yield places, described.groupBy(part).applyInArrow(lambda table: _part_repeats(search.length, table), schema)
 
 
@@ -233,13 +233,14 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     Repeats are maximal within segments, so a long one comes as a chain of overlapping groups. Together they cover
     every ``length`` bytes that occur twice. A repeated row counts once, and a null or short text holds no repeat.
     """
-    rows = compactly_keyed(docs.select("doc_id", "text").distinct())
-    waves = _waves(_shared_segments(rows, search), search)
-    placed = reduce(DataFrame.union, (places.join(stored(repeats), _SEGMENT) for places, repeats in waves))
-    found = placed.select(*KEY, "start", F.inline("repeats")).join(rows, KEY)
-    start = F.col("start") + F.col("skip")
-    content = F.substring(F.col("text").cast("binary"), start + 1, F.col("size")).alias("repeat")
-    return found.select(content, "doc_id", start.alias("start"), doc_id_of("first_id").alias("first_doc_id"))
+    waves = _waves(_shared_segments(compactly_keyed(docs), search), search)
+    placed = reduce(DataFrame.union, (places.distinct().join(stored(repeats), _SEGMENT) for places, repeats in waves))
+    return placed.select("id", "start", "segment", F.inline("repeats")).select(
+        F.substring("segment", F.col("skip") + 1, F.col("size")).alias("repeat"),
+        doc_id_of().alias("doc_id"),
+        (F.col("start") + F.col("skip")).alias("start"),
+        doc_id_of("first_id").alias("first_doc_id"),
+    )
 
 
 def _covered(rows: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -276,8 +277,8 @@ def remove_repeated_bytes(docs: DataFrame, search: RepeatSearch = RepeatSearch()
 
     Strings are judged on the input and never cross documents; repeats within a document, or between rows with one
     ``doc_id``, stay. Added are ``n_bytes``, the ``removed`` maximal runs (in UTF-8 bytes from 0) and the ``kept``
-    bytes. ``text`` is those bytes, with U+FFFD where a cut fell inside a character. A null or empty text comes back
-    empty. Other columns are passed on, and repeated rows get equal results.
+    bytes. ``text`` is those bytes, with U+FFFD where a cut fell inside a character. A null or empty text is
+    unchanged. Other columns are passed on, and repeated rows get equal results.
     """
     rows = compactly_keyed(docs)
     cut = text_udf(_cut, f"kept binary, removed {SPANS}")
