@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import broadcast_if_small
+from meterline.sources.parquet import input_bytes
 from meterline.sources.scratch import materialize
 
 # The columns that identify and order documents. Neither is ever null.
@@ -15,6 +16,9 @@ NO_ID = 2**63 - 1
 # Only for choosing numbers of buckets; no result depends on it.
 BYTES_PER_WORD = 6
 
+# The shuffle files of a step that reads less than this can wait for a later one.
+_WORTH_FREEING_BYTES = 4 * 2**20
+
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The rows as ``doc_id``, ``text`` (never null) and the key, with the input columns under neutral names.
@@ -79,8 +83,9 @@ def stored(df: DataFrame) -> DataFrame:
     also holds on to the latest plan, so an empty query takes that place first.
     """
     result = materialize(df, compression="zstd")
-    df.sparkSession.sql("values 1").collect()
-    df.sparkSession._jvm.System.gc()
+    if input_bytes(df) >= _WORTH_FREEING_BYTES:
+        df.sparkSession.sql("values 1").collect()
+        df.sparkSession._jvm.System.gc()
     return result
 
 
