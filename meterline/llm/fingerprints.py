@@ -16,14 +16,26 @@ WIDTH = 16
 GROWTH = 4
 ATTEMPTS = 16
 
+_OPENING_CHARACTERS = 32
+_CONTENT_BITS = 40
+
 _TABLE = "array<struct<cell: bigint, count: int, digests: bigint, checks: int>>"
 _SIGNED = "array<struct<digest: bigint, sign: int>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The 64-bit digests of the distinct paragraphs: the lines that are not blank, without white space around them."""
+    """The 64-bit digests of the distinct paragraphs: the lines that are not blank, without white space around them.
+
+    The low bits hash the whole paragraph. The high bits hash its opening, by which a revised one is recognised;
+    one pair of unrelated paragraphs in 16 million agrees in them by chance.
+    """
+
+    def digest(paragraph: Column) -> Column:
+        opening = F.shiftleft(F.xxhash64(F.left(paragraph, F.lit(_OPENING_CHARACTERS))), _CONTENT_BITS)
+        return opening.bitwiseOR(F.shiftrightunsigned(F.xxhash64(paragraph), 64 - _CONTENT_BITS))
+
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")))
-    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(F.array_remove(lines, ""), digest))
 
 
 def _cell(cell: Column, count: Column, digests: Column, checks: Column) -> Column:
@@ -133,10 +145,11 @@ def compare_versions(
 ) -> DataFrame:
     """Add a struct ``output`` that compares two text columns through their fingerprints.
 
-    It has ``old_fingerprint`` and ``new_fingerprint``, the sorted digests ``removed`` and ``added``, the ``width``
-    that it took to recover them, and ``likeness``: the share of all their paragraphs that both texts hold. Order and
-    repeats of paragraphs do not matter. A null, empty or blank text has the empty fingerprint, and two such texts
-    have a likeness of 1. Each row stands alone, and other columns are passed on.
+    It has ``old_fingerprint`` and ``new_fingerprint``, the sorted digests ``removed`` and ``added``, the number
+    ``n_revised`` of those that pair up by their openings, the ``width`` that it took to recover them, and ``likeness``:
+    the Jaccard similarity of the paragraphs, in which a revised one is half shared. Order and repeats of paragraphs
+    do not matter. A null, empty or blank text has the empty fingerprint, and two such texts have a likeness of 1.
+    Each row stands alone, and other columns are passed on.
     """
 
     def compared(sets: Column) -> Column:
@@ -146,12 +159,15 @@ def compare_versions(
             def signed(sign: int) -> Column:
                 return F.sort_array(F.filter(difference["found"], lambda one: one["sign"] == sign)["digest"])
 
-            both, apart = F.size(before) + F.size(after), F.size(difference["found"])
+            openings = (F.transform(signed(sign), lambda it: F.shiftright(it, _CONTENT_BITS)) for sign in (1, -1))
+            revised = F.size(F.array_intersect(*openings))
+            both, apart = F.size(before) + F.size(after), F.size(difference["found"]) - revised
             return F.struct(
                 to_fingerprint(sketch(before, width)).alias("old_fingerprint"),
                 to_fingerprint(sketch(after, width)).alias("new_fingerprint"),
                 signed(1).alias("removed"),
                 signed(-1).alias("added"),
+                revised.alias("n_revised"),
                 difference["width"].alias("width"),
                 F.coalesce(F.try_divide(both - apart, both + apart), F.lit(1.0)).alias("likeness"),
             )

@@ -6,8 +6,9 @@ from meterline.llm.fingerprints import WIDTH, compare_versions, from_fingerprint
 
 
 def digests(text):
-    lines = {line.encode().strip() for line in (text or "").split("\n")} - {b""}
-    return {(xxhash.xxh64_intdigest(line, 42) + 2**63) % 2**64 - 2**63 for line in lines}
+    lines = {line.encode().strip().decode() for line in (text or "").split("\n")} - {""}
+    hashes = ([xxhash.xxh64_intdigest(part.encode(), 42) for part in (line[:32], line)] for line in lines)
+    return {((opening << 40 | whole >> 24) + 2**63) % 2**64 - 2**63 for opening, whole in hashes}
 
 
 def paragraphs(start, stop):
@@ -25,10 +26,18 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     for row in compared(spark, pairs + pairs[:2]).collect():
         old, new, changes = digests(row.text), digests(row.new_text), row.changes
         assert (changes.removed, changes.added) == (sorted(old - new), sorted(new - old))
-        assert changes.likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        halves = len({digest >> 40 for digest in old - new} & {digest >> 40 for digest in new - old}) / 2
+        likeness = (len(old & new) + halves) / (len(old | new) - halves) if old | new else 1
+        assert changes.likeness == pytest.approx(likeness)
         assert (changes.old_fingerprint == changes.new_fingerprint) == (old == new)
 
 
+def test_a_revised_paragraph_counts_as_half_shared(spark):
+    opening = "A paragraph long enough to be known by its opening"
+    changes = compared(spark, [(f"Same.\n{opening}, as it was.", f"Same.\n{opening}, as it is now.")]).first().changes
+    assert (len(changes.removed), len(changes.added), changes.n_revised, changes.likeness) == (1, 1, 1, 1.5 / 2.5)
+
+
 def test_the_width_follows_the_difference_and_not_the_length(spark):
     pairs = [(paragraphs(0, 3000), paragraphs(1, 3002)), (paragraphs(0, 300), paragraphs(200, 500))]
     small_change, large_change = (row.changes for row in compared(spark, pairs).collect())
