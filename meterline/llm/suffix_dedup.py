@@ -233,8 +233,8 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     Repeats are maximal within segments, so a long one comes as a chain of overlapping groups. Together they cover
     every ``length`` bytes that occur twice. A repeated row counts once, and a null or short text holds no repeat.
     """
-    waves = _waves(_shared_segments(compactly_keyed(docs), search), search)
-    placed = reduce(DataFrame.union, (places.distinct().join(stored(repeats), _SEGMENT) for places, repeats in waves))
+    waves = _waves(stored(_shared_segments(compactly_keyed(docs), search).distinct()), search)
+    placed = reduce(DataFrame.union, (places.join(stored(repeats), _SEGMENT) for places, repeats in waves))
     return placed.select("id", "start", "segment", F.inline("repeats")).select(
         F.substring("segment", F.col("skip") + 1, F.col("size")).alias("repeat"),
         doc_id_of().alias("doc_id"),
