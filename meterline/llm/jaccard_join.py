@@ -28,7 +28,16 @@ from meterline.llm.arrays import (
     window_hashes,
 )
 from meterline.llm.components import connected_components
-from meterline.llm.corpus import BYTES_PER_WORD, KEY, compactly_keyed, doc_id_of, restored, stored, text_bytes
+from meterline.llm.corpus import (
+    BYTES_PER_WORD,
+    KEY,
+    compactly_keyed,
+    doc_id_of,
+    restored,
+    stored,
+    text_bytes,
+    with_findings,
+)
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.llm.voronoi import Regions, metric_join
 from meterline.sources.scratch import discard
@@ -124,7 +133,7 @@ def _join(rows: DataFrame, similarity: Similarity, every_link: bool) -> _Joined:
     shared = repeated_keys(texts, keys, expected, exact=False, sizes=similarity.buckets)
     shared = stored(shared.select(*KEY, "n_repeated"))
     hopeful = text_udf(partial(_hopeful_sets, similarity), "size bigint, digest binary, elements array<bigint>")
-    described = texts.join(shared, KEY, "left").withColumn("set", hopeful("text", "n_repeated"))
+    described = with_findings(texts, shared, "left").withColumn("set", hopeful("text", "n_repeated"))
     described = stored(described.select(*KEY, "set.*"))
 
     equal = described.where("digest is not null").groupBy("digest", "size", "elements")
@@ -156,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     alone = members.where("node is null").select(*KEY, "size", F.struct(*KEY).alias("first"))
     groups = linked.join(firsts, "component").drop("component").unionByName(alone)
     return restored(
-        rows.join(groups, KEY),
+        with_findings(rows, groups),
         docs,
         n_shingles=F.col("size"),
         component_id=doc_id_of("first.id"),
