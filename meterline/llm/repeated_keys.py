@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from meterline.llm.arrays import SPANS, mix, per_run, run_offsets, slices, span_lists
+from meterline.llm.arrays import SPANS, mix, offsets_of, owners, per_run, run_offsets, slices, span_lists
 
 # From a batch of documents: each key's row in the batch, its position there, and the keys as rows of 64-bit words.
 KeySource = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, list[np.ndarray]]]
@@ -37,14 +37,21 @@ class Buckets:
 
 
 def _packed(entries: np.ndarray) -> bytes:
-    """Bytes of equal significance are put together, so that the many that hardly vary compress to nothing."""
-    planes = np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1, 8).transpose(0, 2, 1)
-    return bytes([len(entries)]) + zstandard.compress(planes.tobytes(), 1)
+    """Bytes of equal significance are put together. Those that are all zero are left out, and the rest compressed."""
+    planes = entries.copy().view(np.uint8).reshape(len(entries), -1, 8).transpose(0, 2, 1)
+    used = np.bitwise_or.reduce(entries, 1).view(np.uint8).reshape(-1, 8) > 0
+    # One plane always goes along, as its length tells the number of entries.
+    used[_MARK, 0] = True
+    return bytes([len(entries), *np.packbits(used)]) + zstandard.compress(planes[used].tobytes(), 1)
 
 
 def _unpacked(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    rows = parcel[0]
+    used = np.unpackbits(np.frombuffer(parcel, np.uint8, rows, 1)).reshape(rows, 8) > 0
+    planes = np.frombuffer(zstandard.decompress(parcel[1 + rows :]), np.uint8).reshape(np.count_nonzero(used), -1)
+    entries = np.zeros((rows, planes.shape[1]), np.int64)
+    entries.view(np.uint8).reshape(rows, -1, 8).transpose(0, 2, 1)[used] = planes
+    return entries
 
 
 def _opened(parcels: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -71,16 +78,25 @@ def _document_hashes(ids: np.ndarray, variants: np.ndarray) -> np.ndarray:
 def _settled(entries: np.ndarray) -> np.ndarray:
     """The entries, marked where they share their key with another one, and where that other one comes first."""
     order = np.argsort(entries[_KEY])
-    sizes = np.diff(run_offsets(entries[_KEY, order]))
-    shared = order[np.repeat(sizes > 1, sizes)]
-    groups = run_offsets(*entries[_KEY:].take(shared, 1))
-    if len(groups) - 1 > np.count_nonzero(sizes > 1):
+    sizes = np.diff(run_offsets(entries[_KEY].take(order)))
+    shared, groups = order[np.repeat(sizes > 1, sizes)], offsets_of(sizes[sizes > 1])
+    further = entries[_KEY + 1 :].take(shared, 1)
+    if (further != np.repeat(further[:, groups[:-1]], np.diff(groups), 1)).any():
         shared = shared[np.lexsort(entries[_KEY:].take(shared, 1))]
         groups = run_offsets(*entries[_KEY:].take(shared, 1))
-    first = np.ones(len(shared), bool)
-    for rank in (entries[_ID, shared], entries[_VARIANT, shared], entries[_MARK, shared] >> 2):
-        first &= rank == per_run(np.minimum, np.where(first, rank, np.iinfo(np.int64).max), groups)
-    entries[_MARK, shared] |= per_run(np.logical_or, ~first, groups) * _REPEATED | ~first * _LATER
+
+    # Each rank narrows down the entries that may be the first of their group, until one is left in each.
+    first, group = shared, owners(groups)
+    for rank in (entries[_ID], entries[_VARIANT], entries[_MARK] >> 2):
+        if len(first) >= len(groups) and rank.any():
+            values = rank.take(first)
+            least = values == per_run(np.minimum, values, run_offsets(group))
+            first, group = first[least], group[least]
+    flags = np.zeros(len(order), np.int8)
+    flags[shared] = _REPEATED | _LATER
+    # Equal entries come from a document that is listed twice, and do not make each other repeated.
+    flags[first] = _REPEATED * (np.bincount(group) < np.diff(groups))[group]
+    entries[_MARK] |= flags
     return entries
 
 
