@@ -42,7 +42,8 @@ def test_query_matches_brute_force_on_given_odd_and_repeated_rows(spark, small_d
 def test_other_windows_with_small_buckets_and_extra_hops(spark, window):
     rows = tangled_rows(2)[:-1]
     cleaned = remove_repeated_passages(frame(spark, rows), window, longest=window, buckets=Buckets(700, 3))
-    assert {row.doc_id: (row.n_words, WORD.findall(row.text)) for row in cleaned.collect()} == brute_force(rows, window)
+    found = {row.doc_id: (row.n_words, WORD.findall(row.text or "")) for row in cleaned.collect()}
+    assert found == brute_force(rows, window)
 
 
 def test_doubling_reports_the_longest_level_and_keeps_the_layout(spark):
