@@ -5,6 +5,9 @@ No machine can hold one suffix array of the corpus, so it is built in parts. The
 anchor form a segment, and segments meet by anchor. Each part is sorted and given its common-prefix lengths, and a
 stack scan visits its tree of common-prefix intervals (Abouelhoda, Kurtz and Ohlebusch, 2004). An interval whose
 suffixes do not all follow the same byte is a maximal repeat, and its suffixes are all the occurrences.
+
+A part sees a long repeat as a chain of overlapping ones, which cover the same bytes and so suffice for removing it.
+:mod:`meterline.llm.repeat_groups` follows the tree further down and lists each repeat whole.
 """
 
 import math
@@ -39,14 +42,15 @@ from meterline.llm.arrays import (
     utf8,
     without,
 )
-from meterline.llm.corpus import KEY, compactly_keyed, doc_id_of, restored, stored, text_bytes, with_findings
+from meterline.llm.corpus import KEY, compactly_keyed, restored, stored, text_bytes, with_findings
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.operators.joins import broadcast_if_small
 from meterline.sources.scratch import discard
 
 # Stands for the byte before a suffix where there is none, or before an interval where they differ.
-_DIVERSE = -1
+DIVERSE = -1
 _SEGMENT = ["anchor", "digest"]
+_PLACED_SEGMENT = "id bigint, variant bigint, start int, anchor bigint, segment binary"
 
 
 @dataclass(frozen=True)
@@ -125,12 +129,11 @@ def _cut_segments(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _shared_segments(rows: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The segments whose anchor occurs more than once. No suffix of another one can start a repeat."""
+    """The segments whose anchor occurs more than once. Any other can repeat only within itself."""
     texts, expected = rows.select(*KEY, "text"), 2 * text_bytes(rows) // (search.grams + 1)
     found = repeated_keys(texts, partial(_anchor_keys, search), expected, exact=False, sizes=search.buckets)
     shared = stored(found.select(*KEY, "repeated"))
-    schema = "id bigint, variant bigint, start int, anchor bigint, segment binary"
-    segments = stored(with_findings(texts, shared).mapInArrow(partial(_cut_segments, search), schema))
+    segments = stored(with_findings(texts, shared).mapInArrow(partial(_cut_segments, search), _PLACED_SEGMENT))
     discard(shared)
     return segments
 
@@ -174,8 +177,8 @@ def maximal_intervals(common: list[int], before: list[int]) -> Iterator[tuple[in
         first = rank
         while stack and stack[-1][0] >= depth:
             open_depth, first, open_byte = stack.pop()
-            byte = byte if byte == open_byte else _DIVERSE
-            if open_depth > depth and byte == _DIVERSE:
+            byte = byte if byte == open_byte else DIVERSE
+            if open_depth > depth and byte == DIVERSE:
                 yield open_depth, first, rank + 1
         if depth:
             stack.append((depth, first, byte))
@@ -186,14 +189,14 @@ def _part_repeats(length: int, part: pa.Table) -> pa.Table:
     data, offsets = utf8(part["segment"].combine_chunks())
     starts = ranges(offsets[:-1], offsets[1:] - length + 1)
     segment = np.repeat(np.arange(len(part)), np.diff(offsets) - length + 1)
-    before = np.where(starts == offsets[segment], _DIVERSE, data[starts - 1].astype(np.int16))
+    before = np.where(starts == offsets[segment], DIVERSE, data[starts - 1].astype(np.int16))
 
     # Where all suffixes with one beginning follow the same byte, none starts a maximal repeat, so none is sorted.
     beginnings = _gram_hashes(data, length)[starts]
     order = np.argsort(beginnings)
     alike = run_offsets(beginnings[order])
     least, greatest = (per_run(extreme, before[order], alike) for extreme in (np.minimum, np.maximum))
-    leaves = order[(least != greatest) | (least == _DIVERSE)]
+    leaves = order[(least != greatest) | (least == DIVERSE)]
     # Two leaves stand for all copies of a segment.
     leaves = np.repeat(leaves, np.minimum(part["copies"].to_numpy(), 2)[segment[leaves]])
 
@@ -227,19 +230,32 @@ def _waves(segments: DataFrame, search: RepeatSearch) -> Iterator[tuple[DataFram
         yield places, described.groupBy(part).applyInArrow(lambda table: _part_repeats(search.length, table), schema)
 
 
-def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """One row per occurrence of each maximal repeat: its bytes ``repeat``, ``doc_id``, ``start`` and ``first_doc_id``.
+def _periodic(search: RepeatSearch, texts: pa.Array) -> pa.Array:
+    """For each text, as spans of their numbers, the segments with a suffix that begins like one just before it."""
+    data, offsets = utf8(texts)
+    by_text, starts, suffixes, _ = _segmented(search, data, offsets)
+    beginnings = _gram_hashes(data, search.length)[ranges(starts, starts + suffixes)]
+    echoes = np.zeros(len(beginnings), bool)
+    for period in range(1, search.grams):
+        echoes[period:] |= beginnings[period:] == beginnings[:-period]
+    chosen = np.unique(np.repeat(np.arange(len(starts)), suffixes)[echoes])
+    rows = owners(by_text)[chosen]
+    return span_lists(rows, chosen - by_text[rows], chosen - by_text[rows] + 1, len(texts))
+
 
-    Repeats are maximal within segments, so a long one comes as a chain of overlapping groups. Together they cover
-    every ``length`` bytes that occur twice. A repeated row counts once, and a null or short text holds no repeat.
+def repeat_starts(rows: DataFrame, search: RepeatSearch) -> DataFrame:
+    """For keyed rows, every ``start`` at which a maximal repeat may begin, with its first bytes as ``beginning``.
+
+    A beginning comes with all its occurrences, some of them more than once.
     """
-    waves = _waves(stored(_shared_segments(compactly_keyed(docs), search).distinct()), search)
+    marked = rows.select(*KEY, "text", text_udf(partial(_periodic, search), SPANS)("text").alias("repeated"))
+    periodic = marked.where("size(repeated) > 0").mapInArrow(partial(_cut_segments, search), _PLACED_SEGMENT)
+    waves = _waves(stored(_shared_segments(rows, search).union(periodic).distinct()), search)
     placed = reduce(DataFrame.union, (places.join(stored(repeats), _SEGMENT) for places, repeats in waves))
-    return placed.select("id", "start", "segment", F.inline("repeats")).select(
-        F.substring("segment", F.col("skip") + 1, F.col("size")).alias("repeat"),
-        doc_id_of().alias("doc_id"),
+    return placed.select(*KEY, "start", "segment", F.explode(F.array_distinct("repeats.skip")).alias("skip")).select(
+        *KEY,
         (F.col("start") + F.col("skip")).alias("start"),
-        doc_id_of("first_id").alias("first_doc_id"),
+        F.substring("segment", F.col("skip") + 1, search.length).alias("beginning"),
     )
 
 

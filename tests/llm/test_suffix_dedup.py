@@ -6,14 +6,9 @@ import numpy as np
 import pytest
 
 from meterline.llm import queries
+from meterline.llm.repeat_groups import maximal_repeats
 from meterline.llm.repeated_keys import Buckets
-from meterline.llm.suffix_dedup import (
-    RepeatSearch,
-    maximal_intervals,
-    maximal_repeats,
-    remove_repeated_bytes,
-    suffix_array,
-)
+from meterline.llm.suffix_dedup import RepeatSearch, maximal_intervals, remove_repeated_bytes, suffix_array
 from tests.llm.support import bag, data_folder, frame, prose, stored_rows, tangled_rows
 
 
