@@ -32,5 +32,6 @@ def conform_trips(
             narrowed = whole_int(value)
             lost += (value.isNotNull() & narrowed.isNull()).cast("int")
             value = narrowed
-        columns.append(value.cast(field.dataType).alias(field.name))
+        fits = stored.get(field.name) == field.dataType
+        columns.append((value if fits else value.cast(field.dataType)).alias(field.name))
     return df.select(*columns, *carry, lost.alias("lost_values"))

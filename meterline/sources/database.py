@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -171,20 +171,27 @@ class EmbeddedDatabase(JdbcDatabase):
     def read(
         self, spark: SparkSession, table: str, split_by: str | None = None, schema: StructType | None = None
     ) -> DataFrame:
-        restored = [(stand_in, F.lit(value)) for value, stand_in in _DERBY_STAND_INS]
+        restored = [(stand_in, _double(value)) for value, stand_in in _DERBY_STAND_INS]
         return _swap_doubles(super().read(spark, table, split_by, schema), restored)
 
     def _storable(self, df: DataFrame) -> DataFrame:
-        refused = F.raise_error("the embedded database cannot store the outermost finite doubles")
-        swaps = [(value, F.lit(stand_in)) for value, stand_in in _DERBY_STAND_INS]
+        refused = "raise_error('the embedded database cannot store the outermost finite doubles')"
+        swaps = [(value, _double(stand_in)) for value, stand_in in _DERBY_STAND_INS]
         return _swap_doubles(df, [*swaps, *((stand_in, refused) for _, stand_in in _DERBY_STAND_INS)])
 
 
-def _swap_doubles(df: DataFrame, swaps: list[tuple[float, Column]]) -> DataFrame:
-    def swapped(column: Column) -> Column:
-        return F.coalesce(*(F.when(column == old, new) for old, new in swaps), column)
+def _double(value: float) -> str:
+    return f"double('{value!r}')"
 
-    return df.withColumns({name: swapped(df[quoted(name)]) for name, kind in df.dtypes if kind == "double"})
+
+def _swap_doubles(df: DataFrame, swaps: list[tuple[float, str]]) -> DataFrame:
+    """``df`` with each of these values, in every double column, replaced by its SQL expression."""
+    cases = " ".join(f"when {_double(old)} then {new}" for old, new in swaps)
+
+    def swapped(column: str, kind: str) -> str:
+        return f"case {column} {cases} else {column} end as {column}" if kind == "double" else column
+
+    return df.selectExpr(*(swapped(quoted(name), kind) for name, kind in df.dtypes))
 
 
 @dataclass(frozen=True)
