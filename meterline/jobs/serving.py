@@ -88,7 +88,13 @@ class PredictionLog:
         database.append_missing(entries, table, "id")
         files.write_note(self._spark, note, str(self._last_id()))
 
+    def compact_beside(self, dates: DataFrame) -> None:
+        """Merge the small files that have piled up under each ``request_date`` of ``dates``. No entry changes."""
+        self._finish_append()
+        self._table.compact_beside(dates)
+
     def _finish_append(self) -> None:
+        self._table.finish_rewrite()
         if (staged := self._staging.pending()) is not None:
             self._table.append_new(close_gaps(staged, "id", F.col("after")))
             self._settle(staged)

@@ -108,7 +108,7 @@ class ParquetTable:
         With a ``time``, they are narrowed further by a filter that reaches the scan: to a superset of the stored rows
         in the same quarter hours as ``rows``. A rewrite that was cut short is completed first.
         """
-        self._finish_rewrite()
+        self.finish_rewrite()
         if not self.partition_by:
             return self.read()
         folders = self._folders_of(rows)
@@ -145,7 +145,7 @@ class ParquetTable:
 
         Only the partitions that ``rows`` fall into are rewritten. They are read more than once.
         """
-        self._finish_rewrite()
+        self.finish_rewrite()
         if folders := self._folders_of(rows):
             kept = self._scan(folders).join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
             self._rewrite(kept.unionByName(rows.select(*self.schema.names)))
@@ -159,20 +159,21 @@ class ParquetTable:
             count, size = files.count_and_size(self.spark, folder)
             return count > COMPACT_FROM_FILES and size < count * COMPACT_BELOW_BYTES
 
-        self._finish_rewrite()
+        self.finish_rewrite()
         if folders := list(filter(is_cluttered, self._folders_of(rows))):
             self._rewrite(self._scan(folders).hint("rebalance", *self.partition_by))
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by way of staging, as a stop between removing one and writing it anew would lose rows."""
-        self.staging.hold(rows)
-        self._finish_rewrite()
-
-    def _finish_rewrite(self) -> None:
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite of partitions that was cut short, if there is one."""
         if (staged := self.staging.pending()) is not None:
             self.replace_partitions(staged)
             self.staging.settle()
 
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace partitions by way of staging, as a stop between removing one and writing it anew would lose rows."""
+        self.staging.hold(rows)
+        self.finish_rewrite()
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return balanced(rows.select(*self.schema.names), self.partition_by)
 

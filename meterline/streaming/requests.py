@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.temporal import utc_date
-from meterline.jobs.serving import MODEL_VERSION, answer_requests
+from meterline.jobs.serving import MODEL_VERSION, PredictionLog, answer_requests, rejected_requests
 from meterline.operators.requests import quarter_counts, sliding_hours, validate_requests
 from meterline.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, REQUEST, layout
 from meterline.sources import files
@@ -27,11 +27,19 @@ def score_arrivals(
     rejects_path: str,
     model_version: float = MODEL_VERSION,
 ) -> StreamingQuery:
-    """Answer each batch of requests as the batch job does, with the model that is saved when the stream starts."""
+    """Answer each batch of requests as the batch job does, with the model that is saved when the stream starts.
+
+    Every batch adds files to its dates in the log and the rejects, so those are merged once they have piled up.
+    """
     model = load_model(spark, model_path)
-    return feed.for_each_batch(
-        feed.read(spark, REQUEST), lambda batch: answer_requests(batch, model, log_path, rejects_path, model_version)
-    )
+
+    def answer(batch: DataFrame) -> None:
+        answer_requests(batch, model, log_path, rejects_path, model_version)
+        dates = batch.select(utc_date("received_at").alias("request_date"))
+        PredictionLog(batch.sparkSession, log_path).compact_beside(dates)
+        rejected_requests(batch.sparkSession, rejects_path).compact_beside(dates)
+
+    return feed.for_each_batch(feed.read(spark, REQUEST), answer)
 
 
 def window_store(spark: SparkSession, state_path: str) -> ParquetTable:

@@ -20,7 +20,7 @@ from meterline.ml.scoring import predict
 from meterline.plans import inputs, models, streams
 from meterline.plans import serving as serving_queries
 from meterline.schemas import BRONZE, PREDICTION, REQUEST
-from meterline.sources import tables
+from meterline.sources import incremental, tables
 from meterline.sources.database import JdbcDatabase, scratch_database
 from meterline.sources.incremental import Staging
 from meterline.streaming.requests import score_arrivals
@@ -104,6 +104,22 @@ def test_stream_logs_no_request_twice_across_a_restart(spark, model_path, tmp_pa
     assert rejected_requests(spark, outputs[1]).read().count() == 1
 
 
+def test_stream_merges_the_small_files_of_its_outputs_even_after_a_stop(
+    spark, model_path, tmp_path, outputs, monkeypatch
+):
+    monkeypatch.setattr(incremental, "COMPACT_FROM_FILES", 1)
+    landing = Landing(tmp_path, REQUEST)
+    for number in (1, 2):
+        landing.land([call(number, NOON), call(-number, NOON, fare_amount="12,5")])
+    with stop_at(incremental.ParquetTable, "replace_partitions"):
+        score_arrivals(spark, landing.feed, model_path, *outputs).awaitTermination()
+    score_arrivals(spark, landing.feed, model_path, *outputs).awaitTermination()
+
+    assert logged(spark, outputs[0]) == [(1, 1), (2, 2)]
+    assert sorted(row.request_id for row in rejected_requests(spark, outputs[1]).read().collect()) == [-2, -1]
+    assert [len(data_files(folder)) for folder in outputs] == [1, 1]
+
+
 def test_batch_scoring_gives_the_saved_models_estimates(spark, small_data, expected_estimates):
     scored = serving_queries.eta_batch_score(spark, small_data)
     assert_same_rows(scored, ({**row, "model_version": serving.MODEL_VERSION} for row in expected_estimates))
