@@ -8,12 +8,16 @@ suffixes do not all follow the same byte is a maximal repeat, and its suffixes a
 
 A part sees a long repeat as a chain of overlapping ones, which cover the same bytes and so suffice for removing it.
 :mod:`meterline.llm.repeat_groups` follows the tree further down and lists each repeat whole.
+
+For the removal, segments travel in parcels together with their places, and the spans to cut travel back likewise, so
+Spark handles no row per segment.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +46,8 @@ from meterline.llm.arrays import (
     utf8,
     without,
 )
-from meterline.llm.corpus import KEY, compactly_keyed, restored, stored, text_bytes, with_findings
+from meterline.llm.corpus import KEY, NO_ID, compactly_keyed, restored, stored, text_bytes, with_findings
+from meterline.llm.parcels import PARCELS, Post, gathered
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.operators.joins import broadcast_if_small
 from meterline.sources.scratch import discard
@@ -51,6 +56,11 @@ from meterline.sources.scratch import discard
 DIVERSE = -1
 _SEGMENT = ["anchor", "digest"]
 _PLACED_SEGMENT = "id bigint, variant bigint, start int, anchor bigint, segment binary"
+_PLACE = [("id", pa.int64()), ("variant", pa.int64()), ("start", pa.int32())]
+# Half of an anchor is enough on the way: anchors that agree in it merely share a suffix array.
+_SENT_SEGMENT = pa.schema([*_PLACE, ("anchor", pa.uint32()), ("segment", pa.binary())])
+_SENT_SPAN = pa.schema([*_PLACE, ("size", pa.int32())])
+_DISPATCH = f"{PARCELS}, settled boolean"
 
 
 @dataclass(frozen=True)
@@ -58,14 +68,15 @@ class RepeatSearch:
     """Repeats have at least ``length`` bytes. The other fields only shape the work.
 
     Anchors are hashes of ``gram`` bytes. One suffix array covers about ``segments`` segments, and an anchor with more
-    than that is split up by the first ``length`` bytes of its suffixes. The arrays are built in ``waves``, one after
-    another, because segments overlap and would take several times their text's room in a single shuffle.
+    than that is split up by the first ``length`` bytes of its suffixes. A bucket takes a quarter as many segments as
+    ``buckets`` allows it keys. For listing repeats, the arrays are built in ``waves``, one after another, because a
+    row for each segment would take several times its text's room in a single shuffle.
     """
 
     length: int = 50
     gram: int = 24
     segments: int = 20_000
-    buckets: Buckets = Buckets()
+    buckets: Buckets = Buckets(2**20)
     waves: int = 3
 
     def __post_init__(self) -> None:
@@ -128,11 +139,16 @@ def _cut_segments(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch({**place, "anchor": anchors.view(np.int64), "segment": content})
 
 
-def _shared_segments(rows: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The segments whose anchor occurs more than once. Any other can repeat only within itself."""
+def _shared_anchors(rows: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Per document, the segments whose anchor occurs more than once. Any other can repeat only within itself."""
     texts, expected = rows.select(*KEY, "text"), 2 * text_bytes(rows) // (search.grams + 1)
     found = repeated_keys(texts, partial(_anchor_keys, search), expected, exact=False, sizes=search.buckets)
-    shared = stored(found.select(*KEY, "repeated"))
+    return stored(found.select(*KEY, "n_repeated", "repeated"))
+
+
+def _shared_segments(rows: DataFrame, search: RepeatSearch) -> DataFrame:
+    """One row for each segment whose anchor occurs more than once."""
+    texts, shared = rows.select(*KEY, "text"), _shared_anchors(rows, search)
     segments = stored(with_findings(texts, shared).mapInArrow(partial(_cut_segments, search), _PLACED_SEGMENT))
     discard(shared)
     return segments
@@ -184,15 +200,54 @@ def maximal_intervals(common: list[int], before: list[int]) -> Iterator[tuple[in
             stack.append((depth, first, byte))
 
 
-def _part_repeats(length: int, part: pa.Table) -> pa.Table:
-    """For each distinct segment, the maximal repeats in it, each with the first document that holds it anywhere."""
-    data, offsets = utf8(part["segment"].combine_chunks())
+def _beginnings(blocks: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start, given the ``eight_bytes`` of the data."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for skip in [*range(0, length - 8, 8), max(length - 8, 0)]:
+        hashes += blocks[skip:][starts] << 8 * max(8 - length, 0)
+        hashes *= GOLDEN
+        hashes ^= hashes >> 32
+    return hashes
+
+
+def _suffixes(length: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every suffix of at least ``length`` bytes: its segment, its start in ``data`` and its beginning's hash."""
     starts = ranges(offsets[:-1], offsets[1:] - length + 1)
-    segment = np.repeat(np.arange(len(part)), np.diff(offsets) - length + 1)
+    return owners(offsets_of(np.diff(offsets) - length + 1)), starts, _beginnings(eight_bytes(data), starts, length)
+
+
+def _scanned(search: RepeatSearch, part: pa.RecordBatch, suffixes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The :func:`_repeats_among` the first ``suffixes`` of each distinct segment, from as many arrays as it takes."""
+    data, offsets = utf8(part["segment"])
+    blocks, numbered = eight_bytes(data), offsets_of(suffixes)
+
+    def described(numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        segment = np.searchsorted(numbered, numbers, "right") - 1
+        starts = offsets[segment] + numbers - numbered[segment]
+        return segment, starts, _beginnings(blocks, starts, search.length)
+
+    count = max(len(part) // search.segments, 1)
+    array_of = np.zeros(numbered[-1], np.min_scalar_type(count))
+    if count > 1:
+        for first, stop in pairwise([*numbered[: -1 : search.segments], numbered[-1]]):
+            array_of[first:stop] = described(np.arange(first, stop))[2] % count
+    for number in range(count):
+        yield _repeats_among(search.length, part, data, offsets, *described(np.flatnonzero(array_of == number)))
+
+
+def _repeats_among(
+    length: int,
+    part: pa.RecordBatch | pa.Table,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    segment: np.ndarray,
+    starts: np.ndarray,
+    beginnings: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """The occurrences of the maximal repeats among some suffixes: segment, place in it, size and first document."""
     before = np.where(starts == offsets[segment], DIVERSE, data[starts - 1].astype(np.int16))
 
     # Where all suffixes with one beginning follow the same byte, none starts a maximal repeat, so none is sorted.
-    beginnings = _gram_hashes(data, length)[starts]
     order = np.argsort(beginnings)
     alike = run_offsets(beginnings[order])
     least, greatest = (per_run(extreme, before[order], alike) for extreme in (np.minimum, np.maximum))
@@ -210,9 +265,15 @@ def _part_repeats(length: int, part: pa.Table) -> pa.Table:
     depths = np.repeat(depths, stops - firsts)
     once = np.unique(members << 32 | depths, return_index=True)[1]
     holders = segment[members[once]]
+    return holders, starts[members[once]] - offsets[holders], depths[once], first_ids[once]
+
+
+def _part_repeats(length: int, part: pa.Table) -> pa.Table:
+    """For each distinct segment, the maximal repeats in it, each with the first document that holds it anywhere."""
+    data, offsets = utf8(part["segment"].combine_chunks())
+    holders, skips, sizes, first_ids = _repeats_among(length, part, data, offsets, *_suffixes(length, data, offsets))
     cuts = run_offsets(holders)
-    skips = (starts[members[once]] - offsets[holders]).astype(np.int32)
-    repeats = struct_lists(cuts, skip=skips, size=depths[once].astype(np.int32), first_id=first_ids[once])
+    repeats = struct_lists(cuts, skip=skips.astype(np.int32), size=sizes.astype(np.int32), first_id=first_ids)
     return part.select([*_SEGMENT, "first_id", "size"]).take(holders[cuts[:-1]]).append_column("repeats", repeats)
 
 
@@ -259,25 +320,140 @@ def repeat_starts(rows: DataFrame, search: RepeatSearch) -> DataFrame:
     )
 
 
+def _anchors(segments: pa.RecordBatch) -> np.ndarray:
+    return segments["anchor"].to_numpy().astype(np.uint32)
+
+
+def _documents(places: pa.RecordBatch) -> np.ndarray:
+    return mix(places["id"].to_numpy().view(np.uint64)).view(np.int64) ^ places["variant"].to_numpy()
+
+
+def _spans(places: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Spans in the documents that some ``rows`` of ``places`` name."""
+    return pa.record_batch({**{name: places[name].take(rows) for name in KEY}, "start": starts, "size": sizes})
+
+
+def _merged(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """The maximal runs that the spans cover, document by document."""
+    _, first, document = np.unique(_documents(spans), return_index=True, return_inverse=True)
+    starts = spans["start"].to_numpy()
+    document, starts, stops = merged_spans(document, starts, starts + spans["size"].to_numpy())
+    return _spans(spans, first[document], starts, stops - starts)
+
+
+def _per_document(spans: pa.RecordBatch) -> pa.RecordBatch:
+    runs = _merged(spans)
+    cuts, starts = run_offsets(_documents(runs)), runs["start"].to_numpy()
+    lists = span_lists(owners(cuts), starts, starts + runs["size"].to_numpy(), len(cuts) - 1)
+    return runs.select(KEY).take(cuts[:-1]).append_column("spans", lists)
+
+
+def _distinct(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The distinct segments, each with its number of copies and first document, and which of them each given one is."""
+    coded = segments["segment"].dictionary_encode()
+    kinds, count = coded.indices.to_numpy(), len(coded.dictionary)
+    anchors, first_ids = np.zeros(count, np.uint32), np.full(count, NO_ID)
+    anchors[kinds] = _anchors(segments)
+    np.minimum.at(first_ids, kinds, segments["id"].to_numpy())
+    content = {"segment": coded.dictionary, "size": np.diff(utf8(coded.dictionary)[1]), "anchor": anchors}
+    return pa.record_batch({**content, "copies": np.bincount(kinds), "first_id": first_ids}), kinds
+
+
+def _bucket_spans(search: RepeatSearch, segments: pa.RecordBatch) -> pa.RecordBatch:
+    """For the segments of a bucket, the span in each that the repeats of earlier documents cover.
+
+    A segment is shorter than two repeats, so all of its repeats overlap and make a single span.
+    """
+    distinct, kinds = _distinct(segments)
+    sizes, own_ids = distinct["size"].to_numpy(), distinct["first_id"].to_numpy()
+    order = np.argsort(_anchors(distinct))
+    alike = run_offsets(_anchors(distinct)[order])
+    # A segment that has its anchor to itself shares bytes only with its own copies, so its first suffix tells all.
+    suffixes = np.where(np.repeat(np.diff(alike) == 1, np.diff(alike)), 1, sizes[order] - search.length + 1)
+
+    whole_ids, lows, highs = np.full(len(distinct), NO_ID), sizes.copy(), np.zeros_like(sizes)
+    for first, stop in pairwise(alike[run_offsets(alike[:-1] // search.segments)]):
+        part = order[first:stop]
+        for holders, skips, depths, first_ids in _scanned(search, distinct.take(part), suffixes[first:stop]):
+            holders = part[holders]
+            whole, older = depths == sizes[holders], first_ids < own_ids[holders]
+            whole_ids[holders[whole]] = first_ids[whole]
+            np.minimum.at(lows, holders[older], skips[older])
+            np.maximum.at(highs, holders[older], (skips + depths)[older])
+
+    later = whole_ids[kinds] < segments["id"].to_numpy()
+    lows, highs = np.where(later, 0, lows[kinds]), np.where(later, sizes[kinds], highs[kinds])
+    rows = np.flatnonzero(lows < highs)
+    return _spans(segments, rows, (segments["start"].to_numpy() + lows)[rows], (highs - lows)[rows])
+
+
+def _dispatched(outward: Post, homeward: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of segments, and ``settled`` ones of spans.
+
+    Equal segments are the same leaves of the tree. So of those that a task holds at once, only the first document's
+    go to their bucket, and a passage costs that bucket little however many documents hold it.
+    """
+    for segments in gathered(batches, outward.sizes.entries):
+        distinct, kinds = _distinct(segments)
+        later = distinct["first_id"].to_numpy()[kinds] < segments["id"].to_numpy()
+        rows = np.flatnonzero(later)
+        spans = _spans(segments, rows, segments["start"].to_numpy()[rows], distinct["size"].to_numpy()[kinds[rows]])
+        segments = segments.set_column(segments.schema.get_field_index("anchor"), "anchor", _anchors(segments))
+        for parcels, settled in (
+            (outward.parcels(segments.filter(~later)), False),
+            (homeward.parcels(_merged(spans)), True),
+        ):
+            yield parcels.append_column("settled", np.full(len(parcels), settled))
+
+
+def _single_suffixes(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments cut into ones of a single suffix, which are anchored by all their bytes."""
+    step = search.segments
+    for segments in (whole[first : first + step] for whole in batches for first in range(0, len(whole), step)):
+        data, offsets = utf8(segments["segment"])
+        rows, starts, beginnings = _suffixes(search.length, data, offsets)
+        windows = sliding_window_view(data, search.length)[starts]
+        content = binaries(windows.ravel(), np.arange(len(rows) + 1) * search.length)
+        start = segments["start"].to_numpy()[rows] + starts - offsets[rows]
+        place = {**{name: segments[name].take(rows) for name in KEY}, "start": start}
+        yield pa.record_batch({**place, "anchor": beginnings, "segment": content})
+
+
 def _covered(rows: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Per document, the ``spans`` of the repeats that a document with a smaller id holds too."""
-    # A repeat that is no older than the whole segment adds nothing to it.
-    telling = F.filter("repeats", lambda it: (it["size"] == F.col("size")) | (it["first_id"] < F.col("first_id")))
-    start = F.col("start") + F.col("skip")
-    span = F.struct(start.alias("start"), (start + F.col("size")).alias("stop"))
-
-    def spans(places: DataFrame, repeats: DataFrame) -> DataFrame:
-        repeats = stored(repeats.select(*_SEGMENT, telling.alias("repeats")).where("size(repeats) > 0"))
-        found = places.join(repeats, _SEGMENT).select(*KEY, "start", F.inline("repeats")).where("first_id < id")
-        result = stored(found.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
-        discard(repeats)
-        return result
-
-    segments = _shared_segments(rows, search)
-    waves = [spans(*wave) for wave in _waves(segments, search)]
-    by_document = reduce(DataFrame.union, waves).groupBy(*KEY)
-    covered = stored(by_document.agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    discard(segments, *waves)
+    """Per document, the ``spans`` of the repeats that a document with a smaller id holds too.
+
+    A bucket that crowded anchors fill to over twice its room is dealt out again, suffix by suffix.
+    """
+    shared, cores = _shared_anchors(rows, search), rows.sparkSession.sparkContext.defaultParallelism
+    total, room = shared.agg(F.sum("n_repeated")).first()[0] or 0, math.ceil(search.buckets.entries / 4)
+    homeward = Post(_SENT_SPAN, _documents, max(math.ceil(total / search.buckets.entries), cores), search.buckets)
+
+    def post_for(segments: int) -> Post:
+        count = max(math.ceil(segments / room), cores)
+        return Post(_SENT_SEGMENT, _anchors, count, replace(search.buckets, entries=2 * room))
+
+    def spans(post: Post, parcels: DataFrame) -> DataFrame:
+        waiting, settled = (parcels.where(condition).drop("settled") for condition in ("not settled", "settled"))
+        return post.deliver(waiting, lambda it: homeward.parcels(_bucket_spans(search, it)), PARCELS).union(settled)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dispatched(outward, homeward, _cut_segments(search, batches))
+
+    def send_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dispatched(onward, homeward, _single_suffixes(search, outward.opened(batches)))
+
+    outward = post_for(total)
+    sent = [stored(with_findings(rows.select(*KEY, "text"), shared).mapInArrow(send, _DISPATCH))]
+    loads = sent[0].where("not settled").groupBy("bucket").agg(F.sum("n_rows").alias("load"))
+    overfull = dict(loads.where(F.col("load") > 2 * room).collect())
+    diverted = ~F.col("settled") & F.col("bucket").isin(list(overfull))
+    found = spans(outward, sent[0].where(~diverted))
+    if overfull:
+        onward = post_for(sum(overfull.values()) * search.grams)
+        sent.append(stored(sent[0].where(diverted).mapInArrow(send_again, _DISPATCH)))
+        found = found.union(spans(onward, sent[1]))
+    covered = stored(homeward.deliver(found, _per_document, f"id bigint, variant bigint, spans {SPANS}"))
+    discard(shared, *sent)
     return covered
 
 

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from meterline.llm import queries
+from meterline.llm import queries, suffix_dedup
+from meterline.llm.corpus import stored
 from meterline.llm.repeat_groups import maximal_repeats
 from meterline.llm.repeated_keys import Buckets
 from meterline.llm.suffix_dedup import RepeatSearch, maximal_intervals, remove_repeated_bytes, suffix_array
@@ -50,6 +51,32 @@ def test_crowded_anchors_and_extra_hops_change_nothing(spark, search):
     assert found == {doc_id: kept for doc_id, _, _, kept in brute_force(rows, search.length)}
 
 
+def test_a_common_passage_makes_no_row_per_segment(spark, tmp_path, monkeypatch):
+    def counting(df):
+        result = stored(df)
+        counts.append(result.count())
+        return result
+
+    counts, rows = [], [(n, f"{prose(n, 9)} {prose('notice', 200)} {prose(n + 500, 9)}") for n in range(500)]
+    monkeypatch.setattr(suffix_dedup, "stored", counting)
+    assert bag(queries.suffix_dedup(spark, data_folder(tmp_path, rows))) == digests(rows)
+    assert max(counts) <= len(rows)
+
+
+def test_a_crowded_anchor_overfills_no_task_and_loses_no_repeat(spark, monkeypatch):
+    def bounded(search, segments, scan=suffix_dedup._bucket_spans):
+        if len(segments) > search.buckets.entries // 2:
+            raise MemoryError(f"{len(segments)} segments in one bucket")
+        return scan(search, segments)
+
+    draw = random.Random(0)
+    rows = [(n, "=====".join("".join(draw.choices("abc", k=7)) for _ in range(2))) for n in range(1500)]
+    monkeypatch.setattr(suffix_dedup, "_bucket_spans", bounded)
+    cleaned = remove_repeated_bytes(frame(spark, rows), RepeatSearch(12, 5, 20, Buckets(400)))
+    found = {row.doc_id: bytes(row.kept) for row in cleaned.collect()}
+    assert found == {doc_id: kept for doc_id, _, _, kept in brute_force(rows, 12)}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_stack_scan_finds_exactly_the_maximal_repeats(seed):
     text = bytes(random.Random(seed).choices(b"\x00a\xff"[: 2 + seed % 2], k=60))
