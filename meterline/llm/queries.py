@@ -14,7 +14,7 @@ from meterline.llm.jaccard_join import Similarity, near_duplicate_groups
 from meterline.llm.line_dedup import remove_repeated_chunks
 from meterline.llm.packing import pack_documents
 from meterline.llm.quality import QualityModel, fit_quality_model, score_quality
-from meterline.llm.secret_scan import find_secrets
+from meterline.llm.secret_scan import DETECTORS, find_secrets
 from meterline.llm.substring_dedup import remove_repeated_passages
 from meterline.llm.suffix_dedup import remove_repeated_bytes
 from meterline.sources import tables
@@ -77,7 +77,16 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong findings, counted by kind and digested, and all its spans as ``kind:start:end``."""
+    """Each document's strong findings, counted by kind and digested, and all its spans as ``kind:start:end``.
+
+    A strong finding is given as its whole match, so an assignment starts at its name.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def reported(span: Column) -> Column:
+        start = F.when(span.weak, span.start).otherwise(span.match_start).alias("start")
+        rest = (span[name].alias(name) for name in ("end", "kind", "weak"))
+        return F.struct(start, F.array_position(kinds, span.kind).alias("order"), *rest)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -85,7 +94,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(texts(spark, data_dir)).select(
+    found = find_secrets(texts(spark, data_dir))
+    return found.withColumn("secrets", F.sort_array(F.transform("secrets", reported))).select(
         "doc_id",
         *map(counted, ("assign", "access", "hex")),
         F.sha2(listed(F.filter("secrets", lambda span: ~span.weak)), 256).alias("base_sha256"),

@@ -61,16 +61,20 @@ _SCOPE_BREAK = Detector("break", "break", r"\n[\x20\t\r]*(?:\[[^\]\n]+\]|---)?[\
 
 
 def _steps(text: Column, number: int, detector: Detector) -> Column:
-    """For each match, the ``length`` of its span and the ``step`` from the end of the match before to its own end."""
+    """For each match, its ``width``, the ``length`` of its span and the ``step`` from the last match's end to its."""
     pattern = F.lit(detector.pattern)
 
+    def measured(gap: Column, match: Column) -> Column:
+        return F.struct((F.length(gap) + F.length(match)).alias("step"), F.length(match).alias("width"))
+
     def described(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        steps = F.zip_with(gaps, matches, measured)
         values = F.regexp_extract_all(text, pattern, detector.group) if detector.group else matches
 
         def fields(step: Column, value: Column) -> Column:
-            return F.struct(F.lit(number).alias("detector"), step.alias("step"), F.length(value).alias("length"))
+            sizes = (step[name].alias(name) for name in ("step", "width"))
+            return F.struct(F.lit(number).alias("detector"), *sizes, F.length(value).alias("length"))
 
         return F.when(F.size(matches) > 0, F.zip_with(steps, values, fields)).otherwise(F.array())
 
@@ -93,7 +97,8 @@ def _parts(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         return F.get(F.lit([getattr(detector, name) for detector in detectors]), F.col("detector")).alias(name)
 
     long_enough = scoped.where(F.col("length") >= field("min_length"))
-    return long_enough.select(*KEY, "scope", "start", "end", "detector", *map(field, ("kind", "role", "weak")))
+    place = ["scope", "start", "end", (F.col("end") - F.col("width")).alias("match_start")]
+    return long_enough.select(*KEY, *place, "detector", *map(field, ("kind", "role", "weak")))
 
 
 def _completed(parts: DataFrame, reach: int) -> DataFrame:
@@ -118,7 +123,7 @@ def _findings(rows: DataFrame, detectors: Sequence[Detector], reach: int) -> Dat
     parts = stored(_parts(rows, detectors))
     strong = parts.where("not weak")
     linked = _completed(parts, reach).distinct().join(strong, [*KEY, "start", "end"], "left_anti")
-    span = F.struct("start", "detector", "end", "kind", "role", "weak")
+    span = F.struct("start", "detector", "end", "kind", "role", "weak", "match_start")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda found: found.dropFields("detector"))
     findings = stored(strong.unionByName(linked).groupBy(*KEY).agg(spans.alias("secrets")))
     discard(parts)
@@ -132,6 +137,8 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     of a kind are leftmost and do not overlap. Strong ones are always reported. A weak one needs a complementary part
     at most ``reach`` characters away, and is left out if a strong one has the same span. A null or empty text has no
     spans. Other columns are passed on, and repeated rows get equal results.
+
+    A span covers just the value. Its ``match_start`` is where the whole match begins, such as an assignment's name.
     """
     rows = keyed(docs)
     found = with_findings(rows, _findings(rows, detectors, reach), "left")

@@ -20,7 +20,7 @@ STRONG = [
 
 def brute_force(doc_id, text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -43,6 +43,13 @@ def test_strong_findings_match_plain_regular_expressions(spark, medium_data, tmp
         assert hashlib.sha256(",".join(strong).encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_is_reported_from_its_name(spark, tmp_path):
+    rows = [(1, f'🚕 Token = "{"0f" * 12}"'), (2, "user=ann secret:madeup1"), (3, "token=short")]
+    result = queries.secret_scan(spark, data_folder(tmp_path, rows))
+    expected = {1: "assign:2:35,hex:11:35", 2: "account:5:8,assign:9:23", 3: ""}
+    assert dict(result.select("doc_id", "spans").collect()) == expected
+
+
 def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
     cases = {
         "user=ann": [],
