@@ -1,5 +1,6 @@
 """Experiments that choose between models and settings. Independent fits run side by side."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -29,6 +30,9 @@ _BACKTEST = layout(
     test_month=DATE, train_rows=LONG, test_rows=LONG, baseline_mae=DOUBLE, rmse=DOUBLE, mae=DOUBLE, r2=DOUBLE
 )
 
+# A forest caches each row with its bins and a draw for every tree, about 500 bytes, and rereads them at every level.
+_FOREST_ROWS_PER_TASK = 250_000
+
 
 def learning_curve(model: PipelineModel, split: Split, spec: FeatureSpec = DURATION_FEATURES) -> DataFrame:
     """Training and holdout error for each number of trees. ``is_best`` marks the first lowest holdout error."""
@@ -88,6 +92,17 @@ def _fill_infinities(train: DataFrame, columns: Sequence[str]) -> SQLTransformer
     return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
 
 
+def _in_bounded_tasks(rows: DataFrame, most: int) -> DataFrame:
+    """All rows in a repeatable order, with about ``most`` to a task at most. They are shuffled only if one has more."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    if max(sizes, default=0) <= most:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(sum(sizes) / most / cores)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.repartition(tasks, "_row").sortWithinPartitions("_row").drop("_row")
+
+
 def compare_models(
     split: Split, spec: FeatureSpec = DURATION_FEATURES, settings: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
@@ -96,10 +111,9 @@ def compare_models(
     filler = _fill_infinities(split.train, spec.numeric)
     finite_spec = replace(spec, numeric=[f"{name}_finite" for name in spec.numeric])
     encoder = PipelineModel([filler, *fit_encoder(filler.transform(split.train), finite_spec).stages])
-    encoded = encoder.transform(split.train)
 
-    def fit_encoded(estimator: LinearRegression | RandomForestRegressor) -> PipelineModel:
-        return PipelineModel([*encoder.stages, estimator.fit(encoded)])
+    def fit_encoded(estimator: LinearRegression | RandomForestRegressor, rows: DataFrame) -> PipelineModel:
+        return PipelineModel([*encoder.stages, estimator.fit(encoder.transform(rows))])
 
     # Each block of indicators adds up to the intercept; a vanishing ridge keeps the normal equations solvable.
     linear = LinearRegression(labelCol=spec.label, solver="normal", regParam=1e-8)
@@ -107,8 +121,8 @@ def compare_models(
         labelCol=spec.label, numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed
     )
     fits = {
-        "linear": lambda: fit_encoded(linear),
-        "forest": lambda: fit_encoded(forest),
+        "linear": lambda: fit_encoded(linear, split.train),
+        "forest": lambda: fit_encoded(forest, _in_bounded_tasks(split.train, _FOREST_ROWS_PER_TASK)),
         "boosted": lambda: fit_boosted(split.train, spec, settings),
     }
     scored = split.test

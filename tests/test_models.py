@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from meterline.jobs import refresh, training
@@ -249,6 +249,19 @@ def test_models_can_be_compared_on_rows_with_infinities(spark):
     assert np.isfinite(results.rmse).all()
 
 
+def test_the_forest_learns_from_every_training_row_in_tasks_of_bounded_size(spark, monkeypatch):
+    def watched(forest, rows, fit=RandomForestRegressor.fit):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(forest, rows)
+
+    sizes, split = [], store_split(toy_rows(spark))
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    monkeypatch.setattr("meterline.ml.selection._FOREST_ROWS_PER_TASK", 50)
+    assert compare_models(split, TOY, Boosting(trees=1)).count() == 4
+    assert sum(sizes) == split.train.count()
+    assert max(sizes) <= 75
+
+
 def test_tuning_judges_each_fold_by_a_model_that_never_saw_it(spark, tmp_path):
     rows = toy_rows(spark)
     trials = training.tune(rows, tmp_path, depths=(0, 2), tree_counts=(1, 2), folds=2, spec=TOY).collect()
