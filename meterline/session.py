@@ -6,6 +6,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,8 +43,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     changed = spark.newSession()
     defaults = changed.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if defaults.get(name) != value:
-            changed.conf.set(name, value)
+        try:
+            if defaults.get(name) != value:
+                changed.conf.set(name, value)
+        except AnalysisException as error:
+            # A second getOrCreate() records start-up settings in the session, though they can no longer take effect.
+            if name in settings or not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     return changed
 
 
