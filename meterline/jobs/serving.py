@@ -46,7 +46,9 @@ class PredictionLog:
         if files.exists(self._spark, self._last_id_note) or self._staging.pending() is not None:
             return
         blank = small_table(self._spark, [], self._table.schema)
-        self._table.replace_partitions(blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True))
+        entries = blank.unionByName(earlier.select(*PREDICTION.names), allowMissingColumns=True)
+        # Without a time of receipt they all go into one folder, and any order is the right one.
+        self._table.replace_partitions(entries, in_time_order=True)
         files.write_note(self._spark, self._last_id_note, str(self._last_id()))
 
     def continue_after(self, last_id: int) -> None:

@@ -3,7 +3,8 @@
 A tree sees a number only through the bin it falls in, and under squared error it needs only the count and mean
 label of rows that it cannot tell apart. So the trips are grouped once into cells, one per combination of bins and
 categories, and Spark ML boosts on the cells with their counts as weights. That gives the trees of the binned rows,
-and the 250 passes of a fit run over a table that grows more slowly than the trips do.
+and the 250 passes of a fit run over a table that grows more slowly than the trips do. Where even the cells are many,
+those passes run over compact blocks of them instead; see :mod:`meterline.ml.block_boosting`.
 """
 
 import math
@@ -11,13 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, StringIndexerModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.ml.block_boosting import boost
 from meterline.ml.features import DURATION_FEATURES, FeatureSpec, fit_encoder
 from meterline.ml.splitting import SEED
+from meterline.ml.trees import MAX_DEPTH, coding_of
 from meterline.operators.quantiles import quantiles_of_counts, value_counts
 from meterline.operators.reshape import melt
 from meterline.sources.scratch import materialize
@@ -28,6 +31,9 @@ _VARIANCE = "cell_variance"
 # Fewer cells than the first number are not worth a task; more than the second strain its memory.
 _CELLS_PER_TASK = (20_000, 1_000_000)
 
+# From this many cells on, summing them in blocks saves more than it costs to run every pass in Python workers.
+BLOCKS_FROM_CELLS = 250_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -67,8 +73,8 @@ def fit_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> Bucketizer:
     )
 
 
-def _cells(rows: DataFrame, binner: Bucketizer, spec: FeatureSpec) -> DataFrame:
-    """One row per cell with its size and the mean and variance of its labels, in a repeatable order."""
+def _cells(rows: DataFrame, binner: Bucketizer, spec: FeatureSpec) -> tuple[DataFrame, int]:
+    """One row per cell with its size and the mean and variance of its labels, in a repeatable order, and how many."""
     # Without the metadata the trees take bin numbers as ordered rather than as categories.
     bins = [F.col(name).alias(name, metadata={}) for name in binner.getOutputCols()]
     keys = [*binner.getOutputCols(), *spec.categorical]
@@ -86,7 +92,7 @@ def _cells(rows: DataFrame, binner: Bucketizer, spec: FeatureSpec) -> DataFrame:
     fewest, most = _CELLS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / fewest), cores), math.ceil(size / most))
-    return cells.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return cells.repartition(tasks, *keys).sortWithinPartitions(*keys), size
 
 
 def fit_boosted(
@@ -96,7 +102,7 @@ def fit_boosted(
     if not spec.numeric:
         raise ValueError("the model needs at least one numeric feature")
     binner = fit_bins(train, spec.numeric, settings.bins)
-    cells = _cells(train, binner, spec)
+    cells, size = _cells(train, binner, spec)
     encoder = fit_encoder(cells, replace(spec, numeric=binner.getOutputCols()), _WEIGHT)
     booster = GBTRegressor(
         labelCol=spec.label,
@@ -107,6 +113,10 @@ def fit_boosted(
         maxBins=settings.bins,
         seed=settings.seed,
     )
+    if size >= BLOCKS_FROM_CELLS and 0 < settings.max_depth <= MAX_DEPTH:
+        indexers = [stage for stage in encoder.stages if isinstance(stage, StringIndexerModel)]
+        trees = boost(booster, PipelineModel(indexers).transform(cells), coding_of(binner, indexers))
+        return PipelineModel([binner, *encoder.stages, trees])
     # The checkpoint keeps the plan out of the many short tasks, and spares rerunning it when an executor is lost.
     examples = encoder.transform(cells).select("features", spec.label, _WEIGHT).checkpoint()
     return PipelineModel([binner, *encoder.stages, booster.fit(examples)])
@@ -118,7 +128,7 @@ def staged_rmse(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = DURAT
     It is the error of the cell means plus the variance within cells, so only cells are scored.
     """
     binner, *encoder, booster = model.stages
-    cells = _cells(rows, binner, spec)
+    cells, _ = _cells(rows, binner, spec)
     within = cells.agg(F.sum(F.col(_WEIGHT) * F.col(_VARIANCE)) / F.sum(_WEIGHT)).first()[0]
     between = booster.evaluateEachIteration(PipelineModel(encoder).transform(cells), "squared")
     return [math.sqrt(error + within) for error in between]

@@ -1,13 +1,43 @@
 """Applying a fitted model."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.ml.trees import MAX_DEPTH, Coding, bins_are_ordered, boosted_estimate, coding_of
+
+_AFTER_CODES = [OneHotEncoderModel, VectorAssembler, GBTRegressionModel]
+
+
+def _coding(model: PipelineModel) -> Coding | None:
+    """The codes that decide the estimate, if ``model`` is shallow boosted trees on just bins and indicators."""
+    kinds = [type(stage) for stage in getattr(model, "stages", ())]
+    if kinds != [Bucketizer, *[StringIndexerModel] * kinds.count(StringIndexerModel), *_AFTER_CODES]:
+        return None
+    binner, *indexers, encoder, assembler, booster = model.stages
+    if not (binner.isSet("splitsArray") and encoder.isSet("inputCols")):
+        return None
+    coding = coding_of(binner, indexers)
+    fits = (
+        encoder.getInputCols() == [stage.getOutputCol() for stage in indexers]
+        and assembler.getInputCols() == [*binner.getOutputCols(), *encoder.getOutputCols()]
+        and binner.getHandleInvalid() == assembler.getHandleInvalid() == "error"
+        and booster.numFeatures == len(coding.slots)
+        and booster.getMaxDepth() <= MAX_DEPTH
+        and bins_are_ordered(booster, coding)
+    )
+    return coding if fits else None
+
 
 def predict(model: PipelineModel, df: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's estimate as ``name``, neither rounded nor clamped, and none of its working columns.
 
-    Unseen and null categories are scored. A null or NaN number is an error.
+    Unseen and null categories are scored. A null or NaN number is an error. Shallow boosted trees are applied to
+    batches of rows, with no feature vectors. That equals ``model.transform`` but for the rounding of the trees' sum.
     """
+    if coding := _coding(model):
+        coded = PipelineModel(model.stages[: -len(_AFTER_CODES)]).transform(df)
+        return coded.select(*df.columns, boosted_estimate(model.stages[-1], coding).alias(name))
     return model.transform(df).select(*df.columns, F.col("prediction").alias(name, metadata={}))

@@ -118,9 +118,12 @@ class ParquetTable:
         """Make ``rows`` the whole table."""
         write_parquet(rows.select(*self.schema.names), self.path, partition_by=self.partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their partitions, leaving the others untouched."""
-        self._write(self._balanced(rows), "overwrite", {"partitionOverwriteMode": "dynamic"})
+    def replace_partitions(self, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Make ``rows`` the whole content of their partitions, leaving the others untouched.
+
+        There is no shuffle if they are in time order.
+        """
+        self._write(rows if in_time_order else self._balanced(rows), "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def append(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Add ``rows``, with no shuffle if they are in time order. Repeating this adds them again."""
