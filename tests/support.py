@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -222,9 +223,15 @@ class Landing:
         self.feed = Feed(str(root / "landing"), str(root / "checkpoint"), max_files=1)
         self._schema = schema
         self._names = (f"file-{number}.parquet" for number in count())
+        self._last_time = 0.0
 
     def land(self, rows: Iterable[dict]) -> str:
-        return write_file(Path(self.feed.source, next(self._names)), rows, self._schema)
+        path = Path(self.feed.source, next(self._names))
+        written = write_file(path, rows, self._schema)
+        # Spark takes files by the millisecond of their last change, and those of one millisecond in any order.
+        self._last_time = max(path.stat().st_mtime, self._last_time + 0.01)
+        os.utime(path, (self._last_time, self._last_time))
+        return written
 
     def forget_last_batch(self) -> None:
         """Leave the checkpoint as a stop between writing a batch and recording it would."""
