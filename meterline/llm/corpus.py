@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import broadcast_if_small
 from meterline.sources.parquet import input_bytes
-from meterline.sources.scratch import materialize
+from meterline.sources.scratch import materialize, materialize_in_buckets
 
 # The columns that identify and order documents. Neither is ever null.
 KEY = ["id", "variant"]
@@ -19,6 +19,10 @@ BYTES_PER_WORD = 6
 # The shuffle files of a step that reads less than this can wait for a later one.
 _WORTH_FREEING_BYTES = 4 * 2**20
 
+# The text that one task sorts when it joins a shard to its findings. Spark allows a table 100,000 buckets.
+_SHARD_BYTES = 16 * 2**20
+_MOST_SHARDS = 2**16
+
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The rows as ``doc_id``, ``text`` (never null) and the key, with the input columns under neutral names.
@@ -45,6 +49,11 @@ def compactly_keyed(docs: DataFrame) -> DataFrame:
     return marked.withColumn("variant", F.when(F.col("count") > 1, F.col("variant")).otherwise(0)).drop("count")
 
 
+def with_one_text(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The keyed ``rows`` of ``docs`` without the carried copy of the text, which :func:`restored` does not read."""
+    return rows.drop(*(f"carried_{index}" for index, name in enumerate(docs.columns) if name.lower() == "text"))
+
+
 def restored(rows: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
     """The columns of ``docs`` out of its keyed ``rows``, with ``outputs`` replacing or following them."""
     names = [name.lower() for name in docs.columns]
@@ -76,13 +85,19 @@ def doc_id_of(identifier: str = "id") -> Column:
     return F.nullif(F.col(identifier), F.lit(NO_ID))
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, shards: int | None = None) -> DataFrame:
     """Compute a step into the shared folder, where it survives lost executors, and free its shuffle files.
 
     Spark removes shuffle files only after their plan has been collected as garbage, which can take many steps. It
     also holds on to the latest plan, so an empty query takes that place first.
+
+    With ``shards``, rows that are partitioned by the key into a multiple of that number stay partitioned, and
+    :func:`with_findings` moves only the findings.
     """
-    result = materialize(df, compression="zstd")
+    if shards:
+        result = materialize_in_buckets(df, shards, KEY, compression="zstd")
+    else:
+        result = materialize(df, compression="zstd")
     if input_bytes(df) >= _WORTH_FREEING_BYTES:
         df.sparkSession.sql("values 1").collect()
         df.sparkSession._jvm.System.gc()
@@ -94,6 +109,12 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shard_count(spark: SparkSession, size: int) -> int:
+    """The shards for ``size`` bytes of text. It is a power of two, so they merge into fewer without a shuffle."""
+    wanted = max(size // _SHARD_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return min(2 ** (wanted - 1).bit_length(), _MOST_SHARDS)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would repeat it at every mention."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -2,6 +2,7 @@
 
 A window can repeat only if all shorter windows inside it do. So all windows are tested only at a short length. Each
 further level tests windows twice as long, just where the level before left candidates, until none survive.
+The texts are shuffled once, into stored shards, and every level sends its findings there.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,17 @@ from meterline.llm.arrays import (
     window_hashes,
     without,
 )
-from meterline.llm.corpus import BYTES_PER_WORD, KEY, compactly_keyed, restored, stored, text_bytes, with_findings
+from meterline.llm.corpus import (
+    BYTES_PER_WORD,
+    KEY,
+    compactly_keyed,
+    restored,
+    shard_count,
+    stored,
+    text_bytes,
+    with_findings,
+    with_one_text,
+)
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.sources.scratch import discard
 
@@ -51,13 +62,18 @@ def _doubled(runs: str, length: int) -> Column:
     return F.filter(shortened, lambda run: run.stop > run.start)
 
 
-def _levels(rows: DataFrame, window: int, longest: int | None, buckets: Buckets) -> Iterator[tuple[int, DataFrame]]:
-    """Each level's length, and the documents whose windows of that length repeat, as from ``repeated_keys``."""
+def _levels(
+    rows: DataFrame, size: int, window: int, longest: int | None, buckets: Buckets
+) -> Iterator[tuple[int, DataFrame]]:
+    """Each level's length, and the documents whose windows of that length repeat, as from ``repeated_keys``.
+
+    ``rows`` hold ``size`` bytes of text and are stored in the shards for that size.
+    """
     length = window
     while length % 2 == 0 and length // 2 >= _SHORTEST_LEVEL:
         length //= 2
     everywhere = F.array(F.struct(F.lit(0), F.octet_length("text"))).cast(SPANS)
-    alive, windows = rows.select(*KEY, "text", everywhere.alias("candidates")), text_bytes(rows) // BYTES_PER_WORD
+    alive, windows = rows.select(*KEY, "text", everywhere.alias("candidates")), size // BYTES_PER_WORD
     while length <= window or windows:
         exact = length >= window
         found = stored(repeated_keys(alive, partial(_window_keys, length, exact), windows, exact, buckets))
@@ -66,9 +82,10 @@ def _levels(rows: DataFrame, window: int, longest: int | None, buckets: Buckets)
             break
         candidates = found.select(*KEY, _doubled("repeated", length).alias("candidates")).where("size(candidates) > 0")
         windows = candidates.select(F.inline("candidates")).selectExpr("sum(stop - start)").first()[0] or 0
-        spent, alive = alive, stored(with_findings(alive.drop("candidates"), candidates))
+        shards = shard_count(rows.sparkSession, size)
+        spent, alive = alive, stored(with_findings(alive.drop("candidates"), candidates), shards)
         discard(spent)
-        length *= 2
+        length, size = 2 * length, text_bytes(alive)
     discard(alive)
 
 
@@ -99,8 +116,11 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
-    rows = compactly_keyed(docs)
-    levels = dict(_levels(rows, window, longest, buckets))
+    rows = with_one_text(compactly_keyed(docs), docs)
+    size = text_bytes(rows)
+    shards = shard_count(docs.sparkSession, size)
+    rows = stored(rows.repartition(shards, *KEY), shards)
+    levels = dict(_levels(rows, size, window, longest, buckets))
     reached = [found.select(*KEY, F.lit(length).alias("level")) for length, found in levels.items() if length >= window]
     depths = reduce(DataFrame.union, reached).groupBy(*KEY).agg(F.max("level").alias("level"))
     findings = stored(levels[window].select(*KEY, "later").join(depths, KEY))

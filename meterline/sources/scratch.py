@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -81,8 +81,25 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     return stored
 
 
+def materialize_in_buckets(df: DataFrame, count: int, keys: Sequence[str], **options: str) -> DataFrame:
+    """As :func:`materialize`, in ``count`` buckets, so that a join on ``keys`` shuffles only its other side.
+
+    A task writes a file for each bucket that it has rows for, so ``df`` should be partitioned by ``keys`` into a
+    multiple of ``count``. Spark learns of buckets only through its catalog; the entry is dropped once it is read.
+    """
+    spark, name = df.sparkSession, f"meterline_{uuid.uuid4().hex}"
+    path = scratch_path(spark, "rows")
+    try:
+        df.write.options(**options).bucketBy(count, *keys).saveAsTable(name, format="parquet", path=path)
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"drop table if exists {name}")
+    _materialized[stored] = path
+    return stored
+
+
 def discard(*stored: DataFrame) -> None:
-    """Free the space of results of :func:`materialize` that nothing will read again. Others are left alone."""
+    """Free the space of materialized results that nothing will read again. Others are left alone."""
     for df in stored:
         if path := _materialized.pop(df, None):
             files.remove_own_folder(df.sparkSession, path)

@@ -3,9 +3,13 @@
 import random
 import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from meterline.sources import tables
 
@@ -41,6 +45,31 @@ def bag(df, *columns) -> Counter:
     return Counter(tuple(row) for row in df.select(*(columns or df.columns)).collect())
 
 
+def _exchanges(plan) -> list[list[str]]:
+    found = [list(plan.schema().fieldNames())] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return found + [each for index in range(children.size()) for each in _exchanges(children.apply(index))]
+
+
+def shuffles(df) -> list[list[str]]:
+    """The columns of each shuffle in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan()
+    return _exchanges(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+@contextmanager
+def stored_shuffles() -> Iterator[list[list[str]]]:
+    """Collect the columns of each shuffle in the steps that the block stores."""
+    found, start = [], DataFrameWriter.__init__
+
+    def recorded(writer, df) -> None:
+        found.extend(shuffles(df))
+        start(writer, df)
+
+    with mock.patch.object(DataFrameWriter, "__init__", recorded):
+        yield found
+
+
 def prose(seed, words, vocabulary=5000) -> str:
     """Invented words, the same for the same seed."""
     draw = random.Random(seed)

@@ -3,10 +3,10 @@ from collections import Counter
 
 import pytest
 
-from meterline.llm import queries
+from meterline.llm import corpus, queries
 from meterline.llm.repeated_keys import Buckets
 from meterline.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import WORD, bag, data_folder, frame, prose, stored_rows, tangled_rows
+from tests.llm.support import WORD, bag, data_folder, frame, prose, shuffles, stored_rows, stored_shuffles, tangled_rows
 
 
 def brute_force(rows, window=20):
@@ -58,3 +58,30 @@ def test_one_of_two_texts_with_the_same_id_keeps_a_shared_passage(spark):
     shared = prose("shared", 25)
     cleaned = remove_repeated_passages(frame(spark, [(1, f"a {shared}"), (1, f"b {shared}")]))
     assert sorted(row.n_removed for row in cleaned.collect()) == [0, 25]
+
+
+def test_texts_are_shuffled_once_while_their_shards_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "_SHARD_BYTES", 2000)
+    rows = [(number, prose(number % 70, 90)) for number in range(75)]
+    with stored_shuffles() as moved:
+        result = queries.substring_dedup(spark, data_folder(tmp_path, rows))
+    (texts,) = [columns for columns in moved + shuffles(result) if "text" in columns]
+    assert "carried_1" not in texts
+    assert bag(result.drop("longest_repeat")) == digests(rows)
+    assert not spark.catalog.listTables(pattern="meterline_*")
+
+
+def test_null_empty_and_repeated_rows_keep_their_other_columns(spark):
+    text = prose("shared", 45)
+    rows = [(1, text), (2, text), (2, text), (None, text), (None, None), (None, None), (3, None), (3, "")]
+    docs = frame(spark, rows).selectExpr("*", "null as nothing", "named_struct('a b', doc_id) as nested")
+    cleaned = remove_repeated_passages(docs)
+    assert bag(cleaned, "doc_id", "nothing", "nested") == bag(docs, "doc_id", "nothing", "nested")
+    assert bag(cleaned, "doc_id", "text", "n_removed", "longest_repeat") == {
+        (1, text, 0, 40): 1,
+        (2, "", 45, 40): 2,
+        (None, "", 45, 40): 1,
+        (None, None, 0, 0): 2,
+        (3, None, 0, 0): 1,
+        (3, "", 0, 0): 1,
+    }
