Send only anchor windows at the first level of substring_dedup

Symptom: The first level of substring_dedup was its largest shuffle, although it only rules out text for the next level.
Evidence: It sent a key for every word of the corpus: 951 MB out and 118 MB back on 0.51 GB.
Fix: Send only the short window with the least hash inside each window of the next level. Equal passages pick the same ones, so no repeat is missed, and the later levels test as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 780 -> 901 s, shuffle 6.17 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 4.82 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 136 -> 73 MB; at 6 GB of input CPU 5916 -> 5828 s, shuffle 71.75 -> 41.72 GB, spill 0.00 -> 0.00 GB, read 40.65 -> 49.41 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 170 -> 237 MB; with hot keys, at 0.6 GB of input CPU 490 -> 456 s, shuffle 1.61 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.30 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -8,6 +8,7 @@ Entries are the columns of an integer matrix whose rows are the document's key,
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +164,7 @@ def _entries(batch: pa.RecordBatch, keys_of: KeySource, unused_bits: int) -> Ite
         yield np.stack([*document, positions << 2, *((key >> unused_bits).view(np.int64) for key in keys)])
 
 
-def _by_position(entries: np.ndarray) -> pa.RecordBatch:
+def _by_position(gap: int, entries: np.ndarray) -> pa.RecordBatch:
     """One row per document of repeated entries, with their positions as runs."""
     _, first, document = np.unique(_by_document(entries), return_index=True, return_inverse=True)
     marks = np.sort(document << 34 | entries[_MARK])
@@ -174,21 +175,24 @@ def _by_position(entries: np.ndarray) -> pa.RecordBatch:
 
     def runs(flag: int) -> pa.Array:
         found = places(flag)
-        cuts = run_offsets(found - np.arange(len(found)))
+        cuts = run_offsets(np.cumsum(np.diff(found, prepend=0) > gap + 1))
         rows, starts = np.divmod(found[cuts[:-1]], 2**32)
-        return span_lists(rows, starts, starts + np.diff(cuts), len(first))
+        return span_lists(rows, starts, found[cuts[1:] - 1] % 2**32 + 1, len(first))
 
     key = {"id": entries[_ID, first], "variant": entries[_VARIANT, first]}
     counts = np.bincount(places(_REPEATED) >> 32)
     return pa.record_batch({**key, "n_repeated": counts, "repeated": runs(_REPEATED), "later": runs(_LATER)})
 
 
-def repeated_keys(rows: DataFrame, keys_of: KeySource, expected: int, exact: bool, sizes: Buckets) -> DataFrame:
+def repeated_keys(
+    rows: DataFrame, keys_of: KeySource, expected: int, exact: bool, sizes: Buckets, gap: int = 0
+) -> DataFrame:
     """For each keyed document with a key that also occurs at another place: ``n_repeated``, ``repeated``, ``later``.
 
     ``repeated`` are the runs of positions of such keys, and ``later`` the runs of those that are not the key's first
     occurrence. ``expected`` is about the number of all keys. Unless ``exact``, keys are shortened so far that about
-    one in a thousand is reported wrongly; none is ever missed, which is all that a filter needs.
+    one in a thousand is reported wrongly; none is ever missed, which is all that a filter needs. Runs with at most
+    ``gap`` positions between them are joined.
     """
     count = max(math.ceil(expected / sizes.entries), rows.sparkSession.sparkContext.defaultParallelism)
     unused_bits = 0 if exact else max(0, 64 - 8 * math.ceil((expected.bit_length() + 10) / 8))
@@ -203,4 +207,4 @@ def repeated_keys(rows: DataFrame, keys_of: KeySource, expected: int, exact: boo
 
     repeated = outward.deliver(rows.mapInArrow(send, _PARCELS), send_back, _PARCELS)
     schema = f"id bigint, variant bigint, n_repeated bigint, repeated {SPANS}, later {SPANS}"
-    return homeward.deliver(repeated, _by_position, schema)
+    return homeward.deliver(repeated, partial(_by_position, gap), schema)

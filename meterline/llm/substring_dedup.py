@@ -1,6 +1,6 @@
 """Removing repeated passages of words, found by doubling the length of the windows that repeat.
 
-A window can repeat only if all shorter windows inside it do. So all windows are tested only at a short length. Each
+A window can repeat only if all shorter windows inside it do. So the whole text is tested only at a short length. Each
 further level tests windows twice as long, just where the level before left candidates, until none survive.
 The texts are shuffled once, into stored shards, and every level sends its findings there.
 """
@@ -56,6 +56,28 @@ def _window_keys(length: int, exact: bool, batch: pa.RecordBatch) -> tuple[np.nd
     return rows, positions, [each[words.offsets[rows] + positions] for each in hashes]
 
 
+def _anchor_keys(length: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The anchors of a batch: the windows with the least hash inside some window of twice their ``length``.
+
+    Equal windows have equal anchors, so these rule out windows of the next level without missing any that repeats.
+    """
+    rows, positions, (hashes,) = _window_keys(length, False, batch)
+    count = max(len(hashes) - length, 0)
+    shifts = [slice(shift, shift + count) for shift in range(length + 1)]
+    least = reduce(np.minimum, (hashes[shift] for shift in shifts))
+    is_anchor = np.zeros(len(hashes), bool)
+    for shift in shifts:
+        is_anchor[shift] |= hashes[shift] == least
+    chosen = np.flatnonzero(is_anchor)
+    return rows[chosen], positions[chosen], [hashes[chosen]]
+
+
+def _around_anchors(runs: str, length: int, window: int) -> Column:
+    """The starts of the windows of twice ``length`` along runs of repeated anchors, where a whole ``window`` fits."""
+    widened = F.transform(runs, lambda run: run.withField("start", F.greatest(run.start - length, F.lit(0))))
+    return F.filter(widened, lambda run: run.stop - run.start > window - 2 * length)
+
+
 def _doubled(runs: str, length: int) -> Column:
     """The starts of the windows of twice ``length`` in which every window of ``length`` repeats."""
     shortened = F.transform(runs, lambda run: run.withField("stop", run.stop - length))
@@ -74,13 +96,21 @@ def _levels(
         length //= 2
     everywhere = F.array(F.struct(F.lit(0), F.octet_length("text"))).cast(SPANS)
     alive, windows = rows.select(*KEY, "text", everywhere.alias("candidates")), size // BYTES_PER_WORD
+    shortest = length
     while length <= window or windows:
         exact = length >= window
-        found = stored(repeated_keys(alive, partial(_window_keys, length, exact), windows, exact, buckets))
+        if length == shortest and not exact:
+            # About 2 in length + 2 windows are anchors, and at most length others lie between two of them.
+            keys, anchors = partial(_anchor_keys, length), 2 * windows // (length + 2)
+            found = stored(repeated_keys(alive, keys, anchors, exact, buckets, gap=length))
+            starts = _around_anchors("repeated", length, window)
+        else:
+            found = stored(repeated_keys(alive, partial(_window_keys, length, exact), windows, exact, buckets))
+            starts = _doubled("repeated", length)
         yield length, found
         if exact and longest is not None and 2 * length > longest:
             break
-        candidates = found.select(*KEY, _doubled("repeated", length).alias("candidates")).where("size(candidates) > 0")
+        candidates = found.select(*KEY, starts.alias("candidates")).where("size(candidates) > 0")
         windows = candidates.select(F.inline("candidates")).selectExpr("sum(stop - start)").first()[0] or 0
         shards = shard_count(rows.sparkSession, size)
         spent, alive = alive, stored(with_findings(alive.drop("candidates"), candidates), shards)

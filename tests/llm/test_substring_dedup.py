@@ -1,10 +1,12 @@
 import hashlib
 from collections import Counter
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 
-from meterline.llm import corpus, queries
-from meterline.llm.repeated_keys import Buckets
+from meterline.llm import corpus, queries, substring_dedup
+from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import WORD, bag, data_folder, frame, prose, shuffles, stored_rows, stored_shuffles, tangled_rows
 
@@ -85,3 +87,18 @@ def test_null_empty_and_repeated_rows_keep_their_other_columns(spark):
         (3, None, 0, 0): 1,
         (3, "", 0, 0): 1,
     }
+
+
+def test_first_level_sends_few_keys_and_misses_no_repeat_of_just_one_window(spark):
+    texts = [
+        f"{prose(f'head {n} {copy}', n % 7 * copy)} {prose(n, 19 + n % 3)} {prose(f'tail {n} {copy}', n % 5 * copy)}"
+        for n in range(600)
+        for copy in range(2)
+    ]
+    rows = list(enumerate(texts))
+    with mock.patch.object(substring_dedup, "repeated_keys", wraps=repeated_keys) as level:
+        cleaned = remove_repeated_passages(frame(spark, rows), longest=20)
+    assert {row.doc_id: (row.n_words, WORD.findall(row.text)) for row in cleaned.collect()} == brute_force(rows)
+    keys_of = level.call_args_list[0].args[1]
+    _, positions, _ = keys_of(pa.record_batch({"text": [prose(0, 3000)], "candidates": [[{"start": 0, "stop": 3000}]]}))
+    assert len(positions) < 1000
