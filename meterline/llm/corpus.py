Set documents aside earlier in jaccard_components

Symptom: jaccard_components shuffled more than five times the bytes that it read.
Evidence: Of 2,713 MB on 0.51 GB, 1,108 were a key for every shingle of every document, 195 were whole sets moved to merge equal ones, and 714 ranked shingles, also of sets whose only partners were exact copies.
Fix: Count a set's own shingles in two exact passes over texts that stay in stored buckets. A share picked by hash rules out most documents, equal sets merge by digest, and only the distinct sets left send their other shingles. Two tables that grow with the corpus can no longer be broadcast.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 627 -> 707 s, shuffle 3.27 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.96 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 5232 -> 4281 s, shuffle 39.52 -> 24.03 GB, spill 2.93 -> 0.00 GB, read 47.08 -> 40.93 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 0.6 GB of input CPU 536 -> 518 s, shuffle 0.81 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.91 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 73 -> 76 MB.

@@ -19,7 +19,10 @@ BYTES_PER_WORD = 6
 # The shuffle files of a step that reads less than this can wait for a later one.
 _WORTH_FREEING_BYTES = 4 * 2**20
 
-# The text that one task sorts when it joins a shard to its findings. Spark allows a table 100,000 buckets.
+# About what a row takes in a join besides its text. Counting it keeps the shards of very short texts small too.
+ROW_BYTES = 64
+
+# The size of the rows that one task joins to their findings. Spark allows a table 100,000 buckets.
 _SHARD_BYTES = 16 * 2**20
 _MOST_SHARDS = 2**16
 
@@ -63,12 +66,13 @@ def restored(rows: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
     return rows.select(*own, *(column.alias(name) for name, column in outputs.items() if name not in names))
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner", sharded: bool = False) -> DataFrame:
     """Join keyed rows to a table of findings per document, in the same way at every size.
 
     Findings grow with the corpus, and their compressed files are too poor a measure to let Spark broadcast them.
+    If the rows are ``sharded``, a task gets only the findings of its shard, and looks them up without sorting texts.
     """
-    return rows.join(findings.hint("merge"), KEY, how)
+    return rows.join(findings.hint("shuffle_hash" if sharded else "merge"), KEY, how)
 
 
 def kept_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
@@ -104,17 +108,24 @@ def stored(df: DataFrame, shards: int | None = None) -> DataFrame:
     return result
 
 
-def text_bytes(rows: DataFrame) -> int:
-    """The total size of the texts, from which the number of buckets of a step is chosen."""
-    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def text_bytes(rows: DataFrame, per_row: int = 0) -> int:
+    """The total size of the texts, plus ``per_row`` for each, from which the number of buckets of a step is chosen."""
+    return rows.agg(F.sum(F.octet_length("text") + per_row)).first()[0] or 0
 
 
 def shard_count(spark: SparkSession, size: int) -> int:
-    """The shards for ``size`` bytes of text. It is a power of two, so they merge into fewer without a shuffle."""
+    """The shards for ``size`` bytes of rows. It is a power of two, so they merge into fewer without a shuffle."""
     wanted = max(size // _SHARD_BYTES + 1, spark.sparkContext.defaultParallelism)
     return min(2 ** (wanted - 1).bit_length(), _MOST_SHARDS)
 
 
+def in_shards(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Keyed rows, shuffled once into stored shards, and the size that their number was chosen for."""
+    size = text_bytes(rows, ROW_BYTES)
+    shards = shard_count(rows.sparkSession, size)
+    return stored(rows.repartition(shards, *KEY), shards), size
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would repeat it at every mention."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,6 +4,10 @@ The join is the metric-space join of :mod:`meterline.llm.voronoi`. Pivots cannot
 as all of those lie at distance 1 and thus in every window. So three exact steps first draw the outermost regions:
 sets with too many shingles of their own are set aside, equal sets become one, and sets are kept apart unless a chain
 of rare shingles joins them.
+
+A set's own shingles are counted in two passes. The first takes a share of the shingles, picked by hash, which is enough
+to set most unrelated documents aside. Those can be nobody's partner, so the second takes all other shingles just from
+the distinct sets that are left.
 """
 
 from dataclasses import dataclass
@@ -19,7 +23,6 @@ from pyspark.sql import functions as F
 from meterline.llm.arrays import (
     offsets_of,
     owners,
-    ranges,
     run_offsets,
     split_words,
     structs,
@@ -33,10 +36,12 @@ from meterline.llm.corpus import (
     KEY,
     compactly_keyed,
     doc_id_of,
+    in_shards,
     restored,
+    shard_count,
     stored,
-    text_bytes,
     with_findings,
+    with_one_text,
 )
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.llm.voronoi import Regions, metric_join
@@ -79,21 +84,64 @@ def _shingle_sets(length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return values[distinct], np.searchsorted(distinct, offsets)
 
 
-def _shingle_keys(length: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    shingles, offsets = _shingle_sets(length, batch["text"])
+def _passes(similarity: Similarity) -> tuple[range, range]:
+    """The hundredths of all shingles that each pass takes. The first settles sets that own over a third of theirs."""
+    cut = min(round(3 * (100 - similarity.percent)), 100)
+    return range(cut), range(cut, 100)
+
+
+def _within(part: range, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets, cut down to the shingles of one pass."""
+    hundredths = shingles % 100
+    taken = np.flatnonzero((part.start <= hundredths) & (hundredths < part.stop))
+    return shingles[taken], np.searchsorted(taken, offsets)
+
+
+def _shingle_keys(length: int, part: range, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    shingles, offsets = _within(part, *_shingle_sets(length, batch["text"]))
     rows = owners(offsets)
     return rows, np.arange(len(rows)) - offsets[rows], [shingles]
 
 
+def _shared_counts(texts: DataFrame, n_shingles: int, part: range, similarity: Similarity) -> DataFrame:
+    """For texts with about ``n_shingles`` in all: ``n_repeated``, how many of one pass another text holds too."""
+    keys, expected = partial(_shingle_keys, similarity.words, part), n_shingles * len(part) // 100
+    shared = repeated_keys(texts.select(*KEY, "text"), keys, expected, exact=False, sizes=similarity.buckets)
+    return stored(shared.select(*KEY, "n_repeated"))
+
+
 def _hopeful_sets(similarity: Similarity, texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """Each text's set size and, if enough of the set occurs elsewhere for a link, its elements and their digest."""
+    """Each text's set size and, if after the first pass enough of it may occur elsewhere for a link, its digest."""
     shingles, offsets = _shingle_sets(similarity.words, texts)
     sizes = np.diff(offsets)
-    kept = sizes * (100 * shared.fill_null(0).to_numpy() >= similarity.percent * sizes)
+    _, tested = _within(_passes(similarity)[0], shingles, offsets)
+    own = np.diff(tested) - shared.fill_null(0).to_numpy()
+    kept = sizes * (100 * (sizes - own) >= similarity.percent * sizes)
     digests = [xxhash.xxh3_128_digest(shingles[at : at + size]) if size else None for at, size in zip(offsets, kept)]
-    values = shingles[ranges(offsets[:-1], offsets[:-1] + kept)].view(np.int64)
-    elements = pa.ListArray.from_arrays(offsets_of(kept).astype(np.int32), values)
-    return structs(size=sizes, digest=pa.array(digests, pa.binary()), elements=elements)
+    return structs(size=sizes, digest=pa.array(digests, pa.binary()))
+
+
+def _elements(length: int, texts: pa.Array) -> pa.Array:
+    shingles, offsets = _shingle_sets(length, texts)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+
+
+def _linkable_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node``, ``size`` and ``elements`` of the sets that can still have a link after the second pass.
+
+    ``nodes`` has the key of each set's first document in the sharded ``texts``, and the first pass's ``n_shared``.
+    """
+    n_shingles = nodes.agg(F.sum("size")).first()[0] or 0
+    distinct = with_findings(texts, nodes.select(*KEY), sharded=True)
+    shared = _shared_counts(distinct, n_shingles, _passes(similarity)[1], similarity)
+    counted = with_findings(nodes, shared, "left").fillna(0, ["n_shared", "n_repeated"])
+    linkable = counted.where(100 * (F.col("n_shared") + F.col("n_repeated")) >= similarity.percent * F.col("size"))
+    linkable = stored(linkable.select(*KEY, "node", "size"))
+    elements = text_udf(partial(_elements, similarity.words), "array<bigint>")
+    sets = with_findings(texts, linkable, sharded=True).dropDuplicates(KEY)
+    sets = stored(sets.select("node", "size", elements("text").alias("elements")))
+    discard(shared, linkable)
+    return sets
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -127,26 +175,28 @@ class _Joined(NamedTuple):
     links: DataFrame
 
 
-def _join(rows: DataFrame, similarity: Similarity, every_link: bool) -> _Joined:
-    texts, expected = rows.select(*KEY, "text"), text_bytes(rows) // BYTES_PER_WORD
-    keys = partial(_shingle_keys, similarity.words)
-    shared = repeated_keys(texts, keys, expected, exact=False, sizes=similarity.buckets)
-    shared = stored(shared.select(*KEY, "n_repeated"))
-    hopeful = text_udf(partial(_hopeful_sets, similarity), "size bigint, digest binary, elements array<bigint>")
-    described = with_findings(texts, shared, "left").withColumn("set", hopeful("text", "n_repeated"))
-    described = stored(described.select(*KEY, "set.*"))
-
-    equal = described.where("digest is not null").groupBy("digest", "size", "elements")
-    sets = stored(equal.agg(F.min("id").alias("id")).withColumn("node", F.monotonically_increasing_id()))
-    members = stored(described.select(*KEY, "size", "digest").distinct().join(sets["digest", "node"], "digest", "left"))
+def _join(rows: DataFrame, size: int, similarity: Similarity, every_link: bool) -> _Joined:
+    """``rows`` and ``size`` are as from ``in_shards``."""
+    texts = rows.select(*KEY, "text")
+    shared = _shared_counts(texts, size // BYTES_PER_WORD, _passes(similarity)[0], similarity)
+    hopeful = text_udf(partial(_hopeful_sets, similarity), "size bigint, digest binary")
+    described = with_findings(texts, shared, "left", sharded=True).withColumn("set", hopeful("text", "n_repeated"))
+    needed = F.when(F.col("set.digest").isNotNull(), F.col("text")).alias("text")
+    described = stored(described.select(*KEY, "set.*", "n_repeated", needed), shard_count(rows.sparkSession, size))
+
+    equal = described.where("digest is not null").groupBy("digest", "size")
+    nodes = equal.agg(F.min(F.struct(*KEY)).alias("first"), F.max("n_repeated").alias("n_shared"))
+    nodes = stored(nodes.select("first.*", "digest", "size", "n_shared", F.monotonically_increasing_id().alias("node")))
+    members = described.select(*KEY, "size", "digest").distinct()
+    members = stored(members.join(nodes["digest", "node"].hint("merge"), "digest", "left"))
+    sets = _linkable_sets(described.select(*KEY, "text"), nodes, similarity)
     discard(shared, described)
 
     prefixes = _prefixes(sets, similarity.percent)
     places = _outer_regions(prefixes)
     links = stored(metric_join(sets, places, prefixes, similarity.percent, every_link, similarity.regions))
     discard(sets, prefixes)
-    firsts = members.where("node is not null").groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"))
-    return _Joined(members.drop("digest"), firsts, links)
+    return _Joined(members.drop("digest"), nodes.select("node", F.struct(*KEY).alias("first")), links)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -156,16 +206,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     the one document of each component that comes first. A null, empty or blank text is a component of its own.
     Other columns are passed on, and repeated rows get equal results.
     """
-    rows = compactly_keyed(docs)
-    members, _, links = _join(rows, similarity, every_link=False)
+    rows, size = in_shards(with_one_text(compactly_keyed(docs), docs))
+    members, _, links = _join(rows, size, similarity, every_link=False)
     stars = connected_components(links.select("left", "right"))
     linked = members.where("node is not null").join(stars, "node", "left")
     linked = stored(linked.select(*KEY, "size", F.coalesce("parent", "node").alias("component")))
     firsts = stored(linked.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")))
     alone = members.where("node is null").select(*KEY, "size", F.struct(*KEY).alias("first"))
-    groups = linked.join(firsts, "component").drop("component").unionByName(alone)
+    groups = linked.join(firsts.hint("merge"), "component").drop("component").unionByName(alone)
     return restored(
-        with_findings(rows, groups),
+        with_findings(rows, groups, sharded=True),
         docs,
         n_shingles=F.col("size"),
         component_id=doc_id_of("first.id"),
@@ -180,7 +230,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     the second ``doc_id`` and ``representative_id``. A group of near copies has as many links as pairs; where only
     the groups are needed, :func:`near_duplicate_groups` is far cheaper. Odd rows are treated as there.
     """
-    members, firsts, links = _join(compactly_keyed(docs), similarity, every_link=True)
+    texts, size = in_shards(compactly_keyed(docs).select(*KEY, "text"))
+    members, firsts, links = _join(texts, size, similarity, every_link=True)
+    discard(texts)
     names = stored(firsts.select("node", F.col("first.id").alias("name")))
     for end in ("left", "right"):
         links = links.join(names.toDF(end, f"{end}_name"), end)

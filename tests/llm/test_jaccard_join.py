@@ -1,15 +1,27 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from meterline.llm import queries
+from meterline.llm import jaccard_join, queries
 from meterline.llm.components import connected_components
 from meterline.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
+from meterline.llm.repeated_keys import repeated_keys
 from meterline.llm.voronoi import Regions, metric_join, voronoi_cells
-from tests.llm.support import bag, data_folder, edited, frame, prose, stored_rows, tangled_rows
+from tests.llm.support import (
+    bag,
+    data_folder,
+    edited,
+    frame,
+    prose,
+    shuffles,
+    stored_rows,
+    stored_shuffles,
+    tangled_rows,
+)
 
 
 def shingles(text, length):
@@ -51,6 +63,33 @@ def test_query_matches_brute_force_on_given_odd_and_repeated_rows(spark, small_d
     assert bag(queries.jaccard_components(spark, data_folder(tmp_path, rows))) == brute_force(rows, 3, 90)
 
 
+def test_unrelated_texts_and_exact_copies_send_few_shingles_and_move_once(spark):
+    rows = [(number, prose(min(number, 80), 300)) for number in range(100)] + [(100, edited(prose(0, 300), 0, 1))]
+    sent = []
+
+    def counting(texts, keys_of, *arguments, **options):
+        sent.extend(len(keys_of(batch)[0]) for batch in texts.toArrow().to_batches())
+        return repeated_keys(texts, keys_of, *arguments, **options)
+
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    with mock.patch.object(jaccard_join, "repeated_keys", counting), stored_shuffles() as moved:
+        groups = near_duplicate_groups(docs, Similarity(3, 90))
+    assert sum(sent) < 0.4 * 300 * len(rows)
+    assert sum("text" in columns for columns in moved + shuffles(groups)) == 1
+    assert not any({"digest", "elements"} <= set(columns) for columns in moved)
+    assert bag(groups, "doc_id", "n_shingles", "component_id") == brute_force(rows, 3, 90)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_short_null_and_repeated_rows_link_however_the_passes_divide_them(spark, percent):
+    texts = [None, None, "", " ", "one", "ONE", *(prose(n, words) for n in range(20) for words in (3, 4, 5, 10))]
+    rows = [*enumerate(texts), (0, None), (7, texts[7])]
+    odd = [(None, None), (None, "One"), (500, "one"), (500, "another")]
+    groups = near_duplicate_groups(frame(spark, rows + odd), Similarity(1, percent))
+    expected = brute_force(rows, 1, percent) + Counter([(None, 0, None), (None, 1, 4), (500, 1, 4), (500, 1, 500)])
+    assert bag(groups, "doc_id", "n_shingles", "component_id") == expected
+
+
 def test_regions_too_large_for_a_task_give_the_same_groups(spark):
     rows = families()
     groups = near_duplicate_groups(frame(spark, rows), Similarity(regions=Regions(pivots=4, sets=12))).cache()
