@@ -26,6 +26,13 @@ HISTOGRAM_BINS = {"trip_distance": (1, 200), DURATION: (1, 120), "fare_amount":
 # Rules on the columns that app bookings leave empty; a trip can be timed and priced without them.
 _OPTIONAL_RULES = ("passengers", "rate_code")
 
+# The columns with a few values each: those of the booking, then those of the time and route, then the nearly constant.
+_CODES_AND_FEES = (
+    *("passenger_count", "vendorid", "payment_type"),
+    *("extra", "cbd_congestion_fee", "congestion_surcharge", "tolls_amount", "airport_fee", "ratecodeid"),
+    *("mta_tax", "improvement_surcharge", "store_and_fwd_flag"),
+)
+
 
 def cleaning_funnel(trips: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
     """One row per check, with the rows that reach it and those it drops. A row is charged to its first failure."""
@@ -87,7 +94,10 @@ def null_drop_bias(trips: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> Da
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """Each record that occurs more than once, with its number of ``copies`` and whether it is ``in_silver``."""
-    repeated = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    # Side by side, the codes and fees make one long stretch that many rows share, so the shuffle compresses better.
+    places = {name: place for place, name in enumerate(_CODES_AND_FEES)}
+    keys = sorted(trips.columns, key=lambda name: places.get(name.lower(), -1))
+    repeated = trips.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
     return with_verdicts(repeated).select(*trips.columns, "copies", "in_silver")
 
 

@@ -7,9 +7,10 @@ import pytest
 from meterline.jobs.silver import merge_trips
 from meterline.operators.lineage import latest_trip_versions
 from meterline.operators.ordering import number_rows
+from meterline.operators.quality import duplicate_trips
 from meterline.plans import cleaning, features, profiles, quality, reports, serving, storage
 from meterline.sources import tables
-from tests.support import frame, physical_plan, trip, written_plans
+from tests.support import NAN, frame, physical_plan, trip, written_plans
 
 # Queries that read their table once, with the number of shuffles each may use.
 SINGLE_SCAN = [
@@ -68,6 +69,19 @@ def test_versions_of_a_trip_are_reduced_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan[plan.index("Exchange") :])
 
 
+def test_duplicates_are_shuffled_with_their_codes_and_fees_side_by_side(spark):
+    twice = [trip(), dict.fromkeys(trip()), trip(extra=NAN)]
+    once = [trip(tip_amount=None), trip(store_and_fwd_flag="n"), trip(mta_tax=0.0), trip(mta_tax=-0.0)]
+    trips = frame(spark, [*twice, *once, *twice, trip()])
+    repeated = duplicate_trips(trips)
+    keys = re.findall(r"(\w+)#", re.search(r"Exchange hashpartitioning(.*)", physical_plan(repeated))[1])
+    few_values = {"vendorid", "passenger_count", "ratecodeid", "payment_type", "extra", "mta_tax", "airport_fee"}
+    assert sorted(keys) == sorted(trips.columns) and few_values <= set(keys[-12:])
+    assert repeated.columns == [*trips.columns, "copies", "in_silver"]
+    found = {(row.mta_tax, row.in_silver): row.copies for row in repeated.collect()}
+    assert found == {(0.5, True): 3, (None, False): 2, (0.5, False): 2, (0.0, True): 2}
+
+
 def test_numbering_shuffles_the_rows_once(spark):
     with written_plans() as plans:
         plans.append(physical_plan(number_rows(spark.range(100).selectExpr("-id as place"), ["place"], "serial")))
