@@ -29,7 +29,9 @@ from meterline.llm.arrays import (
 from meterline.llm.corpus import (
     BYTES_PER_WORD,
     KEY,
+    ROW_BYTES,
     compactly_keyed,
+    in_shards,
     restored,
     shard_count,
     stored,
@@ -89,7 +91,7 @@ def _levels(
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each level's length, and the documents whose windows of that length repeat, as from ``repeated_keys``.
 
-    ``rows`` hold ``size`` bytes of text and are stored in the shards for that size.
+    ``rows`` and ``size`` are as from ``in_shards``.
     """
     length = window
     while length % 2 == 0 and length // 2 >= _SHORTEST_LEVEL:
@@ -113,9 +115,9 @@ def _levels(
         candidates = found.select(*KEY, starts.alias("candidates")).where("size(candidates) > 0")
         windows = candidates.select(F.inline("candidates")).selectExpr("sum(stop - start)").first()[0] or 0
         shards = shard_count(rows.sparkSession, size)
-        spent, alive = alive, stored(with_findings(alive.drop("candidates"), candidates), shards)
+        spent, alive = alive, stored(with_findings(alive.drop("candidates"), candidates, sharded=True), shards)
         discard(spent)
-        length, size = 2 * length, text_bytes(alive)
+        length, size = 2 * length, text_bytes(alive, ROW_BYTES)
     discard(alive)
 
 
@@ -146,10 +148,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
-    rows = with_one_text(compactly_keyed(docs), docs)
-    size = text_bytes(rows)
-    shards = shard_count(docs.sparkSession, size)
-    rows = stored(rows.repartition(shards, *KEY), shards)
+    rows, size = in_shards(with_one_text(compactly_keyed(docs), docs))
     levels = dict(_levels(rows, size, window, longest, buckets))
     reached = [found.select(*KEY, F.lit(length).alias("level")) for length, found in levels.items() if length >= window]
     depths = reduce(DataFrame.union, reached).groupBy(*KEY).agg(F.max("level").alias("level"))
@@ -158,7 +157,7 @@ def remove_repeated_passages(
 
     cut = text_udf(partial(_cut, window), f"text string, n_words bigint, removed {SPANS}")
     return restored(
-        with_findings(rows, findings, "left").withColumn("cut", cut("text", "later")),
+        with_findings(rows, findings, "left", sharded=True).withColumn("cut", cut("text", "later")),
         docs,
         text=F.col("cut.text"),
         n_words=F.col("cut.n_words"),

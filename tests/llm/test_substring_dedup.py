@@ -9,6 +9,7 @@ from meterline.llm import corpus, queries, substring_dedup
 from meterline.llm.repeated_keys import Buckets, repeated_keys
 from meterline.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import WORD, bag, data_folder, frame, prose, shuffles, stored_rows, stored_shuffles, tangled_rows
+from tests.support import physical_plan
 
 
 def brute_force(rows, window=20):
@@ -69,6 +70,7 @@ def test_texts_are_shuffled_once_while_their_shards_merge(spark, tmp_path, monke
         result = queries.substring_dedup(spark, data_folder(tmp_path, rows))
     (texts,) = [columns for columns in moved + shuffles(result) if "text" in columns]
     assert "carried_1" not in texts
+    assert "Sort" not in physical_plan(result) and "Broadcast" not in physical_plan(result)
     assert bag(result.drop("longest_repeat")) == digests(rows)
     assert not spark.catalog.listTables(pattern="meterline_*")
 
